@@ -1,0 +1,36 @@
+"""A recovery drill: prove on real storage that a run which dies half-way can be resumed."""
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from beatwatch import schemas
+from beatwatch.operators.features import build_features
+from beatwatch.plans.chains import StageFailed, run_downloads
+from beatwatch.plans.common import Report
+from beatwatch.plans.layout import Layout
+from beatwatch.sources.tables import read_parquet, write_parquet
+
+
+class PlannedStop(RuntimeError):
+    """The stop that the drill brings about."""
+
+
+def run(spark: SparkSession, downloads: str, output: str) -> Report:
+    """Stop a run from downloads while it writes the features, then resume it.
+
+    The stop leaves the worst that one can: a feature table that reads without error but lacks
+    rows. The report is that of the second run.
+    """
+    layout = Layout(output)
+
+    def stop_half_way() -> Report:
+        features = build_features(read_parquet(spark, layout.cleaned, schemas.CLEANED))
+        write_parquet(features.where(F.col("crime_hour") < 12), layout.features)
+        raise PlannedStop("Stopped while writing the features")
+
+    try:
+        run_downloads(spark, downloads, output, stand_ins={"features": stop_half_way})
+    except StageFailed as failure:
+        if not isinstance(failure.__cause__, PlannedStop):
+            raise
+    return run_downloads(spark, downloads, output, resume=True)
