@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions.columns import flag, once
 from beatwatch.model.encoding import VECTOR, Encoding
+from beatwatch.model.evaluation import ACTUAL, PROBABILITY
 from beatwatch.model.inputs import CLASSES, DEFAULT_SETTINGS, TARGET, ModelSettings, model_input
 from beatwatch.model.sampling import balanced_weights
+from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import cached, pin
+from beatwatch.session import rows_per_task
 from beatwatch.sources import files
 
 log = logging.getLogger(__name__)
@@ -28,6 +31,9 @@ _LARGEST_EXAMPLE = 1 / 10_000
 _EXAMPLES_PER_PARTITION = 25_000
 _MIN_PARTITIONS = 8
 
+# Spark looks for split points in a sample of this number squared, enough to meet rare categories.
+_MAX_BINS = 1024
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -67,20 +73,22 @@ class SeverityModel:
         }
         files.write_text(spark, f"{path}/model.json", json.dumps(description))
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_target`` and ``predicted_probability``, without a shuffle.
+    def score(self, rows: DataFrame, expected_rows: int = 0) -> DataFrame:
+        """Add the predicted target and probability, and rename the target to ``actual_target``.
 
-        The target, if the rows have it, is renamed to ``actual_target``.
+        Rows are scored where they are, also in a stream. If very many are expected, most repeat
+        a pattern of features; the trees are then walked once per pattern, and the result is joined.
         """
-        if self.forest:
-            voted = self.forest.transform(self.encoding.transform(rows))
-            chance = once(vector_to_array("_votes")[1])
+        if expected_rows > rows_per_task(rows.sparkSession):
+            features = self.encoding.features
+            pattern = F.struct(*features).alias("_pattern")
+            patterns = self._with_probability(rows.select(*features).distinct())
+            chances = patterns.select(pattern, PROBABILITY)
+            scored = join_lookup(rows.select("*", pattern), chances, ["_pattern"])
         else:
-            voted, chance = rows, F.lit(0.5)
-        scored = voted.select(*rows.columns, chance.alias("predicted_probability"))
-        decision = flag(F.col("predicted_probability") > self.threshold).alias("predicted_target")
-        decided = scored.select(*rows.columns, decision, "predicted_probability")
-        return decided.withColumnRenamed(TARGET, "actual_target")
+            scored = self._with_probability(rows)
+        decision = flag(F.col(PROBABILITY) > self.threshold).alias("predicted_target")
+        return scored.select(*rows.columns, decision, PROBABILITY).withColumnRenamed(TARGET, ACTUAL)
 
     def importances(self) -> dict[str, float]:
         """Each slot's share of the forest's decrease in Gini impurity."""
@@ -89,6 +97,12 @@ class SeverityModel:
             return dict.fromkeys(names, 0.0)
         return dict(zip(names, self.forest.featureImportances.toArray().tolist(), strict=True))
 
+    def _with_probability(self, rows: DataFrame) -> DataFrame:
+        if not self.forest:
+            return rows.withColumn(PROBABILITY, F.lit(0.5))
+        voted = self.forest.transform(self.encoding.transform(rows))
+        return voted.withColumn(PROBABILITY, once(vector_to_array("_votes")[1]))
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -110,11 +124,12 @@ class TrainingSet:
             labelCol=TARGET,
             weightCol="weight",
             probabilityCol="_votes",
-            rawPredictionCol="_raw_votes",
-            predictionCol="_majority",
+            rawPredictionCol="",
+            predictionCol="",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             seed=settings.seed,
+            maxBins=_MAX_BINS,
             cacheNodeIds=True,
             checkpointInterval=25,
         ).fit(weighted)
@@ -144,9 +159,12 @@ def training_set(features: DataFrame, settings: ModelSettings) -> Iterator[Train
         .withColumn("incidents", F.col("incidents") / pieces)
         .repartition(partitions, *columns, "piece")
         .sortWithinPartitions(*columns, "piece")
+        .withMetadata(TARGET, {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})
     )
-    both_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
-    encoded = encoding.transform(examples).withMetadata(TARGET, both_classes)
+
+    # Without the vector's metadata, trees split 0/1 slots by a threshold. The splits are those
+    # that they would make by sets of categories, and twice as quick to follow.
+    encoded = encoding.transform(examples).withMetadata(VECTOR, {})
     with cached(encoded.select(VECTOR, TARGET, "incidents")) as kept:
         yield TrainingSet(encoding, kept, {0: total - severe, 1: severe})
 

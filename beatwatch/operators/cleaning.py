@@ -1,4 +1,8 @@
-"""Cleaning: keep the reports that say when, what and where, and derive their basic columns."""
+"""Cleaning: keep the reports that say when, what and where, and derive their basic columns.
+
+Nearly every job starts here, and building the expressions takes hundreds of calls to the JVM.
+They depend on no table, so they are built once.
+"""
 
 import functools
 import operator
@@ -12,7 +16,8 @@ from beatwatch.functions.risk import severity, time_bucket
 from beatwatch.functions.timestamps import iso_weekday, parse_time
 from beatwatch.rules import DEFAULT_RULES, RiskRules
 
-_NEEDED = ("date", "primary_type", "arrest", "domestic", "latitude", "longitude")
+_FLAGS = ("arrest", "domestic")
+_NEEDED = ("date", "primary_type", *_FLAGS, "latitude", "longitude")
 
 
 def clean(
@@ -32,33 +37,16 @@ def clean(
         lenient_dates: Also read the looser layouts of ``parse_time``.
         sunday_first: Number weekdays from Sunday 1 instead of Monday 1.
     """
-    usable = functools.reduce(operator.and_, requirements().values())
-    time = F.col("date_ts")
-    hour = F.hour(time)
-    return (
-        _with_time(raw, lenient_dates)
-        .where(usable)
-        .withColumns(
-            {
-                "crime_year": F.year(time),
-                "crime_month": F.month(time),
-                "crime_day": F.dayofmonth(time),
-                "crime_hour": hour,
-                "crime_dayofweek": F.dayofweek(time) if sunday_first else iso_weekday(time),
-                "time_bucket": time_bucket(hour, rules),
-                "arrest_flag": _yes_flag(raw, "arrest", rules),
-                "domestic_flag": _yes_flag(raw, "domestic", rules),
-                "severity_score": severity("primary_type", rules),
-            }
-        )
-    )
+    usable = _with_time(raw, lenient_dates).where(_is_usable())
+    typed_flags = tuple(name for name in _FLAGS if raw.schema[name].dataType == schemas.BOOLEAN)
+    return usable.withColumns(_derived_columns(rules, sunday_first, typed_flags))
 
 
 def rejected(raw: DataFrame, *, lenient_dates: bool = False) -> DataFrame:
     """Exactly the rows that ``clean`` drops, with all their ``reasons`` joined by commas."""
     failed = (F.when(~holds(passed), reason) for reason, passed in requirements().items())
-    judged = _with_time(raw, lenient_dates).withColumn("reasons", F.concat_ws(",", *failed))
-    return judged.where(F.col("reasons") != "").drop("date_ts")
+    unusable = _with_time(raw, lenient_dates).where(~holds(_is_usable()))
+    return unusable.withColumn("reasons", F.concat_ws(",", *failed)).drop("date_ts")
 
 
 def requirements() -> dict[str, Column]:
@@ -80,6 +68,27 @@ def _with_time(raw: DataFrame, lenient: bool) -> DataFrame:
     return raw.withColumn("date_ts", F.col("date").cast("timestamp_ntz"))
 
 
-def _yes_flag(raw: DataFrame, name: str, rules: RiskRules) -> Column:
-    typed = raw.schema[name].dataType == schemas.BOOLEAN
-    return flag(F.col(name) if typed else F.col(name).isin(*rules.true_words))
+@functools.cache
+def _is_usable() -> Column:
+    return functools.reduce(operator.and_, requirements().values())
+
+
+@functools.cache
+def _derived_columns(
+    rules: RiskRules, sunday_first: bool, typed_flags: tuple[str, ...]
+) -> dict[str, Column]:
+    def says_yes(name: str) -> Column:
+        return flag(F.col(name) if name in typed_flags else F.col(name).isin(*rules.true_words))
+
+    time = F.col("date_ts")
+    return {
+        "crime_year": F.year(time),
+        "crime_month": F.month(time),
+        "crime_day": F.dayofmonth(time),
+        "crime_hour": F.hour(time),
+        "crime_dayofweek": F.dayofweek(time) if sunday_first else iso_weekday(time),
+        "time_bucket": time_bucket(F.hour(time), rules),
+        "arrest_flag": says_yes("arrest"),
+        "domestic_flag": says_yes("domestic"),
+        "severity_score": severity("primary_type", rules),
+    }

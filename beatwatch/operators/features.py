@@ -1,6 +1,8 @@
-"""Features of single incidents: time flags, the severity target, frequencies and the risk score."""
+"""Features of single incidents: time flags, severity target, frequencies and risk score."""
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.functions.columns import flag
@@ -25,15 +27,7 @@ def with_flags(cleaned: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFram
 
     The weekday is renumbered from Monday, so the output of either cleaning job will do.
     """
-    weekday = iso_weekday("date_ts")
-    return cleaned.withColumns(
-        {
-            "crime_dayofweek": weekday,
-            "is_weekend": flag(weekday.isin(*rules.weekend_days)),
-            "high_risk_time": flag(F.col("crime_hour").isin(*rules.high_risk_hours)),
-            "high_severity_target": flag(F.col("severity_score") >= rules.high_severity_from),
-        }
-    )
+    return cleaned.withColumns(_flag_columns(rules))
 
 
 def place_counts(cleaned: DataFrame) -> DataFrame:
@@ -58,3 +52,14 @@ def with_risk(incidents: DataFrame, counts: Pinned, rules: RiskRules = DEFAULT_R
         *(value.alias(name) for name, value in frequencies.items()),
         risk_score(sum(frequencies.values()), rules).alias("risk_score"),
     )
+
+
+@functools.cache
+def _flag_columns(rules: RiskRules) -> dict[str, Column]:
+    weekday = iso_weekday("date_ts")
+    return {
+        "crime_dayofweek": weekday,
+        "is_weekend": flag(weekday.isin(*rules.weekend_days)),
+        "high_risk_time": flag(F.col("crime_hour").isin(*rules.high_risk_hours)),
+        "high_severity_target": flag(F.col("severity_score") >= rules.high_severity_from),
+    }

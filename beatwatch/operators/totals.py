@@ -4,6 +4,7 @@ Totals can be combined before a shuffle, rolled up to coarser groups, and correc
 negative amounts. Means and rates are only formed at the very end, from whole numbers.
 """
 
+import functools
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -36,11 +37,6 @@ class _Mean(NamedTuple):
     unit: int = 1
     whole: bool = True
 
-    def column(self) -> Column:
-        if self.whole:
-            return rounded_ratio(self.total, F.col("crime_count") * self.unit, self.digits)
-        return F.round(ratio(self.total, "crime_count"), self.digits)
-
 
 _MEANS = {
     "avg_severity": _Mean("severity_total", 2),
@@ -57,7 +53,7 @@ _MEANS = {
 
 def measures(*names: str) -> list[Column]:
     """The named measures, as expressions over a table of totals."""
-    return [_MEANS[name].column().alias(name) for name in names]
+    return [_measure(name) for name in names]
 
 
 def needed_for(names: Iterable[str]) -> list[str]:
@@ -126,3 +122,11 @@ def with_risk_points(
     neighbours = wide("crime_count") * (F.col("_in_area") + F.col("_in_district"))
     points = risk_points(wide("severity_total"), wide("night_count"), neighbours, rules)
     return counted.withColumn("risk_points", points).drop("_in_area", "_in_district")
+
+
+@functools.cache
+def _measure(name: str) -> Column:
+    mean, count = _MEANS[name], F.col("crime_count")
+    if mean.whole:
+        return rounded_ratio(mean.total, count * mean.unit, mean.digits).alias(name)
+    return F.round(ratio(mean.total, count), mean.digits).alias(name)

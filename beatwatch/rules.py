@@ -30,9 +30,11 @@ class RiskRules:
     nights are spent out.
     """
 
-    severity_tiers: Mapping[int, tuple[str, ...]] = field(default_factory=SEVERITY_TIERS.copy)
+    severity_tiers: Mapping[int, tuple[str, ...]] = field(
+        default_factory=SEVERITY_TIERS.copy, hash=False
+    )
     high_severity_from: int = 2
-    time_buckets: Mapping[int, str] = field(default_factory=TIME_BUCKETS.copy)
+    time_buckets: Mapping[int, str] = field(default_factory=TIME_BUCKETS.copy, hash=False)
     true_words: tuple[str, ...] = ("true", "True")
     weekend_days: tuple[int, ...] = (5, 6)
     high_risk_hours: tuple[int, ...] = (20, 21, 22, 23, 0, 1, 2, 3, 4)

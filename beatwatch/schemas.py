@@ -136,13 +136,10 @@ def conform(
     """
     require_columns(frame, schema.names, what)
     found = dict(frame.dtypes)
-    columns = []
     for field in schema:
         name, declared = field.name, field.dataType.simpleString()
-        if found[name] == declared or found[name] in (also_accept or {}).get(name, ()):
-            columns.append(name)
-        elif found[name] in _WIDENS_FROM.get(declared, ()):
-            columns.append(frame[name].cast(declared))
-        else:
+        if found[name] in _WIDENS_FROM.get(declared, ()):
+            frame = frame.withColumn(name, frame[name].cast(declared))
+        elif found[name] not in (declared, *(also_accept or {}).get(name, ())):
             raise SchemaError(f"{what} holds {name} as {found[name]}, expected {declared}")
-    return frame.select(*columns)
+    return frame if frame.columns == schema.names else frame.select(*schema.names)
