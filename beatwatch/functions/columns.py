@@ -1,10 +1,16 @@
 """Small general-purpose expressions."""
 
+import functools
 import sys
+from collections.abc import Callable, Hashable
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -29,7 +35,24 @@ def once(expensive: Column) -> Column:
     """Evaluate an expression once per row, however often later steps refer to it.
 
     Spark copies a projected expression into each filter on it. It does not copy the output of a
-    generator, so exploding a one-element array keeps a parse from running twice. A ``select``
-    can hold one such column.
+    generator, so exploding a one-element array keeps a parse from running twice. It also ends
+    a generated method, which the JVM compiles only up to 8 KB. A ``select`` can hold one.
     """
     return F.explode(F.array(expensive))
+
+
+def reused(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Remember the expressions that a function builds; a large one takes hundreds of JVM calls.
+
+    They live in the JVM, so they are remembered for one Spark context only.
+    """
+
+    @functools.lru_cache(maxsize=64)
+    def remembered(context: SparkContext, *arguments: Hashable) -> Built:
+        return build(*arguments)
+
+    @functools.wraps(build)
+    def in_this_context(*arguments: Hashable) -> Built:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return in_this_context

@@ -18,6 +18,10 @@ _ANY_FIELD = rf'(?:{_OPENED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE_END = r"(?:\r?\n|\z)"
 _RECORD = rf"(?!{_LINE_END})({_ANY_FIELD}(?:,{_ANY_FIELD})*+){_LINE_END}"
 _SOUND_FIELD = rf'(?>{_OPENED}"|[^",]*+)'
+_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
+
+# In a sound record: a field and its comma, capturing what lies inside any outer quotes.
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 
 
 def without_mark(text: Column) -> Column:
@@ -35,13 +39,12 @@ def records(text: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """A record's fields, still in their quotes; null if its quoting is broken."""
-    sound = record.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
-    closed = F.concat(record, F.lit(","))
-    return F.when(sound, F.regexp_extract_all(closed, F.lit(f"({_SOUND_FIELD}),"), 1))
+    """A record's fields without their outer quotes; null if its quoting is broken."""
+    contents = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    plain = F.when(~record.contains('"'), F.split(record, ","))
+    return plain.when(record.rlike(_SOUND_RECORD), contents)
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field; null if it is empty, with or without quotes."""
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+def value(field: Column) -> Column:
+    """The text that one of the ``fields`` stands for; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

@@ -5,15 +5,16 @@ Reports carry local times without a zone. Everything here stays in ``timestamp_n
 that falls into a daylight-saving gap.
 """
 
+import functools
+import operator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from beatwatch.functions.columns import as_column
 
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"\d\d:\d\d:\d\d"
-_STRICT = rf"\A{_DAY}T{_CLOCK}\.\d{{3}}\z"
-_LENIENT = rf"\A{_DAY}(?:[T ]{_CLOCK}(?:\.\d{{1,6}})?)?\z"
+_STRICT_LAYOUT = "yyyy-MM-ddTHH:mm:ss.SSS"
+_LENIENT_LAYOUTS = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
 
 
 def parse_time(text: Column | str, lenient: bool = False) -> Column:
@@ -22,7 +23,10 @@ def parse_time(text: Column | str, lenient: bool = False) -> Column:
     ``lenient`` also takes a day alone, a space for the ``T``, and a fraction of 0 to 6 digits.
     """
     text = as_column(text)
-    return F.when(text.rlike(_LENIENT if lenient else _STRICT), text.try_cast("timestamp_ntz"))
+    readable = _has_strict_layout(text)
+    if lenient:
+        readable |= text.rlike(_LENIENT_LAYOUTS)
+    return F.when(readable & ~text.startswith("0000"), text.try_cast("timestamp_ntz"))
 
 
 def format_time(time: Column | str) -> Column:
@@ -67,3 +71,19 @@ def month_start(number: Column | str) -> Column:
     """The first day of a ``month_number``."""
     number = as_column(number)
     return F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1))
+
+
+def _has_strict_layout(text: Column) -> Column:
+    """Rule out the short fields, padding and zones that a cast would forgive.
+
+    The cast itself checks the other digits and the calendar. Looking at six bytes costs next to
+    nothing, whereas a regular expression takes as long as scanning and parsing together.
+    """
+
+    def byte(index: int) -> Column:
+        return F.substring(text.cast("binary"), index + 1, 1)
+
+    length = len(_STRICT_LAYOUT)
+    separators = (byte(_STRICT_LAYOUT.index(mark)) == mark.encode() for mark in "-T.")
+    fraction = (byte(at).between(b"0", b"9") for at in range(_STRICT_LAYOUT.index("S"), length))
+    return functools.reduce(operator.and_, (*separators, *fraction), F.octet_length(text) == length)

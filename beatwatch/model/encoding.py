@@ -103,7 +103,7 @@ class Encoding:
     def fit(
         cls, rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, weight: str | None = None
     ) -> "Encoding":
-        counts = pin(feature_counts(rows, settings.features, weight)).frame
+        counts = pin(feature_counts(rows, settings.features, weight)).compact
         statistics = numeric_statistics(counts, settings.numeric).collect()
         scalings = {row.feature: Scaling(*row) for row in statistics}
         slots = vocabulary(counts, settings.categorical, len(settings.numeric))

@@ -38,7 +38,7 @@ def forecast_district_counts(incidents: DataFrame, horizon: int = 28) -> DataFra
     daily = daily_counts(incidents)
     origin = daily.stats["last"] - horizon + 1
     known_days = max(origin - daily.stats["first"], 1)
-    counts = daily.frame.where(F.col("district").isNotNull())
+    counts = daily.compact.where(F.col("district").isNotNull())
     history = _damped(counts.withColumn("age", origin - F.col("day")).where("age >= 1"))
 
     days_per_weekday = [len(range(rest or 7, known_days + 1, 7)) for rest in range(7)]

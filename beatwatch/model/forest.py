@@ -133,8 +133,9 @@ class TrainingSet:
             cacheNodeIds=True,
             checkpointInterval=25,
         ).fit(weighted)
-        _drop_training_summary(forest, weighted.sparkSession)
-        return SeverityModel(self.encoding, forest, settings.threshold)
+
+        # A copy leaves the training summary behind, which holds the session and cannot go to tasks.
+        return SeverityModel(self.encoding, forest.copy(), settings.threshold)
 
 
 @contextmanager
@@ -167,8 +168,3 @@ def training_set(features: DataFrame, settings: ModelSettings) -> Iterator[Train
     encoded = encoding.transform(examples).withMetadata(VECTOR, {})
     with cached(encoded.select(VECTOR, TARGET, "incidents")) as kept:
         yield TrainingSet(encoding, kept, {0: total - severe, 1: severe})
-
-
-def _drop_training_summary(forest: RandomForestClassificationModel, spark: SparkSession) -> None:
-    """The summary holds the session, which cannot be sent to tasks once it has observed metrics."""
-    forest._java_obj.setSummary(spark._jvm.scala.Option.empty())

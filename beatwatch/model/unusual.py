@@ -28,7 +28,7 @@ _PSEUDO_COUNT = 0.5
 
 def unusual_incidents(incidents: DataFrame) -> DataFrame:
     """Each incident with its ``surprise_bits``, their parts, and its rank; 1 is most unusual."""
-    surprises = pin(_with_surprise(pin(incidents.groupBy(*_PROFILE).count()).frame)).frame
+    surprises = pin(_with_surprise(pin(incidents.groupBy(*_PROFILE).count()).compact)).compact
 
     bits = F.col("surprise_bits")
     levels = surprises.groupBy(bits).agg(F.sum("count").alias("count"))

@@ -14,6 +14,7 @@ from beatwatch.model.encoding import Encoding
 from beatwatch.model.evaluation import ACTUAL, MATRIX, PROBABILITY, headline
 from beatwatch.model.forest import SeverityModel, training_set
 from beatwatch.model.inputs import DEFAULT_SETTINGS, TARGET, ModelSettings
+from beatwatch.operators.dealing import Deal
 from beatwatch.operators.materialize import concurrently, pin
 from beatwatch.sources.tables import small_frame
 
@@ -32,10 +33,11 @@ class Holdout:
     train: DataFrame
     train_rows: int
     test: DataFrame
+    test_rows: int
 
     @functools.cached_property
     def predictions(self) -> DataFrame:
-        return pin(self.model.score(self.test)).frame
+        return pin(self.model.score(self.test, self.test_rows)).frame
 
     @functools.cached_property
     def matrix(self) -> DataFrame:
@@ -61,18 +63,15 @@ class Holdout:
         in_test = Encoding.fit(self.test, self.settings).slot_names
         shares = dict.fromkeys(in_test, 0.0) | self.model.importances()
         listed = small_frame(self.test.sparkSession, list(shares.items()), IMPORTANCES)
-        return listed.orderBy(F.desc("importance"), "feature")
+        return listed.coalesce(1).orderBy(F.desc("importance"), "feature")
 
 
 def holdout(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> Holdout:
     """Split the rows, and fit the encoding and the forest on the training part alone."""
     dealt = sampling.split(features, settings)
-    train, test = (
-        dealt.rows.where(F.col("part") == part).drop("part")
-        for part in (sampling.TRAIN_PART, sampling.TEST_PART)
-    )
-    train_rows = sum(sizes[sampling.TRAIN_PART] for sizes in dealt.sizes.values())
-    return Holdout(settings, SeverityModel.fit(train, settings), train, train_rows, test)
+    train, test = (dealt.part(part) for part in (sampling.TRAIN_PART, sampling.TEST_PART))
+    train_rows, test_rows = dealt.size(sampling.TRAIN_PART), dealt.size(sampling.TEST_PART)
+    return Holdout(settings, SeverityModel.fit(train, settings), train, train_rows, test, test_rows)
 
 
 def compare_settings(
@@ -89,7 +88,7 @@ def compare_settings(
     candidates = [(depth, weighting) for depth in depths for weighting in _WEIGHTINGS]
     scores = functools.reduce(
         DataFrame.unionByName,
-        (_score_fold(dealt.rows, fold, candidates, settings) for fold in range(fold_count)),
+        (_score_fold(dealt, fold, candidates, settings) for fold in range(fold_count)),
     )
 
     trial = [*_CANDIDATE.names, "part"]
@@ -125,10 +124,11 @@ def backtest_latest_year(
     year = F.col("crime_year")
     per_year = dict(features.groupBy(year).agg(F.count(TARGET)).collect())
     test_year = max(per_year, default=0)
-    train_rows = sum(per_year.values()) - per_year.get(test_year, 0)
+    test_rows = per_year.get(test_year, 0)
+    train_rows = sum(per_year.values()) - test_rows
 
     model = SeverityModel.fit(features.where(year < test_year), settings)
-    tested = model.score(features.where((year == test_year) & F.lit(train_rows > 0)))
+    tested = model.score(features.where((year == test_year) & F.lit(train_rows > 0)), test_rows)
     both = f"stack(2, true, {PROBABILITY}, false, double(high_risk_time))"
     scores = pin(
         tested.selectExpr(
@@ -159,18 +159,17 @@ def backtest_latest_year(
 
 
 def _score_fold(
-    rows: DataFrame, fold: int, candidates: Sequence[tuple[int, str]], settings: ModelSettings
+    dealt: Deal, fold: int, candidates: Sequence[tuple[int, str]], settings: ModelSettings
 ) -> DataFrame:
     """Every candidate's scores on one fold. They share the encoded examples of the other folds."""
-    held_out = rows.where(F.col("part") == fold)
-    with training_set(rows.where(F.col("part") != fold), settings) as prepared:
+    with training_set(dealt.rows.where(F.col("part") != fold), settings) as prepared:
 
         def try_out(depth: int, weighting: str) -> DataFrame:
             tried = dataclasses.replace(settings, max_depth=depth, balanced=_WEIGHTINGS[weighting])
-            scored = prepared.fit(tried).score(held_out).select("part", ACTUAL, PROBABILITY)
-            labels = {"max_depth": F.lit(depth), "weighting": F.lit(weighting)}
-            return pin(scored).frame.withColumns(labels)
+            scored = prepared.fit(tried).score(dealt.part(fold), dealt.size(fold))
+            labels = {"max_depth": F.lit(depth), "weighting": F.lit(weighting), "part": F.lit(fold)}
+            return pin(scored.select(ACTUAL, PROBABILITY)).frame.withColumns(labels)
 
         trials = {candidate: functools.partial(try_out, *candidate) for candidate in candidates}
-        scores = concurrently(rows.sparkSession, trials, at_once=4)
+        scores = concurrently(dealt.rows.sparkSession, trials, at_once=4)
     return functools.reduce(DataFrame.unionByName, scores.values())

@@ -1,8 +1,4 @@
-"""Cleaning: keep the reports that say when, what and where, and derive their basic columns.
-
-Nearly every job starts here, and building the expressions takes hundreds of calls to the JVM.
-They depend on no table, so they are built once.
-"""
+"""Cleaning: keep the reports that say when, what and where, and derive their basic columns."""
 
 import functools
 import operator
@@ -11,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch import schemas
-from beatwatch.functions.columns import flag, holds, is_finite, once
+from beatwatch.functions.columns import flag, holds, is_finite, once, reused
 from beatwatch.functions.risk import severity, time_bucket
 from beatwatch.functions.timestamps import iso_weekday, parse_time
 from beatwatch.rules import DEFAULT_RULES, RiskRules
@@ -64,16 +60,21 @@ def requirements() -> dict[str, Column]:
 def _with_time(raw: DataFrame, lenient: bool) -> DataFrame:
     schemas.require_columns(raw, _NEEDED, "The raw extract")
     if raw.schema["date"].dataType == schemas.TEXT:
-        return raw.withColumn("date_ts", once(parse_time("date", lenient)))
+        return raw.withColumn("date_ts", _parsed_date(lenient))
     return raw.withColumn("date_ts", F.col("date").cast("timestamp_ntz"))
 
 
-@functools.cache
+@reused
+def _parsed_date(lenient: bool) -> Column:
+    return once(parse_time("date", lenient))
+
+
+@reused
 def _is_usable() -> Column:
     return functools.reduce(operator.and_, requirements().values())
 
 
-@functools.cache
+@reused
 def _derived_columns(
     rules: RiskRules, sunday_first: bool, typed_flags: tuple[str, ...]
 ) -> dict[str, Column]:

@@ -21,6 +21,12 @@ class Deal:
     rows: DataFrame
     sizes: PartSizes
 
+    def part(self, number: int) -> DataFrame:
+        return self.rows.where(F.col("part") == number).drop("part")
+
+    def size(self, number: int) -> int:
+        return sum(parts[number] for parts in self.sizes.values())
+
 
 def deal(
     rows: DataFrame,

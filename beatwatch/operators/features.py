@@ -1,11 +1,9 @@
 """Features of single incidents: time flags, severity target, frequencies and risk score."""
 
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.functions.columns import flag
+from beatwatch.functions.columns import flag, reused
 from beatwatch.functions.risk import risk_score
 from beatwatch.functions.timestamps import iso_weekday
 from beatwatch.operators.joins import join_lookup
@@ -42,7 +40,7 @@ def with_risk(incidents: DataFrame, counts: Pinned, rules: RiskRules = DEFAULT_R
     """
     scored = incidents
     for code, name in FREQUENCY_COLUMNS.items():
-        lookup = counts.frame.groupBy(code).agg(F.sum("crime_count").alias(name))
+        lookup = counts.compact.groupBy(code).agg(F.sum("crime_count").alias(name))
         scored = join_lookup(
             scored, lookup, [code], size_bytes=counts.size_bytes, keys_like=incidents
         )
@@ -54,7 +52,7 @@ def with_risk(incidents: DataFrame, counts: Pinned, rules: RiskRules = DEFAULT_R
     )
 
 
-@functools.cache
+@reused
 def _flag_columns(rules: RiskRules) -> dict[str, Column]:
     weekday = iso_weekday("date_ts")
     return {

@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatwatch.session import shared_folder
+from beatwatch.session import rows_per_task, shared_folder
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 _BYTES_PER_FIELD = 8
 
+# Up to this many rows, a shuffle takes longer than the work that it would spread.
+_FEW_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Pinned:
@@ -28,6 +31,12 @@ class Pinned:
     size_bytes: int
     stats: Mapping[str, Any]
 
+    @property
+    def compact(self) -> DataFrame:
+        """The frame, in one partition if it has few rows. Regrouping it then needs no shuffle."""
+        few = self.rows <= min(_FEW_ROWS, rows_per_task(self.frame.sparkSession))
+        return self.frame.coalesce(1) if few else self.frame
+
 
 def pin(frame: DataFrame, **stats: Column) -> Pinned:
     """Checkpoint a frame in the shared folder, where it outlives any executor.

@@ -4,13 +4,13 @@ Totals can be combined before a shuffle, rolled up to coarser groups, and correc
 negative amounts. Means and rates are only formed at the very end, from whole numbers.
 """
 
-import functools
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwatch.functions.columns import reused
 from beatwatch.functions.ratios import ratio, rounded_ratio, wide
 from beatwatch.functions.risk import points_of, risk_points
 from beatwatch.operators.features import PLACE
@@ -124,7 +124,7 @@ def with_risk_points(
     return counted.withColumn("risk_points", points).drop("_in_area", "_in_district")
 
 
-@functools.cache
+@reused
 def _measure(name: str) -> Column:
     mean, count = _MEANS[name], F.col("crime_count")
     if mean.whole:

@@ -38,17 +38,21 @@ def run_all(
     resume: bool = False,
     rules: RiskRules = DEFAULT_RULES,
     settings: ModelSettings = DEFAULT_SETTINGS,
+    table_format: str = "parquet",
 ) -> Report:
     """From the publisher's table to the dashboard: ingest, clean, features, train and export."""
     at = Layout(output)
     stages = {
         "ingest": lambda: ingestion.run(spark, source, output),
-        "clean": lambda: cleaning.run(spark, at.raw_csv, output, "csv", rules=rules),
-        "features": lambda: features.run(spark, at.cleaned, output, rules),
-        "train": lambda: training.run(spark, at.features, output, settings),
+        "clean": lambda: cleaning.run(
+            spark, at.raw_csv, output, rules=rules, table_format=table_format
+        ),
+        "features": lambda: features.run(spark, at.cleaned, output, rules, table_format),
+        "train": lambda: training.run(spark, at.features, output, settings, table_format),
         "export": lambda: export.run(spark, at.features, at.predictions, output),
     }
-    return run_stages(spark, stages, output, inputs=(source, rules, settings), resume=resume)
+    inputs = (source, rules, settings, table_format)
+    return run_stages(spark, stages, output, inputs, resume)
 
 
 def run_downloads(

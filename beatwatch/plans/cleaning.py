@@ -9,7 +9,7 @@ from beatwatch.plans.common import Report, publish_summaries
 from beatwatch.plans.layout import Layout
 from beatwatch.reports.summaries import CURATED
 from beatwatch.rules import DEFAULT_RULES, RiskRules
-from beatwatch.sources.tables import Counted, read_parquet, read_raw, write_parquet
+from beatwatch.sources.tables import Counted, read_raw, read_stage, write_parquet, write_table
 
 REJECTED = schemas.struct(schemas.RAW, reasons=schemas.TEXT)
 
@@ -18,9 +18,9 @@ def run(
     spark: SparkSession,
     raw: str,
     output: str,
-    file_format: str = "parquet",
     lenient: bool = False,
     rules: RiskRules = DEFAULT_RULES,
+    table_format: str = "parquet",
 ) -> Report:
     """Write ``cleaned`` and ``curated``, or their lenient counterparts.
 
@@ -31,21 +31,18 @@ def run(
     table = layout.cleaned_lenient if lenient else layout.cleaned
     folder = layout.curated_lenient if lenient else layout.curated
 
-    extract = Counted(read_raw(spark, raw, file_format))
+    extract = Counted(read_raw(spark, raw))
     cleaned = clean(extract.frame, rules, lenient_dates=lenient, sunday_first=not lenient)
-    written = write_parquet(cleaned, table)
-    stored = read_parquet(spark, table, schemas.CLEANED, schemas.TYPED_RAW_COLUMNS)
-    summaries = publish_summaries(stored, CURATED, folder)
+    written = write_table(cleaned, table, table_format)
+    summaries = publish_summaries(read_stage(spark, table, schemas.CLEANED), CURATED, folder)
     return Report({"raw": extract.shape, "cleaned": written} | summaries)
 
 
-def quarantine(
-    spark: SparkSession, raw: str, output: str, file_format: str = "parquet", lenient: bool = False
-) -> Report:
+def quarantine(spark: SparkSession, raw: str, output: str, lenient: bool = False) -> Report:
     """Write the rows that cleaning drops, whole and with their reasons, and count each reason."""
     reasons = F.split("reasons", ",")
     per_reason = Observation()
-    rows = rejected(read_raw(spark, raw, file_format), lenient_dates=lenient).observe(
+    rows = rejected(read_raw(spark, raw), lenient_dates=lenient).observe(
         per_reason, *(F.count_if(F.array_contains(reasons, r)).alias(r) for r in requirements())
     )
     shape = write_parquet(rows, Layout(output).rejected_incidents)

@@ -12,7 +12,7 @@ from beatwatch.plans.common import Report, publish_summaries
 from beatwatch.plans.features import read_features
 from beatwatch.plans.layout import Layout
 from beatwatch.reports import summaries
-from beatwatch.sources.tables import read_csv, write_csv
+from beatwatch.sources.tables import read_csv, read_whole, write_csv
 
 _SUMMARIES = {
     "district": summaries.DASHBOARD_DISTRICTS,
@@ -28,8 +28,7 @@ def run(spark: SparkSession, features: str, predictions: str, output: str) -> Re
     """
     folder = Layout(output).dashboard
     main = read_features(spark, features)
-    scores = spark.read.parquet(predictions)
-    schemas.conform(scores, schemas.PREDICTIONS, predictions)
+    scores = read_whole(spark, predictions, schemas.PREDICTIONS)
     written = concurrently(
         spark,
         {

@@ -10,32 +10,44 @@ from beatwatch.plans.common import Report, publish_summaries
 from beatwatch.plans.layout import Layout
 from beatwatch.reports.summaries import RISK
 from beatwatch.rules import DEFAULT_RULES, RiskRules
-from beatwatch.sources.tables import Shape, read_parquet, write_parquet
+from beatwatch.sources.tables import Shape, read_stage, write_table
 
 
-def run(spark: SparkSession, cleaned: str, output: str, rules: RiskRules = DEFAULT_RULES) -> Report:
+def run(
+    spark: SparkSession,
+    cleaned: str,
+    output: str,
+    rules: RiskRules = DEFAULT_RULES,
+    table_format: str = "parquet",
+) -> Report:
     """Write ``features``, and the risk summaries into ``curated``."""
-    table = build(spark, cleaned, output, rules)
+    table = build(spark, cleaned, output, rules, table_format)
     return Report(table.shapes | summarise(spark, Layout(output).features, output).shapes)
 
 
 def build(
-    spark: SparkSession, cleaned: str, output: str, rules: RiskRules = DEFAULT_RULES
+    spark: SparkSession,
+    cleaned: str,
+    output: str,
+    rules: RiskRules = DEFAULT_RULES,
+    table_format: str = "parquet",
 ) -> Report:
-    rows = read_parquet(spark, cleaned, schemas.CLEANED, schemas.TYPED_RAW_COLUMNS)
+    """Write ``features``: one pass over two columns counts the places, a second adds the scores."""
+    rows = read_stage(spark, cleaned, schemas.CLEANED)
     counts = pin(place_counts(rows), incidents=F.sum("crime_count"))
     features = with_risk(with_flags(rows, rules), counts, rules)
     return Report(
         {
             "cleaned": Shape(counts.stats["incidents"] or 0, len(rows.columns)),
-            "features": write_parquet(features, Layout(output).features),
+            "features": write_table(features, Layout(output).features, table_format),
         }
     )
 
 
 def summarise(spark: SparkSession, features: str, output: str) -> Report:
+    """Write the three risk summaries into ``curated``."""
     return Report(publish_summaries(read_features(spark, features), RISK, Layout(output).curated))
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, schemas.FEATURES, schemas.TYPED_RAW_COLUMNS)
+    return read_stage(spark, path, schemas.FEATURES)

@@ -32,7 +32,7 @@ def ingest_source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publisher's recent, located incidents, after their trip through raw CSV."""
     layout = _fresh_layout(spark, "ingest")
     ingestion.run(spark, datasets.location(data_dir, "source_records"), layout.root)
-    return read_raw(spark, layout.raw_csv, "csv")
+    return read_raw(spark, layout.raw_csv)
 
 
 def capped_extract(spark: SparkSession, data_dir: str) -> DataFrame:

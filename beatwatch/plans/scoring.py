@@ -23,6 +23,8 @@ def run(
     spark: SparkSession, feed: str, model: str, output: str, rules: RiskRules = DEFAULT_RULES
 ) -> Report:
     """Write ``scored_deliveries``, one row for each usable delivery."""
-    deliveries = usable_deliveries(read_parquet(spark, feed, schemas.FEED), rules=rules)
-    scored = SeverityModel.load(spark, model).score(deliveries).select(*SCORED_DELIVERIES.names)
-    return Report({"scored_deliveries": write_parquet(scored, Layout(output).scored_deliveries)})
+    stored = read_parquet(spark, feed, schemas.FEED)
+    deliveries = usable_deliveries(stored, rules=rules)
+    scored = SeverityModel.load(spark, model).score(deliveries, expected_rows=stored.count())
+    shape = write_parquet(scored.select(*SCORED_DELIVERIES.names), Layout(output).scored_deliveries)
+    return Report({"scored_deliveries": shape})

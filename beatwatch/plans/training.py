@@ -12,7 +12,7 @@ from beatwatch.operators.materialize import concurrently
 from beatwatch.plans.common import Report
 from beatwatch.plans.features import read_features
 from beatwatch.plans.layout import Layout
-from beatwatch.sources.tables import Shape, write_csv, write_parquet
+from beatwatch.sources.tables import Shape, write_csv, write_parquet, write_table
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,11 @@ SAMPLE_PROBABILITIES = 10
 
 
 def run(
-    spark: SparkSession, features: str, output: str, settings: ModelSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    features: str,
+    output: str,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    table_format: str = "parquet",
 ) -> Report:
     """Train on most rows, test on the rest; write ``model``, ``predictions`` and ``evaluation``."""
     layout = Layout(output)
@@ -32,7 +36,7 @@ def run(
         {
             "model": lambda: tested.model.save(spark, layout.model),
             "split": lambda: write_parquet(tested.all_rows(), layout.split),
-            "predictions": lambda: write_parquet(predictions, layout.predictions),
+            "predictions": lambda: write_table(predictions, layout.predictions, table_format),
             "metrics": lambda: write_metrics(tested, layout),
             "importances": lambda: _try_importances(tested, layout),
         },

@@ -1,13 +1,9 @@
 """Checks on downloaded CSV files."""
 
-import functools
-import operator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch import schemas
-from beatwatch.functions.columns import flag
 from beatwatch.functions.timestamps import parse_time
 from beatwatch.sources import downloads
 
@@ -19,13 +15,16 @@ FILE_CHECK = schemas.struct(
     bad_records=schemas.LONG,
 )
 
+# One bit for each type, from the narrowest, so that one aggregate finds those that fit all values.
+_TYPE_BITS = {"integer": 1, "double": 2, "boolean": 4, "timestamp": 8}
+
 
 def check_files(files: DataFrame) -> DataFrame:
     """One row per file: whether loading would take it, and how many of its records."""
     return (
         downloads.parse_downloads(files)
         .groupBy("file_id", "status", "missing_columns")
-        .agg(F.count("record").alias("records"), F.count("reason").alias("bad_records"))
+        .agg(F.count("record_number").alias("records"), F.count("reason").alias("bad_records"))
         .withColumn("good_records", F.col("records") - F.col("bad_records"))
         .select(*FILE_CHECK.names)
     )
@@ -38,20 +37,15 @@ def inferred_types(files: DataFrame) -> DataFrame:
     differently. A column takes the first type that fits all its values, or ``empty``.
     """
     accepted = downloads.split_records(files).where(F.col("status") == "ok")
+    no_values = F.array_repeat(F.lit(None), len(schemas.RAW))
     values = accepted.select(
-        "file_id", F.posexplode(F.array(*schemas.RAW.names)).alias("position", "value")
+        "file_id", F.posexplode(F.coalesce("values", no_values)).alias("position", "value")
     )
-
-    # One bit per type, so that a single aggregate finds the types that fit every value.
-    tests = _type_tests(F.col("value"))
-    bits = {name: 1 << place for place, name in enumerate(tests)}
-    fitting = functools.reduce(operator.add, (flag(tests[name]) * bits[name] for name in tests))
     columns = values.groupBy("file_id", "position").agg(
-        F.bit_and(F.when(F.col("value").isNotNull(), fitting)).alias("fits"),
-        F.count("value").alias("values"),
+        F.bit_and(_fitting_types(F.col("value"))).alias("fits"), F.count("value").alias("values")
     )
     inferred = F.when(F.col("values") == 0, "empty")
-    for name, bit in bits.items():
+    for name, bit in _TYPE_BITS.items():
         inferred = inferred.when(F.col("fits").bitwiseAND(bit) != 0, name)
     return columns.groupBy(
         F.lit(schemas.RAW.names)[F.col("position")].alias("column_name"),
@@ -59,10 +53,14 @@ def inferred_types(files: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("file_count"), F.sum("values").alias("value_count"))
 
 
-def _type_tests(value: Column) -> dict[str, Column]:
-    return {
-        "integer": value.rlike(downloads.WHOLE_NUMBER),
-        "double": value.rlike(f"{downloads.DECIMAL_NUMBER}|{downloads.NOT_A_NUMBER}"),
-        "boolean": value.rlike(r"(?i)\A(?:true|false)\z"),
-        "timestamp": parse_time(value).isNotNull(),
-    }
+def _fitting_types(value: Column) -> Column:
+    """The bits of all types that a value fits; null for no value. Cheap tests come first."""
+    return (
+        F.when(value.isNull(), None)
+        .when(parse_time(value).isNotNull(), _TYPE_BITS["timestamp"])
+        .when(F.lower(value).isin("true", "false"), _TYPE_BITS["boolean"])
+        .when(F.lower(value) == downloads.NOT_A_NUMBER, _TYPE_BITS["double"])
+        .when(~value.rlike(downloads.DECIMAL_NUMBER), 0)
+        .when(value.contains("."), _TYPE_BITS["double"])
+        .otherwise(_TYPE_BITS["integer"] | _TYPE_BITS["double"])
+    )

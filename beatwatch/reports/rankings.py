@@ -77,7 +77,7 @@ def top_types_per_area(incidents: DataFrame, top: int = 3) -> DataFrame:
     area = Window.partitionBy("community_area")
     area_share = ratio("crime_count", F.sum("crime_count").over(area))
     return (
-        counts.frame.withColumn("city_share", ratio(of_type, F.lit(counts.stats["total"])))
+        counts.compact.withColumn("city_share", ratio(of_type, F.lit(counts.stats["total"])))
         .where(F.col("community_area").isNotNull())
         .withColumn("type_rank", F.rank().over(area.orderBy(F.desc("crime_count"))))
         .withColumn("area_share", area_share)

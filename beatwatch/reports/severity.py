@@ -55,7 +55,7 @@ def scheme_comparison(
         .groupBy("scheme", "primary_type")
         .agg(F.max("tier").alias("tier"))
     )
-    counts = pin(incidents.groupBy("district", "primary_type", "severity_score").count()).frame
+    counts = pin(incidents.groupBy("district", "primary_type", "severity_score").count()).compact
 
     start = counts.groupBy("district", "severity_score").agg(F.sum("count").alias("count"))
     start = start.withColumn("scheme", every_scheme).withColumn("tier", F.lit(LOWEST_TIER))

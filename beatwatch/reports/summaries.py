@@ -92,7 +92,7 @@ def summarise_all(rows: DataFrame, summaries: Sequence[Summary]) -> dict[str, Da
     grouped = rows.groupingSets([[key] for key in keys], *keys).agg(
         grouped_by.alias("grouped_by"), *totals.row_totals(rows)
     )
-    shared = pin(grouped.select("grouped_by", *keys, *totals.needed_for(wanted))).frame
+    shared = pin(grouped.select("grouped_by", *keys, *totals.needed_for(wanted))).compact
     return {
         summary.name: summary.from_totals(shared.where(F.col("grouped_by") == summary.key))
         for summary in summaries

@@ -29,7 +29,7 @@ def monthly_risk_trend(incidents: DataFrame, rules: RiskRules = DEFAULT_RULES) -
         first=F.min("month"),
         last=F.max("month"),
     )
-    known = seen.frame.where(F.col("district").isNotNull())
+    known = seen.compact.where(F.col("district").isNotNull())
     months = F.sequence(F.lit(seen.stats["first"] or 0), F.lit(seen.stats["last"] or 0))
     calendar = known.select("district").distinct().withColumn("month", F.explode(months))
 
@@ -70,7 +70,7 @@ def daily_count_anomalies(
     daily = daily_counts(incidents)
     baseline = Window.partitionBy("district").orderBy("day").rangeBetween(-baseline_days, -1)
     count = wide("crime_count")
-    sums = daily.frame.where(F.col("district").isNotNull()).withColumns(
+    sums = daily.compact.where(F.col("district").isNotNull()).withColumns(
         {
             "total": F.coalesce(F.sum("crime_count").over(baseline), F.lit(0)),
             "squares": F.coalesce(F.sum(count * count).over(baseline), F.lit(0)),

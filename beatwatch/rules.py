@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Any
 
 # Offences above the lowest severity tier. Names match exactly, case included.
 SEVERITY_TIERS = {
@@ -41,5 +42,16 @@ class RiskRules:
     points_per_tier: int = 500
     night_points: int = 1000
 
+    @classmethod
+    def from_dict(cls, stated: Mapping[str, Any]) -> "RiskRules":
+        """Rules as JSON gives them, with lists and text keys. Those left out keep their default."""
+
+        def convert(value: Any) -> Any:
+            if isinstance(value, Mapping):
+                return {int(key): convert(item) for key, item in value.items()}
+            return tuple(value) if isinstance(value, list) else value
+
+        return cls(**{name: convert(value) for name, value in stated.items()})
+
 
 DEFAULT_RULES = RiskRules()

@@ -15,9 +15,10 @@ from beatwatch.functions.columns import holds, is_finite, once
 
 WHOLE_NUMBER = r"\A-?\d++\z"
 DECIMAL_NUMBER = r"\A-?\d++(?:\.\d++)?\z"
-NOT_A_NUMBER = r"(?i)\Anan\z"
+NOT_A_NUMBER = "nan"
 
 _NUMERIC_FIELDS = [field for field in schemas.RAW if field.dataType != schemas.TEXT]
+_ABOUT_FILE = ("file_id", "file_name", "status", "missing_columns")
 
 LOADED = schemas.struct(schemas.struct(file_id=schemas.LONG), schemas.RAW)
 REFUSED_FILES = schemas.struct(
@@ -29,57 +30,58 @@ BAD_RECORDS = schemas.struct(
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record, and one with a null ``record`` for each file that yields none.
+    """One row per record, and one with a null ``record_number`` for each file that yields none.
 
     Rows carry their file's ``status`` and ``missing_columns``. ``reason`` names a fault in the
-    record's structure. If there is none, the 14 incident columns hold its fields as text.
+    record's structure. If there is none, ``values`` holds its 14 incident columns as text.
     """
     lines = csv_text.records(F.col("body"))
     after_header = F.when(F.col("status") == "ok", F.filter(lines, lambda _, index: index > 0))
     positions = F.transform(
         F.lit(schemas.RAW.names), lambda name: F.array_position("header", name).cast("int") - 1
     )
-    about_file = ["file_id", "file_name", "status", "missing_columns"]
-    records = (
+    fields = F.col("fields")
+    reason = (
+        F.when(F.col("record").isNull(), None)
+        .when(fields.isNull(), "broken_quoting")
+        .when(F.size(fields) != F.col("width"), "field_count")
+    )
+    values = F.transform("positions", lambda position: csv_text.value(fields[position]))
+    return (
         _with_status(files)
         .withColumns({"positions": positions, "width": F.size("header")})
-        .select(*about_file, "positions", "width", F.posexplode_outer(after_header))
+        .select(*_ABOUT_FILE, "positions", "width", F.posexplode_outer(after_header))
         .withColumns({"record_number": F.col("pos") + 1, "record": F.col("col")})
         .withColumn("fields", once(csv_text.fields(F.col("record"))))
+        .withColumn("reason", reason)
+        .withColumn("values", once(F.when(F.col("reason").isNull(), values)))
+        .select(*_ABOUT_FILE, "record_number", "record", "reason", "values")
     )
-    reason = (
-        F.when(F.col("record").isNull(), None)
-        .when(F.col("fields").isNull(), "broken_quoting")
-        .when(F.size("fields") != F.col("width"), "field_count")
-    )
-    about_record = [*about_file, "record_number", "record", "reason"]
-    picked = records.withColumn("reason", reason).selectExpr(
-        *about_record,
-        *(
-            f"if(reason IS NULL, fields[positions[{index}]], NULL) AS {name}"
-            for index, name in enumerate(schemas.RAW.names)
-        ),
-    )
-    return picked.withColumns({name: csv_text.unquote(picked[name]) for name in schemas.RAW.names})
 
 
 def parse_downloads(files: DataFrame) -> DataFrame:
-    """``split_records`` with typed numbers; ``reason`` also covers ids and numbers."""
+    """``split_records`` with the 14 columns typed; ``reason`` also covers ids and numbers.
+
+    Only a record with a reason keeps its text in ``record``.
+    """
+    texts = {name: F.col("values")[at] for at, name in enumerate(schemas.RAW.names)}
+    numbers = {field.name: _number(texts[field.name], field) for field in _NUMERIC_FIELDS}
     reason = F.when(F.col("reason").isNotNull() | F.col("record").isNull(), F.col("reason"))
-    reason = reason.when(F.col("id").isNull(), "id_missing")
-    numbers = {field.name: _number(field) for field in _NUMERIC_FIELDS}
+    reason = reason.when(texts["id"].isNull(), "id_missing")
     for field in _NUMERIC_FIELDS:
-        unreadable = numbers[field.name].isNull() & _claims_a_value(field)
+        unreadable = F.col(field.name).isNull() & _claims_a_value(texts[field.name], field)
         reason = reason.when(unreadable, f"{field.name}_unreadable")
-    return split_records(files).withColumns({"reason": reason} | numbers)
-
-
-def is_good() -> Column:
-    return F.col("record").isNotNull() & F.col("reason").isNull()
+    return (
+        split_records(files)
+        .withColumns(texts | numbers)
+        .withColumn("reason", once(reason))
+        .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+        .drop("values")
+    )
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(is_good()).select(*LOADED.names)
+    return parsed.where("record_number IS NOT NULL AND reason IS NULL").select(*LOADED.names)
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def refused_files(parsed: DataFrame) -> DataFrame:
 def _with_status(files: DataFrame) -> DataFrame:
     """Judge each file by its transfer and its header, which must name every column exactly once."""
     required = F.lit(schemas.RAW.names)
-    header = F.transform(csv_text.fields(csv_text.first_record(F.col("body"))), csv_text.unquote)
+    header = csv_text.fields(F.col("first_line"))
     missing = F.array_sort(F.array_except(required, "header"))
     mentions = F.size(F.filter("header", lambda name: F.array_contains(required, name)))
     status = (
@@ -105,6 +107,7 @@ def _with_status(files: DataFrame) -> DataFrame:
     )
     return (
         files.withColumn("body", csv_text.without_mark(F.col("body")))
+        .withColumn("first_line", once(csv_text.first_record(F.col("body"))))
         .withColumn("header", once(F.coalesce(header, F.array())))
         .withColumn("status", once(status))
         .withColumn(
@@ -113,16 +116,14 @@ def _with_status(files: DataFrame) -> DataFrame:
     )
 
 
-def _number(field: StructField) -> Column:
+def _number(text: Column, field: StructField) -> Column:
     """The value of a plainly written number that fits the field's type, else null."""
-    text = F.col(field.name)
     value = text.try_cast(field.dataType)
     if field.dataType == schemas.DOUBLE:
         return F.when(text.rlike(DECIMAL_NUMBER) & is_finite(value), value)
     return F.when(text.rlike(WHOLE_NUMBER), value)
 
 
-def _claims_a_value(field: StructField) -> Column:
+def _claims_a_value(text: Column, field: StructField) -> Column:
     """Publishers write an unknown coordinate as an empty field or as ``nan``."""
-    text = F.col(field.name)
-    return ~text.rlike(NOT_A_NUMBER) if field.dataType == schemas.DOUBLE else text.isNotNull()
+    return F.lower(text) != NOT_A_NUMBER if field.dataType == schemas.DOUBLE else text.isNotNull()

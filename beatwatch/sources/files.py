@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(path)]
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file exists whose path fits a pattern such as ``folder/*.csv``."""
+    system, path = _resolve(spark, pattern)
+    return bool(system.globStatus(path))
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -1,6 +1,7 @@
-"""Parquet between jobs and CSV at the edges, always against a declared schema."""
+"""Reading and writing Parquet and CSV tables, always against a declared schema."""
 
 from collections.abc import Mapping, Sequence
+from pathlib import PurePath
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,6 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from beatwatch import schemas
+from beatwatch.sources import files
+
+TABLE_FORMATS = ("parquet", "csv")
 
 # RFC 4180 instead of Spark's defaults, which escape with backslashes and trim outer spaces.
 _CSV_DIALECT = {
@@ -68,19 +72,45 @@ def read_csv(
     With ``keep_empty_text``, a pair of quotes is empty text, as ``write_csv`` writes it. All files
     must share one header; one that differs fails the read instead of being misaligned.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
-    text = reader.csv(path, nullValue=_NEVER_A_VALUE if keep_empty_text else "")
+    text = _read_csv_text(spark, path, keep_empty_text)
     schemas.require_columns(text, schema.names, path)
     return text.select(*(text[field.name].try_cast(field.dataType) for field in schema))
 
 
-def read_raw(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Open a raw extract. In Parquet, its date and flags may be text or typed."""
-    if file_format == "csv":
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a CSV file or a folder of them, compressed or not."""
+    return ".csv" in PurePath(path).suffixes or files.any_match(spark, f"{path}/*.csv*")
+
+
+def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Open a table that an earlier job wrote, in either format."""
+    if is_csv(spark, path):
+        return read_csv(spark, path, schema)
+    return read_parquet(spark, path, schema, schemas.TYPED_RAW_COLUMNS)
+
+
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Open a raw extract. In CSV, empty text is null; in Parquet, date and flags may be typed."""
+    if is_csv(spark, path):
         return read_csv(spark, path, schemas.RAW, keep_empty_text=False)
-    if file_format == "parquet":
-        return read_parquet(spark, path, schemas.RAW, schemas.TYPED_RAW_COLUMNS)
-    raise ValueError(f"Unknown format {file_format!r}; expected 'parquet' or 'csv'")
+    return read_parquet(spark, path, schemas.RAW, schemas.TYPED_RAW_COLUMNS)
+
+
+def read_whole(spark: SparkSession, path: str, required: StructType) -> DataFrame:
+    """Open a table with all its columns as they are stored, after checking the required ones."""
+    if is_csv(spark, path):
+        table = _read_csv_text(spark, path, keep_empty_text=True)
+        schemas.require_columns(table, required.names, path)
+    else:
+        table = spark.read.parquet(path)
+        schemas.conform(table, required, path)
+    return table
+
+
+def write_table(frame: DataFrame, path: str, table_format: str = "parquet") -> Shape:
+    if table_format not in TABLE_FORMATS:
+        raise ValueError(f"Unknown format {table_format!r}; expected one of {TABLE_FORMATS}")
+    return write_csv(frame, path) if table_format == "csv" else write_parquet(frame, path)
 
 
 def write_parquet(frame: DataFrame, path: str) -> Shape:
@@ -102,3 +132,8 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
     """A handful of computed rows as a frame. Through Arrow, it needs no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _read_csv_text(spark: SparkSession, path: str, keep_empty_text: bool) -> DataFrame:
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
+    return reader.csv(path, nullValue=_NEVER_A_VALUE if keep_empty_text else "")

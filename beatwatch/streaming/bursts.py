@@ -55,9 +55,9 @@ class IncidentBursts(StreamJob):
         )
         if not touched.rows:
             return
-        merged = touched.frame.groupBy("beat", "merged_start").agg(*_spanning())
+        merged = touched.compact.groupBy("beat", "merged_start").agg(*_spanning())
         counted = merged.join(self._incident_counts(merged, touched.stats["first_slot"]), _KEY)
-        absorbed = touched.frame.where("NOT is_fresh AND burst_start != merged_start")
+        absorbed = touched.compact.where("NOT is_fresh AND burst_start != merged_start")
         changes = counted.select(*BURSTS.names, F.lit(False).alias("removed")).unionByName(
             absorbed.select(*_KEY, F.lit(True).alias("removed")), allowMissingColumns=True
         )

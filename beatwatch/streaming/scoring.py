@@ -10,7 +10,7 @@ from beatwatch.model.forest import SeverityModel
 from beatwatch.model.inputs import TARGET
 from beatwatch.operators.deliveries import usable_deliveries
 from beatwatch.operators.features import PLACE, place_counts, with_risk
-from beatwatch.operators.materialize import Pinned, concurrently, pin
+from beatwatch.operators.materialize import Pinned, pin
 from beatwatch.rules import DEFAULT_RULES, RiskRules
 from beatwatch.sources.batch_tables import BatchTable
 from beatwatch.streaming.job import StreamJob
@@ -79,16 +79,14 @@ class ModelAlerts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         needed = dict.fromkeys(["id", "district", TARGET, *self.model.encoding.features])
-        scored = self.model.score(usable_deliveries(stream, list(needed), self.rules))
-        decided = scored.withColumn("is_alert", F.col("predicted_target") == 1)
-        return decided.select(*MODEL_SCORES.names)
+        return usable_deliveries(stream, list(needed), self.rules)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        writes = {
-            "scores": lambda: self.scores.append(batch, rows),
-            "alerts": lambda: self.alerts.append(batch, rows.where("is_alert")),
-        }
-        concurrently(self.spark, writes)
+        """Alerts are cut from the stored scores, so the forest travels to the tasks only once."""
+        scored = self.model.score(rows, expected_rows=rows.count())
+        decided = scored.withColumn("is_alert", F.col("predicted_target") == 1)
+        self.scores.append(batch, decided)
+        self.alerts.append(batch, self.scores.read_batches([batch]).where("is_alert"))
 
     def result(self) -> DataFrame:
         return self.scores.read()
