@@ -1,9 +1,10 @@
-"""Comparing a query's result with that of its plain SQL statement."""
+"""Comparing results with plain SQL statements and with brute force."""
 
 import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -35,6 +36,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def pairwise_auc(scored: Iterable[Sequence]) -> float:
+    """The ROC AUC of pairs of a class and a score, from every positive against every negative."""
+    classes, scores = map(np.array, zip(*scored))
+    differences = scores[classes == 1, None] - scores[classes == 0]
+    return float(np.mean(np.sign(differences)) + 1) / 2
+
+
 def _rows(table: pa.Table) -> Iterable[tuple]:
     return zip(*(column.to_pylist() for column in table.columns))
 
@@ -49,5 +57,5 @@ def _same(got: object, wanted: object) -> bool:
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide first, so that a double's last digits cannot reorder rows."""
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    reals = [f"{value:.6e}" for value in row if isinstance(value, float)]
+    reals = [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
     return repr(exact), reals
