@@ -6,6 +6,7 @@ A data folder holds each table as ``<name>.parquet``, either a file or a folder
 from pyspark.sql import DataFrame, SparkSession
 
 from beatwatch import schemas
+from beatwatch.model.inputs import FEATURES, TARGET
 from beatwatch.operators.cleaning import clean
 from beatwatch.operators.deliveries import usable_deliveries
 from beatwatch.operators.features import build_features, with_flags
@@ -45,5 +46,5 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable deliveries of the feed, each once, cleaned and flagged like ``incidents``."""
-    return usable_deliveries(table(spark, data_dir, "incident_feed"))
+    """The usable deliveries of the feed, each once, with the model's inputs and its target."""
+    return usable_deliveries(table(spark, data_dir, "incident_feed"), ["id", *FEATURES, TARGET])

@@ -1,6 +1,6 @@
 """Taking each delivery of the feed once, in batch and in streams."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +21,14 @@ def not_withdrawn() -> Column:
 
 
 def usable_deliveries(
-    feed: DataFrame, columns: Sequence[str] | None = None, rules: RiskRules = DEFAULT_RULES
+    feed: DataFrame, columns: Iterable[str], rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The deliveries that pass cleaning and withdraw nothing, each once, with their flags.
+    """The deliveries that pass cleaning and withdraw nothing, each once.
 
-    Naming the ``columns`` needed besides ``delivery_id`` keeps the rest out of a stream's shuffle.
+    Only ``delivery_id`` and the named raw, derived or flag ``columns`` go through the shuffle.
     """
     usable = with_flags(clean(feed.where(not_withdrawn()), rules), rules)
-    return each_once(usable if columns is None else usable.select("delivery_id", *columns))
+    return each_once(usable.select(*dict.fromkeys(["delivery_id", *columns])))
 
 
 def each_once(deliveries: DataFrame) -> DataFrame:
@@ -36,9 +36,10 @@ def each_once(deliveries: DataFrame) -> DataFrame:
 
     A stream has no watermark here: a repeat may come at any time, so every id stays in the state.
     """
-    if deliveries.isStreaming:
-        deliveries = deliveries.mapInArrow(_thin_copies("delivery_id"), deliveries.schema)
-    return deliveries.dropDuplicates(["delivery_id"])
+    if not deliveries.isStreaming:
+        return deliveries.distinct()
+    thinned = deliveries.mapInArrow(_thin_copies("delivery_id"), deliveries.schema)
+    return thinned.dropDuplicates(["delivery_id"])
 
 
 def monthly_batches(feed: DataFrame) -> list[DataFrame]:

@@ -5,15 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.operators.materialize import pin
+from beatwatch.operators.materialize import Pinned, pin
 from beatwatch.session import max_broadcast_bytes, rows_per_task
 
+# A key is crowded if it would fill this share of a task all by itself.
+_CROWDED_SHARE = 0.1
+
+# How often a key that is just crowded is expected to show up in the sample.
+_SIGHTINGS = 20
+
 # Bounds the broadcast list of crowded keys. Any further key holds under 0.001% of the rows.
 _MAX_CROWDED_KEYS = 100_000
 
-# How often a key that just fills one task is expected to show up in the sample.
-_SAMPLED_ROWS_PER_TASK = 100
-
 
 def join_lookup(
     rows: DataFrame,
@@ -26,8 +29,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a lookup table with a left, inner, semi or anti join.
 
-    The lookup is measured first. A small one is broadcast and the rows stay where they are.
-    A large one is shuffled, with every crowded key, null included, spread over several tasks.
+    The lookup is measured first. A small one is broadcast and the rows stay where they are. A large
+    one is joined by a shuffle, from which the rows of crowded keys, null included, are kept out.
 
     Args:
         size_bytes: The measured size of a pinned table that the lookup is cut from. It spares
@@ -43,43 +46,47 @@ def join_lookup(
         lookup, size_bytes = pinned.frame, pinned.size_bytes
     if size_bytes <= max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), on, how)
-    return _salted_join(rows, lookup, on, how, rows if keys_like is None else keys_like)
-
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, keys_like: DataFrame
-) -> DataFrame:
-    """Give each crowded key several lanes, and repeat only its lookup row in each of them.
+    crowded = _crowded_keys(rows if keys_like is None else keys_like, on)
+    if not crowded.rows:
+        return rows.join(lookup.hint("merge"), on, how)
 
-    A row's lane follows from its input partition. Unlike a hash of the row, that separates exact
-    copies; unlike a random number, it is the same when a lost task runs again.
-    """
-    crowded = F.broadcast(_crowded_keys(keys_like, on))
-    key_hash = F.xxhash64(*(F.col(name).cast(_type_of(rows, name)) for name in on))
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
 
-    def with_lanes(frame: DataFrame) -> DataFrame:
-        marked = frame.withColumn("_key_hash", key_hash).join(crowded, "_key_hash", "left")
-        return marked.fillna(1, ["_lanes"]).drop("_key_hash")
+    def keeping(frame: DataFrame, side: str) -> DataFrame:
+        return frame.join(F.broadcast(crowded.frame), key_hash == F.col("_crowded"), side)
 
-    left = with_lanes(rows.withColumn("_origin", F.spark_partition_id()))
-    left = left.withColumn("_lane", F.col("_origin") % F.col("_lanes")).drop("_origin", "_lanes")
-    right = with_lanes(lookup).withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
-    return left.join(right.drop("_lanes").hint("merge"), [*on, "_lane"], how).drop("_lane")
+    ordinary = keeping(rows, "anti").join(lookup.hint("merge"), on, how)
+    apart = _join_crowded(keeping(rows, "semi"), pin(keeping(lookup, "semi")), on, how)
+    return ordinary.unionByName(apart)
 
 
-def _crowded_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The hashes of keys too full for one task. The sample steers the salt, never the result."""
-    capacity = rows_per_task(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / capacity)
-    crowded = (
-        rows.select(F.xxhash64(*on).alias("_key_hash"))
+def _crowded_keys(rows: DataFrame, on: list[str]) -> Pinned:
+    """The hashes of the fullest keys. The sample decides a row's route, never its result."""
+    crowded_from = max(1.0, rows_per_task(rows.sparkSession) * _CROWDED_SHARE)
+    fraction = min(1.0, _SIGHTINGS / crowded_from)
+    return pin(
+        rows.select(F.xxhash64(*on).alias("_crowded"))
         .sample(fraction, seed=0)
-        .groupBy("_key_hash")
-        .agg(F.ceil(F.count("*") / (fraction * capacity)).cast("int").alias("_lanes"))
-        .where(F.col("_lanes") > 1)
+        .groupBy("_crowded")
+        .count()
+        .where(F.col("count") > crowded_from * fraction)
+        .orderBy(F.desc("count"))
+        .limit(_MAX_CROWDED_KEYS)
+        .drop("count")
     )
-    return pin(crowded.orderBy(F.desc("_lanes")).limit(_MAX_CROWDED_KEYS)).frame
 
 
-def _type_of(frame: DataFrame, name: str) -> str:
-    return frame.schema[name].dataType.simpleString()
+def _join_crowded(rows: DataFrame, entries: Pinned, on: list[str], how: str) -> DataFrame:
+    """Broadcast the few entries of the crowded keys; if even they are too large, salt the join.
+
+    The salt is the input partition. Unlike a hash of the row, that separates exact copies; unlike
+    a random number, it is the same when a lost task runs again.
+    """
+    spark = rows.sparkSession
+    if entries.size_bytes <= max_broadcast_bytes(spark):
+        return rows.join(F.broadcast(entries.frame), on, how)
+    lanes = spark.sparkContext.defaultParallelism
+    salted = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    repeated = entries.frame.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    return salted.join(repeated.hint("merge"), [*on, "_lane"], how).drop("_lane")

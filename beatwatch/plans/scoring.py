@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from beatwatch import schemas
 from beatwatch.model.forest import SeverityModel
+from beatwatch.model.inputs import TARGET
 from beatwatch.operators.deliveries import usable_deliveries
 from beatwatch.plans.common import Report
 from beatwatch.plans.layout import Layout
@@ -23,8 +24,8 @@ def run(
     spark: SparkSession, feed: str, model: str, output: str, rules: RiskRules = DEFAULT_RULES
 ) -> Report:
     """Write ``scored_deliveries``, one row for each usable delivery."""
-    stored = read_parquet(spark, feed, schemas.FEED)
-    deliveries = usable_deliveries(stored, rules=rules)
-    scored = SeverityModel.load(spark, model).score(deliveries, expected_rows=stored.count())
+    stored, saved = read_parquet(spark, feed, schemas.FEED), SeverityModel.load(spark, model)
+    deliveries = usable_deliveries(stored, ["id", TARGET, *saved.encoding.features], rules)
+    scored = saved.score(deliveries, expected_rows=stored.count())
     shape = write_parquet(scored.select(*SCORED_DELIVERIES.names), Layout(output).scored_deliveries)
     return Report({"scored_deliveries": shape})

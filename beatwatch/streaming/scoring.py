@@ -78,8 +78,8 @@ class ModelAlerts(StreamJob):
         self.alerts = BatchTable(spark, f"{self.output}/alerts", MODEL_SCORES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        needed = dict.fromkeys(["id", "district", TARGET, *self.model.encoding.features])
-        return usable_deliveries(stream, list(needed), self.rules)
+        needed = ["id", "district", TARGET, *self.model.encoding.features]
+        return usable_deliveries(stream, needed, self.rules)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Alerts are cut from the stored scores, so the forest travels to the tasks only once."""

@@ -65,13 +65,13 @@ def configured(spark):
 
 @pytest.fixture
 def as_if_huge(configured):
-    """Make small data take the paths of large data: no lookup fits, and keys overflow a task.
+    """Make small data take the paths of large data: few lookups fit, and keys overflow a task.
 
     The session also moves to a zone with daylight saving, which must change nothing.
     """
     with configured(
         {
-            session.MAX_BROADCAST_BYTES: "-1",
+            session.MAX_BROADCAST_BYTES: "400",
             session.ROWS_PER_TASK: "40",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

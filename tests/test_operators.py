@@ -35,19 +35,22 @@ def lopsided(count):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_a_lookup_join_equals_a_plain_join(spark, either_scale, how):
+@pytest.mark.parametrize("fits", ["all", "crowded entries", "nothing"])
+def test_a_lookup_join_equals_a_plain_join(spark, configured, as_if_huge, fits, how):
     rows = numbers(spark, lopsided(900), "key", "value")
     entries = [(key, -key) for key in range(0, 90, 2)] + [(0, 5), (None, 1)]
-    lookup = numbers(spark, entries, "key", "found")
-    assert_same_rows(
-        join_lookup(rows, lookup, ["key"], how).collect(), rows.join(lookup, "key", how).collect()
-    )
+    lookup = numbers(spark, entries, "key", "found").withColumn("key", F.col("key").cast("int"))
+    limit = {"all": "9999", "crowded entries": "400", "nothing": "-1"}[fits]
+    with configured({session.MAX_BROADCAST_BYTES: limit, session.ROWS_PER_TASK: "1000"}):
+        joined = join_lookup(rows, lookup, ["key"], how).collect()
+    assert_same_rows(joined, rows.join(lookup, "key", how).collect())
 
 
 @pytest.mark.parametrize("hot", ["0L", "NULL"])
-def test_a_large_lookup_spreads_the_copies_of_a_hot_key(spark, configured, as_if_huge, hot):
+@pytest.mark.parametrize("limit", ["400", "-1"])
+def test_a_large_lookup_spreads_the_copies_of_a_hot_key(spark, configured, as_if_huge, hot, limit):
     rows = spark.range(6000, numPartitions=30).selectExpr(f"if(id % 3 = 0, {hot}, id) AS key")
-    with configured({"spark.sql.shuffle.partitions": "30", session.ROWS_PER_TASK: "200"}):
+    with configured({"spark.sql.shuffle.partitions": "30", session.MAX_BROADCAST_BYTES: limit}):
         joined = join_lookup(rows, spark.range(6000).toDF("key"), ["key"])
         per_task = joined.groupBy(F.spark_partition_id()).count()
         sizes = [row["count"] for row in per_task.collect()]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from beatwatch import catalog, datasets
 from beatwatch.model import sampling
 from beatwatch.operators import extracts
+from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import pin
 from beatwatch.sources import downloads, tables
 from tests import made_up
@@ -60,8 +61,12 @@ def test_scoring_incidents_shuffles_none_of_them(spark, tiny_data, plan_of):
     assert plan.count("BroadcastHashJoin") == 2 and "Exchange hashpartitioning" not in plan
 
 
-def test_nothing_unmeasured_is_broadcast(spark, tiny_data, as_if_huge, plan_of):
-    assert plan_of(datasets.features(spark, tiny_data)).count("SortMergeJoin") == 2
+def test_the_rows_of_a_crowded_key_stay_out_of_the_shuffle(spark, as_if_huge, plan_of):
+    rows = spark.range(3000, numPartitions=1).selectExpr("if(id < 1000, 0, id) AS key")
+    plan = plan_of(join_lookup(rows, spark.range(3000).toDF("key"), ["key"]))
+    ordinary, _, crowded = plan.partition("\n+- ")
+    assert "SortMergeJoin" in ordinary and "LeftAnti" in ordinary
+    assert "LeftSemi" in crowded and "Exchange hashpartitioning" not in crowded
 
 
 def test_top_rows_are_cut_before_the_first_shuffle(spark, tiny_data, plan_of):
