@@ -1,4 +1,11 @@
-"""The severity model: a class-weighted random forest over the encoded features."""
+"""The severity model: a class-weighted random forest over the encoded features.
+
+It is a probability forest (Malley et al., 2012): each leaf holds its weighted share of severe
+incidents, and the forest averages the leaves. The trees are grown as regression trees on the 0/1
+target, whose variance is half its Gini impurity, so splits and importances are those of Gini.
+Spark's classifier would merge leaves on the same side of one half, and with them the difference
+between 0.1 and 0.4 on which an alert depends.
+"""
 
 import json
 import logging
@@ -7,8 +14,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +50,7 @@ class SeverityModel:
     """
 
     encoding: Encoding
-    forest: RandomForestClassificationModel | None
+    forest: RandomForestRegressionModel | None
     threshold: float
 
     @staticmethod
@@ -58,7 +64,7 @@ class SeverityModel:
         if not text:
             raise FileNotFoundError(f"No complete model at {path}")
         stored = json.loads(text)
-        forest = RandomForestClassificationModel.load(f"{path}/forest") if stored["trees"] else None
+        forest = RandomForestRegressionModel.load(f"{path}/forest") if stored["trees"] else None
         return cls(Encoding.from_dict(stored["encoding"]), forest, stored["threshold"])
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -101,7 +107,9 @@ class SeverityModel:
         if not self.forest:
             return rows.withColumn(PROBABILITY, F.lit(0.5))
         voted = self.forest.transform(self.encoding.transform(rows))
-        return voted.withColumn(PROBABILITY, once(vector_to_array("_votes")[1]))
+
+        # Sums of weights can leave the mean a rounding error outside of 0 to 1.
+        return voted.withColumn(PROBABILITY, once(F.expr("greatest(0D, least(_votes, 1D))")))
 
 
 @dataclass(frozen=True)
@@ -119,23 +127,20 @@ class TrainingSet:
         weights = balanced_weights(self.class_sizes) if settings.balanced else {}
         class_weight = F.lit([weights.get(label, 1.0) for label in CLASSES])[F.col(TARGET)]
         weighted = self.examples.withColumn("weight", F.col("incidents") * class_weight)
-        forest = RandomForestClassifier(
+        forest = RandomForestRegressor(
             featuresCol=VECTOR,
             labelCol=TARGET,
             weightCol="weight",
-            probabilityCol="_votes",
-            rawPredictionCol="",
-            predictionCol="",
+            predictionCol="_votes",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             seed=settings.seed,
+            featureSubsetStrategy="sqrt",
             maxBins=_MAX_BINS,
             cacheNodeIds=True,
             checkpointInterval=25,
-        ).fit(weighted)
-
-        # A copy leaves the training summary behind, which holds the session and cannot go to tasks.
-        return SeverityModel(self.encoding, forest.copy(), settings.threshold)
+        )
+        return SeverityModel(self.encoding, forest.fit(weighted), settings.threshold)
 
 
 @contextmanager
@@ -160,7 +165,6 @@ def training_set(features: DataFrame, settings: ModelSettings) -> Iterator[Train
         .withColumn("incidents", F.col("incidents") / pieces)
         .repartition(partitions, *columns, "piece")
         .sortWithinPartitions(*columns, "piece")
-        .withMetadata(TARGET, {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})
     )
 
     # Without the vector's metadata, trees split 0/1 slots by a threshold. The splits are those

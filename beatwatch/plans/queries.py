@@ -76,6 +76,15 @@ def build_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.read_features(spark, layout.features)
 
 
+def risk_summary_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district risk summary after lenient cleaning, with every table handed on as CSV."""
+    layout = _fresh_layout(spark, "csv-chain")
+    raw = datasets.location(data_dir, "incidents")
+    cleaning.run(spark, raw, layout.root, lenient=True, table_format="csv")
+    features.run(spark, layout.cleaned_lenient, layout.root, table_format="csv")
+    return _published_risk(spark, layout)
+
+
 def train_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the training job's split, with the model's verdict on the held-out ones."""
     layout = _fresh_layout(spark, "train")
@@ -103,7 +112,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district risk summary of a run from downloads that was stopped and resumed."""
     layout = _fresh_layout(spark, "drill")
     drill.run(spark, datasets.location(data_dir, "raw_files"), layout.root)
-    return read_csv(spark, f"{layout.curated}/{RISK_BY_DISTRICT.name}", RISK_BY_DISTRICT.schema)
+    return _published_risk(spark, layout)
 
 
 def upsert_incident_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +138,10 @@ def _fresh_layout(spark: SparkSession, label: str) -> Layout:
     return Layout(scratch_folder(spark, label))
 
 
+def _published_risk(spark: SparkSession, layout: Layout) -> DataFrame:
+    return read_csv(spark, f"{layout.curated}/{RISK_BY_DISTRICT.name}", RISK_BY_DISTRICT.schema)
+
+
 def _months_with_a_replay(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The feed's months, and the last one again, as a sender without a receipt would send it."""
     months = monthly_batches(datasets.table(spark, data_dir, "incident_feed"))

@@ -54,7 +54,7 @@ def run(
 def fit_all(
     spark: SparkSession, features: str, output: str, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> Report:
-    """Write ``model``, trained on every row: the one to put to use once ``run`` has convinced."""
+    """Write ``model``, trained on every row, for use once a held-out test has convinced."""
     model = SeverityModel.fit(read_features(spark, features), settings)
     model.save(spark, Layout(output).model)
     return Report(details={"vector_size": len(model.encoding.slot_names)})

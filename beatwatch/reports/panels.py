@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatwatch.functions.ratios import ratio
+from beatwatch.functions.ratios import ratio, rounded_ratio, wide
 from beatwatch.operators.features import PLACE
 from beatwatch.operators.totals import measures, risk_tally, summed_totals, tally, with_risk_points
 from beatwatch.rules import DEFAULT_RULES, POINTS_PER_RISK_UNIT, RiskRules
@@ -22,6 +22,32 @@ def executive_kpis(incidents: DataFrame, rules: RiskRules = DEFAULT_RULES) -> Da
     )
 
 
+def risk_breakdown(incidents: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """What each district's mean risk is made of.
+
+    The two frequency parts grow with the number of rows, while severity and night do not. Where
+    ``frequency_share`` nears 1, the score ranks districts by their size and by little else.
+    """
+    totals = risk_tally(incidents, "district", rules=rules)
+    count = F.col("crime_count")
+    severity = wide("severity_total") * rules.points_per_tier
+    night = wide("night_count") * rules.night_points
+    frequency = F.col("risk_points") - severity - night
+    district = F.when(F.col("district").isNotNull(), wide(count) * count).otherwise(0)
+    area = frequency - district
+    parts = {"severity": severity, "night": night, "district": district, "area": area}
+    return totals.select(
+        "district",
+        count,
+        *measures("avg_risk_score"),
+        *(
+            rounded_ratio(points, count * POINTS_PER_RISK_UNIT, 3).alias(f"{name}_part")
+            for name, points in parts.items()
+        ),
+        rounded_ratio(frequency, "risk_points", 3).alias("frequency_share"),
+    )
+
+
 def slicer_totals(
     incidents: DataFrame, slicers: Sequence[str] = SLICERS, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:

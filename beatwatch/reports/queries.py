@@ -66,6 +66,11 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.executive_kpis(datasets.incidents(spark, data_dir))
 
 
+def risk_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's mean risk, split into severity, night and the two frequencies."""
+    return panels.risk_breakdown(datasets.incidents(spark, data_dir))
+
+
 def dashboard_slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures, worked out beforehand for every setting of the filters."""
     return panels.slicer_totals(datasets.incidents(spark, data_dir))

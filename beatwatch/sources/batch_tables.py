@@ -58,11 +58,12 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
 
     def _write(self, batch: int, rows: DataFrame, kind: str) -> None:
-        if batch in self._markers():
+        marker = f"{self.path}/_complete/{batch}"
+        if any(files.exists(self.spark, f"{marker}.{done}") for done in ("append", "replace")):
             return
         declared = schemas.conform(rows, self.schema, f"batch {batch} of {self.path}")
         declared.write.mode("overwrite").parquet(self._folder(batch))
-        files.write_text(self.spark, f"{self.path}/_complete/{batch}.{kind}", "")
+        files.write_text(self.spark, f"{marker}.{kind}", "")
 
     def _markers(self) -> dict[int, str]:
         names = files.list_names(self.spark, f"{self.path}/_complete")

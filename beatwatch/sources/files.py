@@ -32,6 +32,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(path)]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a file exists whose path fits a pattern such as ``folder/*.csv``."""
     system, path = _resolve(spark, pattern)

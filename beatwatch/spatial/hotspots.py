@@ -1,16 +1,22 @@
-"""Hotspots that owe nothing to administrative borders: density tiles and regions of dense cells."""
+"""Hotspots that owe nothing to administrative borders: finding them and testing them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwatch.functions.ratios import ratio
+from beatwatch.functions.timestamps import day_number
 from beatwatch.operators.components import connected_components
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import pin
 from beatwatch.spatial.grid import CELL, cell_of, on_globe, to_neighbours, touching_links
 
 ZOOM_LEVELS = (50, 200, 1000)
+COVERAGE_PERCENTS = (1, 2, 5, 10, 20)
+
+# Chance alone puts one cell in a thousand above this z-score.
+_SIGNIFICANT_FROM = 3.09
 
 
 def density_grid(incidents: DataFrame, zoom_levels: Sequence[int] = ZOOM_LEVELS) -> DataFrame:
@@ -45,8 +51,7 @@ def dense_clusters(
     A cell is dense from ``times_mean`` times the mean of the occupied cells. A region is named
     after its first cell, by row and then by column.
     """
-    counts = on_globe(incidents).groupBy(*cell_of(cells_per_degree))
-    cells = pin(counts.agg(F.count("*").alias("crime_count")), total=F.sum("crime_count"))
+    cells = pin(_cell_counts(incidents, cells_per_degree), total=F.sum("crime_count"))
     dense_from = -(-times_mean * cells.stats["total"] // cells.rows) if cells.rows else 0
 
     # Cells are numbered in reading order, so a region's smallest number is its first cell.
@@ -64,3 +69,84 @@ def dense_clusters(
         F.sum("crime_count").alias("cluster_crime_count"),
     )
     return join_lookup(members, regions, ["component"]).drop("node", "component")
+
+
+def significant_hotspots(incidents: DataFrame, cells_per_degree: int = 200) -> DataFrame:
+    """Each occupied cell with the Getis-Ord Gi* ``z_score`` of its 3 x 3 block.
+
+    The score tells how far the block's count lies above that of as many occupied cells drawn at
+    random. One busy address among quiet cells scores lower than a whole busy neighbourhood.
+    It is null where there is nothing to compare: all cells alike, or all in one block.
+    """
+    count = F.col("crime_count")
+    cells = pin(_cell_counts(incidents, cells_per_degree), mean=F.avg(count), var=F.var_pop(count))
+    blocks = (
+        to_neighbours(cells.compact)
+        .groupBy(*CELL)
+        .agg(
+            F.expr("sum(if(is_own, crime_count, 0)) AS crime_count"),
+            F.count("*").cast("int").alias("nearby_cells"),
+            F.sum(count).alias("nearby_count"),
+        )
+        .where(count > 0)
+    )
+    drawn = F.col("nearby_cells").cast("double")
+    excess = F.col("nearby_count") - drawn * F.lit(cells.stats["mean"])
+    variance = ratio(drawn * (cells.rows - drawn), F.lit(cells.rows - 1)) * cells.stats["var"]
+    return blocks.withColumn("z_score", ratio(excess, F.sqrt(variance))).withColumn(
+        "is_hotspot", F.coalesce(F.col("z_score") > _SIGNIFICANT_FROM, F.lit(False))
+    )
+
+
+def hit_rates(
+    incidents: DataFrame,
+    recent_days: int = 90,
+    percents: Sequence[int] = COVERAGE_PERCENTS,
+    cells_per_degree: int = 500,
+) -> DataFrame:
+    """How many of the latest incidents fell into the cells that had been busiest before them.
+
+    For each percent, the hotspots are that share of the earlier occupied cells, ties included.
+    ``lift`` is their share of the recent incidents over their share of the cells, the predictive
+    accuracy index of Chainey, Tompson and Uhlig (2008); 1 is no better than any cell.
+    """
+    located, day = on_globe(incidents), day_number("date_ts")
+    is_recent = day > F.lit(located.agg(F.max(day)).first()[0]).cast("int") - recent_days
+    cells = located.groupBy(*cell_of(cells_per_degree)).agg(
+        F.count_if(~is_recent).alias("earlier"), F.count_if(is_recent).alias("recent")
+    )
+
+    # Different counts need ever more incidents, so a trillion make under 1.5 million levels.
+    levels = cells.groupBy("earlier").agg(
+        F.count_if(F.col("earlier") > 0).alias("cells"), F.sum("recent").alias("recent")
+    )
+    downwards = Window.orderBy(F.desc("earlier"))
+    overall = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cumulative = levels.select(
+        F.col("earlier").alias("least_count"),
+        F.sum("cells").over(downwards).alias("hotspot_cells"),
+        F.sum("recent").over(downwards).alias("hits"),
+        (F.sum("cells").over(downwards) - F.col("cells")).alias("busier_cells"),
+        F.sum("cells").over(overall).alias("all_cells"),
+        F.sum("recent").over(overall).alias("recent_count"),
+    )
+    wanted = F.col("all_cells") * F.col("percent")
+    hit_rate = ratio("hits", "recent_count")
+    return (
+        cumulative.withColumn("percent", F.explode(F.lit(list(percents))))
+        .where((F.col("busier_cells") * 100 < wanted) & (wanted <= F.col("hotspot_cells") * 100))
+        .select(
+            "percent",
+            "least_count",
+            "hotspot_cells",
+            "hits",
+            "recent_count",
+            hit_rate.alias("hit_rate"),
+            ratio(hit_rate, ratio("hotspot_cells", "all_cells")).alias("lift"),
+        )
+    )
+
+
+def _cell_counts(incidents: DataFrame, cells_per_degree: int) -> DataFrame:
+    cells = on_globe(incidents).groupBy(*cell_of(cells_per_degree))
+    return cells.agg(F.count("*").alias("crime_count"))

@@ -19,6 +19,16 @@ def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.dense_clusters(datasets.cleaned(spark, data_dir))
 
 
+def significant_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which map cells lie in neighbourhoods that are busier than chance explains."""
+    return hotspots.significant_hotspots(datasets.cleaned(spark, data_dir))
+
+
+def hotspot_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the last 90 days a patrol of the earlier hotspots would have covered."""
+    return hotspots.hit_rates(datasets.cleaned(spark, data_dir))
+
+
 def hotspot_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas' map markers after ten iterations of k-means."""
     return centers.hotspot_centers(datasets.cleaned(spark, data_dir))
