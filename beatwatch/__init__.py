@@ -1,3 +1,10 @@
 """Incident-risk analytics on Spark: from raw police reports to summaries, maps and alerts."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

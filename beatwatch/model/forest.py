@@ -1,8 +1,10 @@
 """The severity model: a class-weighted random forest over the encoded features.
 
 It is a probability forest (Malley et al., 2012): each leaf holds its weighted share of severe
-incidents, and the forest averages the leaves. The trees are grown as regression trees on the 0/1
-target, whose variance is half its Gini impurity, so splits and importances are those of Gini.
+incidents, and the forest averages the leaves. The trees are grown as regression trees on that
+share. A split lowers the variance by half of what it lowers the Gini impurity, so splits and
+importances are those of Gini.
+
 Spark's classifier would merge leaves on the same side of one half, and with them the difference
 between 0.1 and 0.4 on which an alert depends.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from beatwatch.functions.columns import flag, once
 from beatwatch.model.encoding import VECTOR, Encoding
 from beatwatch.model.evaluation import ACTUAL, PROBABILITY
-from beatwatch.model.inputs import CLASSES, DEFAULT_SETTINGS, TARGET, ModelSettings, model_input
+from beatwatch.model.inputs import DEFAULT_SETTINGS, TARGET, ModelSettings, model_input
 from beatwatch.model.sampling import balanced_weights
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import cached, pin
@@ -114,7 +116,7 @@ class SeverityModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded examples, each standing for a number of like ``incidents``."""
+    """Encoded examples, each standing for a number of ``mild`` and of ``severe`` incidents."""
 
     encoding: Encoding
     examples: DataFrame
@@ -125,11 +127,12 @@ class TrainingSet:
             log.warning("No rows to train on; the model will give every incident even odds")
             return SeverityModel(self.encoding, None, settings.threshold)
         weights = balanced_weights(self.class_sizes) if settings.balanced else {}
-        class_weight = F.lit([weights.get(label, 1.0) for label in CLASSES])[F.col(TARGET)]
-        weighted = self.examples.withColumn("weight", F.col("incidents") * class_weight)
+        mild, severe = F.col("mild") * weights.get(0, 1.0), F.col("severe") * weights.get(1, 1.0)
+        weight = mild + severe
+        weighted = self.examples.withColumns({"weight": weight, "severe_share": severe / weight})
         forest = RandomForestRegressor(
             featuresCol=VECTOR,
-            labelCol=TARGET,
+            labelCol="severe_share",
             weightCol="weight",
             predictionCol="_votes",
             numTrees=settings.trees,
@@ -152,23 +155,27 @@ def training_set(features: DataFrame, settings: ModelSettings) -> Iterator[Train
     examples rather than incidents; a very common pattern is therefore cut into several examples,
     so that no single draw decides over much of the data.
     """
-    columns = [*settings.features, TARGET]
-    counted = model_input(features, settings).groupBy(*columns).agg(F.count("*").alias("incidents"))
-    patterns = pin(counted, total=F.sum("incidents"), severe=F.expr(f"sum(incidents * {TARGET})"))
+    counted = (
+        model_input(features, settings)
+        .groupBy(*settings.features)
+        .agg(F.count("*").alias("incidents"), F.sum(TARGET).alias("severe"))
+    )
+    patterns = pin(counted, total=F.sum("incidents"), severe=F.sum("severe"))
     total, severe = patterns.stats["total"] or 0, patterns.stats["severe"] or 0
     encoding = Encoding.fit(patterns.frame, settings, weight="incidents")
 
     pieces = F.ceil(F.col("incidents") / max(1, math.ceil(total * _LARGEST_EXAMPLE)))
+    shares = {"mild": F.expr("incidents - severe") / pieces, "severe": F.col("severe") / pieces}
     partitions = max(_MIN_PARTITIONS, math.ceil(patterns.rows / _EXAMPLES_PER_PARTITION))
     examples = (
         patterns.frame.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-        .withColumn("incidents", F.col("incidents") / pieces)
-        .repartition(partitions, *columns, "piece")
-        .sortWithinPartitions(*columns, "piece")
+        .withColumns(shares)
+        .repartition(partitions, *settings.features, "piece")
+        .sortWithinPartitions(*settings.features, "piece")
     )
 
     # Without the vector's metadata, trees split 0/1 slots by a threshold. The splits are those
     # that they would make by sets of categories, and twice as quick to follow.
     encoded = encoding.transform(examples).withMetadata(VECTOR, {})
-    with cached(encoded.select(VECTOR, TARGET, "incidents")) as kept:
+    with cached(encoded.select(VECTOR, "mild", "severe")) as kept:
         yield TrainingSet(encoding, kept, {0: total - severe, 1: severe})

@@ -6,19 +6,18 @@ form the next, smaller graph. With roots chosen by a fresh hash in every pass, t
 by a constant factor in expectation, and far faster when neighbours have nearby numbers.
 """
 
-from collections.abc import Callable, Iterator
+import functools
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwatch.operators.batches import Batches, in_chunks
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import Pinned, pin
 from beatwatch.session import rows_per_task
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between 64-bit nodes ``a`` and ``b``, give each ``node`` its ``component``.
@@ -45,6 +44,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def smallest_linked(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inside a task: for each index below ``count``, the smallest one that the edges lead to."""
+    parent = np.arange(count)
+    while len(left):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := parent[parent], parent):
+            parent = above
+        apart = parent[left] != parent[right]
+        left, right = parent[left[apart]], parent[right[apart]]
+    return parent
+
+
 def _contract(edges: DataFrame, seed: int) -> Pinned:
     """Give each node its ``root`` in every task that saw it, and the best of them as ``leader``.
 
@@ -54,11 +65,12 @@ def _contract(edges: DataFrame, seed: int) -> Pinned:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
+    local_roots = functools.partial(_local_roots, rows_per_task(edges.sparkSession))
     roots = (
         edges.repartitionByRange("a", "b")
         .sortWithinPartitions("a")
         .select("a", "b", rank("a"), rank("b"))
-        .mapInArrow(_local_roots(rows_per_task(edges.sparkSession)), "node long, root long")
+        .mapInArrow(local_roots, "node long, root long")
         .repartition("node")
         .distinct()
     )
@@ -66,33 +78,11 @@ def _contract(edges: DataFrame, seed: int) -> Pinned:
     return pin(roots.withColumn("leader", leader), unsettled=F.expr("count_if(root != leader)"))
 
 
-def _local_roots(chunk_edges: int) -> Callable[[Batches], Batches]:
-    """The task function. It is self-contained, so executors need not have this package."""
-
-    def roots_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        a, b, a_rank, b_rank = (column.to_numpy() for column in pa.Table.from_batches(chunk))
+def _local_roots(edges_at_once: int, batches: Batches) -> Batches:
+    for edges in in_chunks(batches, edges_at_once):
+        a, b, a_rank, b_rank = (column.to_numpy() for column in edges)
         nodes, seen_at, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
         by_rank = np.argsort(np.append(a_rank, b_rank)[seen_at], kind="stable")
         nodes = nodes[by_rank]
-        left, right = np.split(np.argsort(by_rank)[ends], 2)
-        parent = np.arange(len(nodes))
-        while len(left):
-            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(above := parent[parent], parent):
-                parent = above
-            apart = parent[left] != parent[right]
-            left, right = parent[left[apart]], parent[right[apart]]
-        return pa.record_batch([nodes, nodes[parent]], names=["node", "root"])
-
-    def in_chunks(batches: Batches) -> Batches:
-        chunk, held = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            held += batch.num_rows
-            if held >= chunk_edges:
-                yield roots_of(chunk)
-                chunk, held = [], 0
-        if held:
-            yield roots_of(chunk)
-
-    return in_chunks
+        roots = smallest_linked(len(nodes), *np.split(np.argsort(by_rank)[ends], 2))
+        yield pa.record_batch([nodes, nodes[roots]], names=["node", "root"])

@@ -1,6 +1,6 @@
 """Taking each delivery of the feed once, in batch and in streams."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions.columns import holds
 from beatwatch.functions.timestamps import month_number, month_start
+from beatwatch.operators.batches import Batches
 from beatwatch.operators.cleaning import clean
 from beatwatch.operators.features import with_flags
 from beatwatch.rules import DEFAULT_RULES, RiskRules
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def not_withdrawn() -> Column:
     return ~holds(F.col("withdrawn"))
@@ -38,7 +37,7 @@ def each_once(deliveries: DataFrame) -> DataFrame:
     """
     if not deliveries.isStreaming:
         return deliveries.distinct()
-    thinned = deliveries.mapInArrow(_thin_copies("delivery_id"), deliveries.schema)
+    thinned = deliveries.mapInArrow(_thin_copies, deliveries.schema)
     return thinned.dropDuplicates(["delivery_id"])
 
 
@@ -52,17 +51,13 @@ def monthly_batches(feed: DataFrame) -> list[DataFrame]:
     return [feed.where(since(month) & ~since(month + 1)) for (month,) in sorted(months)]
 
 
-def _thin_copies(key: str) -> Callable[[Batches], Batches]:
+def _thin_copies(batches: Batches) -> Batches:
     """Drop the copies that lie in one Arrow batch.
 
     Unlike a batch query, a stream combines nothing before it shuffles, so a delivery caught in a
-    retry loop would flood one task. The function is self-contained, so executors need not have
-    this package.
+    retry loop would flood one task.
     """
-
-    def thin(batches: Batches) -> Batches:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch if len(firsts) == batch.num_rows else batch.take(firsts)
-
-    return thin
+    for batch in batches:
+        ids = batch["delivery_id"].to_numpy(zero_copy_only=False)
+        _, firsts = np.unique(ids, return_index=True)
+        yield batch if len(firsts) == len(batch) else batch.take(firsts)

@@ -40,10 +40,9 @@ def with_risk(incidents: DataFrame, counts: Pinned, rules: RiskRules = DEFAULT_R
     """
     scored = incidents
     for code, name in FREQUENCY_COLUMNS.items():
-        lookup = counts.compact.groupBy(code).agg(F.sum("crime_count").alias(name))
-        scored = join_lookup(
-            scored, lookup, [code], size_bytes=counts.size_bytes, keys_like=incidents
-        )
+        known = counts.compact.groupBy(code).agg(F.sum("crime_count").alias("count"))
+        lookup = known.withColumnRenamed("count", name)
+        scored = join_lookup(scored, lookup, [code], size_bytes=counts.size_bytes, key_counts=known)
     frequencies = {name: F.coalesce(name, F.lit(0)) for name in FREQUENCY_COLUMNS.values()}
     return scored.select(
         *incidents.columns,

@@ -2,14 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.operators.materialize import Pinned, pin
-from beatwatch.session import max_broadcast_bytes, rows_per_task
-
-# A key is crowded if it would fill this share of a task all by itself.
-_CROWDED_SHARE = 0.1
+from beatwatch.session import crowded_from, max_broadcast_bytes
 
 # How often a key that is just crowded is expected to show up in the sample.
 _SIGHTINGS = 20
@@ -25,7 +22,7 @@ def join_lookup(
     how: str = "left",
     *,
     size_bytes: int | None = None,
-    keys_like: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a lookup table with a left, inner, semi or anti join.
 
@@ -35,8 +32,8 @@ def join_lookup(
     Args:
         size_bytes: The measured size of a pinned table that the lookup is cut from. It spares
             pinning the lookup again.
-        keys_like: A frame with the same keys as ``rows`` that is cheaper to compute, for
-            finding the crowded ones.
+        key_counts: The keys of ``rows``, with about how often each occurs in ``count``. It spares
+            the scan that looks for crowded ones. Rare keys may be missing.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A lookup join cannot be {how!r}")
@@ -47,33 +44,41 @@ def join_lookup(
     if size_bytes <= max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), on, how)
 
-    crowded = _crowded_keys(rows if keys_like is None else keys_like, on)
-    if not crowded.rows:
-        return rows.join(lookup.hint("merge"), on, how)
-
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    if key_counts is None:
+        key_counts = _estimated_counts(rows, on)
+    crowded = _crowded_keys(key_counts, key_hash)
+    shuffled = lookup.hint(_shuffle_method(rows.sparkSession, size_bytes))
+    if not crowded.rows:
+        return rows.join(shuffled, on, how)
 
     def keeping(frame: DataFrame, side: str) -> DataFrame:
         return frame.join(F.broadcast(crowded.frame), key_hash == F.col("_crowded"), side)
 
-    ordinary = keeping(rows, "anti").join(lookup.hint("merge"), on, how)
+    ordinary = keeping(rows, "anti").join(shuffled, on, how)
     apart = _join_crowded(keeping(rows, "semi"), pin(keeping(lookup, "semi")), on, how)
     return ordinary.unionByName(apart)
 
 
-def _crowded_keys(rows: DataFrame, on: list[str]) -> Pinned:
-    """The hashes of the fullest keys. The sample decides a row's route, never its result."""
-    crowded_from = max(1.0, rows_per_task(rows.sparkSession) * _CROWDED_SHARE)
-    fraction = min(1.0, _SIGHTINGS / crowded_from)
+def _shuffle_method(spark: SparkSession, size_bytes: int) -> str:
+    """Sorting both sides pays only if a partition of the lookup is too large for a hash table."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if size_bytes <= partitions * max_broadcast_bytes(spark) else "merge"
+
+
+def _estimated_counts(rows: DataFrame, on: list[str]) -> DataFrame:
+    """The sample decides the route that a row takes, never its result."""
+    fraction = min(1.0, _SIGHTINGS / crowded_from(rows.sparkSession))
+    sightings = rows.select(*on).sample(fraction, seed=0).groupBy(*on)
+    return sightings.agg((F.count("*") / fraction).alias("count"))
+
+
+def _crowded_keys(key_counts: DataFrame, key_hash: Column) -> Pinned:
     return pin(
-        rows.select(F.xxhash64(*on).alias("_crowded"))
-        .sample(fraction, seed=0)
-        .groupBy("_crowded")
-        .count()
-        .where(F.col("count") > crowded_from * fraction)
+        key_counts.where(F.col("count") > crowded_from(key_counts.sparkSession))
         .orderBy(F.desc("count"))
         .limit(_MAX_CROWDED_KEYS)
-        .drop("count")
+        .select(key_hash.alias("_crowded"))
     )
 
 

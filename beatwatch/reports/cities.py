@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch import schemas
+from beatwatch.functions.columns import once
 from beatwatch.functions.ratios import rounded_ratio
 from beatwatch.functions.risk import risk_points
-from beatwatch.functions.timestamps import day_number, format_time
+from beatwatch.functions.timestamps import day_number, parse_time
 from beatwatch.operators.cleaning import clean
 from beatwatch.operators.features import PLACE, with_flags
 from beatwatch.operators.totals import measures, row_totals, summed_totals, with_risk_points
@@ -40,7 +41,7 @@ class CityExtract:
     offences: Mapping[str, str] = field(default_factory=dict)
 
     def to_raw(self) -> DataFrame:
-        """The extract in the raw schema, behind a ``city`` column."""
+        """The extract in the typed raw schema, behind a ``city`` column."""
         essential = [self.columns.get(name, name) for name in _ESSENTIAL]
         schemas.require_columns(
             self.rows, dict.fromkeys([*essential, *self.columns.values()]), self.city
@@ -51,11 +52,13 @@ class CityExtract:
             "arrest": self._column("arrest").cast("string").isin(*self.true_words),
             "domestic": self._column("domestic").cast("string").isin(*self.true_words),
         }
-        raw = (
-            translated.get(item.name, self._column(item.name)).try_cast(item.dataType)
-            for item in schemas.RAW
-        )
-        return self.rows.select(F.lit(self.city), *raw).toDF("city", *schemas.RAW.names)
+        raw = {
+            item.name: translated.get(item.name, self._column(item.name)).try_cast(item.dataType)
+            for item in schemas.TYPED_RAW
+        }
+        raw["date"] = once(raw["date"])
+        named = (value.alias(name) for name, value in raw.items())
+        return self.rows.select(F.lit(self.city).alias("city"), *named)
 
     def _column(self, name: str) -> Column:
         own = self.columns.get(name, name)
@@ -68,16 +71,15 @@ class CityExtract:
             marked = F.concat(date, F.lit(" Z"))
             instant = F.try_to_timestamp(marked, F.lit(f"{self.date_pattern} X"))
             epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-            return format_time(epoch + F.unix_micros(instant) * F.expr("INTERVAL 0.000001 SECOND"))
-        if self.rows.select(date).schema[0].dataType == schemas.TEXT:
-            return date
-        return format_time(date.cast("timestamp_ntz"))
+            return epoch + F.unix_micros(instant) * F.expr("INTERVAL 0.000001 SECOND")
+        is_text = self.rows.select(date).schema[0].dataType == schemas.TEXT
+        return parse_time(date) if is_text else date
 
     def _offence(self) -> Column:
         offence = self._column("primary_type").cast("string")
         if not self.offences:
             return offence
-        standard = F.map_from_arrays(F.lit(list(self.offences)), F.lit(list(self.offences.values())))
+        standard = F.create_map(*(F.lit(name) for pair in self.offences.items() for name in pair))
         return F.coalesce(F.try_element_at(standard, offence), offence)
 
 

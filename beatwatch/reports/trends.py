@@ -1,7 +1,7 @@
 """Incidents over time.
 
-Windows here run over one row per day, month or instant, so the calendar bounds their size, not
-the number of incidents.
+Windows here run over one row per day or month, so the calendar bounds their size, not the number
+of incidents.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions.ratios import ratio, wide
 from beatwatch.functions.risk import risk_score
-from beatwatch.functions.timestamps import day_number, hour_number, month_number, month_start
-from beatwatch.operators.joins import join_lookup
+from beatwatch.functions.timestamps import day_number, month_number, month_start
+from beatwatch.operators.history import with_earlier_counts
 from beatwatch.operators.materialize import Pinned, pin
-from beatwatch.operators.ordering import running_totals
 from beatwatch.operators.totals import measures, risk_tally
 from beatwatch.rules import DEFAULT_RULES, RiskRules
 
@@ -95,28 +94,8 @@ def point_in_time_risk(incidents: DataFrame, rules: RiskRules = DEFAULT_RULES) -
     """Score each incident on the frequencies of strictly earlier incidents only.
 
     This is the score as it could have been known at the time, fit for training and backtests.
-    The running count of a place is summed hour by hour, so a busy district is no bottleneck.
     """
-    place = ["kind", "code"]
-    instants = (
-        incidents.select(F.posexplode(F.array(*_PRIOR_COLUMNS)).alias(*place), "date_ts")
-        .where(F.col("code").isNotNull())
-        .groupBy(*place, "date_ts")
-        .count()
-    )
-    running = running_totals(
-        instants, place, [F.asc("date_ts")], ["count"], slice_by=hour_number("date_ts")
-    )
-    earlier = pin(running.select(*place, "date_ts", "count_before"))
-
-    scored = incidents
-    for kind, (code, name) in enumerate(_PRIOR_COLUMNS.items()):
-        lookup = earlier.frame.where(F.col("kind") == kind).selectExpr(
-            f"code AS {code}", "date_ts", f"count_before AS {name}"
-        )
-        scored = join_lookup(
-            scored, lookup, [code, "date_ts"], size_bytes=earlier.size_bytes, keys_like=incidents
-        )
+    counted = with_earlier_counts(incidents, "date_ts", _PRIOR_COLUMNS)
     priors = list(_PRIOR_COLUMNS.values())
     score = risk_score(sum(map(F.col, priors)), rules)
-    return scored.fillna(0, priors).select("id", "date_ts", *priors, score.alias("risk_score"))
+    return counted.select("id", "date_ts", *priors, score.alias("risk_score"))

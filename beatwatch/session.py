@@ -1,4 +1,4 @@
-"""The Spark session of the command line, and the settings that the library reads from any session."""
+"""The Spark session of the command line, and the settings that the library reads."""
 
 import functools
 import tempfile
@@ -34,6 +34,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
 
 
+def crowded_from(spark: SparkSession) -> int:
+    """The number of rows beyond which one key takes more than its share of a task: a tenth."""
+    return max(1, rows_per_task(spark) // 10)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach and none can take down.
 

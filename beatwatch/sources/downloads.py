@@ -1,8 +1,11 @@
 """Reading downloaded CSV files, held one per row, into raw incidents.
 
 Nothing here raises on bad input. Every file gets a status and every record a verdict, so one
-spoiled download never stops the others. No step shuffles: a file is one value, and it is cut up
-by the task that scans it.
+spoiled download never stops the others.
+
+A large table is parsed where it is scanned, without a shuffle; no file can outweigh it, since a
+value holds 2 GB at most. But parsing takes some thirty times as long as scanning, so a table of
+few splits is first spread over all cores: by file, and then by record for the sake of long files.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +23,9 @@ NOT_A_NUMBER = "nan"
 _NUMERIC_FIELDS = [field for field in schemas.RAW if field.dataType != schemas.TEXT]
 _ABOUT_FILE = ("file_id", "file_name", "status", "missing_columns")
 
+# A table is spread unless it has more than this many splits for each core.
+_SPLITS_PER_CORE = 4
+
 LOADED = schemas.struct(schemas.struct(file_id=schemas.LONG), schemas.RAW)
 REFUSED_FILES = schemas.struct(
     file_id=schemas.LONG, file_name=schemas.TEXT, reason=schemas.TEXT, missing_columns=schemas.TEXT
@@ -35,11 +41,6 @@ def split_records(files: DataFrame) -> DataFrame:
     Rows carry their file's ``status`` and ``missing_columns``. ``reason`` names a fault in the
     record's structure. If there is none, ``values`` holds its 14 incident columns as text.
     """
-    lines = csv_text.records(F.col("body"))
-    after_header = F.when(F.col("status") == "ok", F.filter(lines, lambda _, index: index > 0))
-    positions = F.transform(
-        F.lit(schemas.RAW.names), lambda name: F.array_position("header", name).cast("int") - 1
-    )
     fields = F.col("fields")
     reason = (
         F.when(F.col("record").isNull(), None)
@@ -48,10 +49,7 @@ def split_records(files: DataFrame) -> DataFrame:
     )
     values = F.transform("positions", lambda position: csv_text.value(fields[position]))
     return (
-        _with_status(files)
-        .withColumns({"positions": positions, "width": F.size("header")})
-        .select(*_ABOUT_FILE, "positions", "width", F.posexplode_outer(after_header))
-        .withColumns({"record_number": F.col("pos") + 1, "record": F.col("col")})
+        _spread_records(files)
         .withColumn("fields", once(csv_text.fields(F.col("record"))))
         .withColumn("reason", reason)
         .withColumn("values", once(F.when(F.col("reason").isNull(), values)))
@@ -93,6 +91,31 @@ def refused_files(parsed: DataFrame) -> DataFrame:
     return refused.withColumn("reason", F.col("status")).select(*REFUSED_FILES.names)
 
 
+def _spread_records(files: DataFrame) -> DataFrame:
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if not files.isStreaming and files.rdd.getNumPartitions() > _SPLITS_PER_CORE * cores:
+        return _records(files)
+    run_of_records = F.expr("record_number div 1000")
+    records = _records(files.repartition(cores, "file_id"))
+    return records.repartition(cores, "file_id", run_of_records)
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """The records as text, with their header's ``width`` and the columns' ``positions`` in it."""
+    lines = csv_text.records(F.col("body"))
+    after_header = F.when(F.col("status") == "ok", F.filter(lines, lambda _, index: index > 0))
+    positions = F.transform(
+        F.lit(schemas.RAW.names), lambda name: F.array_position("header", name).cast("int") - 1
+    )
+    kept = (*_ABOUT_FILE, "positions", "width")
+    return (
+        _with_status(files)
+        .withColumns({"positions": positions, "width": F.size("header")})
+        .select(*kept, F.posexplode_outer(after_header))
+        .selectExpr(*kept, "pos + 1 AS record_number", "col AS record")
+    )
+
+
 def _with_status(files: DataFrame) -> DataFrame:
     """Judge each file by its transfer and its header, which must name every column exactly once."""
     required = F.lit(schemas.RAW.names)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import pin
 from beatwatch.operators.ordering import top_rows
-
-_LOCATION = ("latitude", "longitude")
+from beatwatch.spatial.grid import LOCATION
 
 # This many buckets per reportable share keep ordinary buckets well below that share.
 _BUCKETS_PER_SHARE = 16
@@ -27,7 +26,7 @@ def distinct_locations(incidents: DataFrame, standard_error: float = 0.01) -> Da
     )
     return (
         incidents.where(F.col("district").isNotNull())
-        .withColumn("location", F.xxhash64(*_LOCATION))
+        .withColumn("location", F.xxhash64(*LOCATION))
         .groupingSets([["district", "crime_year"], ["district"]], "district", "crime_year")
         .agg(
             period.alias("period"),
@@ -46,8 +45,8 @@ def frequent_locations(incidents: DataFrame, share: Fraction = Fraction(1, 1000)
     the locations of those alone, so the long tail is never shuffled and the counts are exact.
     """
     buckets = math.ceil(_BUCKETS_PER_SHARE / share)
-    bucket = F.pmod(F.xxhash64(*_LOCATION), F.lit(buckets))
-    points = incidents.select(*_LOCATION, bucket.alias("bucket"))
+    bucket = F.pmod(F.xxhash64(*LOCATION), F.lit(buckets))
+    points = incidents.select(*LOCATION, bucket.alias("bucket"))
     filled = pin(points.groupBy("bucket").count(), total=F.sum("count"))
     total = filled.stats["total"] or 0
     enough = math.ceil(total * share)
@@ -55,7 +54,7 @@ def frequent_locations(incidents: DataFrame, share: Fraction = Fraction(1, 1000)
     heavy = filled.frame.where(F.col("count") >= enough).select("bucket")
     return (
         join_lookup(points, heavy, ["bucket"], "semi", size_bytes=filled.size_bytes)
-        .groupBy(*_LOCATION)
+        .groupBy(*LOCATION)
         .agg(F.count("*").alias("estimated_count"))
         .where(F.col("estimated_count") >= enough)
         .withColumn("total_rows", F.lit(total).cast("long"))
@@ -75,7 +74,7 @@ def point_sample(
     points = incidents.select(
         area,
         "id",
-        *_LOCATION,
+        *LOCATION,
         (F.col("high_severity_target") == 1).alias("is_severe"),
         F.xxhash64(F.lit(seed), identity).alias("draw"),
     )
@@ -86,4 +85,4 @@ def point_sample(
     size = F.count("*")
     weights = incidents.groupBy(area).agg((size / F.least(size, F.lit(per_area))).alias("weight"))
     weighted = join_lookup(drawn.select("*", group), weights.select(group, "weight"), ["group"])
-    return weighted.select(area, "position", "id", *_LOCATION, "is_severe", "weight")
+    return weighted.select(area, "position", "id", *LOCATION, "is_severe", "weight")

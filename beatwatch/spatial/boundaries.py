@@ -1,8 +1,8 @@
 """Finding the community area that contains a point.
 
-The boundaries are cut along a grid. Each cell lists the areas that may reach into it, with only
-those of their edges that pass its band of latitude. A point is joined to its one cell and tested
-against a handful of edges, so incidents are neither multiplied nor regrouped.
+The boundaries are cut along a grid. Most cells lie wholly inside an area. The others list, for
+each area whose boundary comes near, only the edges that pass their band of latitude. A point is
+joined to its one cell, so incidents are neither multiplied nor regrouped.
 """
 
 import math
@@ -11,13 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.functions.columns import as_column, holds, is_finite
+from beatwatch.functions.columns import as_column, holds, is_finite, once
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import Pinned, pin
 from beatwatch.spatial.grid import CELL
 
 # The grid gives an area of average size about this many cells from side to side.
-_CELLS_ACROSS_AREA = 8
+_CELLS_ACROSS_AREA = 24
 _MAX_CELLS_ACROSS_MAP = 4096
 
 
@@ -30,7 +30,8 @@ def locate_incidents(incidents: DataFrame, areas: DataFrame) -> DataFrame:
         .when(recorded == located, "confirmed")
         .otherwise("conflict")
     )
-    return with_located_area(incidents, areas).select("id", recorded, located, status.alias("status"))
+    found = with_located_area(incidents, areas)
+    return found.select("id", recorded, located, status.alias("status"))
 
 
 def with_located_area(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def with_located_area(points: DataFrame, areas: DataFrame) -> DataFrame:
     placed = points.withColumns(
         {"cell_row": rows.cell("latitude"), "cell_col": columns.cell("longitude")}
     )
-    containing = F.filter("candidates", lambda area: F.size(F.filter(area.edges, _crossed)) % 2 == 1)
+    containing = F.filter("candidates", lambda area: area.edges.isNull() | _encloses(area.edges))
     return (
         join_lookup(placed, _candidates_per_cell(shapes.frame, rows, columns), CELL)
         .withColumn("located_area", F.array_min(containing.community_area))
@@ -73,6 +74,9 @@ class _Axis:
         offset = (as_column(value) - self.start) / self.step
         return F.floor(F.greatest(F.least(offset, F.lit(self.cells)), F.lit(-1))).cast("int")
 
+    def middle(self, cell: str) -> Column:
+        return (F.col(cell) + 0.5) * self.step + self.start
+
 
 def _sound_shapes(areas: DataFrame) -> Pinned:
     """The usable boundaries with their ``west`` and ``east``, and the extent of them all."""
@@ -95,22 +99,46 @@ def _sound_shapes(areas: DataFrame) -> Pinned:
 
 
 def _candidates_per_cell(shapes: DataFrame, rows: _Axis, columns: _Axis) -> DataFrame:
+    """The areas that reach into each cell. One that covers the cell has null for its ``edges``."""
+
+    def comes_near(edge: Column) -> Column:
+        ends = columns.cell(edge.a.longitude), columns.cell(edge.b.longitude)
+        return F.col("cell_col").between(F.least(*ends), F.greatest(*ends))
+
+    # Where no edge comes near, what is true of the middle is true of the whole cell.
+    middle = {"latitude": rows.middle("cell_row"), "longitude": columns.middle("cell_col")}
+    return (
+        _edges_per_band(shapes, rows)
+        .withColumn("cell_col", F.explode(F.sequence(columns.cell("west"), columns.cell("east"))))
+        .withColumn("is_border", once(F.exists("edges", comes_near)))
+        .withColumns(middle)
+        .where(F.col("is_border") | _encloses(F.col("edges")))
+        .withColumn("edges", F.when(F.col("is_border"), F.col("edges")))
+        .groupBy(*CELL)
+        .agg(F.collect_list(F.struct("community_area", "edges")).alias("candidates"))
+    )
+
+
+def _edges_per_band(shapes: DataFrame, rows: _Axis) -> DataFrame:
     ring = F.col("boundary")
     sides = F.transform(
         ring, lambda point, at: F.struct(point.alias("a"), ring[(at + 1) % F.size(ring)].alias("b"))
     )
     passed_rows = F.sequence(rows.cell("edge.a.latitude"), rows.cell("edge.b.latitude"))
+    cores = shapes.sparkSession.sparkContext.defaultParallelism
     return (
         shapes.select("community_area", "west", "east", F.explode(sides).alias("edge"))
         .withColumn("cell_row", F.explode(passed_rows))
+        .repartition(cores, "cell_row")
         .groupBy("community_area", "west", "east", "cell_row")
         .agg(F.collect_list("edge").alias("edges"))
-        .withColumn("cell_col", F.explode(F.sequence(columns.cell("west"), columns.cell("east"))))
-        .groupBy(*CELL)
-        .agg(F.collect_list(F.struct("community_area", "edges")).alias("candidates"))
     )
 
 
+def _encloses(edges: Column) -> Column:
+    return F.size(F.filter(edges, _crossed)) % 2 == 1
+
+
 def _crossed(edge: Column) -> Column:
     """Whether a ray from the row's point to the east crosses the edge."""
     latitude, a, b = F.col("latitude"), edge.a, edge.b

@@ -4,7 +4,7 @@
 written out: tasks assign points to centres, and Spark adds up each centre's points.
 """
 
-from collections.abc import Callable, Iterator
+import functools
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch import schemas
+from beatwatch.operators.batches import Batches
 from beatwatch.operators.materialize import cached, collect_bounded
 from beatwatch.sources.tables import small_frame
-from beatwatch.spatial.grid import on_globe
+from beatwatch.spatial.grid import LOCATION, on_globe
 
 CENTERS = schemas.struct(
     center_id=schemas.LONG,
@@ -29,8 +30,6 @@ _MAX_CENTERS = 1_000_000
 # The point-to-centre distances that a task works out at a time; they fit the processor's cache.
 _DISTANCES_AT_ONCE = 2**16
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def hotspot_centers(incidents: DataFrame, iterations: int = 10) -> DataFrame:
     """Start one centre at each area's mean position and improve it ``iterations`` times.
@@ -38,12 +37,12 @@ def hotspot_centers(incidents: DataFrame, iterations: int = 10) -> DataFrame:
     Distance is Euclidean in degrees, ties go to the smaller code, and a centre without incidents
     stays where it is. Incidents at one address are counted once and then move as a weighted point.
     """
-    weighted = on_globe(incidents).groupBy("latitude", "longitude", "community_area").count()
+    weighted = on_globe(incidents).groupBy(*LOCATION, "community_area").count()
     with cached(weighted) as points:
         means = (
             points.where(F.col("community_area").isNotNull())
             .groupBy("community_area")
-            .agg(*(F.expr(f"sum({name} * count) / sum(count)") for name in ("latitude", "longitude")))
+            .agg(*(F.expr(f"sum({name} * count) / sum(count)") for name in LOCATION))
         )
         start = sorted(collect_bounded(means, _MAX_CENTERS, "hotspot centres"))
         centers = np.array([row[1:] for row in start], dtype=float).reshape(-1, 2)
@@ -60,11 +59,12 @@ def hotspot_centers(incidents: DataFrame, iterations: int = 10) -> DataFrame:
 
 def _improve(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One iteration: the moved centres, and the number of incidents that each was given."""
+    assign = functools.partial(_totals_per_center, centers)
     totals = (
-        points.select("latitude", "longitude", "count")
-        .mapInArrow(_assign(centers), "center long, latitude double, longitude double, count long")
+        points.select(*LOCATION, "count")
+        .mapInArrow(assign, "center long, latitude double, longitude double, count long")
         .groupBy("center")
-        .sum("latitude", "longitude", "count")
+        .sum(*LOCATION, "count")
     )
     moved, sizes = centers.copy(), np.zeros(len(centers), dtype=np.int64)
     for center, latitude, longitude, count in totals.collect():
@@ -73,27 +73,23 @@ def _improve(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.nda
     return moved, sizes
 
 
-def _assign(centers: np.ndarray) -> Callable[[Batches], Batches]:
-    """The task function. It is self-contained, so executors need not have this package."""
+def _totals_per_center(centers: np.ndarray, batches: Batches) -> Batches:
+    """Give a task's points to their nearest centres, and add them up."""
     block = max(1, _DISTANCES_AT_ONCE // len(centers))
     center_latitudes, center_longitudes = centers.T.copy()
-
-    def totals_per_center(batches: Batches) -> Batches:
-        totals = np.zeros((3, len(center_latitudes)))
-        for batch in batches:
-            latitude, longitude, count = (column.to_numpy() for column in batch.columns)
-            nearest = np.empty(len(count), dtype=np.intp)
-            for first in range(0, len(count), block):
-                some = slice(first, first + block)
-                distances = np.square(latitude[some, None] - center_latitudes)
-                distances += np.square(longitude[some, None] - center_longitudes)
-                nearest[some] = distances.argmin(axis=1)
-            for total, amounts in zip(totals, (latitude * count, longitude * count, count)):
-                total += np.bincount(nearest, amounts, len(total))
-        used = np.flatnonzero(totals[2])
-        yield pa.record_batch(
-            [used, totals[0, used], totals[1, used], totals[2, used].astype(np.int64)],
-            names=["center", "latitude", "longitude", "count"],
-        )
-
-    return totals_per_center
+    totals = np.zeros((3, len(centers)))
+    for batch in batches:
+        latitude, longitude, count = (column.to_numpy() for column in batch.columns)
+        nearest = np.empty(len(count), dtype=np.intp)
+        for first in range(0, len(count), block):
+            some = slice(first, first + block)
+            distances = np.square(latitude[some, None] - center_latitudes)
+            distances += np.square(longitude[some, None] - center_longitudes)
+            nearest[some] = distances.argmin(axis=1)
+        for total, amounts in zip(totals, (latitude * count, longitude * count, count)):
+            total += np.bincount(nearest, amounts, len(total))
+    used = np.flatnonzero(totals[2])
+    yield pa.record_batch(
+        [used, totals[0, used], totals[1, used], totals[2, used].astype(np.int64)],
+        names=["center", *LOCATION, "count"],
+    )

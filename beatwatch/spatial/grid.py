@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+LOCATION = ("latitude", "longitude")
 CELL = ("cell_row", "cell_col")
 
 
@@ -16,7 +17,7 @@ def on_globe(incidents: DataFrame) -> DataFrame:
 def cell_of(cells_per_degree: int) -> list[Column]:
     return [
         F.floor(F.col(coordinate) * float(cells_per_degree)).cast("int").alias(name)
-        for coordinate, name in zip(("latitude", "longitude"), CELL)
+        for coordinate, name in zip(LOCATION, CELL)
     ]
 
 
@@ -31,27 +32,14 @@ def to_neighbours(cells: DataFrame) -> DataFrame:
     return moved.drop("_down", "_across")
 
 
-def touching_links(
-    nodes: DataFrame, same: Sequence[str] = (), max_days_apart: int | None = None
-) -> DataFrame:
-    """Edges ``a``-``b`` that connect all ``node`` values whose cells are equal or touch.
+def touching_links(nodes: DataFrame) -> DataFrame:
+    """Edges ``a``-``b`` that connect the ``node`` numbers of all cells that touch.
 
-    Two cells touch exactly if they share a corner, and all cells at one corner touch each other.
-    So it is enough to chain the nodes at each corner: at most four edges per node, where pairs
-    would be quadratic. A chain holds at most four nodes, or four per ``day`` if days matter.
-
-    Args:
-        same: Columns in which linked nodes must agree.
-        max_days_apart: How far the ``day`` numbers of linked nodes may differ.
+    Two cells touch exactly if they share a corner, and the up to four cells at one corner all
+    touch each other. So it is enough to chain the cells at each corner.
     """
     corners = _shifted(nodes, [(0, 0), (0, 1), (1, 0), (1, 1)])
-    corner = Window.partitionBy(*same, *CELL)
-    if max_days_apart is None:
-        previous = F.lag("node").over(corner.orderBy("node"))
-    else:
-        chain = corner.orderBy("day", "node")
-        close = F.col("day") - F.lag("day").over(chain) <= max_days_apart
-        previous = F.when(close, F.lag("node").over(chain))
+    previous = F.lag("node").over(Window.partitionBy(*CELL).orderBy("node"))
     return corners.select(previous.alias("a"), F.col("node").alias("b")).where("a IS NOT NULL")
 
 

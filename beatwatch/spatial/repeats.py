@@ -1,22 +1,36 @@
 """Offences of one type that follow each other closely in place and time.
 
-Both analyses first reduce incidents to one row per type, cell and day. However many incidents
-an address sees, it then weighs no more than the calendar is long, and no pairs are ever formed.
+Both analyses first reduce incidents to spots, one per type, cell and day. However many incidents
+an address sees, it then weighs no more than the calendar is long.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwatch import schemas
 from beatwatch.functions.timestamps import day_number
-from beatwatch.operators.components import connected_components
+from beatwatch.operators.components import connected_components, smallest_linked
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import pin
-from beatwatch.spatial.grid import CELL, cell_of, on_globe, to_neighbours, touching_links
+from beatwatch.spatial.grid import cell_of, on_globe
+from beatwatch.spatial.tiles import SPOT, Surroundings, look_around
 
 # A cell is about 110 metres from north to south.
 CELLS_PER_DEGREE = 1000
 
-_SPOT = ["primary_type", *CELL, "day"]
+_FORERUNNERS = schemas.struct(
+    SPOT, count=schemas.LONG, near_repeat_count=schemas.LONG, days_since_last=schemas.INT
+)
+_PIECES = schemas.struct(
+    SPOT,
+    count=schemas.LONG,
+    first_id=schemas.LONG,
+    is_shared=schemas.BOOLEAN,
+    is_own=schemas.BOOLEAN,
+    piece=schemas.LONG,
+)
 
 
 def near_repeat_counts(
@@ -24,23 +38,13 @@ def near_repeat_counts(
 ) -> DataFrame:
     """For each incident, the offences of its type in and around its cell on the preceding days."""
     placed = _placed(incidents, cells_per_degree)
-    surroundings = Window.partitionBy("primary_type", *CELL).orderBy("day")
-    lately = surroundings.rangeBetween(-within_days, -1)
-    forerunners = (
-        to_neighbours(placed.groupBy(*_SPOT).count())
-        .withColumns(
-            {
-                "near_repeat_count": F.sum("count").over(lately),
-                "days_since_last": F.col("day") - F.max("day").over(lately),
-            }
-        )
-        .where("is_own AND near_repeat_count > 0")
-        .drop("is_own", "count")
+    spots = placed.groupBy(*SPOT.names).count()
+    found = pin(look_around(spots, range(1, within_days + 1), _forerunners, _FORERUNNERS))
+    joined = join_lookup(
+        placed, found.frame, SPOT.names, size_bytes=found.size_bytes, key_counts=found.frame
     )
-    return (
-        join_lookup(placed, forerunners, _SPOT)
-        .select("id", "date_ts", "near_repeat_count", "days_since_last")
-        .fillna(0, ["near_repeat_count"])
+    return joined.selectExpr(
+        "id", "date_ts", "coalesce(near_repeat_count, 0) AS near_repeat_count", "days_since_last"
     )
 
 
@@ -50,25 +54,27 @@ def linked_series(
     """Give each incident its series: all that a chain of close offences of its type leads to.
 
     A series is named after its smallest id. An incident without a link is a series of its own.
+    Each tile finds its pieces of series, and pieces that have a spot in common are then joined.
     """
     placed = _placed(incidents, cells_per_degree)
-    spots = _numbered(
-        placed.groupBy(*_SPOT).agg(F.count("*").alias("count"), F.min("id").alias("first_id"))
+    spots = placed.groupBy(*SPOT.names).agg(
+        F.count("*").alias("count"), F.min("id").alias("first_id")
+    )
+    pieces = pin(look_around(spots, range(max_days_apart + 1), _pieces, _PIECES)).frame
+    own = pieces.where("is_own")
+
+    joined_up = connected_components(_overlaps(pieces)).withColumnRenamed("node", "piece")
+    members = join_lookup(own, joined_up, ["piece"]).withColumn(
+        "component", F.coalesce("component", "piece")
     )
-    links = touching_links(spots, same=["primary_type"], max_days_apart=max_days_apart)
-    members = pin(
-        spots.join(connected_components(links), "node", "left")
-        .where("component IS NOT NULL OR count > 1")
-        .withColumn("component", F.coalesce("component", "node"))
-    ).frame
     series = members.groupBy("component").agg(
         F.min("first_id").alias("series_id"),
         F.sum("count").alias("series_size"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
-    series_of_spot = join_lookup(members.select(*_SPOT, "component"), series, ["component"])
-    return join_lookup(placed, series_of_spot.drop("component"), _SPOT).selectExpr(
+    of_spot = join_lookup(members.select(*SPOT.names, "component"), series, ["component"])
+    return join_lookup(placed, of_spot.drop("component"), SPOT.names, key_counts=own).selectExpr(
         "id",
         "date_from_unix_date(day) AS crime_date",
         "coalesce(series_id, id) AS series_id",
@@ -79,20 +85,44 @@ def linked_series(
 
 
 def _placed(incidents: DataFrame, cells_per_degree: int) -> DataFrame:
-    day = day_number("date_ts").alias("day")
-    return on_globe(incidents).select("id", "date_ts", "primary_type", *cell_of(cells_per_degree), day)
+    spot = ["primary_type", *cell_of(cells_per_degree), day_number("date_ts").alias("day")]
+    return on_globe(incidents).select("id", "date_ts", *spot)
 
 
-def _numbered(spots: DataFrame) -> DataFrame:
-    """Number the spots tile by tile, so that most links join nearby numbers and merge in one pass.
+def _forerunners(around: Surroundings) -> pa.Table:
+    """What preceded each spot. A single incident that nothing preceded needs no row."""
+    spots, own, first, end = around
+    count, day = spots["count"].to_numpy(), spots["day"].to_numpy()
+    so_far = np.append(0, np.cumsum(count))
+    preceding = (so_far[end] - so_far[first]).sum(axis=0)
+    latest = day[end - 1].max(axis=0, where=first < end, initial=day.min())
+    return (
+        spots.take(own)
+        .append_column("near_repeat_count", pa.array(preceding))
+        .append_column("days_since_last", pa.array(day[own] - latest, mask=preceding == 0))
+        .filter((preceding > 0) | (count[own] > 1))
+    )
+
 
-    A tile is 32 x 32 cells by 256 days. Pinning fixes the numbers before anything refers to them.
+def _pieces(around: Surroundings) -> pa.Table:
+    """The ``piece`` of each spot. A single incident that no tile can link needs no row.
+
+    What is within reach in one cell is linked among itself, so one link per cell is enough.
     """
-    tile = [
-        F.col("primary_type"),
-        F.shiftright("cell_row", 5),
-        F.shiftright("cell_col", 5),
-        F.shiftright("day", 8),
-    ]
-    ordered = spots.repartition(*tile).sortWithinPartitions(*tile)
-    return pin(ordered.withColumn("node", F.monotonically_increasing_id())).frame
+    spots, own, first, end = around
+    reached = first < end
+    roots = smallest_linked(len(spots), np.broadcast_to(own, first.shape)[reached], first[reached])
+    is_own = np.isin(np.arange(len(spots)), own)
+    matters_alone = (spots["count"].to_numpy() > 1) | spots["is_shared"].to_numpy()
+    return (
+        spots.append_column("is_own", pa.array(is_own))
+        .append_column("piece", spots["row_id"].take(roots))
+        .filter((np.bincount(roots)[roots] > 1) | (is_own & matters_alone))
+    )
+
+
+def _overlaps(pieces: DataFrame) -> DataFrame:
+    """Edges between the pieces that hold one spot, of which there are a few at most."""
+    smallest = F.min("piece").over(Window.partitionBy(*SPOT.names))
+    edges = pieces.where("is_shared").select(smallest.alias("a"), F.col("piece").alias("b"))
+    return edges.where("a != b")

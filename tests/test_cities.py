@@ -32,8 +32,8 @@ def test_a_foreign_layout_is_translated_and_its_junk_becomes_null(spark, as_if_h
     assert_same_rows(
         raw.select(*_NAMES).collect(),
         [
-            ("2024-03-10T02:30:00.000", "ROBBERY", "true", 4, 1.5, -2.0),
-            (None, "Graffiti", "false", None, None, None),
+            (datetime(2024, 3, 10, 2, 30), "ROBBERY", True, 4, 1.5, -2.0),
+            (None, "Graffiti", False, None, None, None),
         ],
     )
 

@@ -6,13 +6,16 @@ from collections import Counter
 from datetime import datetime, timedelta
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from beatwatch import schemas, session
+from beatwatch.operators.batches import in_chunks
 from beatwatch.operators.components import connected_components
 from beatwatch.operators.dealing import deal
 from beatwatch.operators.extracts import earliest
+from beatwatch.operators.history import with_earlier_counts
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import collect_bounded, pin
 from beatwatch.operators.ordering import running_totals, top_rows
@@ -79,6 +82,33 @@ def test_running_totals(spark, either_scale, sliced_by_hundreds):
     )
 
 
+@pytest.mark.parametrize("rows_per_task", ["10", "1000", "9000"])
+def test_earlier_counts_whether_all_days_are_crowded_or_one_or_none(spark, configured, rows_per_task):
+    chance, start = random.Random(3), datetime(1969, 12, 25)
+    rows = [
+        (key, at % 3, start + timedelta(minutes=20 * chance.randrange(1000)))
+        for key, at in lopsided(400)
+    ]
+    rows += [(0, None, start + timedelta(days=7, hours=5))] * 200
+    schema = schemas.struct(first=schemas.LONG, second=schemas.LONG, time=schemas.TIME)
+
+    def earlier(row, column):
+        alike = (other for other in rows if row[column] is not None and other[column] == row[column])
+        return sum(other[2] < row[2] for other in alike)
+
+    with configured({session.ROWS_PER_TASK: rows_per_task}):
+        names = {"first": "before_first", "second": "before_second"}
+        counted = with_earlier_counts(small_frame(spark, rows, schema), "time", names).collect()
+    assert_same_rows(counted, [(*row, earlier(row, 0), earlier(row, 1)) for row in rows])
+
+
+def test_chunks_lose_nothing_and_never_cut_a_run_of_equal_values():
+    runs = [[1, 1], [], [1, 1], [1, 2], [2, 3, 3], [4]]
+    batches = (pa.record_batch({"key": pa.array(run, pa.int8())}) for run in runs)
+    chunks = [chunk["key"].to_pylist() for chunk in in_chunks(batches, 2, sorted_by="key")]
+    assert chunks == [[1, 1, 1, 1, 1], [2, 2, 3, 3], [4]]
+
+
 def test_top_rows_give_copies_a_place_each(spark, either_scale):
     rows = [(key, at // 20) for key, at in lopsided(800)]
     expected = []

@@ -69,6 +69,12 @@ def test_the_rows_of_a_crowded_key_stay_out_of_the_shuffle(spark, as_if_huge, pl
     assert "LeftSemi" in crowded and "Exchange hashpartitioning" not in crowded
 
 
+def test_downloads_in_many_splits_are_parsed_without_a_shuffle(spark, tiny_data, plan_of, configured):
+    with configured({"spark.sql.files.maxPartitionBytes": "16"}):
+        parsed = downloads.parse_downloads(datasets.table(spark, tiny_data, "raw_files"))
+    assert "Exchange" not in plan_of(parsed)
+
+
 def test_top_rows_are_cut_before_the_first_shuffle(spark, tiny_data, plan_of):
     plan = plan_of(catalog.QUERIES["riskiest_incidents_per_district"](spark, tiny_data))
     assert "Partial" in plan.rpartition("Exchange hashpartitioning")[2]

@@ -174,3 +174,10 @@ def test_a_keyed_table_follows_a_dictionary_also_when_it_folds(spark, tmp_path):
         table.upsert(batch, rows)
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_same_rows(table.read().collect(), expected.items())
+
+
+def test_the_records_of_one_long_file_are_parsed_by_several_tasks(spark):
+    parsed = parse(spark, download(1, "\n".join([HEADER, *[SOUND_LINE] * 30_000])))
+    sizes = [row["count"] for row in parsed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000
+    assert len(sizes) >= min(4, spark.sparkContext.defaultParallelism)
