@@ -7,6 +7,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,6 @@ from beatwatch.model.inputs import DEFAULT_SETTINGS
 from beatwatch.plans import (
     chains,
     cleaning,
-    drill,
     export,
     features,
     ingestion,
@@ -53,7 +53,6 @@ JOBS: dict[str, Callable[..., Report]] = {
     "check-files": loading.check,
     "load": loading.run,
     "quarantine": cleaning.quarantine,
-    "drill": drill.run,
     "fit": training.fit_all,
     "score": scoring.run,
     "upsert": upsert.run,
@@ -79,7 +78,7 @@ def _read_rules(path: str) -> RiskRules:
 
 # How each parameter of a job is given. One without a default is positional, the others are options.
 _ARGUMENTS = {
-    "source": {"help": "the publisher's table"},
+    "source": {"help": "the publisher's table, as Parquet or CSV"},
     "downloads": {"help": "the table of downloaded files"},
     "raw": {"help": "the raw extract, as Parquet or CSV"},
     "incidents": {"help": "the raw extract, as Parquet"},
@@ -93,6 +92,7 @@ _ARGUMENTS = {
     "data": {"help": "the folder that holds each table as <name>.parquet"},
     "output": {"help": "the folder below which the job keeps its tables"},
     "first_year": {"type": int, "help": "the first year to take"},
+    "since": {"type": date.fromisoformat, "help": "skip deliveries received before this day"},
     "cap": {"type": int, "help": "take only this many of the earliest rows"},
     "lenient": {"action": "store_true", "help": "accept looser dates; Monday is weekday 1"},
     "resume": {"action": "store_true", "help": "skip the stages that an earlier run finished"},

@@ -33,8 +33,8 @@ def format_time(time: Column | str) -> Column:
     """The text that ``parse_time`` reads, cut to milliseconds."""
     text = as_column(time).cast("string")
     seconds = F.substring_index(text, ".", 1)
-    fraction = F.substring(text, F.length(seconds) + 2, 3)
-    return F.concat(F.replace(seconds, F.lit(" "), F.lit("T")), F.lit("."), F.rpad(fraction, 3, "0"))
+    fraction = F.rpad(F.substring(text, F.length(seconds) + 2, 3), 3, "0")
+    return F.concat(F.replace(seconds, F.lit(" "), F.lit("T")), F.lit("."), fraction)
 
 
 def iso_weekday(time: Column | str) -> Column:

@@ -27,7 +27,7 @@ from beatwatch.model.inputs import DEFAULT_SETTINGS, TARGET, ModelSettings, mode
 from beatwatch.model.sampling import balanced_weights
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import cached, pin
-from beatwatch.session import rows_per_task
+from beatwatch.session import cores, crowded_from
 from beatwatch.sources import files
 
 log = logging.getLogger(__name__)
@@ -84,13 +84,15 @@ class SeverityModel:
     def score(self, rows: DataFrame, expected_rows: int = 0) -> DataFrame:
         """Add the predicted target and probability, and rename the target to ``actual_target``.
 
-        Rows are scored where they are, also in a stream. If very many are expected, most repeat
-        a pattern of features; the trees are then walked once per pattern, and the result is joined.
+        Few rows are scored where they are, also in a stream. If many are expected, the trees are
+        walked once per pattern of features and the result is joined, so copies cost little.
         """
-        if expected_rows > rows_per_task(rows.sparkSession):
+        spark = rows.sparkSession
+        if expected_rows > crowded_from(spark):
             features = self.encoding.features
             pattern = F.struct(*features).alias("_pattern")
-            patterns = self._with_probability(rows.select(*features).distinct())
+            distinct = rows.select(*features).distinct().repartition(cores(spark), *features)
+            patterns = self._with_probability(distinct)
             chances = patterns.select(pattern, PROBABILITY)
             scored = join_lookup(rows.select("*", pattern), chances, ["_pattern"])
         else:

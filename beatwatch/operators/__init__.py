@@ -1,5 +1,6 @@
 """Frame-to-frame building blocks that the reports, models and jobs share.
 
-``cleaning``, ``features``, ``totals`` and ``revisions`` know about incidents. The other modules
-are general, and exist so that no join, window or ranking depends on keys being evenly filled.
+``extracts``, ``cleaning``, ``features``, ``totals``, ``deliveries`` and ``revisions`` know about
+incidents. The other modules are general, and exist so that no join, window or ranking depends on
+keys being evenly filled.
 """

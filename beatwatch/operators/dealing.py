@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.operators.materialize import pin
-from beatwatch.session import rows_per_task
+from beatwatch.session import cores, crowded_from
 
 PartSizes = Mapping[int, Sequence[int]]
 
@@ -63,13 +63,13 @@ def with_draws(rows: DataFrame, seed: int) -> DataFrame:
     before the shuffle, and a row with very many copies is unfolded by several tasks.
     """
     columns = rows.columns
-    capacity = rows_per_task(rows.sparkSession)
+    capacity = crowded_from(rows.sparkSession)
     counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
     few = counted.where(F.col("_copies") <= capacity).withColumn("_from", F.lit(1).cast("long"))
     many = (
         counted.where(F.col("_copies") > capacity)
         .withColumn("_from", F.expr(f"explode(sequence(1L, _copies, {capacity}L))"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns, "_from")
+        .repartition(cores(rows.sparkSession), *columns, "_from")
     )
     copy = F.expr(f"explode(sequence(_from, least(_from + {capacity - 1}, _copies)))")
     numbered = few.unionByName(many).withColumn("_copy", copy)

@@ -1,9 +1,9 @@
 """Taking each delivery of the feed once, in batch and in streams."""
 
 from collections.abc import Iterable
+from datetime import date
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +41,18 @@ def each_once(deliveries: DataFrame) -> DataFrame:
     return thinned.dropDuplicates(["delivery_id"])
 
 
-def monthly_batches(feed: DataFrame) -> list[DataFrame]:
+def monthly_batches(feed: DataFrame, since: date | None = None) -> list[DataFrame]:
     """A stored feed by calendar month of arrival. Each batch is a range that a scan can skip to."""
 
-    def since(month: int) -> Column:
-        return F.col("received_at") >= month_start(F.lit(month)).cast("timestamp_ntz")
+    def received_from(day: Column) -> Column:
+        return F.col("received_at") >= day.cast("timestamp_ntz")
 
-    months = feed.select(month_number("received_at")).distinct().collect()
-    return [feed.where(since(month) & ~since(month + 1)) for (month,) in sorted(months)]
+    def received_in(month: Column) -> Column:
+        return received_from(month_start(month)) & ~received_from(month_start(month + 1))
+
+    wanted = feed.where(received_from(F.lit(since))) if since else feed
+    months = wanted.select(month_number("received_at")).distinct().collect()
+    return [wanted.where(received_in(F.lit(month))) for (month,) in sorted(months)]
 
 
 def _thin_copies(batches: Batches) -> Batches:

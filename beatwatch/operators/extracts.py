@@ -1,13 +1,13 @@
-"""What is pulled from the publisher's table."""
+"""What is pulled from the publisher's table, whose dates and flags may be typed or text."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch import schemas
 from beatwatch.functions.columns import is_finite, once
-from beatwatch.functions.timestamps import day_number, day_start, format_time
+from beatwatch.functions.timestamps import day_number, day_start, format_time, parse_time
 from beatwatch.operators.ordering import running_totals
-from beatwatch.session import rows_per_task
+from beatwatch.session import crowded_from
 
 FIRST_YEAR = 2023
 ROW_CAP = 50_000
@@ -19,27 +19,28 @@ def recent_located(source: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame
     return source.where(wanted).select(*schemas.RAW.names)
 
 
-def as_text(typed: DataFrame) -> DataFrame:
-    """Typed rows in the raw schema. Empty text becomes null, as in any raw CSV file."""
-    texts = [field.name for field in schemas.TYPED_RAW if field.dataType == schemas.TEXT]
-    blanks = {name: F.expr(f"nullif({name}, '')") for name in texts}
-    flags = {name: F.col(name).cast("string") for name in ("arrest", "domestic")}
-    return typed.withColumns(blanks | flags).withColumn("date", once(format_time("date")))
+def as_text(pulled: DataFrame) -> DataFrame:
+    """The rows with date and flags as text. Empty text becomes null, as in any raw CSV file."""
+    texts = [field.name for field in schemas.RAW if field.dataType == schemas.TEXT]
+    if not _has_text_dates(pulled):
+        pulled = pulled.withColumn("date", once(format_time(_time(pulled))))
+    return pulled.withColumns({name: F.expr(f"nullif(string({name}), '')") for name in texts})
 
 
 def raw_extract(source: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     return as_text(recent_located(source, first_year))
 
 
-def earliest(typed: DataFrame, cap: int = ROW_CAP) -> DataFrame:
+def earliest(pulled: DataFrame, cap: int = ROW_CAP) -> DataFrame:
     """The first ``cap`` rows by date, undated ones last, and then by id.
 
     A plain sort and limit would send ``cap`` rows from every partition to one task. Daily counts
     first tell on which day the cap is reached, and the scan skips everything later.
     """
+    time = _time(pulled)
     by_day = Window.orderBy(F.asc_nulls_last("day"))
     last_needed = (
-        typed.groupBy(day_number("date").alias("day"))
+        pulled.groupBy(day_number(time).alias("day"))
         .count()
         .withColumn("so_far", F.sum("count").over(by_day))
         .where(F.col("so_far") >= cap)
@@ -47,13 +48,23 @@ def earliest(typed: DataFrame, cap: int = ROW_CAP) -> DataFrame:
         .first()
     )
     if last_needed is None:
-        return typed
-    candidates = typed
+        return pulled
+    candidates = pulled
     if last_needed.day is not None:
-        candidates = typed.where(F.col("date") < day_start(last_needed.day + 1))
+        candidates = pulled.where(time < day_start(last_needed.day + 1))
 
-    order = [F.asc_nulls_last("date"), F.asc("id")]
-    if last_needed.so_far <= rows_per_task(typed.sparkSession):
+    order = [time.asc_nulls_last(), F.asc("id")]
+    if last_needed.so_far <= crowded_from(pulled.sparkSession):
         return candidates.orderBy(*order).limit(cap)
     ranked = running_totals(candidates.withColumn("rows", F.lit(1)), [], order, ["rows"])
-    return ranked.where(F.col("rows_before") < cap).select(*typed.columns)
+    return ranked.where(F.col("rows_before") < cap).select(*pulled.columns)
+
+
+def _has_text_dates(pulled: DataFrame) -> bool:
+    return pulled.schema["date"].dataType == schemas.TEXT
+
+
+def _time(pulled: DataFrame) -> Column:
+    if _has_text_dates(pulled):
+        return parse_time("date", lenient=True)
+    return F.col("date").cast("timestamp_ntz")

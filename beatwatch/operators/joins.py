@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.operators.materialize import Pinned, pin
-from beatwatch.session import crowded_from, max_broadcast_bytes
+from beatwatch.session import cores, crowded_from, max_broadcast_bytes
 
 # How often a key that is just crowded is expected to show up in the sample.
 _SIGHTINGS = 20
@@ -91,7 +91,7 @@ def _join_crowded(rows: DataFrame, entries: Pinned, on: list[str], how: str) ->
     spark = rows.sparkSession
     if entries.size_bytes <= max_broadcast_bytes(spark):
         return rows.join(F.broadcast(entries.frame), on, how)
-    lanes = spark.sparkContext.defaultParallelism
+    lanes = cores(spark)
     salted = rows.withColumn("_lane", F.spark_partition_id() % lanes)
     repeated = entries.frame.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
     return salted.join(repeated.hint("merge"), [*on, "_lane"], how).drop("_lane")

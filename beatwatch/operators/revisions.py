@@ -68,7 +68,7 @@ class RevisionLog:
             self._log.replace(batch, winning_versions(accepted).unionByName(entries))
 
     def changes(self, batch: int) -> DataFrame:
-        """What one merge changed. ``first_mention`` marks ids that the feed had not named before."""
+        """What one merge changed. ``first_mention`` marks ids that no earlier batch named."""
         return self._log.read_batches([batch]).where(F.col("batch") == batch)
 
     def winners(self) -> DataFrame:

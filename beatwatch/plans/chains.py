@@ -61,21 +61,22 @@ def run_downloads(
     output: str,
     resume: bool = False,
     rules: RiskRules = DEFAULT_RULES,
-    stand_ins: Stages | None = None,
 ) -> Report:
-    """From downloaded files to the risk summaries: load, clean, features and summarise.
+    """From downloaded files to the risk summaries: load, clean, features and summarise."""
+    stages = download_stages(spark, downloads, output, rules)
+    return run_stages(spark, stages, output, inputs=(downloads, rules), resume=resume)
 
-    ``stand_ins`` take the place of the stages that they name.
-    """
+
+def download_stages(
+    spark: SparkSession, downloads: str, output: str, rules: RiskRules = DEFAULT_RULES
+) -> Stages:
     at = Layout(output)
-    stages = {
+    return {
         "load": lambda: loading.run(spark, downloads, output),
         "clean": lambda: cleaning.run(spark, at.raw, output, rules=rules),
         "features": lambda: features.build(spark, at.cleaned, output, rules),
         "summarise": lambda: features.summarise(spark, at.features, output),
     }
-    stages.update(stand_ins or {})
-    return run_stages(spark, stages, output, inputs=(downloads, rules), resume=resume)
 
 
 def run_stages(

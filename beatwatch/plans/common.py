@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from beatwatch.operators.materialize import concurrently
 from beatwatch.reports.summaries import Summary, summarise_all
-from beatwatch.sources.tables import Shape, write_csv
+from beatwatch.sources.tables import Shape, read_csv, write_csv
 
 
 @dataclass(frozen=True)
@@ -33,3 +33,7 @@ def publish_summaries(
         for name, table in summarise_all(rows, summaries).items()
     }
     return concurrently(rows.sparkSession, writes)
+
+
+def read_published(spark: SparkSession, folder: str, summary: Summary) -> DataFrame:
+    return read_csv(spark, f"{folder}/{summary.name}", summary.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatwatch import schemas
 from beatwatch.operators.materialize import concurrently
 from beatwatch.operators.totals import measures, tally
-from beatwatch.plans.common import Report, publish_summaries
+from beatwatch.plans.common import Report, publish_summaries, read_published
 from beatwatch.plans.features import read_features
 from beatwatch.plans.layout import Layout
 from beatwatch.reports import summaries
@@ -46,7 +46,7 @@ def published_contents(spark: SparkSession, output: str) -> DataFrame:
     folder = Layout(output).dashboard
     scored = schemas.struct(risk_score=schemas.DOUBLE, high_severity_target=schemas.INT)
     lines = {
-        name: read_csv(spark, f"{folder}/{summary.name}", summary.schema).withColumn(
+        name: read_published(spark, folder, summary).withColumn(
             "group_value", F.col(summary.key).cast("string")
         )
         for name, summary in _SUMMARIES.items()
@@ -69,8 +69,8 @@ def published_contents(spark: SparkSession, output: str) -> DataFrame:
 
 def district_overview(spark: SparkSession, output: str) -> DataFrame:
     """The published district panel, with each district's published predictions and alerts."""
-    folder, panel = Layout(output).dashboard, summaries.DASHBOARD_DISTRICTS
-    districts = read_csv(spark, f"{folder}/{panel.name}", panel.schema)
+    folder = Layout(output).dashboard
+    districts = read_published(spark, folder, summaries.DASHBOARD_DISTRICTS)
     decided = schemas.struct(district=schemas.LONG, predicted_target=schemas.INT)
     alerts = (
         read_csv(spark, f"{folder}/predictions", decided)

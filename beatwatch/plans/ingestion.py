@@ -6,7 +6,7 @@ from beatwatch import schemas
 from beatwatch.operators.extracts import FIRST_YEAR, as_text, earliest, recent_located
 from beatwatch.plans.common import Report
 from beatwatch.plans.layout import Layout
-from beatwatch.sources.tables import read_csv, read_parquet, write_csv
+from beatwatch.sources.tables import read_csv, read_raw, write_csv
 
 PREVIEW_ROWS = 5
 
@@ -19,7 +19,7 @@ def run(
     cap: int | None = None,
 ) -> Report:
     """Write ``raw_csv``, and preview it as read back. With ``cap``, only the earliest rows land."""
-    wanted = recent_located(read_parquet(spark, source, schemas.TYPED_RAW), first_year)
+    wanted = recent_located(read_raw(spark, source), first_year)
     if cap is not None:
         wanted = earliest(wanted, cap)
     folder = Layout(output).raw_csv

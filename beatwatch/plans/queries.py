@@ -12,7 +12,6 @@ from beatwatch.operators.deliveries import monthly_batches
 from beatwatch.plans import (
     chains,
     cleaning,
-    drill,
     export,
     features,
     ingestion,
@@ -21,11 +20,12 @@ from beatwatch.plans import (
     training,
     upsert,
 )
+from beatwatch.plans.common import read_published
 from beatwatch.plans.layout import Layout
 from beatwatch.reports.summaries import RISK_BY_DISTRICT
 from beatwatch.session import scratch_folder
 from beatwatch.sources import downloads
-from beatwatch.sources.tables import read_csv, read_parquet, read_raw, write_parquet
+from beatwatch.sources.tables import read_parquet, read_raw, write_parquet
 
 
 def ingest_source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def risk_summary_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = datasets.location(data_dir, "incidents")
     cleaning.run(spark, raw, layout.root, lenient=True, table_format="csv")
     features.run(spark, layout.cleaned_lenient, layout.root, table_format="csv")
-    return _published_risk(spark, layout)
+    return read_published(spark, layout.curated, RISK_BY_DISTRICT)
 
 
 def train_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +108,6 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.district_overview(spark, layout.root)
 
 
-def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The district risk summary of a run from downloads that was stopped and resumed."""
-    layout = _fresh_layout(spark, "drill")
-    drill.run(spark, datasets.location(data_dir, "raw_files"), layout.root)
-    return _published_risk(spark, layout)
-
-
 def upsert_incident_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table with the whole feed merged in."""
     store = upsert.IncidentStore(spark, scratch_folder(spark, "upsert"))
@@ -126,9 +119,8 @@ def upsert_incident_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district risk summary, carried through the whole feed without a rebuild."""
-    incidents = datasets.table(spark, data_dir, "incidents")
-    summary = refresh.LiveRiskSummary(incidents, scratch_folder(spark, "refresh"))
-    summary.catch_up()
+    summary = refresh.LiveRiskSummary(spark, scratch_folder(spark, "refresh"))
+    summary.begin_with(datasets.table(spark, data_dir, "incidents"))
     for batch in _months_with_a_replay(spark, data_dir):
         summary.merge(batch)
     return summary.read()
@@ -138,11 +130,7 @@ def _fresh_layout(spark: SparkSession, label: str) -> Layout:
     return Layout(scratch_folder(spark, label))
 
 
-def _published_risk(spark: SparkSession, layout: Layout) -> DataFrame:
-    return read_csv(spark, f"{layout.curated}/{RISK_BY_DISTRICT.name}", RISK_BY_DISTRICT.schema)
-
-
 def _months_with_a_replay(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The feed's months, and the last one again, as a sender without a receipt would send it."""
+    """The feed's months, and the last again: it is still open, so the next run begins there."""
     months = monthly_batches(datasets.table(spark, data_dir, "incident_feed"))
     return months + months[-1:]

@@ -5,6 +5,8 @@ patched. The totals per district and area can: a batch adds what it brings and t
 it replaces, and the summary is then worked out afresh from these few totals.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,24 +29,38 @@ SUMMARY = schemas.struct(RISK_BY_DISTRICT.schema, count_change=schemas.LONG)
 _AMOUNTS = ("crime_count", "severity_total", "severe_count", "night_count", "count_change")
 _TOTALS = schemas.struct(**dict.fromkeys((*PLACE, *_AMOUNTS), schemas.LONG))
 
+# All that must be known of an incident to take it back.
+_CONTRIBUTION = schemas.struct(
+    **dict.fromkeys(("id", *PLACE), schemas.LONG),
+    **dict.fromkeys(("severity_score", "high_severity_target", "high_risk_time"), schemas.INT),
+)
+
 
 class LiveRiskSummary:
-    """The summary of ``incidents``, which must stay as they are, and of all merged deliveries."""
+    """The summary of some starting incidents and of all deliveries that were merged since."""
 
-    def __init__(self, incidents: DataFrame, output: str, rules: RiskRules = DEFAULT_RULES):
-        spark, folder = incidents.sparkSession, Layout(output).live_risk
-        self._incidents = incidents.select(*schemas.ESSENTIALS.names)
+    def __init__(self, spark: SparkSession, output: str, rules: RiskRules = DEFAULT_RULES):
+        folder = Layout(output).live_risk
         self._rules = rules
+        self._start = BatchTable(spark, f"{folder}/start", _CONTRIBUTION)
         self._revisions = RevisionLog(spark, f"{folder}/revisions", schemas.ESSENTIALS)
         self._totals = BatchTable(spark, f"{folder}/totals", _TOTALS)
         self._summary = BatchTable(spark, f"{folder}/summary", SUMMARY)
 
+    def begin_with(self, incidents: DataFrame) -> None:
+        """Write the first summary, unless there is one. Merges never read ``incidents`` again."""
+        self._start.replace(0, self._usable(incidents))
+        self._catch_up()
+
     def merge(self, deliveries: DataFrame) -> None:
         """Take a batch into the summary. Deliveries that came before change nothing."""
-        self._revisions.merge(self.catch_up() + 1, deliveries)
-        self.catch_up()
+        self._revisions.merge(self._catch_up() + 1, deliveries)
+        self._catch_up()
+
+    def read(self) -> DataFrame:
+        return self._summary.read()
 
-    def catch_up(self) -> int:
+    def _catch_up(self) -> int:
         """Write whatever the last merge, or the start, still lacks; return its batch number."""
         batch = self._revisions.last_batch() or 0
         if self._totals.last_batch() != batch:
@@ -53,20 +69,17 @@ class LiveRiskSummary:
             self._summary.replace(batch, self._summarise(self._totals.read()))
         return batch
 
-    def read(self) -> DataFrame:
-        return self._summary.read()
-
     def _totals_after(self, batch: int) -> DataFrame:
         if batch == 0:
-            start = self._tally(self._incidents.withColumn("sign", F.lit(1)))
+            start = _signed_totals(self._start.read().withColumn("sign", F.lit(1)))
             return start.withColumn("count_change", F.lit(0))
         changes = self._revisions.changes(batch)
         newly_named = changes.where("first_mention").select("id")
-        replaced = join_lookup(self._incidents, newly_named, ["id"], "semi")
+        replaced = join_lookup(self._start.read(), newly_named, ["id"], "semi")
         signed = replaced.withColumn("sign", F.lit(-1)).unionByName(
-            changes.where(not_withdrawn()).select(*replaced.columns, "sign")
+            self._usable(changes.where(not_withdrawn())).select(*replaced.columns, "sign")
         )
-        corrections = self._tally(signed).withColumn("count_change", F.col("crime_count"))
+        corrections = _signed_totals(signed).withColumn("count_change", F.col("crime_count"))
         return (
             corrections.select(*_TOTALS.names)
             .unionByName(self._totals.read(before=batch))
@@ -74,9 +87,8 @@ class LiveRiskSummary:
             .agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
         )
 
-    def _tally(self, signed: DataFrame) -> DataFrame:
-        usable = with_flags(clean(signed, self._rules), self._rules)
-        return usable.groupBy(*PLACE).agg(*row_totals(usable, weight="sign"))
+    def _usable(self, raw: DataFrame) -> DataFrame:
+        return with_flags(clean(raw, self._rules), self._rules)
 
     def _summarise(self, totals: DataFrame) -> DataFrame:
         scored = with_risk_points(totals, rules=self._rules)
@@ -89,12 +101,21 @@ class LiveRiskSummary:
 
 
 def run(
-    spark: SparkSession, incidents: str, feed: str, output: str, rules: RiskRules = DEFAULT_RULES
+    spark: SparkSession,
+    incidents: str,
+    feed: str,
+    output: str,
+    since: date | None = None,
+    rules: RiskRules = DEFAULT_RULES,
 ) -> Report:
     """Bring ``live_risk`` up to date with a feed, storing the summary after every month of it."""
-    summary = LiveRiskSummary(read_parquet(spark, incidents, schemas.RAW), output, rules)
-    batches = monthly_batches(read_parquet(spark, feed, schemas.FEED))
-    summary.catch_up()
+    summary = LiveRiskSummary(spark, output, rules)
+    batches = monthly_batches(read_parquet(spark, feed, schemas.FEED), since)
+    summary.begin_with(read_parquet(spark, incidents, schemas.RAW))
     for batch in batches:
         summary.merge(batch)
     return Report(details={"batches": len(batches)})
+
+
+def _signed_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PLACE).agg(*row_totals(rows, weight="sign"))

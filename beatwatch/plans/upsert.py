@@ -4,6 +4,8 @@ The starting table is written once and never rewritten. Merges go to a revision
 so their cost follows the feed and not the table, and a reader combines the two.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +43,12 @@ class IncidentStore:
         return revised.unionByName(untouched, allowMissingColumns=True).withColumns(coordinates)
 
 
-def run(spark: SparkSession, incidents: str, feed: str, output: str) -> Report:
+def run(
+    spark: SparkSession, incidents: str, feed: str, output: str, since: date | None = None
+) -> Report:
     """Merge a feed into ``store`` month by month. A new store begins with ``incidents``."""
     store = IncidentStore(spark, output)
-    batches = monthly_batches(read_parquet(spark, feed, schemas.FEED))
+    batches = monthly_batches(read_parquet(spark, feed, schemas.FEED), since)
     store.begin_with(read_parquet(spark, incidents, schemas.RAW))
     for batch in batches:
         store.merge(batch)

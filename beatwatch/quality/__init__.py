@@ -1 +1 @@
-"""Checks on the data before anyone relies on it: downloads, the raw extract and the stages."""
+"""Checks on the data before anyone relies on it: downloads, raw extract, feed and stages."""

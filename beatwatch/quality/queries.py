@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatwatch import datasets
 from beatwatch.plans import cleaning, loading
 from beatwatch.plans.layout import Layout
-from beatwatch.quality import extract, files, stages
+from beatwatch.quality import extract, feed, files, stages
 from beatwatch.session import scratch_folder
 from beatwatch.sources.tables import read_parquet
 
@@ -48,3 +48,8 @@ def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_cleaning_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the summaries of strict and of lenient cleaning agree, and where not."""
     return extract.reconcile_cleaning(datasets.table(spark, data_dir, "incidents"))
+
+
+def severity_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the feed later raises, lowers or withdraws what it first reported."""
+    return feed.severity_revisions(datasets.table(spark, data_dir, "incident_feed"))

@@ -88,6 +88,29 @@ def area_rates(incidents: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_arrest_rates(incidents: DataFrame) -> DataFrame:
+    """Arrest rates that can be compared between districts.
+
+    Some offences nearly always end in an arrest and others hardly ever. ``expected_rate`` is what
+    a district would reach with the city's rate for each of its offences, and an ``arrest_ratio``
+    above 1 means that it does better.
+    """
+    of_type = Window.partitionBy("primary_type")
+    count, arrests, expected = map(F.sum, ("crime_count", "arrest_count", "expected_arrests"))
+    usual_rate = ratio(arrests.over(of_type), count.over(of_type))
+    return (
+        tally(incidents, "district", "primary_type")
+        .withColumn("expected_arrests", F.col("crime_count") * usual_rate)
+        .groupBy("district")
+        .agg(
+            count.alias("crime_count"),
+            ratio(arrests, count).alias("arrest_rate"),
+            ratio(expected, count).alias("expected_rate"),
+            ratio(arrests, expected).alias("arrest_ratio"),
+        )
+    )
+
+
 def risk_quantiles(
     incidents: DataFrame, percents: Sequence[int] = PERCENTS, rules: RiskRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -87,6 +87,11 @@ def area_rates_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.area_rates(datasets.incidents(spark, data_dir), areas)
 
 
+def adjusted_arrest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's arrest rate, against the one that its mix of offences would explain."""
+    return panels.adjusted_arrest_rates(datasets.incidents(spark, data_dir))
+
+
 def approx_risk_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the risk score per offence type, for alert levels and colour scales."""
     return panels.risk_quantiles(datasets.incidents(spark, data_dir))

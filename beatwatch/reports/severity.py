@@ -19,10 +19,9 @@ _MAX_SCHEMES = 10_000
 
 
 def severity_association(incidents: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
-    """Pearson's chi-square of each factor against high severity, with Cramér's V as ``strength``."""
-    levels = value_counts(
-        incidents, factors, F.count("*").alias("rows"), F.sum("high_severity_target").alias("severe")
-    )
+    """Pearson's chi-square of each factor against severity, with Cramér's V as ``strength``."""
+    severe = F.sum("high_severity_target").alias("severe")
+    levels = value_counts(incidents, factors, F.count("*").alias("rows"), severe)
     factor = Window.partitionBy("column_name")
     overall = ratio(F.sum("severe").over(factor), F.sum("rows").over(factor))
     rated = levels.where(~F.col("is_null")).withColumn("rate", overall)

@@ -49,7 +49,7 @@ def monthly_risk_trend(incidents: DataFrame, rules: RiskRules = DEFAULT_RULES) -
 
 
 def daily_counts(incidents: DataFrame) -> Pinned:
-    """``crime_count`` per district and ``day`` number, with the city's ``first`` and ``last`` day."""
+    """``crime_count`` per district and ``day`` number, with the ``first`` and ``last`` day."""
     counts = incidents.groupBy("district", day_number("date_ts").alias("day")).agg(
         F.count("*").alias("crime_count")
     )

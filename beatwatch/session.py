@@ -24,13 +24,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map=_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that is sent to every executor instead of being shuffled."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows beyond which the work on one key is spread over several tasks."""
+    """The number of rows that one task should be given at most."""
     return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
 
 

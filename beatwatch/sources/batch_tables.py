@@ -92,7 +92,7 @@ class KeyedTable:
         self._fold_after = fold_after
 
     def upsert(self, batch: int, changes: DataFrame) -> None:
-        """Insert or replace rows by key. A row whose optional ``removed`` is true deletes its key."""
+        """Insert or replace by key. A row whose optional ``removed`` is true deletes its key."""
         removed = F.col("removed") if "removed" in changes.columns else F.lit(False)
         entries = changes.select(
             *self._columns, F.lit(batch).cast("long").alias("batch"), removed.alias("removed")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField
 from beatwatch import schemas
 from beatwatch.functions import csv_text
 from beatwatch.functions.columns import holds, is_finite, once
+from beatwatch.session import cores
 
 WHOLE_NUMBER = r"\A-?\d++\z"
 DECIMAL_NUMBER = r"\A-?\d++(?:\.\d++)?\z"
@@ -92,12 +93,12 @@ def refused_files(parsed: DataFrame) -> DataFrame:
 
 
 def _spread_records(files: DataFrame) -> DataFrame:
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if not files.isStreaming and files.rdd.getNumPartitions() > _SPLITS_PER_CORE * cores:
+    tasks = cores(files.sparkSession)
+    if not files.isStreaming and files.rdd.getNumPartitions() > _SPLITS_PER_CORE * tasks:
         return _records(files)
     run_of_records = F.expr("record_number div 1000")
-    records = _records(files.repartition(cores, "file_id"))
-    return records.repartition(cores, "file_id", run_of_records)
+    records = _records(files.repartition(tasks, "file_id"))
+    return records.repartition(tasks, "file_id", run_of_records)
 
 
 def _records(files: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from beatwatch.functions.columns import as_column, holds, is_finite, once
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import Pinned, pin
+from beatwatch.session import cores
 from beatwatch.spatial.grid import CELL
 
 # The grid gives an area of average size about this many cells from side to side.
@@ -125,11 +126,10 @@ def _edges_per_band(shapes: DataFrame, rows: _Axis) -> DataFrame:
         ring, lambda point, at: F.struct(point.alias("a"), ring[(at + 1) % F.size(ring)].alias("b"))
     )
     passed_rows = F.sequence(rows.cell("edge.a.latitude"), rows.cell("edge.b.latitude"))
-    cores = shapes.sparkSession.sparkContext.defaultParallelism
     return (
         shapes.select("community_area", "west", "east", F.explode(sides).alias("edge"))
         .withColumn("cell_row", F.explode(passed_rows))
-        .repartition(cores, "cell_row")
+        .repartition(cores(shapes.sparkSession), "cell_row")
         .groupBy("community_area", "west", "east", "cell_row")
         .agg(F.collect_list("edge").alias("edges"))
     )

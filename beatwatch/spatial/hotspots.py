@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatwatch.functions.ratios import ratio
+from beatwatch.functions.ratios import ratio, wide
 from beatwatch.functions.timestamps import day_number
 from beatwatch.operators.components import connected_components
 from beatwatch.operators.joins import join_lookup
@@ -98,6 +98,37 @@ def significant_hotspots(incidents: DataFrame, cells_per_degree: int = 200) -> D
     )
 
 
+def trends(incidents: DataFrame, cells_per_degree: int = 200) -> DataFrame:
+    """Whether each occupied cell's share of all incidents is ``rising``, ``falling`` or ``steady``.
+
+    ``days_later`` is how much later than the city's its incidents happened on average, and
+    ``z_score`` the Cochran-Armitage test of that. Seasons and growth that all cells share cancel.
+    """
+    day, count = day_number("date_ts").cast("long"), F.col("crime_count")
+    amounts = {"crime_count": F.lit(1), "days": day, "squares": wide(day * day)}
+    grouped = on_globe(incidents).groupBy(*cell_of(cells_per_degree))
+    cells = pin(
+        grouped.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())),
+        **{name: F.sum(name) for name in amounts},
+    )
+    total, days, squares = (int(cells.stats[name] or 0) for name in amounts)
+    day_variance = (total * squares - days**2) / total**2 if total else 0.0
+
+    days_later = ratio(wide("days") * total - wide(count) * days, wide(count) * total)
+    variance = ratio(total - count, wide(count) * (total - 1)) * day_variance
+    z_score = F.col("z_score")
+    trend = (
+        F.when(z_score > _SIGNIFICANT_FROM, "rising")
+        .when(z_score < -_SIGNIFICANT_FROM, "falling")
+        .otherwise("steady")
+    )
+    return (
+        cells.frame.select(*CELL, count, days_later.alias("days_later"))
+        .withColumn("z_score", ratio("days_later", F.sqrt(variance)))
+        .withColumn("trend", trend)
+    )
+
+
 def hit_rates(
     incidents: DataFrame,
     recent_days: int = 90,

@@ -24,6 +24,11 @@ def significant_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.significant_hotspots(datasets.cleaned(spark, data_dir))
 
 
+def hotspot_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which map cells are gaining, or losing, a share of the city's incidents."""
+    return hotspots.trends(datasets.cleaned(spark, data_dir))
+
+
 def hotspot_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the last 90 days a patrol of the earlier hotspots would have covered."""
     return hotspots.hit_rates(datasets.cleaned(spark, data_dir))

@@ -35,7 +35,8 @@ def _chain(names: list[str]) -> str:
     for name in names:
         piece = _PIECES / f"{name}.sql"
         if piece.exists():
-            relation = f"(\n{expand(piece.read_text(encoding='utf-8'))})".replace("$input", relation)
+            text = expand(piece.read_text(encoding="utf-8"))
+            relation = f"(\n{text})".replace("$input", relation)
         else:
             relation = name
     return relation

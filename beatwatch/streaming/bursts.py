@@ -92,7 +92,8 @@ class IncidentBursts(StreamJob):
         slots = F.explode(F.sequence(self._slot("burst_start"), self._slot("burst_end")))
         covered = bursts.select(*_KEY, slots.alias("slot"))
         recent = self.sightings.read().where(F.col("slot") >= first_slot)
-        members = join_lookup(recent.select("beat", "slot", "id"), covered, ["beat", "slot"], "inner")
+        place = ["beat", "slot"]
+        members = join_lookup(recent.select(*place, "id"), covered, place, "inner")
         return members.groupBy(*_KEY).agg(F.count_distinct("id").alias("incident_count"))
 
 

@@ -1,6 +1,7 @@
 """What every streaming job has in common."""
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -21,6 +22,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Jobs may share a session, whose settings are changed for the moment of a start.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """Reads the Parquet files that land in an inbox, and keeps tables below ``output`` current.
@@ -63,7 +67,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._take)
         )
-        with _unless_set(self.spark, _STATE_ON_DISK):
+        with _STARTING, _unless_set(self.spark, _STATE_ON_DISK):
             return writer.start()
 
     def catch_up(self, inbox: str) -> None:

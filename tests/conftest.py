@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*,3]",
             "spark.driver.memory": "6g",
+            # Hundreds of tiny queries never run long enough to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -45,7 +48,7 @@ def empty_data(tmp_path_factory) -> str:
     return made_up.write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def configured(spark):
     """A context manager that changes settings of the session."""
 
@@ -63,23 +66,26 @@ def configured(spark):
     return changed
 
 
-@pytest.fixture
-def as_if_huge(configured):
+@pytest.fixture(scope="session")
+def huge_settings():
     """Make small data take the paths of large data: few lookups fit, and keys overflow a task.
 
     The session also moves to a zone with daylight saving, which must change nothing.
     """
-    with configured(
-        {
-            session.MAX_BROADCAST_BYTES: "400",
-            session.ROWS_PER_TASK: "40",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.files.maxPartitionBytes": "24k",
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    ):
+    return {
+        session.MAX_BROADCAST_BYTES: "400",
+        session.ROWS_PER_TASK: "40",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.files.maxPartitionBytes": "24k",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+
+
+@pytest.fixture
+def as_if_huge(configured, huge_settings):
+    with configured(huge_settings):
         yield
 
 

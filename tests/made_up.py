@@ -279,7 +279,8 @@ def _feed(chance: random.Random) -> list[dict]:
             row = withdrawal(number, id, version)
         else:
             content = _dirty_incident(chance, id) | {"id": id}
-            row = delivery(number, version=version, withdrawn=chance.choice([False, None]), **content)
+            withdrawn = chance.choice([False, None])
+            row = delivery(number, version=version, withdrawn=withdrawn, **content)
         rows.append(row | {"received_at": datetime(2024, 2, 20) + timedelta(hours=3 * number)})
     hot = delivery(1000, 77, district=99, received_at=datetime(2024, 3, 10, 2, 30))
     rows += chance.sample(rows, 20) + [hot] * 160
@@ -302,8 +303,10 @@ def _scores(chance: random.Random) -> list[dict]:
     rows = [score("tied", chance.randrange(2), 0.5) for _ in range(200)]
     rows += [score("calm", 0, 0.1), score("Calm", 1, 0.9), score("", 1, None)]
     for _ in range(400):
-        probability = chance.choice([chance.random(), round(chance.random(), 2), chance.choice(odd)])
-        rows.append(score(chance.choice(["tied", "b"]), chance.choice([0, 0, 1, 2, None]), probability))
+        candidates = [chance.random(), round(chance.random(), 2), chance.choice(odd)]
+        probability = chance.choice(candidates)
+        run, actual = chance.choice(["tied", "b"]), chance.choice([0, 0, 1, 2, None])
+        rows.append(score(run, actual, probability))
     return rows
 
 

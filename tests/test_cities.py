@@ -9,10 +9,15 @@ from beatwatch.reports.cities import CityExtract, compare_cities
 from tests.compare import assert_same_rows
 from tests.made_up import frame, incident
 
-_FOREIGN = schemas.struct(
-    **dict.fromkeys(("when", "what", "solved?", "precinct", "lat", "lon"), schemas.TEXT)
-)
-_NAMES = dict(zip(("date", "primary_type", "arrest", "district", "latitude", "longitude"), _FOREIGN.names))
+_NAMES = {
+    "date": "when",
+    "primary_type": "what",
+    "arrest": "solved?",
+    "district": "precinct",
+    "latitude": "lat",
+    "longitude": "lon",
+}
+_FOREIGN = schemas.struct(**dict.fromkeys(_NAMES.values(), schemas.TEXT))
 
 
 def foreign(spark, *rows):
@@ -40,7 +45,8 @@ def test_a_foreign_layout_is_translated_and_its_junk_becomes_null(spark, as_if_h
 
 def test_cities_are_scored_on_their_own_frequencies(spark):
     standard = frame(spark, [incident(1), incident(2, date="2024-01-06T12:00:00.000")])
-    typed = frame(spark, [incident(date=datetime(2024, 1, 3, 22), arrest=True, domestic=None)], schemas.TYPED_RAW)
+    at_night = incident(date=datetime(2024, 1, 3, 22), arrest=True, domestic=None)
+    typed = frame(spark, [at_night], schemas.TYPED_RAW)
     compared = compare_cities(
         [
             CityExtract("Westby", standard),
@@ -49,7 +55,8 @@ def test_cities_are_scored_on_their_own_frequencies(spark):
         ]
     )
     shown = ["city", "crime_count", "last_day", "incidents_per_day", "arrest_rate"]
-    assert list(map(tuple, compared.select(*shown, "avg_base_risk", "avg_risk_score").collect())) == [
+    rows = compared.select(*shown, "avg_base_risk", "avg_risk_score").collect()
+    assert list(map(tuple, rows)) == [
         ("Westby", 2, date(2024, 1, 6), 0.5, 0.0, 0.5, 0.504),
         ("Northby", 1, date(2024, 1, 3), 1.0, 1.0, 1.5, 1.502),
         ("Eastby", 0, None, None, None, None, None),

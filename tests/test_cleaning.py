@@ -54,7 +54,8 @@ def test_the_weekend_is_friday_and_saturday_however_cleaning_numbered_the_days(s
 
 def test_flags_accept_two_spellings(spark):
     words = ["true", "True", "TRUE", " true", "1", "Y", "false", "junk", "", None]
-    rows = flagged(spark, [incident(id, arrest=word, domestic=word) for id, word in enumerate(words)])
+    raw = [incident(id, arrest=word, domestic=word) for id, word in enumerate(words)]
+    rows = flagged(spark, raw)
     assert values(rows, "arrest_flag") == values(rows, "domestic_flag") == [1, 1] + [0] * 8
 
 
@@ -145,7 +146,8 @@ def test_the_null_district_is_a_group_but_the_null_area_is_no_hotspot(spark):
     rows = flagged(spark, [incident(1), *[incident(2, district=None, community_area=None)] * 2])
     assert [row.district for row in summaries.CRIME_BY_DISTRICT.of(rows).collect()] == [None, 1]
     assert [row.district for row in summaries.DASHBOARD_DISTRICTS.of(rows).collect()] == [1, None]
-    assert list(map(tuple, summaries.CRIME_HOTSPOTS.of(rows).collect())) == [(7, 1, 1, 10.5, -20.25)]
+    hotspots = summaries.CRIME_HOTSPOTS.of(rows).collect()
+    assert list(map(tuple, hotspots)) == [(7, 1, 1, 10.5, -20.25)]
 
 
 def test_a_mean_on_a_rounding_tie_goes_up(spark):

@@ -110,7 +110,8 @@ def test_surprise_and_rank_against_brute_force(spark, hostile_data, either_scale
     assert len(found) == len(kept)
     for row in found:
         assert row.surprise_bits == pytest.approx(expected[row[:4]], abs=0.0021)
-        assert row.unusual_rank == 1 + sum(other.surprise_bits > row.surprise_bits for other in found)
+        odder = sum(other.surprise_bits > row.surprise_bits for other in found)
+        assert row.unusual_rank == 1 + odder
 
 
 @pytest.mark.parametrize("data", ["hostile_data", "small_data"])
@@ -142,7 +143,8 @@ def test_the_map_sample_is_fair_to_copies_and_repeats_itself(spark, tmp_path, co
     folder = made_up.write_folder(tmp_path, {"incidents": rows})
 
     drawn = catalog.QUERIES["map_point_sample"](spark, folder).collect()
-    assert Counter((row.community_area, row.weight) for row in drawn) == {(7, 15): 200, (None, 1): 30}
+    weights = Counter((row.community_area, row.weight) for row in drawn)
+    assert weights == {(7, 15): 200, (None, 1): 30}
     assert sorted(row.position for row in drawn) == sorted([*range(1, 201), *range(1, 31)])
     assert len({row.id for row in drawn}) == sum(not row.is_severe for row in drawn) + 1
     assert 45 < sum(row.is_severe for row in drawn) < 90

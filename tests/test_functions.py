@@ -98,15 +98,18 @@ def test_ratios_round_half_up_without_binary_error(spark, digits):
     pairs = [(1005, 1000), (1, 8), (1, 16), (1, 32), (0, 5), (2**62 + 1, 2**62 - 1)]
     pairs += [(chance.randrange(4000), chance.choice([16, 200, 2000, 20000])) for _ in range(2000)]
     kind = schemas.struct(top=schemas.LONG, bottom=schemas.LONG)
-    rounded = evaluate(spark, pairs, kind, ratios.rounded_ratio("value.top", "value.bottom", digits))
+    quotient = ratios.rounded_ratio("value.top", "value.bottom", digits)
+    rounded = evaluate(spark, pairs, kind, quotient)
     scale = 10**digits
-    assert rounded == [math.floor(Fraction(*pair) * scale + Fraction(1, 2)) / scale for pair in pairs]
+    exact = (Fraction(*pair) * scale for pair in pairs)
+    assert rounded == [math.floor(value + Fraction(1, 2)) / scale for value in exact]
 
 
 def test_division_by_zero_is_no_error(spark):
     one = F.lit(1)
     quotients = [ratios.ratio(one, "value"), ratios.rounded_ratio(one, "value", 2)]
-    results = evaluate(spark, [0, None], schemas.LONG, *quotients, ratios.ratio_or_zero(one, "value"))
+    or_zero = ratios.ratio_or_zero(one, "value")
+    results = evaluate(spark, [0, None], schemas.LONG, *quotients, or_zero)
     assert results == [(None, None, 0.0)] * 2
 
 

@@ -2,13 +2,14 @@
 
 import csv
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from beatwatch import catalog, cli, datasets, schemas
 from beatwatch.model.inputs import FEATURES, ModelSettings
-from beatwatch.plans import chains, cleaning, drill, export, refresh, training, upsert
+from beatwatch.plans import chains, cleaning, export, features, refresh, training, upsert
 from beatwatch.plans.common import Report
 from beatwatch.plans.layout import Layout
 from beatwatch.reports import summaries
@@ -16,7 +17,7 @@ from beatwatch.sources import tables
 from beatwatch.sources.batch_tables import BatchTable
 from tests import made_up
 from tests.compare import assert_same_rows
-from tests.made_up import delivery, frame, incident, withdrawal
+from tests.made_up import delivery, download, frame, incident, withdrawal
 
 
 def read_lines(folder):
@@ -72,7 +73,8 @@ def test_one_command_runs_the_whole_chain(spark, command, source, tmp_path, tabl
         for summary in published:
             lines = read_lines(f"{folder}/{summary.name}")
             assert list(lines[0]) == summary.schema.names
-            assert sum(int(line["crime_count"]) for line in lines) == 600 or not summary.keeps_null_key
+            total = sum(int(line["crime_count"]) for line in lines)
+            assert total == 600 or not summary.keeps_null_key
 
     predictions = read_lines(f"{at.dashboard}/predictions")
     verdict = ["actual_target", "predicted_target", "predicted_probability"]
@@ -130,9 +132,18 @@ def test_ingestion_can_be_capped(command, source, tmp_path):
     assert {line["date"][:7] for line in read_lines(tmp_path / "raw_csv")} == {"2023-01"}
 
 
+def test_ingestion_also_pulls_from_a_csv_dump(command, tmp_path):
+    dates = ["2024-02-01T00:00:00.000", "0 days ago", "2024-01-31", "2024-01-31T00:00:00.001"]
+    rows = [incident(id, date=date) for id, date in enumerate(dates)] + [incident(9, year=2022)]
+    (tmp_path / "dump.csv").write_text(made_up.csv_text(rows))
+    command("ingest", tmp_path / "dump.csv", tmp_path, "--cap", 2)
+    assert [line["date"] for line in read_lines(tmp_path / "raw_csv")] == dates[2:]
+
+
 def test_the_quarantine_counts_each_reason(spark, tmp_path):
     rows = [incident(), incident(date="", latitude=None), incident(date="", primary_type=None)]
-    report = cleaning.quarantine(spark, made_up.write(tmp_path / "raw.parquet", rows), str(tmp_path))
+    raw = made_up.write(tmp_path / "raw.parquet", rows)
+    report = cleaning.quarantine(spark, raw, str(tmp_path))
     assert report.shapes == {"rejected": (2, 15)}
     counted = {reason: count for reason, count in report.details["reasons"].items() if count}
     assert counted == {"date_unreadable": 2, "type_missing": 1, "latitude_missing": 1}
@@ -203,12 +214,23 @@ class TestStages:
         assert run() == "bc"
 
 
-def test_the_drill_resumes_at_the_features(spark, hostile_data, tmp_path):
-    report = drill.run(spark, datasets.location(hostile_data, "raw_files"), str(tmp_path))
-    stages = report.details["stages"]
+def test_a_run_from_downloads_resumes_at_the_stage_that_stopped(command, tmp_path, monkeypatch):
+    def stop_half_way(rows, *destination):
+        tables.write_table(rows.limit(1), *destination)
+        raise OSError("Stopped")
+
+    body = made_up.csv_text([incident(1), incident(2, primary_type="ROBBERY"), incident("junk")])
+    landed = made_up.write(tmp_path / "landed.parquet", [download(1, body)], schemas.DOWNLOADS)
+    with monkeypatch.context() as patch, pytest.raises(chains.StageFailed, match="features"):
+        patch.setattr(features, "write_table", stop_half_way)
+        command("run-downloads", landed, tmp_path)
+    finished = [file_states(tmp_path / table) for table in ("raw", "cleaned")]
+
+    stages = command("run-downloads", landed, tmp_path, "--resume")["stages"]
     assert [stage["status"] for stage in stages.values()] == ["skipped", "skipped", "ran", "ran"]
-    assert stages["features"]["shapes"]["features"]["rows"] == stages["clean"]["shapes"]["cleaned"]["rows"]
-    assert stages["load"]["shapes"]["refused_files"]["rows"] == 9
+    assert [file_states(tmp_path / table) for table in ("raw", "cleaned")] == finished
+    [line] = read_lines(tmp_path / "curated/risk_summary_by_district")
+    assert list(line.values()) == ["1", "2", "1.004", "0.5"]
 
 
 def test_a_late_old_version_neither_overwrites_nor_revives(spark, tmp_path):
@@ -227,7 +249,8 @@ def test_a_late_old_version_neither_overwrites_nor_revives(spark, tmp_path):
 def test_the_merged_store_feeds_the_cleaning_job(command, tmp_path):
     incidents = made_up.write(tmp_path / "start.parquet", [incident(1), incident(2)])
     revised = [withdrawal(1, 1), delivery(2, 2, primary_type="ARSON")]
-    command("upsert", incidents, made_up.write(tmp_path / "feed.parquet", revised, schemas.FEED), tmp_path)
+    feed = made_up.write(tmp_path / "feed.parquet", revised, schemas.FEED)
+    command("upsert", incidents, feed, tmp_path)
     command("snapshot", tmp_path)
     command("clean", tmp_path / "raw", tmp_path)
     assert read_lines(tmp_path / "curated/crime_by_type") == [
@@ -235,6 +258,16 @@ def test_the_merged_store_feeds_the_cleaning_job(command, tmp_path):
     ]
 
 
+def test_a_scheduled_refresh_can_skip_old_deliveries(spark, command, tmp_path):
+    incidents = made_up.write(tmp_path / "start.parquet", [incident(1)])
+    arrivals = [datetime(2024, 1, 31), datetime(2024, 2, 9, 23, 59), datetime(2024, 2, 10)]
+    rows = [delivery(id, id, district=id, received_at=at) for id, at in enumerate(arrivals, 2)]
+    feed = made_up.write(tmp_path / "feed.parquet", rows, schemas.FEED)
+    assert command("refresh", incidents, feed, tmp_path, "--since", "2024-02-10") == {"batches": 1}
+    stored = refresh.LiveRiskSummary(spark, str(tmp_path)).read()
+    assert {row.district for row in stored.collect()} == {1, 4}
+
+
 def test_a_refresh_that_stops_between_its_tables_is_completed_by_the_next(
     spark, tmp_path, monkeypatch
 ):
@@ -242,13 +275,13 @@ def test_a_refresh_that_stops_between_its_tables_is_completed_by_the_next(
         raise OSError("Stopped")
 
     incidents = frame(spark, [incident(1), incident(2), incident(3, district=2)])
-    summary = refresh.LiveRiskSummary(incidents, str(tmp_path))
-    summary.catch_up()
+    summary = refresh.LiveRiskSummary(spark, str(tmp_path))
+    summary.begin_with(incidents)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(BatchTable, "replace", stop)
         summary.merge(frame(spark, [delivery(1, 3, district=1)], schemas.FEED))
     assert_same_rows(summary.read().collect(), [(1, 2, 0.505, 0.0, 0), (2, 1, 0.504, 0.0, 0)])
 
-    restarted = refresh.LiveRiskSummary(incidents, str(tmp_path))
+    restarted = refresh.LiveRiskSummary(spark, str(tmp_path))
     restarted.merge(frame(spark, [delivery(2, 9, primary_type="ROBBERY")], schemas.FEED))
     assert_same_rows(restarted.read().collect(), [(1, 4, 0.758, 0.25, 2)])

@@ -40,7 +40,8 @@ def tested(learnable):
     [((41693, 8307), (8339, 1661)), ((7, 7), (2, 1)), ((4, 4), (1, 1)), ((0, 1), (0, 1))],
 )
 def test_spare_test_places_go_to_the_largest_remainder(sizes, quotas):
-    assert sampling.holdout_quotas(dict(enumerate(sizes)), Fraction(1, 5)) == dict(enumerate(quotas))
+    allotted = sampling.holdout_quotas(dict(enumerate(sizes)), Fraction(1, 5))
+    assert allotted == dict(enumerate(quotas))
 
 
 @given(st.integers(0, 10**15), st.integers(0, 10**15))
@@ -73,7 +74,9 @@ def test_folds_differ_by_at_most_one_in_each_class(learnable):
 
 
 def test_encoding_fills_scales_and_ignores_unseen_categories(spark):
-    schema = schemas.struct(size=schemas.INT, flat=schemas.INT, code=schemas.LONG, void=schemas.TEXT)
+    schema = schemas.struct(
+        size=schemas.INT, flat=schemas.INT, code=schemas.LONG, void=schemas.TEXT
+    )
     history = [(1, 5, 10, None), (2, 5, 9, None), (3, 5, 9, None), (10, 5, 10, None)]
     history.append((None, 5, None, None))
     settings = ModelSettings(features=tuple(schema.names), categorical=("code", "void"))
@@ -113,7 +116,8 @@ def test_the_model_finds_a_planted_pattern_in_rows_it_has_not_seen(tested):
 
 
 def test_metrics_count_the_held_out_predictions(tested):
-    cells = Counter((row.actual_target, row.predicted_target) for row in tested.predictions.collect())
+    rows = tested.predictions.collect()
+    cells = Counter((row.actual_target, row.predicted_target) for row in rows)
     metrics = tested.metrics().first()
     assert [metrics[cell] for cell in evaluation.MATRIX] == [
         cells[actual, predicted] for actual in (0, 1) for predicted in (0, 1)

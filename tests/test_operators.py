@@ -83,7 +83,7 @@ def test_running_totals(spark, either_scale, sliced_by_hundreds):
 
 
 @pytest.mark.parametrize("rows_per_task", ["10", "1000", "9000"])
-def test_earlier_counts_whether_all_days_are_crowded_or_one_or_none(spark, configured, rows_per_task):
+def test_earlier_counts_with_all_days_crowded_or_one_or_none(spark, configured, rows_per_task):
     chance, start = random.Random(3), datetime(1969, 12, 25)
     rows = [
         (key, at % 3, start + timedelta(minutes=20 * chance.randrange(1000)))
@@ -93,8 +93,8 @@ def test_earlier_counts_whether_all_days_are_crowded_or_one_or_none(spark, confi
     schema = schemas.struct(first=schemas.LONG, second=schemas.LONG, time=schemas.TIME)
 
     def earlier(row, column):
-        alike = (other for other in rows if row[column] is not None and other[column] == row[column])
-        return sum(other[2] < row[2] for other in alike)
+        alike = (other for other in rows if other[column] == row[column])
+        return 0 if row[column] is None else sum(other[2] < row[2] for other in alike)
 
     with configured({session.ROWS_PER_TASK: rows_per_task}):
         names = {"first": "before_first", "second": "before_second"}
@@ -122,10 +122,11 @@ def test_top_rows_give_copies_a_place_each(spark, either_scale):
 def graphs():
     chance = random.Random(11)
     shuffled = chance.sample(range(-(2**40), 2**40), 3000)
+    spokes = [(shuffled[0], node) for node in shuffled[:900]]
     return {
         "none": [],
         "long chain": list(itertools.pairwise(shuffled)),
-        "hub and loops": [(shuffled[0], node) for node in shuffled[:900]] + [(1, 1), (2, 3), (3, 2)],
+        "hub and loops": [*spokes, (1, 1), (2, 3), (3, 2)],
         "sparse": [(chance.choice(shuffled), chance.choice(shuffled)) for _ in range(1600)],
     }
 
@@ -195,12 +196,15 @@ def test_the_revision_log_ignores_order_grouping_and_repeats(spark, tmp_path):
             introduced += [change.id] * change.first_mention
 
     assert dict(log.winners().select("id", "delivery_id").collect()) == winners
-    assert {key: count for key, count in balance.items() if count} == dict.fromkeys(winners.items(), 1)
+    remaining = {key: count for key, count in balance.items() if count}
+    assert remaining == dict.fromkeys(winners.items(), 1)
     assert sorted(introduced) == sorted(winners)
 
 
 def test_pinning_measures_text_and_nested_values(spark):
-    wide = spark.range(10).selectExpr("repeat('x', 1000) AS text", "array(repeat('y', 500)) AS list")
+    wide = spark.range(10).selectExpr(
+        "repeat('x', 1000) AS text", "array(repeat('y', 500)) AS list"
+    )
     pinned = pin(wide, longest=F.max(F.length("text")))
     assert (pinned.rows, pinned.stats) == (10, {"longest": 1000})
     assert 15_000 <= pinned.size_bytes <= 16_000

@@ -19,7 +19,10 @@ from tests.compare import assert_same_rows
 @pytest.fixture
 def plan_of(capsys, configured):
     def explained(frame, mode="simple"):
-        settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "9999"}
+        settings = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.maxMetadataStringLength": "9999",
+        }
         with configured(settings):
             frame.select("*").explain(mode)
         return capsys.readouterr().out
@@ -41,7 +44,9 @@ def columns_read(plan):
         ("dashboard_slicer_totals", ["district", "community_area"]),
     ],
 )
-def test_a_summary_scans_once_and_combines_before_it_shuffles(spark, tiny_data, plan_of, name, needed):
+def test_a_summary_scans_once_and_combines_before_it_shuffles(
+    spark, tiny_data, plan_of, name, needed
+):
     plan = plan_of(catalog.QUERIES[name](spark, tiny_data))
     assert columns_read(plan) == [["date", "primary_type", *needed, "latitude", "longitude"]]
     assert re.search(r"PushedFilters: .*IsNotNull\(primary_type\).*LessThanOrEqual\(latitude", plan)
@@ -69,7 +74,7 @@ def test_the_rows_of_a_crowded_key_stay_out_of_the_shuffle(spark, as_if_huge, pl
     assert "LeftSemi" in crowded and "Exchange hashpartitioning" not in crowded
 
 
-def test_downloads_in_many_splits_are_parsed_without_a_shuffle(spark, tiny_data, plan_of, configured):
+def test_downloads_in_many_splits_need_no_shuffle(spark, tiny_data, plan_of, configured):
     with configured({"spark.sql.files.maxPartitionBytes": "16"}):
         parsed = downloads.parse_downloads(datasets.table(spark, tiny_data, "raw_files"))
     assert "Exchange" not in plan_of(parsed)

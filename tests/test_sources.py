@@ -87,10 +87,12 @@ def test_each_bad_record_is_kept_with_its_reason(spark):
         SOUND_LINE.replace("BICYCLE", 'BI"CYCLE'): "broken_quoting",
         f'2,"never closed\n{SOUND_LINE}': "broken_quoting",
     }
-    parsed = parse(spark, download(1, "\n".join([HEADER, SOUND_LINE.replace("10.5", "NaN"), *reasons])))
+    lines = [HEADER, SOUND_LINE.replace("10.5", "NaN"), *reasons]
+    parsed = parse(spark, download(1, "\n".join(lines)))
     bad = downloads.bad_records(parsed).orderBy("record_number").select("record", "reason")
     assert list(map(tuple, bad.collect())) == list(reasons.items())
-    assert [(row.id, row.latitude) for row in downloads.good_records(parsed).collect()] == [(1, None)]
+    good = downloads.good_records(parsed).collect()
+    assert [(row.id, row.latitude) for row in good] == [(1, None)]
 
 
 def test_each_refused_file_is_kept_with_its_reason(spark):
@@ -117,7 +119,9 @@ def test_each_refused_file_is_kept_with_its_reason(spark):
 @pytest.mark.parametrize("table_format", tables.TABLE_FORMATS)
 def test_a_stage_table_survives_the_round_trip(spark, tmp_path, table_format):
     texts = [None, "", *made_up.AWKWARD_TEXTS]
-    rows = [incident(id, description=text, latitude=0.1 + id / 3e9) for id, text in enumerate(texts)]
+    rows = [
+        incident(id, description=text, latitude=0.1 + id / 3e9) for id, text in enumerate(texts)
+    ]
     cleaned = made_up.flagged(spark, rows).select(*schemas.CLEANED.names)
     assert tables.write_table(cleaned, str(tmp_path), table_format) == (len(rows), 24)
     assert_same_rows(
@@ -145,7 +149,8 @@ def test_csv_files_with_different_headers_fail_instead_of_being_misread(spark, t
 
 def test_narrow_numbers_are_widened_and_wrong_types_refused(spark):
     narrow = spark.range(1).selectExpr("'a' AS value", "int(id) AS key", "0 AS extra")
-    assert schemas.conform(narrow, PAIRS, "pairs").dtypes == [("key", "bigint"), ("value", "string")]
+    widened = schemas.conform(narrow, PAIRS, "pairs")
+    assert widened.dtypes == [("key", "bigint"), ("value", "string")]
     with pytest.raises(schemas.SchemaError, match="pairs holds key as string, expected bigint"):
         schemas.conform(narrow.withColumn("key", F.lit("0")), PAIRS, "pairs")
 
@@ -155,7 +160,7 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert table.read().collect() == []
     table.append(0, pairs(spark, (1, "a")))
     table.append(0, pairs(spark, (1, "delivered again")))
-    pairs(spark, (2, "written, but never confirmed")).write.parquet(str(tmp_path / "batch-00000001"))
+    pairs(spark, (2, "never confirmed")).write.parquet(str(tmp_path / "batch-00000001"))
     assert_same_rows(table.read().collect(), [(1, "a")])
 
     table.append(1, pairs(spark, (2, "b")))

@@ -1,24 +1,36 @@
 """Every query with an exact result, against the plain SQL statement of that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from beatwatch import catalog, sql
 from tests.compare import assert_same_table, run_sql
 
-pytestmark = pytest.mark.parametrize("name", sql.available())
-
 
 def check(spark, name, data_dir):
-    assert_same_table(catalog.QUERIES[name](spark, data_dir), run_sql(sql.statement(name), data_dir))
-
-
-def test_on_sample_data(spark, tiny_data, name):
-    check(spark, name, tiny_data)
-
-
-def test_on_hostile_data_as_if_huge(spark, hostile_data, as_if_huge, name):
-    check(spark, name, hostile_data)
-
-
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+    result = catalog.QUERIES[name](spark, data_dir)
+    assert_same_table(result, run_sql(sql.statement(name), data_dir))
+
+
+@pytest.fixture(scope="module", params=["tiny_data", "hostile_data", "empty_data"])
+def checks(request, spark, configured, huge_settings):
+    """The selected checks on one data folder. A small query mostly waits, so several run at once.
+
+    The hostile data takes the paths of huge data.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["checks"] == request.param
+    ]
+    with configured(huge_settings if request.param == "hostile_data" else {}):
+        pool = ThreadPoolExecutor(6)
+        yield {name: pool.submit(check, spark, name, data_dir) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sql.available())
+def test_a_query_equals_its_statement(checks, name):
+    checks[name].result()
