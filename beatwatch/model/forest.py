@@ -92,7 +92,7 @@ class SeverityModel:
             features = self.encoding.features
             pattern = F.struct(*features).alias("_pattern")
             distinct = rows.select(*features).distinct().repartition(cores(spark), *features)
-            patterns = self._with_probability(distinct)
+            patterns = self._with_probability(distinct.sortWithinPartitions(*features))
             chances = patterns.select(pattern, PROBABILITY)
             scored = join_lookup(rows.select("*", pattern), chances, ["_pattern"])
         else:

@@ -5,10 +5,11 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatwatch.operators.materialize import pin
+from beatwatch.functions.columns import once
+from beatwatch.operators.materialize import Pinned, pin
 from beatwatch.session import cores, crowded_from
 
 PartSizes = Mapping[int, Sequence[int]]
@@ -40,44 +41,52 @@ def deal(
     Every row gets a random draw, and a part is a range of draws. Only the draws at the borders
     between parts are searched for, so no class is ever sorted as a whole.
     """
-    drawn = pin(
-        with_draws(rows.where(F.col(label).isin(*classes)), seed),
-        **{f"class_{value}": F.count_if(F.col(label) == value) for value in classes},
+    copies = F.col("_copies")
+    counted = pin(
+        rows.where(F.col(label).isin(*classes))
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies")),
+        most_copies=F.max(copies),
+        **{f"class_{value}": F.sum(F.when(F.col(label) == value, copies)) for value in classes},
     )
-    sizes = plan({value: drawn.stats[f"class_{value}"] for value in classes})
+    class_sizes = {value: counted.stats[f"class_{value}"] or 0 for value in classes}
+    sizes = plan(class_sizes)
     starts = {value: list(itertools.accumulate(sizes[value][:-1])) for value in classes}
-    borders = _draws_at(drawn.frame, label, starts, drawn.rows)
+    drawn = _unfolded(counted).select(*rows.columns, _draw(rows.columns, seed))
+    borders = _draws_at(drawn, label, starts, sum(class_sizes.values()))
 
     part = F.lit(0)
     for value in classes:
         reached = [borders[value, start] for start in starts[value] if (value, start) in borders]
         passed = sum(((F.col("_draw") >= border).cast("int") for border in reached), F.lit(0))
         part = F.when(F.col(label) == value, passed).otherwise(part)
-    return Deal(drawn.frame.withColumn("part", part).drop("_draw"), sizes)
+    return Deal(drawn.withColumn("part", part).drop("_draw"), sizes)
+
+
+def _unfolded(counted: Pinned) -> DataFrame:
+    """Each counted row once per ``_copy``. One with very many is unfolded by several tasks."""
+    rows, spark = counted.frame, counted.frame.sparkSession
+    capacity = crowded_from(spark)
+    runs = rows.where(F.col("_copies") <= capacity).withColumn("_from", F.lit(1).cast("long"))
+    if (counted.stats["most_copies"] or 0) > capacity:
+        spread = pin(
+            rows.where(F.col("_copies") > capacity)
+            .withColumn("_from", F.expr(f"explode(sequence(1L, _copies, {capacity}L))"))
+            .repartition(cores(spark), *rows.columns, "_from")
+        )
+        runs = runs.unionByName(spread.frame)
+    copy = F.expr(f"explode(sequence(_from, least(_from + {capacity - 1}, _copies)))")
+    return runs.withColumn("_copy", copy)
 
 
-def with_draws(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``_draw``, a uniform 64-bit number that depends only on the seed and on the row.
+def _draw(columns: Sequence[str], seed: int) -> Column:
+    """A uniform 64-bit number that depends only on the seed, the row and its ``_copy``.
 
-    Exact copies are numbered and draw independently, as different rows do. They are counted
-    before the shuffle, and a row with very many copies is unfolded by several tasks.
+    Copies thus draw independently, as different rows do. The hash skips nulls, so it is told
+    where they are.
     """
-    columns = rows.columns
-    capacity = crowded_from(rows.sparkSession)
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    few = counted.where(F.col("_copies") <= capacity).withColumn("_from", F.lit(1).cast("long"))
-    many = (
-        counted.where(F.col("_copies") > capacity)
-        .withColumn("_from", F.expr(f"explode(sequence(1L, _copies, {capacity}L))"))
-        .repartition(cores(rows.sparkSession), *columns, "_from")
-    )
-    copy = F.expr(f"explode(sequence(_from, least(_from + {capacity - 1}, _copies)))")
-    numbered = few.unionByName(many).withColumn("_copy", copy)
-
-    # The hash skips nulls, so it must be told where they are.
     gaps = (F.col(name).isNull() for name in columns)
-    draw = F.xxhash64(F.lit(seed), "_copy", *columns, *gaps)
-    return numbered.select(*columns, draw.alias("_draw"))
+    return once(F.xxhash64(F.lit(seed), "_copy", *columns, *gaps)).alias("_draw")
 
 
 def _draws_at(

@@ -14,8 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*,3]",
             "spark.driver.memory": "6g",
-            # Hundreds of tiny queries never run long enough to repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Room for the generated code of hundreds of different queries.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
