@@ -20,7 +20,10 @@ _DAYS_IN_THE_CALENDAR = 10_000 * 366
 
 
 def with_earlier_counts(rows: DataFrame, time: str, names: Mapping[str, str]) -> DataFrame:
-    """For each key column in ``names``, add the count under the given name; 0 for a null key."""
+    """For each key column in ``names``, add the count under the given name; 0 for a null key.
+
+    The key columns must share a type, and ``time`` must not be null.
+    """
     dated = rows.withColumn("_day", day_number(time))
     daily = pin(dated.groupBy("_day", *names).count())
     crowded_days = _crowded_days(daily.compact)

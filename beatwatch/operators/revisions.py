@@ -5,7 +5,7 @@ one with the latest ``updated_on`` wins (null is oldest), then the largest ``del
 outcome therefore does not depend on how deliveries are ordered, grouped or repeated.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,10 +17,14 @@ _VERSION = schemas.struct(
     id=schemas.LONG, delivery_id=schemas.LONG, updated_on=schemas.TIME, withdrawn=schemas.BOOLEAN
 )
 
+# What makes one version newer than another. Null sorts first.
+_PRECEDENCE = ("updated_on", "delivery_id")
+
 
 def winning_versions(deliveries: DataFrame) -> DataFrame:
     """One row per id. Each task drops its own losers first, so a busy id shuffles few rows."""
-    ranked = deliveries.withColumn("_place", F.row_number().over(_newest_first()))
+    newest_first = Window.partitionBy("id").orderBy(*map(F.desc, _PRECEDENCE))
+    ranked = deliveries.withColumn("_place", F.row_number().over(newest_first))
     return ranked.where("_place = 1").drop("_place")
 
 
@@ -54,13 +58,12 @@ class RevisionLog:
         """Record the deliveries that beat what earlier batches have brought."""
         earlier = self._log.batches(before=batch)
         accepted = self._log.read_batches(earlier).where("sign = 1")
-        contenders = winning_versions(deliveries.select(*self._columns))
-        contenders = contenders.withColumn("_offered", F.lit(True))
+        content = (name for name in self._columns if name not in ("id", *_PRECEDENCE))
+        version = F.struct(*_PRECEDENCE, *content).alias("version")
+        contenders = deliveries.select("id", version, F.lit(True).alias("is_offered"))
         if earlier:
             named = join_lookup(accepted, deliveries.select("id").distinct(), ["id"], "semi")
-            contenders = contenders.unionByName(
-                named.select(*self._columns, F.lit(False).alias("_offered"))
-            )
+            contenders = contenders.union(named.select("id", version, F.lit(False)))
         entries = _changes(contenders).withColumn("batch", F.lit(batch).cast("long"))
         if len(earlier) < self._fold_after:
             self._log.append(batch, entries)
@@ -76,26 +79,19 @@ class RevisionLog:
         return winning_versions(self._log.read().where("sign = 1")).select(*self._columns)
 
 
-def _newest_first(*then: str) -> WindowSpec:
-    order = (F.desc_nulls_last("updated_on"), F.desc("delivery_id"))
-    return Window.partitionBy("id").orderBy(*order, *then)
-
-
 def _changes(contenders: DataFrame) -> DataFrame:
-    """Where an id's offered version leads, keep it and the runner-up. A repeat never leads."""
-    standings = _newest_first("_offered")
-    placed = contenders.withColumns(
-        {
-            "_place": F.row_number().over(standings),
-            "_offer_leads": F.first("_offered").over(standings),
-            "_is_last": F.lead("id").over(standings).isNull(),
-        }
+    """Where an id's best offer beats the version held, enter it and take the other back.
+
+    A repeat equals what is held, and so changes nothing.
+    """
+    best = contenders.groupBy("id").agg(
+        F.expr("max(version) FILTER (WHERE is_offered) AS offered"),
+        F.expr("max(version) FILTER (WHERE NOT is_offered) AS held"),
     )
-    leads = F.col("_place") == 1
+    entries = "stack(2, offered, 1, held IS NULL, held, -1, false)"
     return (
-        placed.where("_offer_leads AND _place <= 2")
-        .withColumns(
-            {"sign": F.when(leads, 1).otherwise(-1), "first_mention": leads & F.col("_is_last")}
-        )
-        .drop("_offered", "_place", "_offer_leads", "_is_last")
+        best.where("held IS NULL OR offered > held")
+        .selectExpr("id", f"{entries} AS (version, sign, first_mention)")
+        .where("version IS NOT NULL")
+        .select("id", "version.*", "sign", "first_mention")
     )

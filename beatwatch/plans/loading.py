@@ -15,12 +15,13 @@ def run(spark: SparkSession, downloads: str, output: str) -> Report:
     """Write ``raw`` and the quarantines of files and of records, parsing each file once."""
     layout = Layout(output)
     with cached(parse_downloads(read_parquet(spark, downloads, schemas.DOWNLOADS))) as parsed:
-        writes = {
-            "raw": lambda: write_parquet(good_records(parsed), layout.raw),
+        # This write fills the cache. Were the others to run beside it, they would parse as well.
+        raw = write_parquet(good_records(parsed), layout.raw)
+        quarantines = {
             "refused_files": lambda: write_parquet(refused_files(parsed), layout.refused_files),
             "bad_records": lambda: write_parquet(bad_records(parsed), layout.bad_records),
         }
-        return Report(concurrently(spark, writes))
+        return Report({"raw": raw} | concurrently(spark, quarantines))
 
 
 def check(spark: SparkSession, downloads: str, output: str) -> Report:

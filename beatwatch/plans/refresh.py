@@ -54,6 +54,8 @@ class LiveRiskSummary:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Take a batch into the summary. Deliveries that came before change nothing."""
+        if self._start.last_batch() is None:
+            raise RuntimeError("The summary has no starting incidents yet; call begin_with first")
         self._revisions.merge(self._catch_up() + 1, deliveries)
         self._catch_up()
 

@@ -48,11 +48,14 @@ def split_records(files: DataFrame) -> DataFrame:
         .when(fields.isNull(), "broken_quoting")
         .when(F.size(fields) != F.col("width"), "field_count")
     )
-    values = F.transform("positions", lambda position: csv_text.value(fields[position]))
+    columns = range(len(schemas.RAW))
+    picked = F.array(*(F.get(fields, F.get("positions", column)) for column in columns))
+    values = F.array(*(csv_text.value(F.get("picked", column)) for column in columns))
     return (
         _spread_records(files)
         .withColumn("fields", once(csv_text.fields(F.col("record"))))
         .withColumn("reason", reason)
+        .withColumn("picked", once(picked))
         .withColumn("values", once(F.when(F.col("reason").isNull(), values)))
         .select(*_ABOUT_FILE, "record_number", "record", "reason", "values")
     )

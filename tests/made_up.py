@@ -34,9 +34,9 @@ AWKWARD_TEXTS = [
     "two\r\nlines",
     "lone\rreturn",
     "\n",
-    "tab\tand space",
+    "tab\tand\u00a0space",
     "café",
-    "café",
+    "cafe\u0301",
     "\U0001f6a8 siren",
     "# no comment",
     "null",
@@ -215,7 +215,7 @@ def _dirty_incident(chance: random.Random, id: int) -> dict:
     return incident(
         mostly(id, 2**62 + id, -id - 10),
         date=mostly(text_of(time), DAYLIGHT_SAVING_GAP, *BAD_DATES, *LOOSE_DATES),
-        primary_type=mostly(chance.choice(_OFFENCES), None, "café", "café", 'A "B", C'),
+        primary_type=mostly(chance.choice(_OFFENCES), None, "café", "cafe\u0301", 'A "B", C'),
         description=mostly("BICYCLE", None, "", *AWKWARD_TEXTS),
         location_description=mostly("STREET", None, "", *AWKWARD_TEXTS),
         arrest=chance.choice(_FLAGS),
@@ -254,7 +254,7 @@ def _downloads(chance: random.Random) -> list[dict]:
     bodies = [
         csv_text(records(150)),
         csv_text(records(40), quoting=csv.QUOTE_ALL, lineterminator="\n"),
-        "﻿" + csv_text(records(40), ["extra", *reversed(schemas.RAW.names), "extra"]),
+        "\ufeff" + csv_text(records(40), ["extra", *reversed(schemas.RAW.names), "extra"]),
         "\n\n".join([HEADER, *bad_lines, sound.replace(",11,", ",0011,"), sound]),
         f'{HEADER}\n{sound}\n2,"never closed\n{sound}\n',
         HEADER,
@@ -262,7 +262,7 @@ def _downloads(chance: random.Random) -> list[dict]:
         csv_text(records(3), ["id", *schemas.RAW.names]),
         csv_text(records(3)).replace("ward", "Ward"),
         "<html>Try again later</html>",
-        "﻿\r\n",
+        "\ufeff\r\n",
         "",
         None,
     ]

@@ -276,6 +276,8 @@ def test_a_refresh_that_stops_between_its_tables_is_completed_by_the_next(
 
     incidents = frame(spark, [incident(1), incident(2), incident(3, district=2)])
     summary = refresh.LiveRiskSummary(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="begin_with"):
+        summary.merge(frame(spark, [], schemas.FEED))
     summary.begin_with(incidents)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(BatchTable, "replace", stop)

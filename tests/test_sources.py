@@ -73,7 +73,7 @@ def test_downloads_give_back_what_a_csv_writer_wrote(spark, quoting):
     texts = [*made_up.AWKWARD_TEXTS, '"x", ' * 200_000]
     rows = [incident(id, description=text) for id, text in enumerate(texts)]
     body = made_up.csv_text(rows, ["extra", *reversed(schemas.RAW.names)], quoting=quoting)
-    loaded = downloads.good_records(parse(spark, download(9, "﻿" + body))).drop("file_id")
+    loaded = downloads.good_records(parse(spark, download(9, "\ufeff" + body))).drop("file_id")
     assert [row.asDict() for row in loaded.orderBy("id").collect()] == rows
 
 
@@ -99,7 +99,7 @@ def test_each_refused_file_is_kept_with_its_reason(spark):
     parsed = parse(
         spark,
         download(1, HEADER, http_status=None),
-        download(2, "﻿\r\n"),
+        download(2, "\ufeff\r\n"),
         download(3, HEADER.replace("ward", "Ward").replace("beat,", "")),
         download(4, HEADER + ",id"),
         download(5, HEADER),
