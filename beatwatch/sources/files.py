@@ -43,6 +43,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(path))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and full path, so that it means the same on every machine."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
