@@ -1,7 +1,12 @@
 """Small control files on whichever file system the cluster uses."""
 
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+_COMPLETE = ".complete"
+
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     system, path = _resolve(spark, location)
@@ -24,6 +29,17 @@ def read_text(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
+def write_version(spark: SparkSession, folder: str, text: str) -> None:
+    """Add the next version of a text. If this stops half way, the one before stays the latest."""
+    location = f"{folder}/{_latest_version(spark, folder) + 1}"
+    write_text(spark, location, text)
+    write_text(spark, location + _COMPLETE, "")
+
+
+def read_latest_version(spark: SparkSession, folder: str) -> str | None:
+    return read_text(spark, f"{folder}/{_latest_version(spark, folder)}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names inside a folder; none if the folder does not exist."""
     system, path = _resolve(spark, folder)
@@ -49,6 +65,19 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def in_task(location: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a qualified location, for tasks that open files themselves.
+
+    Hadoop's locations are not percent-encoded, and it has a scheme of its own for S3.
+    """
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
+def _latest_version(spark: SparkSession, folder: str) -> int:
+    marks = (name for name in list_names(spark, folder) if name.endswith(_COMPLETE))
+    return max((int(mark.removesuffix(_COMPLETE)) for mark in marks), default=0)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
