@@ -61,8 +61,8 @@ class LineIndex:
     def __init__(self, spark: SparkSession, path: str, settings: LineSettings = LineSettings()):
         """Open an index, or begin one with as many buckets as there are shuffle partitions."""
         self._spark, self._path, self._settings = spark, files.qualified(spark, path), settings
-        self._state = self._latest_manifest() or {
-            "version": 0,
+        self._manifests = f"{self._path}/_manifests"
+        self._state = json.loads(files.read_latest_version(spark, self._manifests) or "{}") or {
             "settings": dataclasses.asdict(settings),
             "buckets": frames.shuffle_partitions(spark),
             "batches": [],
@@ -92,7 +92,9 @@ class LineIndex:
         fan_in = self._settings.fan_in
         while len(runs) >= fan_in and runs[-fan_in]["level"] == runs[-1]["level"]:
             runs[-fan_in:] = [self._write(self._merge(runs[-fan_in:]), runs[-1]["level"] + 1)]
-        self._commit(runs=runs, batches=[*self._state["batches"], name])
+        state = self._state | {"runs": runs, "batches": [*self._state["batches"], name]}
+        files.write_version(self._spark, self._manifests, json.dumps(state))
+        self._state = state
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """Drop the frequent lines from ``text``, and add ``n_lines`` before and ``n_dropped``.
@@ -128,9 +130,16 @@ class LineIndex:
         return entries.where(enough).select("line", "owner")
 
     def _merge(self, runs: list[dict]) -> DataFrame:
-        parts = [self._open(run) for run in runs] or [self._spark.createDataFrame([], _ENTRY)]
-        entries = functools.reduce(DataFrame.union, parts).groupBy("line")
-        return entries.agg(F.sum("documents").alias("documents"), F.max("owner").alias("owner"))
+        """Merge runs bucket by bucket, without a shuffle."""
+
+        def summed(entries: DataFrame) -> DataFrame:
+            totals = F.sum("documents").alias("documents"), F.max("owner").alias("owner")
+            return entries.groupBy("line").agg(*totals)
+
+        if not runs:
+            return self._spark.createDataFrame([], _ENTRY)
+        # Spark 4.1 takes a union of bare bucketed scans for bucketed, but does not run it so.
+        return summed(functools.reduce(DataFrame.union, (summed(self._open(run)) for run in runs)))
 
     def _write(self, entries: DataFrame, level: int) -> dict:
         folder, buckets = f"level-{level}-{uuid.uuid4().hex}", self._state["buckets"]
@@ -157,21 +166,6 @@ class LineIndex:
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {table}")
 
-    def _commit(self, **changes: object) -> None:
-        state = self._state | changes | {"version": self._state["version"] + 1}
-        manifest = f"{self._path}/_manifests/{state['version']:010d}"
-        files.write_text(self._spark, f"{manifest}.json", json.dumps(state))
-        files.write_text(self._spark, f"{manifest}.complete", "")
-        self._state = state
-
-    def _latest_manifest(self) -> dict | None:
-        names = files.list_names(self._spark, f"{self._path}/_manifests")
-        complete = [name.removesuffix(".complete") for name in names if name.endswith(".complete")]
-        if not complete:
-            return None
-        latest = f"{self._path}/_manifests/{max(complete)}.json"
-        return json.loads(files.read_text(self._spark, latest))
-
 
 def remove_repeated_lines(
     docs: DataFrame, settings: LineSettings = LineSettings(), batches: int = 4
