@@ -78,6 +78,12 @@ TEMPLATES = {
     ),
 }
 
+# The words by which otherwise equal notices differ.
+NAMES = (
+    "mit apache bsd gpl lgpl lesser agpl affero mpl mozilla "
+    "sa sharealike nc noncommercial nd noderivatives"
+).split()
+
 # Made-up sentences that share words with the notices, but name no family above.
 LOOKALIKES = (
     "Her driving license was suspended under the terms of the new law.",

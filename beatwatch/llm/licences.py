@@ -21,15 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.llm import frames
-from beatwatch.llm.licence_texts import LOOKALIKES, TEMPLATES
+from beatwatch.llm.licence_texts import LOOKALIKES, NAMES, TEMPLATES
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import pin
 
 UNKNOWN = "unknown"
 
-_SEPARATORS = r"[\x00-/:-@\[-`{-\xBF\u2010-\u2027]+"
+# Digits separate words too: a family is the same in every version.
+_SEPARATORS = r"[\x00-@\[-`{-\xBF\u2010-\u2027]+"
 
-_VARIANTS, _HELD_OUT_EVERY, _WEAR, _CONTEXT_WORDS = 48, 4, 0.12, 12
+# Each known text makes so many examples. They lose this share of their words, and gain some prose.
+_VARIANTS, _WEAR, _CONTEXT_WORDS = 60, 0.12, 12
+_HELD_OUT_EVERY, _SCATTERED_EVERY = 4, 5
 
 _TEMPERATURES = [0.4, 0.5, 0.6, 0.7, 0.85, 1.0, 1.2, 1.5, 2.0]
 _UNKNOWN_SHIFTS = [step / 2 for step in range(-6, 7)]
@@ -90,7 +93,7 @@ def train_licence_model(
 
 
 def find_notices(
-    docs: DataFrame, model: LicenceModel, min_similarity: float = 0.6, paragraph_break: str = "\n"
+    docs: DataFrame, model: LicenceModel, min_similarity: float = 0.7, paragraph_break: str = "\n"
 ) -> DataFrame:
     """One row for each ``paragraph``, numbered from 0, whose likeliest ``family`` is not unknown.
 
@@ -128,7 +131,7 @@ def find_notices(
     )
 
 
-def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.6) -> DataFrame:
+def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.7) -> DataFrame:
     """Give every row its confirmed ``families``, and as ``licence`` the best matched of them.
 
     Without any, that is unknown and its figures are null. ``unconfirmed`` lists the families that
@@ -215,9 +218,18 @@ def _examples(
         .withColumn("number", F.pmod("draw", F.lit(2 * background.rows + 1)))
         .join(background.frame.withColumnRenamed("words", "prose"), "number", "left")
     )
-    worn = F.filter("words", lambda _, at: frames.uniform(F.col("draw"), at) > _WEAR)
+    worn = F.filter(
+        "words", lambda word, at: word.isin(NAMES) | (frames.uniform(F.col("draw"), at) > _WEAR)
+    )
+    # Every other word of a notice is its vocabulary without its phrases, and so no notice.
+    is_scattered = F.col("variant") % _SCATTERED_EVERY == 0
+    scattered = F.filter("words", lambda _, at: F.pmod("draw", F.lit(2)) == at % 2)
     context = F.coalesce(F.slice("prose", 1, _CONTEXT_WORDS), F.array())
-    made = variants.select("label", F.concat(context, worn).alias("words"), "variant")
+    made = variants.select(
+        F.when(is_scattered, 0).otherwise(F.col("label")).alias("label"),
+        F.concat(context, F.when(is_scattered, scattered).otherwise(worn)).alias("words"),
+        "variant",
+    )
     found = background.frame.selectExpr("0 AS label", "words", "number AS variant")
     held_out = (F.col("variant") % _HELD_OUT_EVERY == 0).alias("held_out")
     return made.union(found).select("label", _grams(F.col("words")).alias("grams"), held_out)
