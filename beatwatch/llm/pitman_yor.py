@@ -91,5 +91,5 @@ class Restaurants:
         z, rest = np.exp(log_z), np.exp(log_rest)
         mean = np.minimum(appeal * -np.expm1(self.discount * log_rest) / self.discount, others)
         below_poisson = others * rest / (rest + z * (1 - self.discount))
-        trials = np.clip(np.ceil(mean**2 / np.clip(below_poisson, 1e-9, mean)), 1, others)
-        return 1 + rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+        trials = np.ceil(mean / np.clip(below_poisson / mean, 1e-4, 1))
+        return 1 + np.minimum(rng.binomial(trials.astype(np.int64), mean / trials), others)
