@@ -16,7 +16,6 @@ from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from beatwatch.llm.chunks import CHUNK_BYTES, arrow_batches, python_rows, text_c
 from beatwatch.operators.batches import Batches
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import pin
-from beatwatch.sources import files
+from beatwatch.sources.files import in_task, list_names, qualified, write_text
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -59,7 +58,7 @@ def write_pages(
     when complete; a task that runs again replaces its own.
     """
     spark = pages.sparkSession
-    if files.list_names(spark, folder):
+    if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     rows = pages.select(
         F.col("page_id").cast("long"),
@@ -74,13 +73,13 @@ def write_pages(
         .selectExpr("sha1", "original.page_id AS original_id", "original.url AS original_url")
     )
     date = f"{(fetched_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-    write = functools.partial(_write_archive, files.qualified(spark, folder), date)
+    write = functools.partial(_write_archive, qualified(spark, folder), date)
     archives = pin(
         join_lookup(rows, originals, ["sha1"])
         .select("page_id", "url", "text", "sha1", "original_id", "original_url")
         .mapInArrow(write, from_arrow_schema(_ARCHIVES))
     )
-    files.write_text(spark, f"{folder}/_SUCCESS", "")
+    write_text(spark, f"{folder}/_SUCCESS", "")
     return archives.frame
 
 
@@ -116,17 +115,12 @@ def read_pages(spark: SparkSession, path: str, split_bytes: int = 2**23) -> Data
     )
 
 
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    """Hadoop's paths are not percent-encoded, and it has a scheme of its own for S3."""
-    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
 def _write_archive(folder: str, date: str, batches: Batches) -> Batches:
     rows = python_rows(text_chunks(batches))
     first = next(rows, None)
     if first is None:
         return
-    system, path = _file_system(folder)
+    system, path = in_task(folder)
     system.create_dir(path)
     name, draft = f"part-{TaskContext.get().partitionId():06d}.warc.gz", f".{uuid.uuid4().hex}"
     records = size = 0
@@ -183,7 +177,7 @@ def _page_record(
 def _read_splits(batches: Batches) -> Batches:
     def rows() -> Iterator[tuple]:
         for archive, size, start, stop in python_rows(batches):
-            system, path = _file_system(archive)
+            system, path = in_task(archive)
             with io.BufferedReader(system.open_input_file(path), CHUNK_BYTES) as source:
                 try:
                     for record in warc_format.records_starting_in(source, size, start, stop):
