@@ -20,6 +20,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatwatch.functions.columns import once
 from beatwatch.llm import frames
 from beatwatch.llm.licence_texts import LOOKALIKES, NAMES, TEMPLATES
 from beatwatch.operators.joins import join_lookup
@@ -115,8 +116,8 @@ def find_notices(
     return (
         _paragraphs(rows, paragraph_break)
         .where(_echoes(model.templates, 2))
-        .withColumn("grams", _evaluated(_grams(F.col("words"))))
-        .withColumn("logits", _evaluated(model.logits(F.col("grams"))))
+        .withColumn("grams", once(_grams(F.col("words"))))
+        .withColumn("logits", once(model.logits(F.col("grams"))))
         .withColumn("class", likeliest)
         .where("class > 0")
         .select(
@@ -153,11 +154,6 @@ def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float =
     )
 
 
-def _evaluated(costly: Column) -> Column:
-    """A generator's result is computed once, where a projection would be copied into each use."""
-    return F.explode(F.array(costly))
-
-
 def _plain_words(text: str) -> list[str]:
     return re.sub(_SEPARATORS, " ", text.lower()).replace("licence", "license").split()
 
@@ -171,7 +167,7 @@ def _paragraphs(rows: DataFrame, paragraph_break: str) -> DataFrame:
     """Replace ``text`` by each ``paragraph`` and its ``words``, split as by ``_plain_words``."""
     folded = F.replace(F.lower(frames.text_or_empty()), F.lit("licence"), F.lit("license"))
     pieces = F.posexplode(F.split(folded, paragraph_break)).alias("paragraph", "content")
-    words = _evaluated(F.split("content", _SEPARATORS))
+    words = once(F.split("content", _SEPARATORS))
     return rows.select("*", pieces).withColumn("words", words).drop("text", "content")
 
 
@@ -201,8 +197,9 @@ def _examples(
     max_background: int,
 ) -> DataFrame:
     """Rows of ``label``, ``grams`` and ``held_out``."""
-    lines = docs.select(F.explode(F.split(frames.text_or_empty(), "\n")).alias("text"))
-    sample = lines.orderBy(F.xxhash64("text"), "text").limit(max_background)
+    drawn = docs.where(frames.uniform(F.col("doc_id"), F.col("text")) * docs.count() < max_background)
+    lines = drawn.select(F.explode(F.split(frames.text_or_empty(), "\n")).alias("text"))
+    sample = lines.distinct().orderBy(F.xxhash64("text"), "text").limit(max_background)
     prose = _paragraphs(sample, "\n").where(~_echoes(templates, 3))
     background = pin(prose.select("words", F.monotonically_increasing_id().alias("number")))
     labelled = [
@@ -245,10 +242,10 @@ def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
     """Take the temperature, and the shift of the unknown class, with the best held-out log loss."""
     adjusted = F.expr("transform(logits, (logit, at) -> logit / temperature + if(at = 0, shift, 0))")
     temperature, shift, _ = (
-        held_out.select("label", _evaluated(model.logits(F.col("grams"))).alias("logits"))
+        held_out.select("label", once(model.logits(F.col("grams"))).alias("logits"))
         .withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
         .withColumn("shift", F.explode(F.lit(_UNKNOWN_SHIFTS)))
-        .withColumn("adjusted", _evaluated(adjusted))
+        .withColumn("adjusted", once(adjusted))
         .groupBy("temperature", "shift")
         .agg(F.sum(_log_probability(F.col("adjusted"), F.col("label"))).alias("likelihood"))
         .orderBy(F.desc("likelihood"), "temperature", "shift")
