@@ -26,6 +26,7 @@ from beatwatch.llm.chunks import CHUNK_BYTES, arrow_batches, python_rows, text_c
 from beatwatch.operators.batches import Batches
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import pin
+from beatwatch.session import cores
 from beatwatch.sources.files import in_task, list_names, qualified, write_text
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -84,7 +85,7 @@ def write_pages(
 
 
 def read_records(spark: SparkSession, path: str, split_bytes: int = 2**23) -> DataFrame:
-    """Every record of the ``*.warc.gz`` files at a path, with a task for each range of bytes.
+    """Every record of the ``*.warc.gz`` files at a path, read in ranges of bytes side by side.
 
     ``fields`` has the header by lower-case name. A revisit has no ``payload``, and tells the size
     and digest of the one that it stands for; all others are measured. A damaged archive, or a
@@ -98,7 +99,8 @@ def read_records(spark: SparkSession, path: str, split_bytes: int = 2**23) -> Da
         .withColumn("start", F.expr(f"explode(sequence(0L, length - 1, {split_bytes}L))"))
         .selectExpr("path", "length", "start", f"least(start + {split_bytes}, length) AS stop")
     )
-    spread = splits.frame.repartitionByRange(max(1, splits.rows), "path", "start")
+    tasks = min(splits.rows, max(frames.shuffle_partitions(spark), cores(spark)))
+    spread = splits.frame.repartitionByRange(max(1, tasks), "path", "start")
     return spread.mapInArrow(_read_splits, from_arrow_schema(_RECORDS))
 
 
