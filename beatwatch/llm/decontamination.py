@@ -82,23 +82,15 @@ def find_overlaps(
     from ``item_token``; ``substitutions`` are those of its best window. Tokens are runs of letters
     and digits, lower-cased. An item shorter than the window must occur whole, within the masks'
     ``tolerance``, and one shorter than every mask is no evidence. Null and empty texts overlap
-    nothing, long ones are searched whole, and repeated rows count once on either side.
+    nothing, long ones are searched whole, and repeated rows count once on either side. A passage
+    that several items share is credited to the smallest id among them, so it is compared only once.
     """
-    items = benchmark.select("item_id", "text").distinct()
-    tests = pin(frames.scan_texts(items, functools.partial(_seeds, settings, None), _SEEDS))
+    tests = pin(_item_seeds(benchmark, settings))
     sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
     rows = docs.select(frames.doc_id(), frames.digest(), "text")
     seeds = frames.scan_texts(rows, functools.partial(_seeds, settings, sieve), _SEEDS)
-    wanted = tests.frame.selectExpr(
-        "seed",
-        "item_id",
-        "position AS item_position",
-        "context AS item_context",
-        f"least(n_tokens, {settings.window}) AS width",
-    )
-    hits = join_lookup(
-        frames.store(seeds, "sieved-seeds"), wanted, ["seed"], "inner", size_bytes=tests.size_bytes
-    )
+    sieved = frames.store(seeds, "sieved-seeds")
+    hits = join_lookup(sieved, tests.frame, ["seed"], "inner", size_bytes=tests.size_bytes)
     return (
         _matching_windows(hits, settings)
         .groupBy("doc_id", "digest", "item_id", F.expr("position - item_position AS shift"))
@@ -139,6 +131,17 @@ def drop_contaminated(
     return frames.without_texts(docs, find_overlaps(docs, benchmark, settings))
 
 
+def _item_seeds(benchmark: DataFrame, settings: SeedSettings) -> DataFrame:
+    """Each seed once per context, with the ``width`` of the window that must match around it."""
+    items = benchmark.select("item_id", "text")
+    return (
+        frames.scan_texts(items, functools.partial(_seeds, settings, None), _SEEDS)
+        .groupBy("seed", "context", F.least("n_tokens", F.lit(settings.window)).alias("width"))
+        .agg(F.expr("min(struct(item_id, position AS item_position)) AS first"))
+        .selectExpr("seed", "context AS item_context", "width", "first.*")
+    )
+
+
 def _matching_windows(hits: DataFrame, settings: SeedSettings) -> DataFrame:
     """Slide a window over each hit's contexts. A place beyond either text fails it outright."""
     tolerances = F.lit([settings.tolerance(width) for width in range(settings.window + 1)])
