@@ -32,15 +32,12 @@ from beatwatch.sources import files
 
 log = logging.getLogger(__name__)
 
-# No training example stands for more than this fraction of the incidents.
-_LARGEST_EXAMPLE = 1 / 10_000
-
 # The partitioning follows the data, not the cluster, so a seed grows the same forest anywhere.
 _EXAMPLES_PER_PARTITION = 25_000
 _MIN_PARTITIONS = 8
 
-# Spark looks for split points in a sample of this number squared, enough to meet rare categories.
-_MAX_BINS = 1024
+# A numeric feature with up to this many values can be split between any two of them.
+_LEAST_BINS = 1024
 
 
 @dataclass(frozen=True)
@@ -122,6 +119,7 @@ class TrainingSet:
 
     encoding: Encoding
     examples: DataFrame
+    example_count: int
     class_sizes: Mapping[int, int]
 
     def fit(self, settings: ModelSettings) -> SeverityModel:
@@ -132,6 +130,9 @@ class TrainingSet:
         mild, severe = F.col("mild") * weights.get(0, 1.0), F.col("severe") * weights.get(1, 1.0)
         weight = mild + severe
         weighted = self.examples.withColumns({"weight": weight, "severe_share": severe / weight})
+        if self.example_count == 1:
+            # Spark wants as many examples as a one-hot slot has values.
+            weighted = weighted.union(weighted)
         forest = RandomForestRegressor(
             featuresCol=VECTOR,
             labelCol="severe_share",
@@ -141,7 +142,8 @@ class TrainingSet:
             maxDepth=settings.max_depth,
             seed=settings.seed,
             featureSubsetStrategy="sqrt",
-            maxBins=_MAX_BINS,
+            # Spark would look for split points in a sample, beyond this number squared.
+            maxBins=max(_LEAST_BINS, math.isqrt(self.example_count) + 1),
             cacheNodeIds=True,
             checkpointInterval=25,
         )
@@ -153,31 +155,29 @@ def training_set(features: DataFrame, settings: ModelSettings) -> Iterator[Train
     """Fit the encoding, and condense the rows into weighted examples for one or more forests.
 
     The features take few values, so any number of incidents forms a limited number of patterns.
-    One scan counts them, and the forest's many passes read only the patterns. Trees resample
-    examples rather than incidents; a very common pattern is therefore cut into several examples,
-    so that no single draw decides over much of the data.
+    One scan counts them, and the forest's many passes read only the patterns.
+
+    Trees resample examples rather than incidents. A pattern is cut into as many equal examples as
+    its count has binary digits, whatever the size of the table. So a lone incident is one draw, and
+    the commoner a pattern is, the fewer trees go without it.
     """
     counted = (
         model_input(features, settings)
         .groupBy(*settings.features)
         .agg(F.count("*").alias("incidents"), F.sum(TARGET).alias("severe"))
     )
-    patterns = pin(counted, total=F.sum("incidents"), severe=F.sum("severe"))
-    total, severe = patterns.stats["total"] or 0, patterns.stats["severe"] or 0
+    pieces = F.length(F.bin("incidents"))
+    patterns = pin(counted, total=F.sum("incidents"), severe=F.sum("severe"), pieces=F.sum(pieces))
+    total, severe, example_count = (figure or 0 for figure in patterns.stats.values())
     encoding = Encoding.fit(patterns.frame, settings, weight="incidents")
 
-    pieces = F.ceil(F.col("incidents") / max(1, math.ceil(total * _LARGEST_EXAMPLE)))
     shares = {"mild": F.expr("incidents - severe") / pieces, "severe": F.col("severe") / pieces}
-    partitions = max(_MIN_PARTITIONS, math.ceil(patterns.rows / _EXAMPLES_PER_PARTITION))
+    partitions = max(_MIN_PARTITIONS, math.ceil(example_count / _EXAMPLES_PER_PARTITION))
     examples = (
         patterns.frame.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
         .withColumns(shares)
         .repartition(partitions, *settings.features, "piece")
         .sortWithinPartitions(*settings.features, "piece")
     )
-
-    # Without the vector's metadata, trees split 0/1 slots by a threshold. The splits are those
-    # that they would make by sets of categories, and twice as quick to follow.
-    encoded = encoding.transform(examples).withMetadata(VECTOR, {})
-    with cached(encoded.select(VECTOR, "mild", "severe")) as kept:
-        yield TrainingSet(encoding, kept, {0: total - severe, 1: severe})
+    with cached(encoding.transform(examples).select(VECTOR, "mild", "severe")) as kept:
+        yield TrainingSet(encoding, kept, example_count, {0: total - severe, 1: severe})
