@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from beatwatch.model.inputs import DEFAULT_SETTINGS, ModelSettings
 from beatwatch.operators.materialize import collect_bounded, pin
 from beatwatch.operators.values import value_counts
+from beatwatch.session import max_categories
 
 VECTOR = "feature_vector"
 
-_MAX_SLOTS = 100_000
-
 
 def feature_counts(
     rows: DataFrame, features: Sequence[str], weight: str | None = None
@@ -107,7 +106,8 @@ class Encoding:
         statistics = numeric_statistics(counts, settings.numeric).collect()
         scalings = {row.feature: Scaling(*row) for row in statistics}
         slots = vocabulary(counts, settings.categorical, len(settings.numeric))
-        entries = sorted(collect_bounded(slots, _MAX_SLOTS, "categories"), key=lambda row: row.slot)
+        entries = collect_bounded(slots, max_categories(rows.sparkSession), "categories")
+        entries.sort(key=lambda row: row.slot)
 
         def categories(name: str) -> Categories:
             own = [entry for entry in entries if entry.feature == name]

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from beatwatch.functions.columns import flag
 from beatwatch.functions.ratios import ratio, ratio_or_zero
 from beatwatch.operators.joins import join_lookup
-from beatwatch.operators.materialize import collect_bounded, pin
+from beatwatch.operators.materialize import pin
 from beatwatch.operators.totals import measures
 from beatwatch.operators.values import for_every, value_counts
 from beatwatch.rules import DEFAULT_RULES, HIGHEST_TIER, LOWEST_TIER, RiskRules
 
 FACTORS = ("crime_hour", "crime_dayofweek", "crime_month", "district", "community_area")
 
-_MAX_SCHEMES = 10_000
-
 
 def severity_association(incidents: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
     """Pearson's chi-square of each factor against severity, with Cramér's V as ``strength``."""
@@ -47,8 +45,6 @@ def scheme_comparison(
     A scheme gives an offence its highest valid tier, or the lowest tier if it has none. So every
     scheme starts with all incidents in the lowest tier, and only its listed offences are moved.
     """
-    named = collect_bounded(schemes.select("scheme").distinct(), _MAX_SCHEMES, "severity schemes")
-    every_scheme = F.explode(F.lit([row.scheme for row in named]).cast("array<string>"))
     tiers = (
         schemes.where(F.col("tier").between(LOWEST_TIER, HIGHEST_TIER))
         .groupBy("scheme", "primary_type")
@@ -56,8 +52,12 @@ def scheme_comparison(
     )
     counts = pin(incidents.groupBy("district", "primary_type", "severity_score").count()).compact
 
-    start = counts.groupBy("district", "severity_score").agg(F.sum("count").alias("count"))
-    start = start.withColumn("scheme", every_scheme).withColumn("tier", F.lit(LOWEST_TIER))
+    # The result has a row for every scheme and district, so this product is its own size.
+    start = (
+        counts.groupBy("district", "severity_score")
+        .agg(F.sum("count").alias("count"), F.lit(LOWEST_TIER).alias("tier"))
+        .crossJoin(schemes.select("scheme").distinct())
+    )
     moves = join_lookup(counts, tiers, ["primary_type"], "inner").selectExpr(
         "district",
         "severity_score",

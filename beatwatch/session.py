@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SHARED_FOLDER = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = "spark.beatwatch.maxBroadcastBytes"
 ROWS_PER_TASK = "spark.beatwatch.rowsPerTask"
+MAX_CATEGORIES = "spark.beatwatch.maxCategories"
+MAX_CENTERS = "spark.beatwatch.maxCenters"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -38,6 +40,16 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
 
 
+def max_categories(spark: SparkSession) -> int:
+    """The one-hot slots that a fitted encoding may have."""
+    return int(spark.conf.get(MAX_CATEGORIES, "100000"))
+
+
+def max_centers(spark: SparkSession) -> int:
+    """The hotspot centres that every task may have to hold. A million take 16 MB."""
+    return int(spark.conf.get(MAX_CENTERS, "1000000"))
+
+
 def crowded_from(spark: SparkSession) -> int:
     """The number of rows beyond which one key takes more than its share of a task: a tenth."""
     return max(1, rows_per_task(spark) // 10)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from beatwatch import schemas
 from beatwatch.operators.batches import Batches
 from beatwatch.operators.materialize import cached, collect_bounded
+from beatwatch.session import max_centers
 from beatwatch.sources.tables import small_frame
 from beatwatch.spatial.grid import LOCATION, on_globe
 
@@ -24,9 +25,6 @@ CENTERS = schemas.struct(
     crime_count=schemas.LONG,
 )
 
-# Every task holds all centres; this many take 16 MB.
-_MAX_CENTERS = 1_000_000
-
 # The point-to-centre distances that a task works out at a time; they fit the processor's cache.
 _DISTANCES_AT_ONCE = 2**16
 
@@ -44,7 +42,7 @@ def hotspot_centers(incidents: DataFrame, iterations: int = 10) -> DataFrame:
             .groupBy("community_area")
             .agg(*(F.expr(f"sum({name} * count) / sum(count)") for name in LOCATION))
         )
-        start = sorted(collect_bounded(means, _MAX_CENTERS, "hotspot centres"))
+        start = sorted(collect_bounded(means, max_centers(means.sparkSession), "hotspot centres"))
         centers = np.array([row[1:] for row in start], dtype=float).reshape(-1, 2)
         sizes = np.zeros(len(start), dtype=np.int64)
         for _ in range(iterations if start else 0):
