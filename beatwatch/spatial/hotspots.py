@@ -1,10 +1,13 @@
 """Hotspots that owe nothing to administrative borders: finding them and testing them."""
 
+import math
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwatch.functions.columns import flag, holds
 from beatwatch.functions.ratios import ratio, wide
 from beatwatch.functions.timestamps import day_number
 from beatwatch.operators.components import connected_components
@@ -18,6 +21,8 @@ COVERAGE_PERCENTS = (1, 2, 5, 10, 20)
 # Chance alone puts one cell in a thousand above this z-score.
 _SIGNIFICANT_FROM = 3.09
 
+_BLOCK_CELLS = 9
+
 
 def density_grid(incidents: DataFrame, zoom_levels: Sequence[int] = ZOOM_LEVELS) -> DataFrame:
     """Counts for each occupied cell at each zoom level; ``nearby_count`` covers its 3 x 3 block."""
@@ -74,82 +79,102 @@ def dense_clusters(
 def significant_hotspots(incidents: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """Each occupied cell with the Getis-Ord Gi* ``z_score`` of its 3 x 3 block.
 
-    The score tells how far the block's count lies above that of as many occupied cells drawn at
-    random. One busy address among quiet cells scores lower than a whole busy neighbourhood.
-    It is null where there is nothing to compare: all cells alike, or all in one block.
+    The study area is the occupied cells and their neighbours; its empty cells count as 0. The score
+    tells how far the block's count lies above that of nine of its cells drawn at random, so one
+    busy address among quiet cells scores lower than a whole busy neighbourhood. It is null if one
+    block is the whole area.
     """
     count = F.col("crime_count")
-    cells = pin(_cell_counts(incidents, cells_per_degree), mean=F.avg(count), var=F.var_pop(count))
-    blocks = (
+    cells = pin(
+        _cell_counts(incidents, cells_per_degree),
+        total=F.sum(count),
+        squares=F.sum(wide(count) * count),
+    )
+    area = pin(
         to_neighbours(cells.compact)
         .groupBy(*CELL)
         .agg(
             F.expr("sum(if(is_own, crime_count, 0)) AS crime_count"),
-            F.count("*").cast("int").alias("nearby_cells"),
+            F.count("*").cast("int").alias("occupied_nearby"),
             F.sum(count).alias("nearby_count"),
         )
-        .where(count > 0)
     )
-    drawn = F.col("nearby_cells").cast("double")
-    excess = F.col("nearby_count") - drawn * F.lit(cells.stats["mean"])
-    variance = ratio(drawn * (cells.rows - drawn), F.lit(cells.rows - 1)) * cells.stats["var"]
-    return blocks.withColumn("z_score", ratio(excess, F.sqrt(variance))).withColumn(
-        "is_hotspot", F.coalesce(F.col("z_score") > _SIGNIFICANT_FROM, F.lit(False))
+    total, squares = (int(figure or 0) for figure in cells.stats.values())
+    size = max(area.rows, _BLOCK_CELLS)
+    cell_variance = (size * squares - total**2) / size**2
+    variance = cell_variance * _BLOCK_CELLS * (size - _BLOCK_CELLS) / (size - 1)
+    excess = F.col("nearby_count") - _BLOCK_CELLS * total / size
+    return (
+        area.frame.where(count > 0)
+        .withColumn("z_score", ratio(excess, F.lit(math.sqrt(variance))))
+        .withColumn("is_hotspot", F.coalesce(F.col("z_score") > _SIGNIFICANT_FROM, F.lit(False)))
     )
 
 
 def trends(incidents: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """Whether each occupied cell's share of all incidents is ``rising``, ``falling`` or ``steady``.
 
-    ``days_later`` is how much later than the city's its incidents happened on average, and
-    ``z_score`` the Cochran-Armitage test of that. Seasons and growth that all cells share cancel.
+    ``lateness`` is the share of the city's incidents that its own follow on average, those of the
+    same day counting half. ``z_score`` is the rank-sum test of that against one half. Seasons and
+    growth that all cells share cancel, and a stray date counts only as the first or the last.
     """
-    day, count = day_number("date_ts").cast("long"), F.col("crime_count")
-    amounts = {"crime_count": F.lit(1), "days": day, "squares": wide(day * day)}
-    grouped = on_globe(incidents).groupBy(*cell_of(cells_per_degree))
-    cells = pin(
-        grouped.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())),
-        **{name: F.sum(name) for name in amounts},
+    count = F.col("crime_count")
+    grouped = on_globe(incidents).groupBy(*cell_of(cells_per_degree), _day())
+    cell_days = pin(grouped.agg(F.count("*").alias("crime_count")), total=F.sum(count))
+    total = cell_days.stats["total"] or 0
+
+    # A day's lead is the incidents before it less those after: its mid-rank, doubled and centred.
+    lead = 2 * F.sum(count).over(Window.orderBy("day")) - count - total
+    daily = cell_days.compact.groupBy("day").agg(F.sum(count).alias("crime_count"))
+    days = pin(daily.withColumn("lead", lead), squares=F.sum(count * F.pow("lead", 2)))
+    leads = days.frame.select("day", "lead")
+    cells = (
+        join_lookup(cell_days.compact, leads, ["day"], size_bytes=days.size_bytes)
+        .groupBy(*CELL)
+        .agg(F.sum(count).alias("crime_count"), F.sum(wide(count) * F.col("lead")).alias("leads"))
     )
-    total, days, squares = (int(cells.stats[name] or 0) for name in amounts)
-    day_variance = (total * squares - days**2) / total**2 if total else 0.0
 
-    days_later = ratio(wide("days") * total - wide(count) * days, wide(count) * total)
-    variance = ratio(total - count, wide(count) * (total - 1)) * day_variance
-    z_score = F.col("z_score")
+    variance = ratio(wide(count) * (total - count), F.lit(float(total * (total - 1))))
+    z_score = ratio("leads", F.sqrt(variance * (days.stats["squares"] or 0.0)))
     trend = (
         F.when(z_score > _SIGNIFICANT_FROM, "rising")
         .when(z_score < -_SIGNIFICANT_FROM, "falling")
         .otherwise("steady")
     )
-    return (
-        cells.frame.select(*CELL, count, days_later.alias("days_later"))
-        .withColumn("z_score", ratio("days_later", F.sqrt(variance)))
-        .withColumn("trend", trend)
-    )
+    lateness = 0.5 + ratio("leads", wide(count) * (2 * total))
+    figures = {"lateness": lateness, "z_score": z_score, "trend": trend}
+    return cells.withColumns(figures).drop("leads")
 
 
 def hit_rates(
     incidents: DataFrame,
+    as_of: date | None = None,
     recent_days: int = 90,
     percents: Sequence[int] = COVERAGE_PERCENTS,
     cells_per_degree: int = 500,
 ) -> DataFrame:
-    """How many of the latest incidents fell into the cells that had been busiest before them.
+    """How many incidents of the days up to ``as_of`` fell into the cells that had been busiest.
 
     For each percent, the hotspots are that share of the earlier occupied cells, ties included.
     ``lift`` is their share of the recent incidents over their share of the cells, the predictive
     accuracy index of Chainey, Tompson and Uhlig (2008); 1 is no better than any cell.
+
+    By default the window ends where the data does: on the first day that has 99% of the incidents
+    behind it and an empty week ahead. ``later_count`` counts the rest, such as mistyped years.
     """
-    located, day = on_globe(incidents), day_number("date_ts")
-    is_recent = day > F.lit(located.agg(F.max(day)).first()[0]).cast("int") - recent_days
-    cells = located.groupBy(*cell_of(cells_per_degree)).agg(
-        F.count_if(~is_recent).alias("earlier"), F.count_if(is_recent).alias("recent")
+    cell_days = pin(on_globe(incidents).groupBy(*cell_of(cells_per_degree), _day()).count()).compact
+    last_day = day_number(F.lit(as_of)) if as_of else F.lit(_end_of_data(cell_days)).cast("int")
+    age = last_day - F.col("day")
+    is_recent = age.between(0, recent_days - 1)
+    spans = {"earlier": age >= recent_days, "recent": is_recent, "later": age < 0}
+    cells = cell_days.groupBy(*CELL).agg(
+        *(F.sum(F.col("count") * flag(within)).alias(name) for name, within in spans.items())
     )
 
     # Different counts need ever more incidents, so a trillion make under 1.5 million levels.
     levels = cells.groupBy("earlier").agg(
-        F.count_if(F.col("earlier") > 0).alias("cells"), F.sum("recent").alias("recent")
+        F.count_if(F.col("earlier") > 0).alias("cells"),
+        *(F.sum(name).alias(name) for name in ("recent", "later")),
     )
     downwards = Window.orderBy(F.desc("earlier"))
     overall = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -160,6 +185,7 @@ def hit_rates(
         (F.sum("cells").over(downwards) - F.col("cells")).alias("busier_cells"),
         F.sum("cells").over(overall).alias("all_cells"),
         F.sum("recent").over(overall).alias("recent_count"),
+        F.sum("later").over(overall).alias("later_count"),
     )
     wanted = F.col("all_cells") * F.col("percent")
     hit_rate = ratio("hits", "recent_count")
@@ -174,10 +200,26 @@ def hit_rates(
             "recent_count",
             hit_rate.alias("hit_rate"),
             ratio(hit_rate, ratio("hotspot_cells", "all_cells")).alias("lift"),
+            F.date_from_unix_date(last_day - (recent_days - 1)).alias("window_start"),
+            F.date_from_unix_date(last_day).alias("window_end"),
+            "later_count",
         )
     )
 
 
+def _end_of_data(counts: DataFrame) -> int | None:
+    by_day = Window.orderBy("day")
+    overall = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_late = F.sum("count").over(by_day) * 100 >= F.sum("count").over(overall) * 99
+    goes_on = holds(F.lead("day").over(by_day) - F.col("day") <= 7)
+    days = counts.groupBy("day").agg(F.sum("count").alias("count"))
+    return days.withColumn("ends", is_late & ~goes_on).where("ends").agg(F.min("day")).first()[0]
+
+
+def _day() -> Column:
+    return day_number("date_ts").alias("day")
+
+
 def _cell_counts(incidents: DataFrame, cells_per_degree: int) -> DataFrame:
     cells = on_globe(incidents).groupBy(*cell_of(cells_per_degree))
     return cells.agg(F.count("*").alias("crime_count"))

@@ -1,17 +1,17 @@
-WITH dated AS (
+WITH ranked AS (
     SELECT floor(latitude * 200)::INT AS cell_row, floor(longitude * 200)::INT AS cell_col,
-           date_ts::DATE - DATE '1970-01-01' AS day,
-           count(*) OVER () AS n,
-           sum(day) OVER () AS total,
-           var_pop(day) OVER () AS variance
+           rank() OVER (ORDER BY date_ts::DATE)
+               + (count(*) OVER (PARTITION BY date_ts::DATE) - 1) / 2 AS mid_rank,
+           count(*) OVER () AS n
     FROM {{ on_globe }}
 )
 SELECT cell_row, cell_col,
        count(*) AS crime_count,
-       (sum(day) * n - total * crime_count) / (n * crime_count) AS days_later,
-       days_later / nullif(sqrt(variance / crime_count * (n - crime_count) / nullif(n - 1, 0)), 0)
+       (avg(mid_rank) - 0.5) / n AS lateness,
+       (avg(mid_rank) - (n + 1) / 2)
+           / nullif(sqrt(variance / crime_count * (n - crime_count) / nullif(n - 1, 0)), 0)
            AS z_score,
        CASE WHEN z_score > 3.09 THEN 'rising' WHEN z_score < -3.09 THEN 'falling'
             ELSE 'steady' END AS trend
-FROM dated
-GROUP BY cell_row, cell_col, n, total, variance
+FROM (SELECT *, var_pop(mid_rank) OVER () AS variance FROM ranked)
+GROUP BY cell_row, cell_col, n, variance

@@ -1,6 +1,8 @@
 """That the reports find what was planted for them, and nothing else."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+
+import pytest
 
 from beatwatch import schemas
 from beatwatch.quality.feed import severity_revisions
@@ -23,7 +25,8 @@ def test_a_district_gets_no_credit_for_its_mix_of_offences(spark):
     )
 
 
-def test_a_cell_that_grows_with_the_city_is_steady(spark):
+@pytest.mark.parametrize("strays", [[], ["0001-01-01T00:00:00.000", "9999-01-01T00:00:00.000"]])
+def test_a_cell_that_grows_with_the_city_is_steady(spark, strays):
     growing = [day for day in range(40) for _ in range(1 + day // 4)]
     days_by_latitude = {1: growing * 3, 2: growing, 3: [37, 38, 39] * 8, 4: [0, 1, 2] * 4}
     rows = [
@@ -31,6 +34,7 @@ def test_a_cell_that_grows_with_the_city_is_steady(spark):
         for latitude, days in days_by_latitude.items()
         for day in days
     ]
+    rows += [incident(latitude=1, date=stray) for stray in strays]
     found = hotspots.trends(flagged(spark, rows), cells_per_degree=1).select("cell_row", "trend")
     assert dict(found.collect()) == {1: "steady", 2: "steady", 3: "rising", 4: "falling"}
 
@@ -47,6 +51,27 @@ def test_a_busy_block_is_significant_but_a_lone_busy_cell_is_not(spark):
     significant = {(cell.cell_row, cell.cell_col) for cell in cells if cell.is_hotspot}
     assert busy - significant == {(3, 3)}
 
+    alone = [row for row in rows if max(abs(row["latitude"] - 3), abs(row["longitude"] - 3)) != 1]
+    emptied = hotspots.significant_hotspots(flagged(spark, alone), cells_per_degree=1).collect()
+    before, after = ({cell[:2]: cell.z_score for cell in found} for found in (cells, emptied))
+    assert after[3, 3] < before[3, 3]
+
+
+def test_a_mistyped_year_is_counted_and_leaves_the_hit_rate_alone(spark):
+    def on(day, *latitudes):
+        return [incident(latitude=latitude, date=f"{day}T12:00:00.000") for latitude in latitudes]
+
+    def rates(given, **options):
+        options |= {"percents": [25], "cells_per_degree": 1}
+        found = hotspots.hit_rates(flagged(spark, given), **options)
+        return tuple(found.first())
+
+    rows = on("2024-01-01", *[1, 2] * 60, 3, 4) + on("2024-01-02", 1, 2, 2) + on("2024-03-31", 9)
+    expected = (25, 60, 2, 3, 4, 0.75, 1.5, date(2024, 1, 2), date(2024, 3, 31))
+    assert rates(rows, as_of=date(2024, 3, 31)) == (*expected, 0)
+    rows += on("2024-03-31", 1, 1, 1, 9)
+    assert rates(rows + on("2052-01-01", 3)) == (25, 60, 2, 6, 8, *expected[5:], 1)
+
 
 def test_revisions_follow_the_publishers_order_and_not_that_of_arrival(spark):
     feed = [
