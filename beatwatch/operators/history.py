@@ -5,16 +5,17 @@ own day. An ordinary day is simply ranked, for all keys after one shuffle. A day
 crowded for one task is reduced to its instants instead, and these are summed hour by hour.
 """
 
+import functools
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.functions.timestamps import day_number
 from beatwatch.operators.joins import join_lookup
-from beatwatch.operators.materialize import collect_bounded, pin
+from beatwatch.operators.materialize import Pinned, collect_bounded, pin
 from beatwatch.operators.ordering import running_totals
-from beatwatch.session import crowded_from
+from beatwatch.session import crowded_from, max_broadcast_bytes
 
 _DAYS_IN_THE_CALENDAR = 10_000 * 366
 
@@ -22,27 +23,18 @@ _DAYS_IN_THE_CALENDAR = 10_000 * 366
 def with_earlier_counts(rows: DataFrame, time: str, names: Mapping[str, str]) -> DataFrame:
     """For each key column in ``names``, add the count under the given name; 0 for a null key.
 
-    The key columns must share a type, and ``time`` must not be null.
+    The key columns must share a type, and ``time`` must not be null. Rows may be checkpointed on
+    the way, so pass only the columns that are needed.
     """
     dated = rows.withColumn("_day", day_number(time))
     daily = pin(dated.groupBy("_day", *names).count())
     crowded_days = _crowded_days(daily.compact)
 
     is_crowded = F.col("_day").isin(crowded_days)
-    counted = _by_rank(dated.where(~is_crowded), time, names)
-    if crowded_days:
-        counted = counted.unionByName(_by_instants(dated.where(is_crowded), time, names))
-
-    for key, name in names.items():
-        days = daily.compact.groupBy(key, "_day").agg(F.sum("count").alias("count"))
-        so_far = F.sum("count").over(Window.partitionBy(key).orderBy("_day"))
-        openings = days.select(key, "_day", (so_far - F.col("count")).alias("_opening"))
-        opened = join_lookup(
-            counted, openings, [key, "_day"], size_bytes=daily.size_bytes, key_counts=days
-        )
-        total = F.coalesce(F.col("_opening") + F.col(name), F.lit(0))
-        counted = opened.withColumn(name, total).drop("_opening")
-    return counted.select(*rows.columns, *names.values())
+    parts = [_by_instants(dated.where(is_crowded), daily, time, names)] if crowded_days else []
+    if not crowded_days or not daily.frame.where(~is_crowded).isEmpty():
+        parts.append(_by_rank(dated, daily, ~is_crowded, time, names))
+    return functools.reduce(DataFrame.unionByName, parts).select(*rows.columns, *names.values())
 
 
 def _crowded_days(daily: DataFrame) -> list[int]:
@@ -51,24 +43,50 @@ def _crowded_days(daily: DataFrame) -> list[int]:
     return [day for day, _ in collect_bounded(crowded, _DAYS_IN_THE_CALENDAR, "crowded days")]
 
 
-def _by_rank(dated: DataFrame, time: str, names: Mapping[str, str]) -> DataFrame:
+def _openings(daily: DataFrame, *keys: str) -> DataFrame:
+    """Each key's ``count`` on each day, and as ``_opening`` that of all its earlier days."""
+    days = daily.groupBy(*keys, "_day").agg(F.sum("count").alias("count"))
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_day"))
+    return days.withColumn("_opening", so_far - F.col("count"))
+
+
+def _by_rank(
+    dated: DataFrame, daily: Pinned, is_ordinary: Column, time: str, names: Mapping[str, str]
+) -> DataFrame:
     ranks = {
         name: F.rank().over(Window.partitionBy(key, "_day").orderBy(time)) - 1
         for key, name in names.items()
     }
-    return dated.repartition("_day").withColumns(ranks)
+    counted = dated.where(is_ordinary).repartition("_day").withColumns(ranks)
+    for key, name in names.items():
+        days = _openings(daily.compact, key).where(is_ordinary)
+        opened = join_lookup(
+            counted, days.drop("count"), [key, "_day"], size_bytes=daily.size_bytes, key_counts=days
+        )
+        total = F.coalesce(F.col("_opening") + F.col(name), F.lit(0))
+        counted = opened.withColumn(name, total).drop("_opening")
+    return counted
 
 
-def _by_instants(dated: DataFrame, time: str, names: Mapping[str, str]) -> DataFrame:
+def _by_instants(dated: DataFrame, daily: Pinned, time: str, names: Mapping[str, str]) -> DataFrame:
+    """The table of instants has the whole count, so each key takes one join."""
+    stacked = F.posexplode(F.array(*names)).alias("_column", "_key")
     group = ["_column", "_key", "_day"]
-    keyed = dated.select(F.posexplode(F.array(*names)).alias("_column", "_key"), "_day", time)
-    instants = pin(keyed.groupBy(*group, time).count()).compact
+    instants = pin(dated.select(stacked, "_day", time).groupBy(*group, time).count()).compact
     known = instants.where(F.col("_key").isNotNull())
-    running = pin(running_totals(known, group, [F.asc(time)], ["count"], slice_by=F.hour(time)))
+    openings = _openings(daily.compact.select(stacked, "_day", "count"), "_column", "_key")
+    running = pin(
+        running_totals(known, group, [F.asc(time)], ["count"], slice_by=F.hour(time))
+        .join(openings.drop("count"), group)
+        .select("_column", "_key", time, F.expr("_opening + count_before AS _earlier"))
+    )
 
     counted = dated
     for column, (key, name) in enumerate(names.items()):
-        own, renamed = F.col("_column") == column, {"_key": key, "count_before": name}
+        if running.size_bytes > max_broadcast_bytes(dated.sparkSession):
+            # This join reads its rows twice, to set those of crowded instants apart.
+            counted = pin(counted).frame
+        own, renamed = F.col("_column") == column, {"_key": key, "_earlier": name}
         counted = join_lookup(
             counted,
             running.frame.where(own).withColumnsRenamed(renamed).select(key, time, name),
@@ -76,4 +94,4 @@ def _by_instants(dated: DataFrame, time: str, names: Mapping[str, str]) -> DataF
             size_bytes=running.size_bytes,
             key_counts=instants.where(own).withColumnsRenamed(renamed),
         )
-    return counted
+    return counted.fillna(0, list(names.values()))

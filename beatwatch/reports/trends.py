@@ -95,7 +95,8 @@ def point_in_time_risk(incidents: DataFrame, rules: RiskRules = DEFAULT_RULES) -
 
     This is the score as it could have been known at the time, fit for training and backtests.
     """
-    counted = with_earlier_counts(incidents, "date_ts", _PRIOR_COLUMNS)
+    narrow = incidents.select("id", "date_ts", "severity_score", "high_risk_time", *_PRIOR_COLUMNS)
+    counted = with_earlier_counts(narrow, "date_ts", _PRIOR_COLUMNS)
     priors = list(_PRIOR_COLUMNS.values())
     score = risk_score(sum(map(F.col, priors)), rules)
     return counted.select("id", "date_ts", *priors, score.alias("risk_score"))
