@@ -7,6 +7,7 @@ that falls into a daylight-saving gap.
 
 import functools
 import operator
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ def format_time(time: Column | str) -> Column:
     return F.concat(F.replace(seconds, F.lit(" "), F.lit("T")), F.lit("."), fraction)
 
 
+def wall_clock(time: datetime) -> Column:
+    """A time as a constant. ``F.lit`` would read it in the machine's zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def iso_weekday(time: Column | str) -> Column:
     """Monday 1 to Sunday 7."""
     return F.weekday(time) + 1

@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.functions.timestamps import day_number, day_start
+from beatwatch.functions.timestamps import wall_clock
 from beatwatch.streaming.job import StreamJob
 
 
@@ -16,12 +16,11 @@ def replay(table: DataFrame, inbox: str, job: StreamJob, periods: int = 3) -> Da
     would under a scheduler.
     """
     arrival = F.col(job.arrival_column)
-    first, last = table.agg(day_number(F.min(arrival)), day_number(F.max(arrival))).first()
+    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
     if first is not None:
-        days = last - first + 1
-        borders = sorted({first + days * period // periods for period in range(periods + 1)})
-        for start, end in itertools.pairwise(borders):
-            arrived = table.where((arrival >= day_start(start)) & (arrival < day_start(end)))
-            arrived.write.mode("append").parquet(inbox)
+        later = {first + (last - first) * period // periods for period in range(1, periods)}
+        reached = [arrival >= wall_clock(border) for border in sorted(later - {first})]
+        for started, ended in itertools.pairwise([F.lit(True), *reached, F.lit(False)]):
+            table.where(started & ~ended).write.mode("append").parquet(inbox)
             job.catch_up(inbox)
     return job.result()
