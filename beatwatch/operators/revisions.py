@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from beatwatch import schemas
 from beatwatch.operators.joins import join_lookup
-from beatwatch.sources.batch_tables import FOLD_AFTER, BatchTable
+from beatwatch.operators.materialize import Pinned, pin
+from beatwatch.sources.ranged_tables import FOLD_AFTER, RangedTable
 
 _VERSION = schemas.struct(
     id=schemas.LONG, delivery_id=schemas.LONG, updated_on=schemas.TIME, withdrawn=schemas.BOOLEAN
@@ -20,6 +21,9 @@ _VERSION = schemas.struct(
 # What makes one version newer than another. Null sorts first.
 _PRECEDENCE = ("updated_on", "delivery_id")
 
+# A row of an id and its precedence.
+_BID_BYTES = 40
+
 
 def winning_versions(deliveries: DataFrame) -> DataFrame:
     """One row per id. Each task drops its own losers first, so a busy id shuffles few rows."""
@@ -28,12 +32,20 @@ def winning_versions(deliveries: DataFrame) -> DataFrame:
     return ranked.where("_place = 1").drop("_place")
 
 
+def revised(incidents: DataFrame, feed: DataFrame) -> DataFrame:
+    """The incidents after a whole feed, worked out in one go and without a store."""
+    untouched = join_lookup(incidents, feed.select("id").distinct(), ["id"], "anti")
+    standing = winning_versions(feed).where("withdrawn IS NOT TRUE")
+    return untouched.unionByName(standing.select(*incidents.columns))
+
+
 class RevisionLog:
-    """The winning version of every incident that the feed has named.
+    """The present version of every incident, stored by ranges of ids.
 
-    A merge writes only what it changes: each new winner with ``sign`` 1, and the winner that it
-    displaces with ``sign`` -1. Totals can thus be corrected without reading anything else.
-    Withdrawals stay on record, so that a late, older version cannot revive an incident.
+    A merge reads only the ranges that its deliveries name, and writes only what it changes: each
+    new winner with ``sign`` 1, and what it displaces with minus its number of copies. Totals can
+    thus be corrected without reading anything else. Withdrawals stay on record, so that a late,
+    older version cannot revive an incident.
     """
 
     def __init__(
@@ -44,54 +56,60 @@ class RevisionLog:
         fold_after: int = FOLD_AFTER,
     ):
         version = schemas.struct(_VERSION, content)
-        entry = schemas.struct(
-            version, batch=schemas.LONG, sign=schemas.INT, first_mention=schemas.BOOLEAN
-        )
         self._columns = version.names
-        self._log = BatchTable(spark, path, entry)
+        self._table = RangedTable(spark, path, schemas.struct(version, sign=schemas.LONG), _present)
         self._fold_after = fold_after
 
     def last_batch(self) -> int | None:
-        return self._log.last_batch()
+        return self._table.last_batch()
+
+    def begin_with(self, incidents: DataFrame) -> None:
+        """Enter rows, repeats included, as batch 0. Any delivery of their id replaces them."""
+        if self.last_batch() is None:
+            blanks = {field.name: F.lit(None).cast(field.dataType) for field in _VERSION[1:]}
+            entries = incidents.withColumns(blanks | {"sign": F.lit(1)})
+            self._table.append(0, entries, self._table.id_range(incidents))
 
     def merge(self, batch: int, deliveries: DataFrame) -> None:
         """Record the deliveries that beat what earlier batches have brought."""
-        earlier = self._log.batches(before=batch)
-        accepted = self._log.read_batches(earlier).where("sign = 1")
-        content = (name for name in self._columns if name not in ("id", *_PRECEDENCE))
-        version = F.struct(*_PRECEDENCE, *content).alias("version")
-        contenders = deliveries.select("id", version, F.lit(True).alias("is_offered"))
-        if earlier:
-            named = join_lookup(accepted, deliveries.select("id").distinct(), ["id"], "semi")
-            contenders = contenders.union(named.select("id", version, F.lit(False)))
-        entries = _changes(contenders).withColumn("batch", F.lit(batch).cast("long"))
-        if len(earlier) < self._fold_after:
-            self._log.append(batch, entries)
-        else:
-            self._log.replace(batch, winning_versions(accepted).unionByName(entries))
+        if self._table.has(batch):
+            return
+        id_range = self._table.id_range(deliveries)
+        best = winning_versions(deliveries.select(*self._columns))
+        offers = pin(best.withColumn("sign", F.lit(1)), ranges=F.collect_set(id_range))
+        entries = offers.frame if self.last_batch() is None else self._weighed(offers)
+        self._table.append(batch, entries, id_range)
+        self._table.fold(id_range, self._fold_after)
+
+    def fold(self) -> int:
+        """Rewrite every range that has changed as its present rows; return their number."""
+        return self._table.fold(self._table.id_range())
 
     def changes(self, batch: int) -> DataFrame:
-        """What one merge changed. ``first_mention`` marks ids that no earlier batch named."""
-        return self._log.read_batches([batch]).where(F.col("batch") == batch)
+        """What one batch changed."""
+        return self._table.added_by(batch)
 
     def winners(self) -> DataFrame:
-        """The present version of every named id, withdrawals included."""
-        return winning_versions(self._log.read().where("sign = 1")).select(*self._columns)
-
+        """The present version of every id, withdrawals included."""
+        return self._table.read().drop("sign")
+
+    def _weighed(self, offers: Pinned) -> DataFrame:
+        """The offers that win, and what they displace. A repeat equals what is held, and loses."""
+        precedence = F.struct(*_PRECEDENCE)
+        bids = offers.frame.select("id", precedence.alias("bid"))
+        stored = self._table.segments(offers.stats["ranges"])
+        held = pin(
+            join_lookup(stored, bids, ["id"], "inner", size_bytes=offers.rows * _BID_BYTES)
+            .groupBy(*self._columns, (F.col("bid") > precedence).alias("beaten"))
+            .agg((-F.sum("sign")).alias("sign"))
+            .where("sign < 0")
+        )
+        unbeaten = held.frame.where("NOT beaten").select("id")
+        won = join_lookup(offers.frame, unbeaten, ["id"], "anti", size_bytes=held.rows * _BID_BYTES)
+        return won.unionByName(held.frame.where("beaten").drop("beaten"))
 
-def _changes(contenders: DataFrame) -> DataFrame:
-    """Where an id's best offer beats the version held, enter it and take the other back.
 
-    A repeat equals what is held, and so changes nothing.
-    """
-    best = contenders.groupBy("id").agg(
-        F.expr("max(version) FILTER (WHERE is_offered) AS offered"),
-        F.expr("max(version) FILTER (WHERE NOT is_offered) AS held"),
-    )
-    entries = "stack(2, offered, 1, held IS NULL, held, -1, false)"
-    return (
-        best.where("held IS NULL OR offered > held")
-        .selectExpr("id", f"{entries} AS (version, sign, first_mention)")
-        .where("version IS NOT NULL")
-        .select("id", "version.*", "sign", "first_mention")
-    )
+def _present(first: DataFrame, later: DataFrame) -> DataFrame:
+    accepted = later.where("sign > 0")
+    untouched = join_lookup(first, accepted.select("id"), ["id"], "anti")
+    return untouched.unionByName(winning_versions(accepted))

@@ -14,7 +14,6 @@ from beatwatch import schemas
 from beatwatch.operators.cleaning import clean
 from beatwatch.operators.deliveries import monthly_batches, not_withdrawn
 from beatwatch.operators.features import PLACE, with_flags
-from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.revisions import RevisionLog
 from beatwatch.operators.totals import measures, row_totals, summed_totals, with_risk_points
 from beatwatch.plans.common import Report
@@ -29,12 +28,6 @@ SUMMARY = schemas.struct(RISK_BY_DISTRICT.schema, count_change=schemas.LONG)
 _AMOUNTS = ("crime_count", "severity_total", "severe_count", "night_count", "count_change")
 _TOTALS = schemas.struct(**dict.fromkeys((*PLACE, *_AMOUNTS), schemas.LONG))
 
-# All that must be known of an incident to take it back.
-_CONTRIBUTION = schemas.struct(
-    **dict.fromkeys(("id", *PLACE), schemas.LONG),
-    **dict.fromkeys(("severity_score", "high_severity_target", "high_risk_time"), schemas.INT),
-)
-
 
 class LiveRiskSummary:
     """The summary of some starting incidents and of all deliveries that were merged since."""
@@ -42,19 +35,18 @@ class LiveRiskSummary:
     def __init__(self, spark: SparkSession, output: str, rules: RiskRules = DEFAULT_RULES):
         folder = Layout(output).live_risk
         self._rules = rules
-        self._start = BatchTable(spark, f"{folder}/start", _CONTRIBUTION)
         self._revisions = RevisionLog(spark, f"{folder}/revisions", schemas.ESSENTIALS)
         self._totals = BatchTable(spark, f"{folder}/totals", _TOTALS)
         self._summary = BatchTable(spark, f"{folder}/summary", SUMMARY)
 
     def begin_with(self, incidents: DataFrame) -> None:
         """Write the first summary, unless there is one. Merges never read ``incidents`` again."""
-        self._start.replace(0, self._usable(incidents))
+        self._revisions.begin_with(incidents)
         self._catch_up()
 
     def merge(self, deliveries: DataFrame) -> None:
         """Take a batch into the summary. Deliveries that came before change nothing."""
-        if self._start.last_batch() is None:
+        if self._revisions.last_batch() is None:
             raise RuntimeError("The summary has no starting incidents yet; call begin_with first")
         self._revisions.merge(self._catch_up() + 1, deliveries)
         self._catch_up()
@@ -64,7 +56,7 @@ class LiveRiskSummary:
 
     def _catch_up(self) -> int:
         """Write whatever the last merge, or the start, still lacks; return its batch number."""
-        batch = self._revisions.last_batch() or 0
+        batch = self._revisions.last_batch()
         if self._totals.last_batch() != batch:
             self._totals.replace(batch, self._totals_after(batch))
         if self._summary.last_batch() != batch:
@@ -72,16 +64,12 @@ class LiveRiskSummary:
         return batch
 
     def _totals_after(self, batch: int) -> DataFrame:
-        if batch == 0:
-            start = _signed_totals(self._start.read().withColumn("sign", F.lit(1)))
-            return start.withColumn("count_change", F.lit(0))
-        changes = self._revisions.changes(batch)
-        newly_named = changes.where("first_mention").select("id")
-        replaced = join_lookup(self._start.read(), newly_named, ["id"], "semi")
-        signed = replaced.withColumn("sign", F.lit(-1)).unionByName(
-            self._usable(changes.where(not_withdrawn())).select(*replaced.columns, "sign")
+        changes = self._revisions.changes(batch).where(not_withdrawn())
+        usable = with_flags(clean(changes, self._rules), self._rules)
+        change = F.sum("sign") if batch else F.lit(0)
+        corrections = usable.groupBy(*PLACE).agg(
+            *row_totals(usable, weight="sign"), change.alias("count_change")
         )
-        corrections = _signed_totals(signed).withColumn("count_change", F.col("crime_count"))
         return (
             corrections.select(*_TOTALS.names)
             .unionByName(self._totals.read(before=batch))
@@ -89,9 +77,6 @@ class LiveRiskSummary:
             .agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
         )
 
-    def _usable(self, raw: DataFrame) -> DataFrame:
-        return with_flags(clean(raw, self._rules), self._rules)
-
     def _summarise(self, totals: DataFrame) -> DataFrame:
         scored = with_risk_points(totals, rules=self._rules)
         return (
@@ -117,7 +102,3 @@ def run(
     for batch in batches:
         summary.merge(batch)
     return Report(details={"batches": len(batches)})
-
-
-def _signed_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PLACE).agg(*row_totals(rows, weight="sign"))

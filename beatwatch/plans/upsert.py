@@ -1,7 +1,7 @@
 """Keeping the raw table current by merging the feed into it.
 
-The starting table is written once and never rewritten. Merges go to a revision log beside it,
-so their cost follows the feed and not the table, and a reader combines the two.
+The table is stored by ranges of ids. A merge adds its changes to the ranges that it names, and a
+range is rewritten once it has gathered several, so the cost follows the feed and not the table.
 """
 
 from datetime import date
@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from beatwatch import schemas
 from beatwatch.operators.deliveries import monthly_batches, not_withdrawn
-from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.revisions import RevisionLog
 from beatwatch.plans.common import Report
 from beatwatch.plans.layout import Layout
-from beatwatch.sources.batch_tables import BatchTable
 from beatwatch.sources.tables import read_parquet, write_parquet
 
 CURRENT = schemas.struct(schemas.RAW, delivery_id=schemas.LONG)
@@ -23,24 +21,25 @@ CURRENT = schemas.struct(schemas.RAW, delivery_id=schemas.LONG)
 
 class IncidentStore:
     def __init__(self, spark: SparkSession, output: str):
-        self._start = BatchTable(spark, f"{Layout(output).store}/start", schemas.RAW)
-        self._revisions = RevisionLog(spark, f"{Layout(output).store}/revisions")
+        self._revisions = RevisionLog(spark, Layout(output).store)
 
     def begin_with(self, incidents: DataFrame) -> None:
-        """Write the starting table, unless the store has one."""
-        self._start.replace(0, incidents)
+        """Write the starting table, unless the store has content."""
+        self._revisions.begin_with(incidents)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Insert, replace and delete incidents. Deliveries that came before change nothing."""
         self._revisions.merge((self._revisions.last_batch() or 0) + 1, deliveries)
 
+    def fold(self) -> int:
+        """Rewrite the changed ranges, after which reading is a plain scan; return their number."""
+        return self._revisions.fold()
+
     def current(self) -> DataFrame:
         """The table after all complete merges. ``delivery_id`` is null on rows never revised."""
-        winners = self._revisions.winners()
-        untouched = join_lookup(self._start.read(), winners.select("id"), ["id"], "anti")
-        revised = winners.where(not_withdrawn()).select(*CURRENT.names)
+        present = self._revisions.winners().where(not_withdrawn()).select(*CURRENT.names)
         coordinates = {name: F.expr(f"nanvl({name}, NULL)") for name in ("latitude", "longitude")}
-        return revised.unionByName(untouched, allowMissingColumns=True).withColumns(coordinates)
+        return present.withColumns(coordinates)
 
 
 def run(
@@ -55,6 +54,11 @@ def run(
     return Report(details={"batches": len(batches)})
 
 
+def fold(spark: SparkSession, output: str) -> Report:
+    """Rewrite the ranges of ``store`` that have changed, so that reading it needs no shuffle."""
+    return Report(details={"folded_ranges": IncidentStore(spark, output).fold()})
+
+
 def snapshot(spark: SparkSession, output: str) -> Report:
     """Write the store's current rows as the plain ``raw`` table, for the cleaning job."""
     current = IncidentStore(spark, output).current()

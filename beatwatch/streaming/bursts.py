@@ -5,6 +5,9 @@ bursts. Here the bursts are a stored table instead, and each batch is merged int
 
 Time is cut into slots as long as the largest gap. Deliveries in one slot always share a burst,
 so each slot is reduced to one interval first, and the calendar bounds the work on any beat.
+
+The tables are stored by period of occurrence. A batch reads only the periods that it touches, and
+shuffles only the bursts beside its own slots, so its cost does not grow with the history.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,65 +18,92 @@ from beatwatch.functions.columns import flag
 from beatwatch.functions.timestamps import hour_number
 from beatwatch.operators.deliveries import usable_deliveries
 from beatwatch.operators.joins import join_lookup
-from beatwatch.operators.materialize import pin
-from beatwatch.sources.batch_tables import BatchTable, KeyedTable
+from beatwatch.operators.materialize import concurrently, pin
+from beatwatch.sources.ranged_tables import FOLD_AFTER, RangedTable
 from beatwatch.streaming.job import StreamJob
 
 _INTERVAL = schemas.struct(
     beat=schemas.INT, burst_start=schemas.TIME, burst_end=schemas.TIME, delivery_count=schemas.LONG
 )
-_SIGHTINGS = schemas.struct(_INTERVAL, slot=schemas.LONG, id=schemas.LONG)
-_KEY = ["beat", "burst_start"]
-
 BURSTS = schemas.struct(_INTERVAL, incident_count=schemas.LONG)
 
+# A burst is entered with sign 1, and taken back with -1, in every period that it reaches into.
+_ENTRIES = schemas.struct(BURSTS, period=schemas.LONG, sign=schemas.LONG)
+_SIGHTINGS = schemas.struct(beat=schemas.INT, slot=schemas.LONG, id=schemas.LONG)
+_PLACE = ["beat", "slot"]
+
 
 class IncidentBursts(StreamJob):
-    """Groups each beat's deliveries by time of occurrence; a longer gap starts a new burst."""
+    """Groups each beat's deliveries by time of occurrence; a longer gap starts a new burst.
 
-    def __init__(self, spark: SparkSession, output: str, max_gap_minutes: int = 60):
+    The gap and the number of slots in a stored period are fixed by the job's first run.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output: str, max_gap_minutes: int = 60, period_slots: int = 2048
+    ):
         super().__init__(spark, output)
-        self.max_gap_minutes = max_gap_minutes
-        self.bursts = KeyedTable(spark, f"{self.output}/bursts", BURSTS, _KEY)
+        self.max_gap_minutes, self.period_slots = max_gap_minutes, period_slots
+        self.bursts = RangedTable(spark, f"{self.output}/bursts", _ENTRIES, _standing)
 
         # Counts of different ids cannot be added when bursts merge, so the ids are kept by slot.
-        self.sightings = BatchTable(spark, f"{self.output}/sightings", _SIGHTINGS)
+        self.sightings = RangedTable(spark, f"{self.output}/sightings", _SIGHTINGS, DataFrame.union)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_deliveries(stream.where("beat IS NOT NULL"), ["id", "beat", "date_ts"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        points = rows.selectExpr(
-            "*", "date_ts AS burst_start", "date_ts AS burst_end", "1L AS delivery_count"
-        )
-        self.sightings.append(batch, points.withColumn("slot", self._slot("date_ts")))
-
-        fresh = self.sightings.read_batches([batch]).groupBy("beat", "slot").agg(*_spanning())
-        touched = pin(
-            self._regroup(fresh, self.bursts.read(before=batch)),
-            first_slot=F.min(self._slot("burst_start")),
-        )
-        if not touched.rows:
+        if self.bursts.has(batch):
             return
-        merged = touched.compact.groupBy("beat", "merged_start").agg(*_spanning())
-        counted = merged.join(self._incident_counts(merged, touched.stats["first_slot"]), _KEY)
-        absorbed = touched.compact.where("NOT is_fresh AND burst_start != merged_start")
-        changes = counted.select(*BURSTS.names, F.lit(False).alias("removed")).unionByName(
-            absorbed.select(*_KEY, F.lit(True).alias("removed")), allowMissingColumns=True
+        points = rows.withColumn("slot", self._slot("date_ts")).selectExpr(
+            "*", "date_ts AS burst_start", "date_ts AS burst_end", "1L AS delivery_count"
         )
-        self.bursts.upsert(batch, changes)
+        steps = {
+            "sightings": lambda: self.sightings.append(batch, points, self._period(F.col("slot"))),
+            "touched": lambda: self._touched(points.groupBy(*_PLACE).agg(*_spanning())),
+        }
+        touched = concurrently(self.spark, steps)["touched"]
+
+        merged = self._counted(touched.groupBy("beat", "merged_start").agg(*_spanning()))
+        replaced = touched.where("NOT is_fresh").select(*BURSTS.names, F.lit(-1).alias("sign"))
+        first, last = (self._period(self._slot(time)) for time in ("burst_start", "burst_end"))
+        entries = replaced.unionByName(merged.withColumn("sign", F.lit(1)))
+        spread = entries.withColumn("period", F.explode(F.sequence(first, last)))
+        self.bursts.append(batch, spread, F.col("period"))
+        self.bursts.fold(F.col("period"), FOLD_AFTER)
+        self.sightings.fold(self._period(F.col("slot")), FOLD_AFTER)
 
     def result(self) -> DataFrame:
-        return self.bursts.read()
+        starts_here = F.col("period") == self._period(self._slot("burst_start"))
+        return self.bursts.read().where(starts_here).select(*BURSTS.names)
 
     def _slot(self, time: str) -> Column:
         minute = hour_number(time).cast("long") * 60 + F.minute(time)
         return F.floor(minute / self.max_gap_minutes)
 
+    def _period(self, slot: Column) -> Column:
+        return F.floor(slot / self.period_slots)
+
+    def _slots(self, margin: int = 0) -> Column:
+        first, last = self._slot("burst_start") - margin, self._slot("burst_end") + margin
+        return F.explode(F.sequence(first, last)).alias("slot")
+
+    def _touched(self, fresh: DataFrame) -> DataFrame:
+        """Regroup the batch's intervals with the stored bursts that reach a slot beside them."""
+        near = pin(
+            fresh.withColumnRenamed("slot", "own_slot").select("*", self._slots(margin=1)),
+            periods=F.collect_set(self._period(F.col("slot"))),
+        )
+        entries = self.bursts.segments(near.stats["periods"]).select("*", self._slots())
+        places = near.frame.select(*_PLACE)
+        reached = join_lookup(entries, places, _PLACE, "semi", size_bytes=near.size_bytes)
+        intervals = near.frame.where("slot = own_slot")
+        return pin(self._regroup(intervals, _net(reached, BURSTS.names))).compact
+
     def _regroup(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
         """The intervals of all bursts that the batch touches, each with its ``merged_start``."""
         intervals = fresh.select(*_INTERVAL.names, F.lit(True).alias("is_fresh")).unionByName(
-            stored.select(*_INTERVAL.names, F.lit(False).alias("is_fresh"))
+            stored.select(*BURSTS.names, F.lit(False).alias("is_fresh")), allowMissingColumns=True
         )
         timeline = Window.partitionBy("beat").orderBy("burst_start", "is_fresh")
         reach = F.max("burst_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
@@ -88,13 +118,24 @@ class IncidentBursts(StreamJob):
             .select(*intervals.columns, "merged_start")
         )
 
-    def _incident_counts(self, bursts: DataFrame, first_slot: int) -> DataFrame:
-        slots = F.explode(F.sequence(self._slot("burst_start"), self._slot("burst_end")))
-        covered = bursts.select(*_KEY, slots.alias("slot"))
-        recent = self.sightings.read().where(F.col("slot") >= first_slot)
-        place = ["beat", "slot"]
-        members = join_lookup(recent.select(*place, "id"), covered, place, "inner")
-        return members.groupBy(*_KEY).agg(F.count_distinct("id").alias("incident_count"))
+    def _counted(self, bursts: DataFrame) -> DataFrame:
+        """The bursts with their numbers of different incidents."""
+        covered = pin(
+            bursts.select(*_INTERVAL.names, self._slots()),
+            periods=F.collect_set(self._period(F.col("slot"))),
+        )
+        sightings = self.sightings.segments(covered.stats["periods"])
+        seen = join_lookup(sightings, covered.frame, _PLACE, "inner", size_bytes=covered.size_bytes)
+        return seen.groupBy(*_INTERVAL.names).agg(F.count_distinct("id").alias("incident_count"))
+
+
+def _net(entries: DataFrame, columns: list[str]) -> DataFrame:
+    """The entries that have not been taken back."""
+    return entries.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign > 0")
+
+
+def _standing(first: DataFrame, later: DataFrame) -> DataFrame:
+    return _net(first.union(later), [*BURSTS.names, "period"])
 
 
 def _spanning() -> list[Column]:

@@ -188,17 +188,15 @@ def test_the_revision_log_ignores_order_grouping_and_repeats(spark, tmp_path):
     winners = {row["id"]: row["delivery_id"] for row in by_age}
 
     arrivals = chance.sample(feed * 2, 240)
-    log, balance, introduced = RevisionLog(spark, str(tmp_path), fold_after=2), Counter(), []
+    log, balance = RevisionLog(spark, str(tmp_path), fold_after=3), Counter()
     for batch in range(5):
         log.merge(batch, made_up.frame(spark, arrivals[batch::5], schemas.FEED))
         for change in log.changes(batch).collect():
             balance[change.id, change.delivery_id] += change.sign
-            introduced += [change.id] * change.first_mention
 
     assert dict(log.winners().select("id", "delivery_id").collect()) == winners
     remaining = {key: count for key, count in balance.items() if count}
     assert remaining == dict.fromkeys(winners.items(), 1)
-    assert sorted(introduced) == sorted(winners)
 
 
 def test_pinning_measures_text_and_nested_values(spark):

@@ -6,12 +6,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from beatwatch import catalog, datasets
+from beatwatch import catalog, datasets, schemas
 from beatwatch.model import sampling
 from beatwatch.operators import extracts
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import pin
+from beatwatch.plans.upsert import IncidentStore
 from beatwatch.sources import downloads, tables
+from beatwatch.sources.ranged_tables import RangedTable
 from tests import made_up
 from tests.compare import assert_same_rows
 
@@ -92,6 +94,34 @@ def test_per_row_code_is_small_enough_for_the_jvm_to_compile(spark, tiny_data, p
         assert 0 < max(map(int, sizes)) < 8000
 
 
+@pytest.mark.parametrize("data", ["hostile_data", "small_data"])
+def test_point_in_time_risk_repeats_no_scan_on_huge_data(spark, request, as_if_huge, plan_of, data):
+    plan = plan_of(catalog.QUERIES["point_in_time_risk"](spark, request.getfixturevalue(data)))
+    assert len(columns_read(plan)) <= 1 and plan.count("Exchange hashpartitioning") <= 12
+
+
+def test_a_small_merge_reads_few_files_and_a_folded_store_is_a_plain_scan(
+    spark, as_if_huge, plan_of, tmp_path, monkeypatch
+):
+    segments, read = RangedTable.segments, []
+
+    def watched(*arguments):
+        read.extend(segments(*arguments).inputFiles())
+        return segments(*arguments)
+
+    store = IncidentStore(spark, str(tmp_path))
+    store.begin_with(made_up.frame(spark, [made_up.incident(1000 * id) for id in range(800)]))
+    monkeypatch.setattr(RangedTable, "segments", watched)
+    changes = [made_up.withdrawal(1, 5000), made_up.delivery(2, 700_000, ward=9)]
+    store.merge(made_up.frame(spark, changes, schemas.FEED))
+    assert len(read) == 2 and len(store.current().inputFiles()) >= 20
+
+    merged = store.current().collect()
+    assert store.fold() == 2 and len(merged) == 799
+    assert not re.search("Exchange|Join", plan_of(store.current()))
+    assert_same_rows(store.current().collect(), merged)
+
+
 def failing_at_first(frame):
     """The same rows, but every task dies on its first attempt, after it has passed them on."""
 

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from beatwatch import cli, datasets, schemas
 from beatwatch.model.forest import SeverityModel
 from beatwatch.model.inputs import ModelSettings
 from beatwatch.sources import files
+from beatwatch.streaming import bursts
 from beatwatch.streaming.bursts import IncidentBursts
 from beatwatch.streaming.cleaning import CleanFeed, DownloadSummaries
 from beatwatch.streaming.counts import HourlyDistrictCounts, LiveHotspots
@@ -44,6 +46,12 @@ def land(tmp_path):
     return landed
 
 
+def bytes_shuffled_so_far(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def at(clock, delivery_id, id, **changes):
     return delivery(delivery_id, id, date=f"2024-01-03T{clock}", **changes)
 
@@ -104,8 +112,8 @@ def test_hotspots_take_back_moved_and_withdrawn_incidents(spark, output, land):
 
 
 def test_a_late_delivery_joins_two_bursts(spark, output, land):
-    def clocks(bursts):
-        return sorted((str(row[1].time()), str(row[2].time()), *row[3:]) for row in bursts)
+    def clocks(found):
+        return sorted((str(row[1].time()), str(row[2].time()), *row[3:]) for row in found)
 
     job = IncidentBursts(spark, output)
     apart = land(job, at("08:00:00.000", 1, 1), at("10:00:00.000", 2, 1), at("11:00:00.001", 3, 3))
@@ -158,3 +166,39 @@ def test_a_scheduled_run_takes_only_what_is_new(spark, tmp_path, output, capsys)
         made_up.write(tmp_path / f"inbox/{batch}.parquet", [delivery(batch, 1)], schemas.FEED)
         assert cli.main(["stream-clean", str(tmp_path / "inbox"), output]) == 0
         assert json.loads(capsys.readouterr().out) == {"rows_per_batch": {str(batch): 1}}
+
+
+def test_a_feed_of_one_day_is_replayed_in_several_batches(spark, tmp_path, output):
+    rows = [delivery(hour, 1, received_at=datetime(2024, 3, 10, hour, 30)) for hour in range(4)]
+    job = CleanFeed(spark, output)
+    feed = made_up.frame(spark, rows, schemas.FEED)
+    assert replay(feed, str(tmp_path / "inbox"), job).count() == 4
+    assert len(job.cleaned.batches()) == 3
+
+
+def test_bursts_join_across_stored_periods_and_outlive_folding(spark, output, monkeypatch):
+    monkeypatch.setattr(bursts, "FOLD_AFTER", 2)
+    job = IncidentBursts(spark, output, period_slots=2)
+    for batch, hours in enumerate([[1, 2, 3, 4, 9], [6, 7, 20], [], [5, 8]]):
+        rows = [at(f"{hour:02}:00:00.000", hour, hour % 3) for hour in hours]
+        job.store(job.prepare(made_up.frame(spark, rows, schemas.FEED)), batch)
+    found = ((row[1].hour, row[2].hour, *row[3:]) for row in job.result().collect())
+    assert_same_rows(found, [(1, 9, 9, 3), (20, 20, 1, 1)])
+
+
+def test_an_old_report_shuffles_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path):
+    def shuffled_bytes(history):
+        job = IncidentBursts(spark, str(tmp_path / str(history)))
+        reports = spark.range(history).selectExpr(
+            "id",
+            "int(id % 20) AS beat",
+            "TIMESTAMP_NTZ'2023-01-01' + make_dt_interval(int(id div 20)) AS date_ts",
+        )
+        job.store(reports, 0)
+        before = bytes_shuffled_so_far(spark)
+        job.store(reports.where("id = 0"), 1)
+        shuffled = bytes_shuffled_so_far(spark) - before
+        assert job.result().where("delivery_count = 2").count() == 1
+        return shuffled
+
+    assert 0 < shuffled_bytes(22_000) <= 1.1 * shuffled_bytes(2_200) < 2000
