@@ -19,6 +19,9 @@ class Report:
     shapes: dict[str, Shape] = field(default_factory=dict)
     details: dict[str, Any] = field(default_factory=dict)
 
+    def __or__(self, other: "Report") -> "Report":
+        return Report(self.shapes | other.shapes, self.details | other.details)
+
     def to_dict(self) -> dict[str, Any]:
         shapes = {name: shape._asdict() for name, shape in self.shapes.items()}
         return ({"shapes": shapes} if shapes else {}) | self.details

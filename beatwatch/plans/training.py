@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from beatwatch.model import evaluation
 from beatwatch.model.forest import SeverityModel
 from beatwatch.model.inputs import DEFAULT_SETTINGS, ModelSettings
-from beatwatch.model.validation import Holdout, holdout
+from beatwatch.model.validation import IMPORTANCES, Holdout, holdout
 from beatwatch.operators.materialize import concurrently
 from beatwatch.plans.common import Report
 from beatwatch.plans.features import read_features
 from beatwatch.plans.layout import Layout
-from beatwatch.sources.tables import Shape, write_csv, write_parquet, write_table
+from beatwatch.sources import files
+from beatwatch.sources.tables import Shape, small_frame, write_csv, write_parquet, write_table
 
 log = logging.getLogger(__name__)
 
@@ -25,22 +26,25 @@ def run(
     output: str,
     settings: ModelSettings = DEFAULT_SETTINGS,
     table_format: str = "parquet",
+    keep_split: bool = False,
 ) -> Report:
     """Train on most rows, test on the rest; write ``model``, ``predictions`` and ``evaluation``."""
     layout = Layout(output)
     tested = holdout(read_features(spark, features), settings)
     matrix = tested.matrix.first()
     predictions = tested.predictions.drop("id")
-    written = concurrently(
-        spark,
-        {
-            "model": lambda: tested.model.save(spark, layout.model),
-            "split": lambda: write_parquet(tested.all_rows(), layout.split),
-            "predictions": lambda: write_table(predictions, layout.predictions, table_format),
-            "metrics": lambda: write_metrics(tested, layout),
-            "importances": lambda: _try_importances(tested, layout),
-        },
-    )
+    writes = {
+        "model": lambda: tested.model.save(spark, layout.model),
+        "predictions": lambda: write_table(predictions, layout.predictions, table_format),
+        "metrics": lambda: write_metrics(tested, layout),
+        "importances": lambda: _try_importances(tested, layout),
+    }
+    if keep_split:
+        writes["split"] = lambda: write_parquet(tested.all_rows(), layout.split)
+    elif files.exists(spark, layout.split):
+        writes["split"] = lambda: write_parquet(tested.all_rows().limit(0), layout.split)
+    written = concurrently(spark, writes)
+    importances = written.pop("importances")
     sample = predictions.select(evaluation.PROBABILITY).take(SAMPLE_PROBABILITIES)
     details = {
         "metrics": tested.metrics().first().asDict(),
@@ -48,7 +52,8 @@ def run(
         "max_probability": matrix.max_probability,
         "sample_probabilities": [probability for (probability,) in sample],
     }
-    return Report({name: shape for name, shape in written.items() if shape}, details)
+    shapes = {name: shape for name, shape in written.items() if shape}
+    return Report(shapes, details) | importances
 
 
 def fit_all(
@@ -69,10 +74,16 @@ def write_importances(importances: DataFrame, layout: Layout) -> Shape:
     return write_csv(importances, layout.importances)
 
 
-def _try_importances(tested: Holdout, layout: Layout) -> Shape | None:
-    """Importances only explain the model, so losing them must not cost the training run."""
+def _try_importances(tested: Holdout, layout: Layout) -> Report:
+    """Importances only explain the model, so losing them must not cost the training run.
+
+    An earlier model's are emptied first, lest they pass for this one's.
+    """
+    spark = tested.test.sparkSession
     try:
-        return write_importances(tested.importances(), layout)
-    except Exception:
+        if files.exists(spark, layout.importances):
+            write_csv(small_frame(spark, [], IMPORTANCES), layout.importances)
+        return Report({"importances": write_importances(tested.importances(), layout)})
+    except Exception as error:
         log.exception("The feature importances were not written")
-        return None
+        return Report(details={"importances_failed": repr(error)})
