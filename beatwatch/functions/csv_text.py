@@ -17,6 +17,7 @@ _OPENED = r'"(?:[^"]++|"")*+'
 _ANY_FIELD = rf'(?:{_OPENED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE_END = r"(?:\r?\n|\z)"
 _RECORD = rf"(?!{_LINE_END})({_ANY_FIELD}(?:,{_ANY_FIELD})*+){_LINE_END}"
+WHOLE_LINE = rf"{_ANY_FIELD}(?:,{_ANY_FIELD})*+\r?\n"
 _SOUND_FIELD = rf'(?>{_OPENED}"|[^",]*+)'
 _SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 

@@ -39,20 +39,34 @@ def run_all(
     rules: RiskRules = DEFAULT_RULES,
     settings: ModelSettings = DEFAULT_SETTINGS,
     table_format: str = "parquet",
+    lenient: bool = False,
 ) -> Report:
     """From the publisher's table to the dashboard: ingest, clean, features, train and export."""
-    at = Layout(output)
+    options = (lenient, rules, settings, table_format)
     stages = {
         "ingest": lambda: ingestion.run(spark, source, output),
-        "clean": lambda: cleaning.run(
-            spark, at.raw_csv, output, rules=rules, table_format=table_format
-        ),
-        "features": lambda: features.run(spark, at.cleaned, output, rules, table_format),
-        "train": lambda: training.run(spark, at.features, output, settings, table_format),
-        "export": lambda: export.run(spark, at.features, at.predictions, output),
+        **_stages_from_raw(spark, Layout(output).raw_csv, output, *options),
+    }
+    return run_stages(spark, stages, output, (source, *options), resume)
+
+
+def run_dumps(
+    spark: SparkSession,
+    dumps: str,
+    output: str,
+    resume: bool = False,
+    rules: RiskRules = DEFAULT_RULES,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    table_format: str = "parquet",
+    lenient: bool = False,
+) -> Report:
+    """From your own CSV files to the dashboard: load, clean, features, train and export."""
+    options = (lenient, rules, settings, table_format)
+    stages = {
+        "load": lambda: loading.load_dumps(spark, dumps, output),
+        **_stages_from_raw(spark, Layout(output).raw, output, *options),
     }
-    inputs = (source, rules, settings, table_format)
-    return run_stages(spark, stages, output, inputs, resume)
+    return run_stages(spark, stages, output, (dumps, *options), resume)
 
 
 def run_downloads(
@@ -106,6 +120,25 @@ def run_stages(
     return Report(details={"stages": outcomes})
 
 
+def _stages_from_raw(
+    spark: SparkSession,
+    raw: str,
+    output: str,
+    lenient: bool,
+    rules: RiskRules,
+    settings: ModelSettings,
+    table_format: str,
+) -> Stages:
+    at = Layout(output)
+    cleaned = at.cleaned_lenient if lenient else at.cleaned
+    return {
+        "clean": lambda: cleaning.run(spark, raw, output, lenient, rules, table_format),
+        "features": lambda: features.run(spark, cleaned, output, rules, table_format),
+        "train": lambda: training.run(spark, at.features, output, settings, table_format),
+        "export": lambda: export.run(spark, at.features, at.predictions, output),
+    }
+
+
 def _read_record(spark: SparkSession, location: str) -> dict[str, Any]:
     """A record that is missing, empty or cut off says that the stage has not finished."""
     try:

@@ -7,9 +7,10 @@ from beatwatch import schemas
 from beatwatch.operators.cleaning import clean, rejected, requirements
 from beatwatch.plans.common import Report, publish_summaries
 from beatwatch.plans.layout import Layout
+from beatwatch.plans.loading import open_raw
 from beatwatch.reports.summaries import CURATED
 from beatwatch.rules import DEFAULT_RULES, RiskRules
-from beatwatch.sources.tables import Counted, read_raw, read_stage, write_parquet, write_table
+from beatwatch.sources.tables import Counted, read_stage, write_parquet, write_table
 
 REJECTED = schemas.struct(schemas.RAW, reasons=schemas.TEXT)
 
@@ -31,19 +32,21 @@ def run(
     table = layout.cleaned_lenient if lenient else layout.cleaned
     folder = layout.curated_lenient if lenient else layout.curated
 
-    extract = Counted(read_raw(spark, raw))
+    rows, loaded = open_raw(spark, raw, output)
+    extract = Counted(rows)
     cleaned = clean(extract.frame, rules, lenient_dates=lenient, sunday_first=not lenient)
     written = write_table(cleaned, table, table_format)
     summaries = publish_summaries(read_stage(spark, table, schemas.CLEANED), CURATED, folder)
-    return Report({"raw": extract.shape, "cleaned": written} | summaries)
+    return loaded | Report({"raw": extract.shape, "cleaned": written} | summaries)
 
 
 def quarantine(spark: SparkSession, raw: str, output: str, lenient: bool = False) -> Report:
     """Write the rows that cleaning drops, whole and with their reasons, and count each reason."""
     reasons = F.split("reasons", ",")
     per_reason = Observation()
-    rows = rejected(read_raw(spark, raw), lenient_dates=lenient).observe(
+    extract, loaded = open_raw(spark, raw, output)
+    rows = rejected(extract, lenient_dates=lenient).observe(
         per_reason, *(F.count_if(F.array_contains(reasons, r)).alias(r) for r in requirements())
     )
     shape = write_parquet(rows, Layout(output).rejected_incidents)
-    return Report({"rejected": shape}, {"reasons": per_reason.get})
+    return loaded | Report({"rejected": shape}, {"reasons": per_reason.get})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch import schemas
+from beatwatch.functions.timestamps import parse_time
 from beatwatch.operators.materialize import concurrently
 from beatwatch.operators.totals import measures, tally
 from beatwatch.plans.common import Report, publish_summaries, read_published
@@ -67,6 +68,14 @@ def published_contents(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def loosely_dated(spark: SparkSession, output: str) -> DataFrame:
+    """Each district's published incidents whose date only lenient cleaning accepts."""
+    dated = schemas.struct(district=schemas.LONG, date=schemas.TEXT)
+    main = read_csv(spark, f"{Layout(output).dashboard}/main", dated)
+    is_loose = parse_time("date").isNull()
+    return main.groupBy("district").agg(F.count_if(is_loose).alias("lenient_rows"))
+
+
 def district_overview(spark: SparkSession, output: str) -> DataFrame:
     """The published district panel, with each district's published predictions and alerts."""
     folder = Layout(output).dashboard

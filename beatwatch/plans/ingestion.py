@@ -6,7 +6,8 @@ from beatwatch import schemas
 from beatwatch.operators.extracts import FIRST_YEAR, as_text, earliest, recent_located
 from beatwatch.plans.common import Report
 from beatwatch.plans.layout import Layout
-from beatwatch.sources.tables import read_csv, read_raw, write_csv
+from beatwatch.plans.loading import open_raw
+from beatwatch.sources.tables import read_csv, write_csv
 
 PREVIEW_ROWS = 5
 
@@ -19,10 +20,11 @@ def run(
     cap: int | None = None,
 ) -> Report:
     """Write ``raw_csv``, and preview it as read back. With ``cap``, only the earliest rows land."""
-    wanted = recent_located(read_raw(spark, source), first_year)
+    published, loaded = open_raw(spark, source, output)
+    wanted = recent_located(published, first_year)
     if cap is not None:
         wanted = earliest(wanted, cap)
     folder = Layout(output).raw_csv
     shape = write_csv(as_text(wanted), folder)
     preview = read_csv(spark, folder, schemas.RAW).take(PREVIEW_ROWS)
-    return Report({"raw": shape}, {"preview": [row.asDict() for row in preview]})
+    return loaded | Report({"raw": shape}, {"preview": [row.asDict() for row in preview]})

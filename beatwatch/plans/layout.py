@@ -30,6 +30,15 @@ class Layout:
         self.importances = f"{root}/evaluation/feature_importance"
         self.scored_deliveries = f"{root}/scored_deliveries"
 
+        self.models = f"{root}/models"
+        self.calibration = f"{root}/calibration/mapping"
+        self.calibrated = f"{root}/calibration/predictions"
+
+        self.cities = f"{root}/cities"
+        self.dropped_from_cities = f"{root}/quarantine/cities"
+        self.unknown_codes = f"{root}/quarantine/offence_codes"
+
+        self.history = f"{root}/history"
         self.store = f"{root}/store"
         self.live_risk = f"{root}/live_risk"
         self.stage_records = f"{root}/_stages"

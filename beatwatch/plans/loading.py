@@ -1,14 +1,22 @@
-"""Loading: turn downloaded CSV files into the raw table, and set aside what cannot be read."""
+"""Loading: turn CSV downloads or dumps into the raw table, and set aside what cannot be read."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from beatwatch import schemas
 from beatwatch.operators.materialize import cached, concurrently
 from beatwatch.plans.common import Report
 from beatwatch.plans.layout import Layout
 from beatwatch.quality.files import check_files
-from beatwatch.sources.downloads import bad_records, good_records, parse_downloads, refused_files
-from beatwatch.sources.tables import read_parquet, write_parquet
+from beatwatch.sources import dumps as dump_files
+from beatwatch.sources.downloads import (
+    NUMERIC_FIELDS,
+    bad_records,
+    good_records,
+    parse_downloads,
+    refused_files,
+)
+from beatwatch.sources.tables import is_dump, read_dumps, read_parquet, read_raw, write_parquet
 
 
 def run(spark: SparkSession, downloads: str, output: str) -> Report:
@@ -24,6 +32,33 @@ def run(spark: SparkSession, downloads: str, output: str) -> Report:
         return Report({"raw": raw} | concurrently(spark, quarantines))
 
 
+def load_dumps(spark: SparkSession, dumps: str, output: str) -> Report:
+    """Write ``raw`` and the quarantines from CSV dumps, and count the unreadable values."""
+    layout, unreadable = Layout(output), Observation()
+    per_column = (
+        F.count_if(F.array_contains("unreadable", field.name)).alias(field.name)
+        for field in NUMERIC_FIELDS
+    )
+    with cached(dump_files.parse_dumps(read_dumps(spark, dumps))) as parsed:
+        good = dump_files.good_records(parsed).observe(unreadable, *per_column)
+        raw = write_parquet(good.select(*dump_files.LOADED.names), layout.raw)
+        refused, bad = refused_files(parsed).distinct(), dump_files.bad_records(parsed)
+        quarantines = {
+            "refused_files": lambda: write_parquet(refused, layout.refused_files),
+            "bad_records": lambda: write_parquet(bad, layout.bad_records),
+        }
+        shapes = {"raw": raw} | concurrently(spark, quarantines)
+    return Report(shapes, {"unreadable_values": unreadable.get})
+
+
+def open_raw(spark: SparkSession, path: str, output: str) -> tuple[DataFrame, Report]:
+    """Open a raw extract for a job. Dumps are loaded first, so that nothing is lost in silence."""
+    if not is_dump(spark, path):
+        return read_raw(spark, path), Report()
+    loaded = load_dumps(spark, path, output)
+    return read_raw(spark, Layout(output).raw), loaded
+
+
 def check(spark: SparkSession, downloads: str, output: str) -> Report:
     """Write ``file_check``, the verdict on each file, without loading anything."""
     verdicts = check_files(read_parquet(spark, downloads, schemas.DOWNLOADS))

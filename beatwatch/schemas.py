@@ -115,6 +115,32 @@ COMMUNITY_AREAS = struct(
 
 SEVERITY_SCHEMES = struct(scheme=TEXT, primary_type=TEXT, tier=INT)
 
+DUMPS = struct(file_id=LONG, body=TEXT)
+
+NORTH_REPORTS = struct(
+    report_no=LONG,
+    occurred_on=T.DateType(),
+    occurred_hhmm=INT,
+    code=TEXT,
+    premises=TEXT,
+    outcome=TEXT,
+    precinct=LONG,
+    neighbourhood=LONG,
+    position=struct(lat=DOUBLE, lon=DOUBLE),
+)
+
+SOUTH_CASES = struct(
+    case_id=LONG,
+    occurred_ms=LONG,
+    charges=T.ArrayType(struct(code=TEXT, arrested=BOOLEAN)),
+    setting=TEXT,
+    sector=LONG,
+    lat_e6=INT,
+    lon_e6=INT,
+)
+
+OFFENCE_CODES = struct(city=TEXT, code=TEXT, primary_type=TEXT)
+
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
     """Raise a ``SchemaError`` that names every missing column. No Spark job runs."""

@@ -21,7 +21,7 @@ WHOLE_NUMBER = r"\A-?\d++\z"
 DECIMAL_NUMBER = r"\A-?\d++(?:\.\d++)?\z"
 NOT_A_NUMBER = "nan"
 
-_NUMERIC_FIELDS = [field for field in schemas.RAW if field.dataType != schemas.TEXT]
+NUMERIC_FIELDS = [field for field in schemas.RAW if field.dataType != schemas.TEXT]
 _ABOUT_FILE = ("file_id", "file_name", "status", "missing_columns")
 
 # A table is spread unless it has more than this many splits for each core.
@@ -40,7 +40,8 @@ def split_records(files: DataFrame) -> DataFrame:
     """One row per record, and one with a null ``record_number`` for each file that yields none.
 
     Rows carry their file's ``status`` and ``missing_columns``. ``reason`` names a fault in the
-    record's structure. If there is none, ``values`` holds its 14 incident columns as text.
+    record's structure. If there is none, ``values`` holds its 14 incident columns as text. A long
+    file may come in pieces, each with the header and with the number of ``records_before`` it.
     """
     fields = F.col("fields")
     reason = (
@@ -67,10 +68,10 @@ def parse_downloads(files: DataFrame) -> DataFrame:
     Only a record with a reason keeps its text in ``record``.
     """
     texts = {name: F.col("values")[at] for at, name in enumerate(schemas.RAW.names)}
-    numbers = {field.name: _number(texts[field.name], field) for field in _NUMERIC_FIELDS}
+    numbers = {field.name: _number(texts[field.name], field) for field in NUMERIC_FIELDS}
     reason = F.when(F.col("reason").isNotNull() | F.col("record").isNull(), F.col("reason"))
     reason = reason.when(texts["id"].isNull(), "id_missing")
-    for field in _NUMERIC_FIELDS:
+    for field in NUMERIC_FIELDS:
         unreadable = F.col(field.name).isNull() & _claims_a_value(texts[field.name], field)
         reason = reason.when(unreadable, f"{field.name}_unreadable")
     return (
@@ -96,11 +97,13 @@ def refused_files(parsed: DataFrame) -> DataFrame:
 
 
 def _spread_records(files: DataFrame) -> DataFrame:
+    if "records_before" not in files.columns:
+        files = files.withColumn("records_before", F.lit(0))
     tasks = cores(files.sparkSession)
     if not files.isStreaming and files.rdd.getNumPartitions() > _SPLITS_PER_CORE * tasks:
         return _records(files)
     run_of_records = F.expr("record_number div 1000")
-    records = _records(files.repartition(tasks, "file_id"))
+    records = _records(files.repartition(tasks, "file_id", "records_before"))
     return records.repartition(tasks, "file_id", run_of_records)
 
 
@@ -113,14 +116,14 @@ def _records(files: DataFrame) -> DataFrame:
     )
     kept = (*_ABOUT_FILE, "positions", "width")
     return (
-        _with_status(files)
+        with_status(files)
         .withColumns({"positions": positions, "width": F.size("header")})
-        .select(*kept, F.posexplode_outer(after_header))
-        .selectExpr(*kept, "pos + 1 AS record_number", "col AS record")
+        .select(*kept, "records_before", F.posexplode_outer(after_header))
+        .selectExpr(*kept, "records_before + pos + 1 AS record_number", "col AS record")
     )
 
 
-def _with_status(files: DataFrame) -> DataFrame:
+def with_status(files: DataFrame) -> DataFrame:
     """Judge each file by its transfer and its header, which must name every column exactly once."""
     required = F.lit(schemas.RAW.names)
     header = csv_text.fields(F.col("first_line"))

@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from beatwatch import schemas
-from beatwatch.sources import files
+from beatwatch.sources import dumps, files
 
 TABLE_FORMATS = ("parquet", "csv")
 
@@ -31,6 +31,9 @@ _CSV_RECORDS_PER_FILE = 1_000_000
 # Spark reads quoted empty text as null unless something else is named as the null value.
 _NEVER_A_VALUE = "\uffff\ufffe no value \ufffe\uffff"
 
+# Marks a folder of CSV files as sound, so that it can take Spark's own, quicker reader.
+_OWN_CSV = "_BEATWATCH"
+
 
 class Shape(NamedTuple):
     rows: int
@@ -67,14 +70,15 @@ def stored_position() -> Column:
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = True
 ) -> DataFrame:
-    """Read the declared columns by name. Empty fields, and values unfit for their type, are null.
+    """Read the declared columns by name. Empty fields are null, and ``7.0`` is a whole number.
 
-    With ``keep_empty_text``, a pair of quotes is empty text, as ``write_csv`` writes it. All files
-    must share one header; one that differs fails the read instead of being misaligned.
+    With ``keep_empty_text``, a pair of quotes is empty text, as ``write_csv`` writes it. Nothing is
+    guessed at: a value unfit for its type, a record with the wrong number of fields or a file with
+    another header fails the read.
     """
     text = _read_csv_text(spark, path, keep_empty_text)
     schemas.require_columns(text, schema.names, path)
-    return text.select(*(text[field.name].try_cast(field.dataType) for field in schema))
+    return text.selectExpr(*map(_typed, schema))
 
 
 def is_csv(spark: SparkSession, path: str) -> bool:
@@ -90,12 +94,32 @@ def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Open a raw extract. In CSV, empty text is null; in Parquet, date and flags may be typed."""
+    """Open a raw extract. In CSV, empty text is null; in Parquet, date and flags may be typed.
+
+    Of CSV dumps, this gives the good records only. The jobs also quarantine and count the others.
+    """
+    if is_dump(spark, path):
+        parsed = dumps.parse_dumps(read_dumps(spark, path))
+        return dumps.good_records(parsed).select(*schemas.RAW.names)
     if is_csv(spark, path):
         return read_csv(spark, path, schemas.RAW, keep_empty_text=False)
     return read_parquet(spark, path, schemas.RAW, schemas.TYPED_RAW_COLUMNS)
 
 
+def is_dump(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds CSV that ``write_csv`` did not write."""
+    return is_csv(spark, path) and not files.exists(spark, f"{path}/{_OWN_CSV}")
+
+
+def read_dumps(spark: SparkSession, path: str) -> DataFrame:
+    """Open CSV files, of which one at least must name all columns, or a table of such files."""
+    if not is_csv(spark, path):
+        return dumps.from_table(read_parquet(spark, path, schemas.DUMPS))
+    found = dumps.from_files(spark, path)
+    dumps.require_a_header(found, path)
+    return found
+
+
 def read_whole(spark: SparkSession, path: str, required: StructType) -> DataFrame:
     """Open a table with all its columns as they are stored, after checking the required ones."""
     if is_csv(spark, path):
@@ -125,6 +149,7 @@ def write_csv(frame: DataFrame, path: str) -> Shape:
     counted = Counted(frame)
     writer = counted.frame.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_RECORDS_PER_FILE)
     writer.mode("overwrite").csv(path, lineSep="\n")
+    files.write_text(frame.sparkSession, f"{path}/{_OWN_CSV}", "")
     return counted.shape
 
 
@@ -136,4 +161,15 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
 
 def _read_csv_text(spark: SparkSession, path: str, keep_empty_text: bool) -> DataFrame:
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(path, nullValue=_NEVER_A_VALUE if keep_empty_text else "")
+    return reader.csv(path, mode="FAILFAST", nullValue=_NEVER_A_VALUE if keep_empty_text else "")
+
+
+def _typed(field: StructField) -> str:
+    """SQL for a column of text in its declared type."""
+    name, kind = f"`{field.name}`", field.dataType.simpleString()
+    if field.dataType == schemas.TEXT:
+        return name
+    whole = f"regexp_replace({name}, '[.]0+$', '')"
+    plain = f"if(contains({name}, '.'), {whole}, {name})" if "int" in kind else name
+    refusal = f"raise_error('Unreadable {field.name}: ' || {name})"
+    return f"if({name} != '', coalesce(try_cast({plain} AS {kind}), {refusal}), NULL) AS {name}"

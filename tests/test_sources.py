@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatwatch import schemas
 from beatwatch.functions import csv_text
-from beatwatch.sources import downloads, tables
+from beatwatch.sources import downloads, dumps, tables
 from beatwatch.sources.batch_tables import BatchTable, KeyedTable
 from tests import made_up
 from tests.compare import assert_same_rows
@@ -140,11 +140,40 @@ def test_a_foreign_csv_file_is_read_by_column_name(spark, tmp_path):
     ]
 
 
-def test_csv_files_with_different_headers_fail_instead_of_being_misread(spark, tmp_path):
+def test_each_dump_is_read_by_its_own_header_but_a_stage_table_has_one(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(made_up.csv_text([incident()], schemas.RAW.names[2:]))
+    with pytest.raises(schemas.SchemaError, match="lacks required columns: date,id"):
+        tables.read_raw(spark, str(tmp_path))
     (tmp_path / "a.csv").write_text(made_up.csv_text([incident()]))
-    (tmp_path / "b.csv").write_text(made_up.csv_text([incident()], sorted(schemas.RAW.names)))
+    (tmp_path / "b c.csv").write_text(made_up.csv_text([incident()], sorted(schemas.RAW.names)))
+    read = tables.read_raw(spark, str(tmp_path)).collect()
+    assert [row.asDict() for row in read] == [incident()] * 2
     with pytest.raises(Exception, match="header does not conform"):
-        tables.read_raw(spark, str(tmp_path)).collect()
+        tables.read_stage(spark, str(tmp_path), schemas.RAW).collect()
+
+
+@pytest.mark.parametrize("line, complaint", [("7.5,a", "key: 7.5"), ("7,a,b", "MALFORMED")])
+def test_a_stage_table_takes_zero_fractions_and_refuses_to_guess(spark, tmp_path, line, complaint):
+    (tmp_path / "a.csv").write_text('key,value\n7.0,a\n"",b\n')
+    read = tables.read_stage(spark, str(tmp_path), PAIRS).collect()
+    assert_same_rows(read, [(7, "a"), (None, "b")])
+    (tmp_path / "b.csv").write_text(f"key,value\n{line}\n")
+    with pytest.raises(Exception, match=complaint):
+        tables.read_stage(spark, str(tmp_path), PAIRS).select("key").collect()
+
+
+def test_a_dump_in_small_pieces_is_read_like_the_whole(spark, tmp_path):
+    texts = sorted(made_up.AWKWARD_TEXTS * 3, key=len)
+    rows = [incident(id, description=text) for id, text in enumerate(texts)]
+    stray = SOUND_LINE.replace("BICYCLE", 'BI"CYCLE')
+    body = f'\ufeff\n{made_up.csv_text(rows)}\r\n{stray}\n\n{SOUND_LINE}\n2,"open\n{SOUND_LINE}'
+    (tmp_path / "dump.csv").write_bytes(body.encode())
+    whole = dumps.from_table(frame(spark, [{"file_id": 1, "body": body}], schemas.DUMPS))
+    pieces = dumps.from_files(spark, str(tmp_path), piece_chars=50)
+    assert pieces.count() > 10
+    assert_same_rows(
+        *(dumps.parse_dumps(way).drop("file_id", "file_name").collect() for way in (pieces, whole))
+    )
 
 
 def test_narrow_numbers_are_widened_and_wrong_types_refused(spark):
