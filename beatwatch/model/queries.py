@@ -1,18 +1,23 @@
 """The models and their evaluation as named queries over a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beatwatch import datasets
 from beatwatch.model import audits, encoding, evaluation, forecast, sampling, unusual, validation
 from beatwatch.model.forest import SeverityModel
 from beatwatch.model.inputs import DEFAULT_SETTINGS
-from beatwatch.plans import scoring, training
+from beatwatch.plans import calibrating, promotion, scoring, training
 from beatwatch.plans.layout import Layout
 from beatwatch.session import scratch_folder
 from beatwatch.sources.tables import read_parquet
 
 _PER_RUN = ["model_run"]
 
+# The second half of the feed's months is what a retrained model is tested on.
+_TEST_FROM = date(2026, 3, 1)
+
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which incidents are held out for testing: a fifth of each class, drawn at random."""
@@ -91,6 +96,13 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(_scores(spark, data_dir), _PER_RUN)
 
 
+def recalibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real chance that each probability of each stored run stands for."""
+    layout = Layout(scratch_folder(spark, "calibration"))
+    calibrating.run(spark, datasets.location(data_dir, "score_history"), layout.root)
+    return spark.read.parquet(layout.calibration)
+
+
 def error_rates_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stored run's mistakes are spread over the districts."""
     return evaluation.error_rates(_scores(spark, data_dir), _PER_RUN, "district")
@@ -128,6 +140,14 @@ def backtest_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.backtest_latest_year(datasets.incidents(spark, data_dir))
 
 
+def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old model against one retrained on the updated incidents, and which of them serves."""
+    output = scratch_folder(spark, "promotion")
+    incidents, feed = (datasets.location(data_dir, name) for name in ("incidents", "incident_feed"))
+    promotion.run(spark, incidents, feed, _TEST_FROM, output)
+    return promotion.ModelRegistry(spark, output).decision().drop("version")
+
+
 def forecast_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of each district's last four weeks, beside the real and the naive counts."""
     return forecast.forecast_district_counts(datasets.cleaned(spark, data_dir))

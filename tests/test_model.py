@@ -3,24 +3,29 @@
 import dataclasses
 import math
 from collections import Counter
+from datetime import date
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from beatwatch import datasets, schemas
+from beatwatch import datasets, schemas, session
 from beatwatch.model import audits, evaluation, queries, sampling, validation
 from beatwatch.model.encoding import VECTOR, Encoding
-from beatwatch.model.forest import SeverityModel
+from beatwatch.model.forest import SeverityModel, training_set
 from beatwatch.model.inputs import LEAKING, TARGET, LeakageError, ModelSettings
+from beatwatch.plans import calibrating, promotion
+from beatwatch.plans.layout import Layout
+from beatwatch.sources.batch_tables import BatchTable
 from beatwatch.sources.tables import small_frame
 from tests import made_up
 from tests.compare import assert_same_rows, pairwise_auc
 from tests.made_up import flagged, incident
 
-# A forest that grows quickly; one test below trains the full one.
+# A forest that grows quickly; test_full_models trains the real one.
 QUICK = ModelSettings(trees=12, max_depth=5)
 SCORE = ["actual_target", "predicted_probability"]
 
@@ -115,6 +120,26 @@ def test_the_model_finds_a_planted_pattern_in_rows_it_has_not_seen(tested):
     assert importances == sorted(importances, key=lambda row: -row.importance)
 
 
+def test_one_hot_slots_reach_the_trees_as_categories(tested):
+    """Spark samples the split points of other slots, and so would miss a rare category."""
+    slot = tested.model.encoding.slot_names.index("cat__district_1")
+    splits = tested.model.forest.toDebugString
+    assert f"feature {slot} in {{" in splits and f"feature {slot} <=" not in splits
+
+
+@pytest.mark.parametrize("others", [0, 50_000])
+def test_a_pattern_makes_the_same_examples_in_a_table_of_any_size(spark, others):
+    rows = spark.range(6 + others).selectExpr("int(id < 6) AS crime_hour", f"int(id < 3) {TARGET}")
+    with training_set(rows, ModelSettings(features=("crime_hour",), categorical=())) as prepared:
+        examples = prepared.examples.where("severe > 0").select("mild", "severe").collect()
+    assert_same_rows(examples, [(1.0, 1.0)] * 3)
+
+
+def test_the_limit_on_categories_is_a_setting(learnable, configured):
+    with configured({session.MAX_CATEGORIES: "3"}), pytest.raises(ValueError, match="categories"):
+        Encoding.fit(learnable)
+
+
 def test_metrics_count_the_held_out_predictions(tested):
     rows = tested.predictions.collect()
     cells = Counter((row.actual_target, row.predicted_target) for row in rows)
@@ -201,18 +226,37 @@ def test_a_backtest_learns_from_earlier_years_only(learnable):
     assert validation.backtest_latest_year(latest, QUICK).collect() == []
 
 
-def test_the_full_model_is_an_early_warning_on_the_sample_data(spark, small_data):
-    rows = queries.model_metrics_report(spark, small_data).collect()
-    assert len(rows) == 1
-    assert rows[0].recall >= 0.85
-    assert rows[0].precision > rows[0].test_positives / rows[0].test_rows
-
-
-def test_the_full_model_ranks_new_deliveries_better_than_the_hour_alone(spark, small_data):
-    scored = queries.score_new_incidents(spark, small_data).collect()
-    deliveries = datasets.deliveries(spark, small_data).collect()
-    assert_same_rows(
-        (row[:3] for row in scored), ((row.delivery_id, row.id, row[TARGET]) for row in deliveries)
-    )
-    baseline = pairwise_auc((row[TARGET], row.high_risk_time) for row in deliveries)
-    assert pairwise_auc([row[name] for name in SCORE] for row in scored) > baseline + 0.05
+def test_a_stopped_retraining_leaves_the_served_model_in_place(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("Stopped")
+
+    truth = made_up.learnable_incidents(900)
+    incidents = made_up.write(tmp_path / "old.parquet", [row | {"district": 9} for row in truth])
+    corrections = [made_up.delivery(row["id"], **row) for row in truth]
+    feed = made_up.write(tmp_path / "feed.parquet", corrections, schemas.FEED)
+    arguments = spark, incidents, feed, date(2024, 6, 1), str(tmp_path)
+    assert promotion.run(*arguments, settings=QUICK).details["serving"] == "candidate"
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(BatchTable, "replace", stop)
+        promotion.run(*arguments, settings=ModelSettings(trees=1, max_depth=1))
+
+    registry = promotion.ModelRegistry(spark, str(tmp_path))
+    serving = registry.serving()
+    assert serving.forest.getNumTrees == 12 and "cat__district_1" in serving.encoding.slot_names
+    assert "cat__district_9" in registry.load("1-incumbent").encoding.slot_names
+
+
+def test_calibration_is_the_best_fit_that_never_falls(spark, hostile_data, tmp_path, either_scale):
+    report = calibrating.run(spark, datasets.location(hostile_data, "score_history"), str(tmp_path))
+    mapping = spark.read.parquet(Layout(tmp_path).calibration).collect()
+    for run in {row.model_run for row in mapping}:
+        steps = sorted(row for row in mapping if row.model_run == run)
+        rows, hits = (np.cumsum([0, *(step[at] for step in steps)]) for at in (2, 3))
+        for at, step in enumerate(steps):
+            spans = [total[at + 1 :] - total[: at + 1, None] for total in (hits, rows)]
+            assert step.calibrated_probability == pytest.approx(np.divide(*spans).min(axis=1).max())
+
+    scored = spark.read.parquet(Layout(tmp_path).calibrated).collect()
+    assert len(scored) == report.shapes["predictions"].rows == sum(row.row_count for row in mapping)
+    positives = sum(row.actual_target for row in scored)
+    assert sum(row.calibrated_probability for row in scored) == pytest.approx(positives)
