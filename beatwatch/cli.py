@@ -7,7 +7,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -15,16 +15,20 @@ from pyspark.sql import SparkSession
 from beatwatch import catalog
 from beatwatch.model.inputs import DEFAULT_SETTINGS
 from beatwatch.plans import (
+    calibrating,
     chains,
     cleaning,
     export,
     features,
+    harmonizing,
     ingestion,
     loading,
+    promotion,
     refresh,
     scoring,
     training,
     upsert,
+    versioning,
 )
 from beatwatch.plans.common import Report
 from beatwatch.rules import RiskRules
@@ -49,15 +53,23 @@ JOBS: dict[str, Callable[..., Report]] = {
     "features": features.run,
     "train": training.run,
     "export": export.run,
+    "run-dumps": chains.run_dumps,
+    "load-dumps": loading.load_dumps,
+    "harmonize": harmonizing.run,
     "run-downloads": chains.run_downloads,
     "check-files": loading.check,
     "load": loading.run,
     "quarantine": cleaning.quarantine,
     "fit": training.fit_all,
     "score": scoring.run,
+    "retrain": promotion.run,
+    "calibrate": calibrating.run,
     "upsert": upsert.run,
+    "fold": upsert.fold,
     "snapshot": upsert.snapshot,
     "refresh": refresh.run,
+    "history": versioning.run,
+    "restore": versioning.restore,
     "stream-clean": runs.clean_feed,
     "stream-downloads": runs.download_summaries,
     "stream-hourly": runs.hourly_counts,
@@ -80,11 +92,13 @@ def _read_rules(path: str) -> RiskRules:
 _ARGUMENTS = {
     "source": {"help": "the publisher's table, as Parquet or CSV"},
     "downloads": {"help": "the table of downloaded files"},
+    "dumps": {"help": "a CSV file, a folder of them, or a table with one in each row"},
     "raw": {"help": "the raw extract, as Parquet or CSV"},
     "incidents": {"help": "the raw extract, as Parquet"},
     "cleaned": {"help": "the cleaned table, as Parquet or CSV"},
     "features": {"help": "the feature table, as Parquet or CSV"},
     "predictions": {"help": "a table of predictions, as Parquet or CSV"},
+    "scores": {"help": "the stored predictions of model runs"},
     "feed": {"help": "the table of deliveries"},
     "inbox": {"help": "the folder in which Parquet files land"},
     "model": {"help": "a saved model"},
@@ -93,6 +107,9 @@ _ARGUMENTS = {
     "output": {"help": "the folder below which the job keeps its tables"},
     "first_year": {"type": int, "help": "the first year to take"},
     "since": {"type": date.fromisoformat, "help": "skip deliveries received before this day"},
+    "test_from": {"type": date.fromisoformat, "help": "the first day to test on"},
+    "time": {"type": datetime.fromisoformat, "help": "a local time, as in 2026-02-01T00:00"},
+    "keep_split": {"action": "store_true", "help": "also store both sides of the split"},
     "cap": {"type": int, "help": "take only this many of the earliest rows"},
     "lenient": {"action": "store_true", "help": "accept looser dates; Monday is weekday 1"},
     "resume": {"action": "store_true", "help": "skip the stages that an earlier run finished"},

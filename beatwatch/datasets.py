@@ -10,6 +10,8 @@ from beatwatch.model.inputs import FEATURES, TARGET
 from beatwatch.operators.cleaning import clean
 from beatwatch.operators.deliveries import usable_deliveries
 from beatwatch.operators.features import build_features, with_flags
+from beatwatch.reports.cities import CityExtract
+from beatwatch.sources import dumps, neighbours
 from beatwatch.sources.tables import read_parquet
 
 TABLES = {
@@ -20,6 +22,10 @@ TABLES = {
     "score_history": schemas.SCORE_HISTORY,
     "community_areas": schemas.COMMUNITY_AREAS,
     "severity_schemes": schemas.SEVERITY_SCHEMES,
+    "west_dumps": schemas.DUMPS,
+    "north_reports": schemas.NORTH_REPORTS,
+    "south_cases": schemas.SOUTH_CASES,
+    "offence_codes": schemas.OFFENCE_CODES,
 }
 
 
@@ -48,3 +54,18 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable deliveries of the feed, each once, with the model's inputs and its target."""
     return usable_deliveries(table(spark, data_dir, "incident_feed"), ["id", *FEATURES, TARGET])
+
+
+def cities(spark: SparkSession, data_dir: str) -> list[CityExtract]:
+    """The extracts of the central city and of its three neighbours."""
+    central, west, north, south, codes = (
+        table(spark, data_dir, name)
+        for name in ("incidents", "west_dumps", "north_reports", "south_cases", "offence_codes")
+    )
+    loaded = dumps.good_records(dumps.parse_dumps(dumps.from_table(west)))
+    return [
+        CityExtract("central", central, lenient_dates=True),
+        CityExtract("west", loaded.select("file_id", *schemas.RAW.names), lenient_dates=True),
+        CityExtract("north", neighbours.north_incidents(north, codes)),
+        CityExtract("south", neighbours.south_incidents(south, codes)),
+    ]

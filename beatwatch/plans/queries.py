@@ -4,6 +4,7 @@ Each runs its job into a fresh place in the shared folder and returns what the j
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatwatch import datasets, schemas
 from beatwatch.operators import extracts
@@ -14,17 +15,19 @@ from beatwatch.plans import (
     cleaning,
     export,
     features,
+    harmonizing,
     ingestion,
     loading,
     refresh,
     training,
     upsert,
+    versioning,
 )
 from beatwatch.plans.common import read_published
 from beatwatch.plans.layout import Layout
 from beatwatch.reports.summaries import RISK_BY_DISTRICT
 from beatwatch.session import scratch_folder
-from beatwatch.sources import downloads
+from beatwatch.sources import downloads, dumps
 from beatwatch.sources.tables import read_parquet, read_raw, write_parquet
 
 
@@ -48,6 +51,20 @@ def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, layout.raw, downloads.LOADED)
 
 
+def load_csv_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table of CSV files that other tools saved, with unreadable values counted."""
+    layout = _fresh_layout(spark, "dumps")
+    loading.load_dumps(spark, datasets.location(data_dir, "west_dumps"), layout.root)
+    return read_parquet(spark, layout.raw, dumps.LOADED)
+
+
+def harmonize_city_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable incidents of four cities, in one layout and under one set of offence names."""
+    layout = _fresh_layout(spark, "cities")
+    harmonizing.run(spark, data_dir, layout.root)
+    return read_parquet(spark, layout.cities, harmonizing.COMMON)
+
+
 def clean_and_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of the strict cleaning job, which also writes the curated summaries."""
     layout = _fresh_layout(spark, "clean")
@@ -89,7 +106,7 @@ def train_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the training job's split, with the model's verdict on the held-out ones."""
     layout = _fresh_layout(spark, "train")
     write_parquet(datasets.features(spark, data_dir), layout.features)
-    training.run(spark, layout.features, layout.root)
+    training.run(spark, layout.features, layout.root, keep_split=True)
     return spark.read.parquet(layout.split)
 
 
@@ -108,12 +125,23 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.district_overview(spark, layout.root)
 
 
+def run_chain_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's figures and alerts after the whole chain on CSV dumps, cleaned leniently."""
+    layout = _fresh_layout(spark, "chain")
+    chains.run_dumps(spark, datasets.location(data_dir, "west_dumps"), layout.root, lenient=True)
+    overview = export.district_overview(spark, layout.root)
+    loose = export.loosely_dated(spark, layout.root).withColumnRenamed("district", "dated_in")
+    joined = overview.join(loose, F.expr("district <=> dated_in"))
+    return joined.select(*overview.columns[:2], "lenient_rows", *overview.columns[2:])
+
+
 def upsert_incident_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table with the whole feed merged in."""
     store = upsert.IncidentStore(spark, scratch_folder(spark, "upsert"))
     store.begin_with(datasets.table(spark, data_dir, "incidents"))
     for batch in _months_with_a_replay(spark, data_dir):
         store.merge(batch)
+    store.fold()
     return store.current()
 
 
@@ -126,6 +154,17 @@ def refresh_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
+def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published version of each delivered incident: when it held, and what it changed."""
+    history = versioning.VersionHistory(spark, scratch_folder(spark, "history"))
+    for batch in _months_with_a_replay(spark, data_dir):
+        history.merge(batch)
+    period = ("valid_from", "valid_to", "is_current")
+    return history.versions().select(
+        "id", "version", "delivery_id", "is_withdrawn", *period, "changed_columns"
+    )
+
+
 def _fresh_layout(spark: SparkSession, label: str) -> Layout:
     return Layout(scratch_folder(spark, label))
 

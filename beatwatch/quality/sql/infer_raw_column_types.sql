@@ -1,4 +1,6 @@
-WITH filled AS (SELECT *, value AS date FROM {{ csv_values }} WHERE value IS NOT NULL),
+WITH filled AS (
+    SELECT *, value AS date FROM {{ raw_files | csv_files | csv_values }} WHERE value IS NOT NULL
+),
 typed AS (
     SELECT file_id, column_name, count(*) AS n,
            CASE WHEN bool_and(regexp_full_match(value, '-?\d+')) THEN 'integer'
@@ -10,7 +12,8 @@ typed AS (
     GROUP BY file_id, column_name
 ),
 expected AS (
-    SELECT file_id, unnest(required) AS column_name FROM {{ csv_files }} WHERE status = 'ok'
+    SELECT file_id, unnest(required) AS column_name
+    FROM {{ raw_files | csv_files }} WHERE status = 'ok'
 )
 SELECT column_name,
        coalesce(kind, 'empty') AS inferred_type,

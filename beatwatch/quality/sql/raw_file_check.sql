@@ -6,4 +6,4 @@ SELECT file_id,
        END AS missing_columns,
        coalesce(n, 0) AS good_records,
        if(status = 'ok', len(records) - good_records, 0) AS bad_records
-FROM {{ csv_files }} LEFT JOIN good USING (file_id)
+FROM {{ raw_files | csv_files }} LEFT JOIN good USING (file_id)

@@ -31,6 +31,7 @@ class CityExtract:
         date_pattern: The Spark datetime pattern of its dates, if they are text in another layout.
         true_words: How its flags say yes.
         offences: The standard name for each offence that it calls differently.
+        lenient_dates: Whether dates in the standard layout may also be in its looser forms.
     """
 
     city: str
@@ -39,9 +40,10 @@ class CityExtract:
     date_pattern: str | None = None
     true_words: tuple[str, ...] = DEFAULT_RULES.true_words
     offences: Mapping[str, str] = field(default_factory=dict)
+    lenient_dates: bool = False
 
-    def to_raw(self) -> DataFrame:
-        """The extract in the typed raw schema, behind a ``city`` column."""
+    def to_raw(self, *carried: Column) -> DataFrame:
+        """The extract in the typed raw schema, behind a ``city`` column and before ``carried``."""
         essential = [self.columns.get(name, name) for name in _ESSENTIAL]
         schemas.require_columns(
             self.rows, dict.fromkeys([*essential, *self.columns.values()]), self.city
@@ -58,7 +60,7 @@ class CityExtract:
         }
         raw["date"] = once(raw["date"])
         named = (value.alias(name) for name, value in raw.items())
-        return self.rows.select(F.lit(self.city).alias("city"), *named)
+        return self.rows.select(F.lit(self.city).alias("city"), *named, *carried)
 
     def _column(self, name: str) -> Column:
         own = self.columns.get(name, name)
@@ -73,7 +75,7 @@ class CityExtract:
             epoch = F.lit("1970-01-01").cast("timestamp_ntz")
             return epoch + F.unix_micros(instant) * F.expr("INTERVAL 0.000001 SECOND")
         is_text = self.rows.select(date).schema[0].dataType == schemas.TEXT
-        return parse_time(date) if is_text else date
+        return parse_time(date, self.lenient_dates) if is_text else date
 
     def _offence(self) -> Column:
         offence = self._column("primary_type").cast("string")
@@ -83,17 +85,17 @@ class CityExtract:
         return F.coalesce(F.try_element_at(standard, offence), offence)
 
 
-def combine(extracts: Sequence[CityExtract]) -> DataFrame:
+def combine(extracts: Sequence[CityExtract], *carried: Column) -> DataFrame:
     """All cities' incidents in one raw table."""
-    return functools.reduce(DataFrame.unionByName, (extract.to_raw() for extract in extracts))
+    return functools.reduce(DataFrame.unionByName, (each.to_raw(*carried) for each in extracts))
 
 
 def compare_cities(extracts: Sequence[CityExtract], rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """One row per city: volume, severity and risk under the same rules.
 
     Place codes mean nothing across cities, so frequencies are counted within each. They make
-    ``avg_risk_score`` grow with a city's size; ``avg_base_risk`` leaves them out and is the
-    figure to compare.
+    ``avg_risk_score`` grow with a city's size, and with its ``area_coverage``, the share of its
+    incidents that have an area. ``avg_base_risk`` leaves them out and is the figure to compare.
     """
     incidents = with_flags(clean(combine(extracts), rules), rules)
     day = day_number("date_ts")
@@ -102,7 +104,10 @@ def compare_cities(extracts: Sequence[CityExtract], rules: RiskRules = DEFAULT_R
     )
     scored = with_risk_points(cells, within=["city"], rules=rules)
     cities = scored.groupBy("city").agg(
-        *summed_totals(scored), F.min("first").alias("first"), F.max("last").alias("last")
+        *summed_totals(scored),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.expr("sum(if(community_area IS NULL, 0, crime_count)) AS in_areas"),
     )
 
     count = F.col("crime_count")
@@ -116,6 +121,7 @@ def compare_cities(extracts: Sequence[CityExtract], rules: RiskRules = DEFAULT_R
         *measures("avg_severity", "high_severity_rate", "night_rate", "arrest_rate"),
         rounded_ratio(base_points, count * POINTS_PER_RISK_UNIT, 3).alias("avg_base_risk"),
         *measures("avg_risk_score"),
+        rounded_ratio("in_areas", count, 3).alias("area_coverage"),
     )
     names = list(dict.fromkeys(extract.city for extract in extracts))
     return for_every(figures, "city", names, crime_count=0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatwatch import datasets
-from beatwatch.reports import panels, rankings, severity, summaries, trends
+from beatwatch.reports import cities, panels, rankings, severity, summaries, trends
 
 
 def crime_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +146,8 @@ def severity_scheme_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each alternative scheme of tiers would do to each district's figures."""
     schemes = datasets.table(spark, data_dir, "severity_schemes")
     return severity.scheme_comparison(datasets.cleaned(spark, data_dir), schemes)
+
+
+def multi_city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four cities' volume, severity and risk under the same rules."""
+    return cities.compare_cities(datasets.cities(spark, data_dir))

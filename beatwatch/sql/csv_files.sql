@@ -14,7 +14,7 @@ WITH cut AS (
                        FOR field IN regexp_extract_all(line, '("([^"]|"")*"|[^",]*),', 1)]
             END FOR line IN closed IF line <> ','] AS records,
            coalesce(records[1], []) AS header
-    FROM raw_files
+    FROM $input
 )
 SELECT file_id, required, header, records[2:] AS records,
        CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'

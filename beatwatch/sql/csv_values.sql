@@ -2,7 +2,7 @@
 WITH lines AS (
     SELECT file_id, required, header,
            unnest(records) AS record, generate_subscripts(records, 1) AS number
-    FROM {{ csv_files }}
+    FROM $input
     WHERE status = 'ok'
 )
 SELECT file_id, number, column_name, record[list_position(header, column_name)] AS value

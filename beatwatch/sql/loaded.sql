@@ -1,7 +1,7 @@
 -- The good records of the accepted downloads.
 WITH records AS (
     SELECT file_id, map(list(column_name), list(value)) AS field
-    FROM {{ csv_values }}
+    FROM {{ raw_files | csv_files | csv_values }}
     GROUP BY file_id, number
     HAVING bool_and(CASE
         WHEN value IS NULL THEN column_name <> 'id'

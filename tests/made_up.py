@@ -5,7 +5,7 @@ import io
 import math
 import random
 from collections.abc import Iterable, Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -199,6 +199,22 @@ def hostile_tables() -> dict[str, list[dict]]:
                 ("", "HOMICIDE", None),
             ]
         ],
+        "west_dumps": _dumps(chance),
+        "north_reports": _north_reports(chance),
+        "south_cases": _south_cases(chance),
+        "offence_codes": [
+            {"city": city, "code": code, "primary_type": offence}
+            for city, code, offence in [
+                *[("north", "001", "THEFT")] * 2,
+                ("north", "002", "robbery"),
+                ("north", "002", "ROBBERY"),
+                ("north", "003", None),
+                ("north", None, "ARSON"),
+                ("south", "001", "BURGLARY"),
+                ("south", "001", None),
+                ("South", "002", "THEFT"),
+            ]
+        ],
     }
 
 
@@ -270,6 +286,45 @@ def _downloads(chance: random.Random) -> list[dict]:
     return files + [download(50, bodies[1], 503), download(51, bodies[1], None)]
 
 
+def _dumps(chance: random.Random) -> list[dict]:
+    numbers = ["7.0", "007", "-7.00", "7.", "7.5", " 7", "n/a", "nan", "1e-05", "5.07E+09", "1e999"]
+    numbers += [2**31, f"{2**63 - 1}.0", "٧"]
+    rows = [incident(**{name: text}) for name in ("id", "beat", "latitude") for text in numbers]
+    return [*_downloads(chance), download(99, csv_text(rows, ["", *schemas.RAW.names]))]
+
+
+def _north_reports(chance: random.Random) -> list[dict]:
+    choices = {
+        "report_no": range(100),
+        "occurred_on": [date(2024, 3, 10)] * 5 + [date.min, date.max, None],
+        "occurred_hhmm": [0, 5, 230, 230, 915, 2359, 2400, 1275, -1, 2**31 - 1, None],
+        "code": ["001", "002"] * 4 + ["003", "1", " 001", None],
+        "premises": ["PARK", None],
+        "outcome": ["ARREST", "NO ARREST", "arrest", None],
+        "precinct": [1, None],
+        "neighbourhood": [7, None],
+        "position": [{"lat": 1.5, "lon": -2.0}] * 8 + [{"lat": NAN, "lon": 0.0}, {}, None],
+    }
+    return [{name: chance.choice(values) for name, values in choices.items()} for _ in range(200)]
+
+
+def _south_cases(chance: random.Random) -> list[dict]:
+    charges = [{"code": "001", "arrested": flag} for flag in (True, False, None)]
+    choices = {
+        "occurred_ms": [0, -1, 1_710_048_600_123, 253_402_311_599_999, 253_402_311_600_000]
+        + [-62_135_586_000_000, -62_135_586_000_001, 2**63 - 1, None],
+        "charges": [charges, charges[:1] * 2, [{"code": "002"}, None, {}], [], None],
+        "setting": ["PARK", None],
+        "sector": [1, None],
+        "lat_e6": [33_123_457, -1, 0, None],
+        "lon_e6": [-(2**31), 7],
+    }
+    return [
+        {"case_id": id} | {name: chance.choice(values) for name, values in choices.items()}
+        for id in range(150)
+    ]
+
+
 def _feed(chance: random.Random) -> list[dict]:
     rows = []
     for number in range(300):

@@ -3,8 +3,9 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from beatwatch import schemas
+from beatwatch import catalog, schemas
 from beatwatch.reports.cities import CityExtract, compare_cities
 from tests.compare import assert_same_rows
 from tests.made_up import frame, incident
@@ -63,6 +64,15 @@ def test_cities_are_scored_on_their_own_frequencies(spark):
     ]
 
 
+def test_the_comparison_counts_the_common_table_and_shows_who_has_areas(spark, tiny_data):
+    common = catalog.QUERIES["harmonize_city_extracts"](spark, tiny_data).groupBy("city")
+    expected = common.agg(F.count("*"), F.round(F.count("community_area") / F.count("*"), 3))
+    compared = catalog.QUERIES["multi_city_comparison"](spark, tiny_data)
+    found = compared.select("city", "crime_count", "area_coverage").collect()
+    assert_same_rows(found, expected.collect())
+    assert [row.city for row in found if row.area_coverage == 0] == ["south"]
+
+
 def test_a_city_without_coordinates_is_refused(spark):
     with pytest.raises(schemas.SchemaError, match="Westby lacks required columns: latitude"):
         CityExtract("Westby", frame(spark, [incident()]).drop("latitude")).to_raw()

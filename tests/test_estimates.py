@@ -159,7 +159,10 @@ def test_the_map_sample_is_fair_to_copies_and_repeats_itself(spark, tmp_path, co
         "backtest_latest_year",
         "forecast_district_counts",
         "map_point_sample",
+        "recalibrate_probabilities",
+        "retrain_and_promote_model",
         "run_all_stages",
+        "run_chain_from_dumps",
         "score_new_incidents",
         "stratified_split",
         "stream_model_alerts",

@@ -2,9 +2,10 @@
 
 import csv
 import json
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
+import pandas
 import pytest
 
 from beatwatch import catalog, cli, datasets, schemas
@@ -12,6 +13,7 @@ from beatwatch.model.inputs import FEATURES, ModelSettings
 from beatwatch.plans import chains, cleaning, export, features, refresh, training, upsert
 from beatwatch.plans.common import Report
 from beatwatch.plans.layout import Layout
+from beatwatch.plans.versioning import VersionHistory
 from beatwatch.reports import summaries
 from beatwatch.sources import tables
 from beatwatch.sources.batch_tables import BatchTable
@@ -169,12 +171,68 @@ def test_training_skips_unlabelled_rows_and_outlives_its_importances(
     def fail(*_):
         raise OSError("No space left")
 
-    monkeypatch.setattr(training, "write_importances", fail)
     rows = datasets.features(spark, hostile_data).replace(1, None, ["high_severity_target"])
     tables.write_parquet(rows, str(tmp_path / "features"))
-    report = training.run(spark, str(tmp_path / "features"), str(tmp_path), ModelSettings(trees=2))
-    assert "importances" not in report.shapes and "predictions" in report.shapes
-    assert report.shapes["split"].rows == rows.where("high_severity_target = 0").count()
+    arguments = spark, str(tmp_path / "features"), str(tmp_path), ModelSettings(trees=2)
+    first = training.run(*arguments, keep_split=True)
+    assert first.shapes["split"].rows == rows.where("high_severity_target = 0").count()
+    assert read_lines(Layout(tmp_path).importances)
+
+    monkeypatch.setattr(training, "write_importances", fail)
+    second = training.run(*arguments)
+    assert "No space" in second.details["importances_failed"] and "predictions" in second.shapes
+    assert read_lines(Layout(tmp_path).importances) == [] and second.shapes["split"].rows == 0
+
+
+def test_a_pandas_copy_is_cleaned_like_the_table_itself(spark, command, tiny_data, tmp_path):
+    table = pandas.read_parquet(datasets.location(tiny_data, "incidents"))
+    table.to_csv(tmp_path / "copy.csv")
+    assert ".0," in (tmp_path / "copy.csv").read_text()
+    command("clean", tmp_path / "copy.csv", tmp_path / "output")
+    codes = "id", "beat", "district", "ward", "community_area", "year", "latitude"
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "output/cleaned")).select(*codes).collect(),
+        datasets.cleaned(spark, tiny_data).where("primary_type != ''").select(*codes).collect(),
+    )
+
+
+@pytest.mark.parametrize("name, first_stage", [("run-all", "ingest"), ("run-dumps", "load")])
+def test_a_lenient_chain_accounts_for_every_record_of_a_dump(
+    spark, command, tmp_path, name, first_stage
+):
+    rows = [incident(id, date="2024-03-09 21:15:00", district="7.0") for id in range(9)]
+    text = made_up.csv_text([*rows, incident(9, district="7.5", ward="n/a")])
+    shifted = made_up.csv_text([incident(10)]).splitlines()[1].replace("BICYCLE", "BIKE, RED")
+    (tmp_path / "dump.csv").write_text(text + shifted)
+    at = Layout(tmp_path / "output")
+
+    loaded = command(name, tmp_path / "dump.csv", at.root, "--lenient", "--trees", 2)["stages"]
+    unreadable = loaded[first_stage]["unreadable_values"]
+    assert {column for column, count in unreadable.items() if count} == {"district", "ward"}
+    assert loaded[first_stage]["shapes"]["bad_records"]["rows"] == 1
+    [bad] = spark.read.parquet(at.bad_records).collect()
+    assert (bad.record_number, bad.record, bad.reason) == (11, shifted, "field_count")
+    assert dict(export.loosely_dated(spark, at.root).collect()) == {7: 9, None: 0}
+
+
+def test_harmonizing_accounts_for_what_it_drops(spark, command, tmp_path):
+    report = {"report_no": 1, "occurred_on": date(2024, 1, 3), "position": {"lat": 1, "lon": 2}}
+    readings = [(915, "001"), (2400, "001"), (915, "1"), (5, "1")]
+    given = {
+        "incidents": [incident(date="2024-01-03"), incident(latitude=None)],
+        "north_reports": [report | {"occurred_hhmm": at, "code": code} for at, code in readings],
+        "offence_codes": [{"city": "north", "code": "001", "primary_type": "ROBBERY"}],
+    }
+    at = Layout(tmp_path / "output")
+    told = command("harmonize", made_up.write_folder(tmp_path / "data", given), at.root)
+    assert told["kept"] == {"central": 1, "west": 0, "north": 1, "south": 0}
+    assert told["dropped"] == {"central": 1, "west": 0, "north": 3, "south": 0}
+    assert read_lines(at.unknown_codes) == [{"city": "north", "code": "1", "incidents": "2"}]
+    dropped = spark.read.parquet(at.dropped_from_cities)
+    [untimed] = dropped.where("reasons = 'no_real_time'").collect()
+    assert json.loads(untimed.published)["occurred_hhmm"] == 2400
+    kept = spark.read.parquet(at.cities).where("city = 'north'").first()
+    assert (kept.date_ts, kept.severity_score) == (datetime(2024, 1, 3, 9, 15), 3)
 
 
 class TestStages:
@@ -251,6 +309,7 @@ def test_the_merged_store_feeds_the_cleaning_job(command, tmp_path):
     revised = [withdrawal(1, 1), delivery(2, 2, primary_type="ARSON")]
     feed = made_up.write(tmp_path / "feed.parquet", revised, schemas.FEED)
     command("upsert", incidents, feed, tmp_path)
+    assert command("fold", tmp_path) == {"folded_ranges": 1}
     command("snapshot", tmp_path)
     command("clean", tmp_path / "raw", tmp_path)
     assert read_lines(tmp_path / "curated/crime_by_type") == [
@@ -287,3 +346,21 @@ def test_a_refresh_that_stops_between_its_tables_is_completed_by_the_next(
     restarted = refresh.LiveRiskSummary(spark, str(tmp_path))
     restarted.merge(frame(spark, [delivery(2, 9, primary_type="ROBBERY")], schemas.FEED))
     assert_same_rows(restarted.read().collect(), [(1, 4, 0.758, 0.25, 2)])
+
+
+def test_a_late_version_takes_its_place_and_turns_a_repeat_into_a_change(spark, tmp_path):
+    def versions():
+        shown = "delivery_id", "day(valid_to)", "is_current", "changed_columns"
+        return list(map(tuple, history.versions().orderBy("version").selectExpr(*shown).collect()))
+
+    history = VersionHistory(spark, str(tmp_path))
+    first = [delivery(1, 7, version=2), delivery(2, 7, version=6), withdrawal(3, 7, version=9)]
+    history.merge(frame(spark, first, schemas.FEED))
+    assert [version[:3] for version in versions()] == [(1, 9, False), (3, None, True)]
+    late = delivery(4, 7, version=4, ward=8, year=None)
+    history.merge(frame(spark, [late, first[0]], schemas.FEED))
+    changed = "ward,year"
+    assert versions()[:3] == [(1, 4, False, None), (4, 6, False, changed), (2, 9, False, changed)]
+
+    stood = [history.as_of(datetime(2024, 1, day)).select("ward").collect() for day in (1, 4, 6, 9)]
+    assert stood == [[], [(8,)], [(3,)], []]
