@@ -34,7 +34,8 @@ def audit_conversations(examples: DataFrame, codec: ChatCodec) -> DataFrame:
     restored = examples.select(
         *_PLACE, F.col("formatted").alias("text"), "token_ids", "loss_mask"
     ).mapInArrow(functools.partial(_restore, codec), from_arrow_schema(_RESTORED))
-    digests = {name: F.expr(f"if(is_whole, sha2({name}, 256), {name})") for name in ("turns", "loss")}
+    texts = ("turns", "loss")
+    digests = {name: F.expr(f"if(is_whole, sha2({name}, 256), {name})") for name in texts}
     pieces = frames.store(restored.withColumns(digests), "chat-audit")
 
     divided = pieces.where("NOT is_whole")

@@ -190,7 +190,7 @@ def _seeds(settings: SeedSettings, sieve: Broadcast | None, texts: pa.Array) ->
 
 def _bloom_filter(tests: Pinned) -> np.ndarray:
     cell_bits = min((_CELLS_PER_SEED * tests.rows + 1).bit_length(), _MAX_CELL_BITS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {field}) & 63))" for field in _BIT_FIELDS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in _BIT_FIELDS)
     cell = F.shiftrightunsigned("seed", 64 - cell_bits)
     cells, contents = tests.frame.groupBy(cell).agg(F.bit_or(F.expr(bits))).toArrow().columns
     sieve = np.zeros(2**cell_bits, np.uint64)

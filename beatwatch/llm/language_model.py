@@ -63,7 +63,8 @@ class GibbsSettings:
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.burn_in, self.seed) < 0 or min(self.samples, self.strength, self.cell_bytes) <= 0:
+        amounts = self.samples, self.strength, self.cell_bytes
+        if min(self.burn_in, self.seed) < 0 or min(amounts) <= 0:
             raise ValueError("Samples, strength and cells must be positive, and nothing negative")
 
 
@@ -97,7 +98,8 @@ def score_documents(
     """
     rows = docs.select(frames.doc_id(), held_out.eqNullSafe(True).alias("held_out"), "text")
     rows = rows.withColumn("text", frames.text_or_empty())
-    grid = Grid.holding(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0, settings.cell_bytes)
+    text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    grid = Grid.holding(text_bytes, settings.cell_bytes)
     with ExitStack() as cleanup:
 
         def settled(unplaced: DataFrame) -> DataFrame:
@@ -168,7 +170,7 @@ def _sample(
 
 
 def _count_pairs(grid: Grid, number: int, topics: Topics) -> Iterator[Block]:
-    """Tell the slices of a cell's words. Keep the pairs whose seating is open: the repeated ones."""
+    """Tell the slices of a cell's words. Keep the repeated pairs, whose seating is open."""
     cell = bigram_grid.merge_pairs(topics["pairs"])
     repeated = cell.counts > 1
     state = {"counts": cell.counts[repeated]}
@@ -199,7 +201,8 @@ def _count_words(number: int, topics: Topics) -> Iterator[Block]:
             state[role][at] += block.array("pairs")
             if role == "word":
                 state["counts"][at] += block.array("counts")
-            gaps = pack(all=np.diff(at, prepend=0), open=np.diff(at[block.array("open")], prepend=0))
+            routes = {"all": at, "open": at[block.array("open")]}
+            gaps = pack(**{name: np.diff(route, prepend=0) for name, route in routes.items()})
             yield Block(number, f"{role} route", block.origin, gaps)
     sizes = {"tokens": float(state["counts"].sum()), "words": float(np.sum(state["counts"] > 0))}
     yield Block(number, "slice", number, pack(**state), sizes | _rare(state["word"]))
@@ -258,7 +261,8 @@ def _publish_words(number: int, topics: Topics) -> Iterator[Block]:
     """Send each cell the counts of all its words, and their tables in every sample."""
     counts = topics["slice"][0].array("counts")
     for role, names in (("context", ["context"]), ("word", ["word", "parent"])):
-        facts = {name: np.array([each.array(name) for each in topics["word sample"]]) for name in names}
+        samples = topics["word sample"]
+        facts = {name: np.array([sample.array(name) for sample in samples]) for name in names}
         for cell, at in _routes(topics, role, "all").items():
             chosen = {name: values[:, at] for name, values in facts.items()}
             yield Block(cell, role, number, pack(counts=counts[at], **chosen))

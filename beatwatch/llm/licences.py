@@ -5,7 +5,7 @@ it unknown. It learns from the templates, worn down and set among real prose, ag
 and that prose itself. Held-out examples then calibrate its confidence and its readiness to say
 unknown. A prediction is confirmed only if the paragraph holds most of a template of that family.
 
-The model is a literal in the plan, of a size that the templates bound, so scanning shuffles no text.
+The model is a literal in the plan, of a size that the templates bound, so no text is shuffled.
 """
 
 import itertools
@@ -197,7 +197,8 @@ def _examples(
     max_background: int,
 ) -> DataFrame:
     """Rows of ``label``, ``grams`` and ``held_out``."""
-    drawn = docs.where(frames.uniform(F.col("doc_id"), F.col("text")) * docs.count() < max_background)
+    draw = frames.uniform(F.col("doc_id"), F.col("text"))
+    drawn = docs.where(draw * docs.count() < max_background)
     lines = drawn.select(F.explode(F.split(frames.text_or_empty(), "\n")).alias("text"))
     sample = lines.distinct().orderBy(F.xxhash64("text"), "text").limit(max_background)
     prose = _paragraphs(sample, "\n").where(~_echoes(templates, 3))
@@ -240,7 +241,7 @@ def _log_probability(logits: Column, index: Column) -> Column:
 
 def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
     """Take the temperature, and the shift of the unknown class, with the best held-out log loss."""
-    adjusted = F.expr("transform(logits, (logit, at) -> logit / temperature + if(at = 0, shift, 0))")
+    adjusted = F.expr("transform(logits, (logit, at) -> logit / temperature + shift * int(at = 0))")
     temperature, shift, _ = (
         held_out.select("label", once(model.logits(F.col("grams"))).alias("logits"))
         .withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))

@@ -28,6 +28,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(location(data_dir, name))
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as formatted text, token ids and loss masks."""
+    turns = table(spark, data_dir, "conversations")
+    return chat.format_conversations(turns, chat.ChatCodec.load(spark))
+
+
 def formatted_chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and report what is read back from the text and from the loss mask."""
     codec = chat.ChatCodec.load(turns.sparkSession)
@@ -41,7 +47,7 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix with the weights 1, 2, 3, 1, ... takes of each document, and where to."""
+    """The words that a mix with the weights 1, 2, 3 in turn takes of each document."""
     sized = mixing.size_documents(table(spark, data_dir, "documents"))
     mix = mixing.plan_mix(sized, mixing.cyclic_weights(sized))
     places = F.sort_array(F.collect_list(F.struct("shard", "position"))).alias("places")
@@ -120,3 +126,17 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = line_dedup.remove_repeated_lines(table(spark, data_dir, "documents"))
     kept = F.sha2(frames.text_or_empty(), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", kept)
+
+
+QUERIES = (
+    quality_verdicts,
+    duplicate_classes,
+    deduplicated_lines,
+    contaminated_documents,
+    document_licences,
+    document_perplexities,
+    source_mix,
+    document_shards,
+    chat_examples,
+    archived_pages,
+)

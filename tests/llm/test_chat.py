@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from beatwatch.llm import queries
+from beatwatch.llm.__main__ import main
 from beatwatch.llm.chat import ChatCodec, ChatTemplate, format_conversations, mask_tokens
 from beatwatch.llm.chat_audit import audit_conversations
 from tests.compare import assert_same_rows
@@ -105,3 +106,9 @@ def test_unsafe_templates_are_refused(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert queries.formatted_chat_digests(turns(spark, [])).collect() == []
+
+
+def test_the_command_line_writes_the_examples(spark, small_data, tmp_path):
+    main(["chat_examples", small_data, str(tmp_path / "examples")])
+    examples = spark.read.parquet(str(tmp_path / "examples")).collect()
+    assert examples and all(len(row.token_ids) == len(row.loss_mask) for row in examples)

@@ -59,7 +59,8 @@ def test_every_notice_of_the_sample_is_found_and_no_other(spark, small_data, sam
         "MIT": "MIT License",
         "proprietary": "All rights reserved",
     }
-    rows = queries.document_licences(spark, small_data).join(sample("documents"), "doc_id").collect()
+    found = queries.document_licences(spark, small_data)
+    rows = found.join(sample("documents"), "doc_id").collect()
     assert len(rows) == sample("documents").count() and any(row.families for row in rows)
     for row in rows:
         assert row.families == [family for family, mark in marks.items() if mark in row.text]

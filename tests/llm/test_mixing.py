@@ -80,7 +80,8 @@ def test_the_written_mix_has_even_shards_and_ignores_the_order_of_rows(spark, tm
 
 def test_a_source_without_a_weight_gives_nothing(spark):
     docs = documents(spark, [(id, prose(id, 10), source) for id, source in enumerate("abcd")])
-    weights = rows_frame(spark, [("a", 1.0), ("b", 0.0), ("c", None)], "source string, weight double")
+    given = [("a", 1.0), ("b", 0.0), ("c", None)]
+    weights = rows_frame(spark, given, "source string, weight double")
     mix = mixing.plan_mix(mixing.size_documents(docs), weights)
     assert [row.doc_id for row in mix.apply(docs).collect()] == [0, 0, 0]
 
