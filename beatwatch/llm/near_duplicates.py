@@ -8,12 +8,14 @@ checking every pair of every bucket would give, but the pairs are never listed:
    cost in proportion to its size.
 2. In buckets that still hold several classes, a text stays in play only if enough of its shingles
    occur in other classes at all. That dismisses texts that merely share a passage.
-3. What remains is compared across classes, block against block.
+3. What remains is compared across classes, block against block: first against a few blocks of its
+   bucket, and against ever more only while it stays apart.
 
 Texts meet in panels of bounded size, and a panel reports only the links that join two classes.
 """
 
 import functools
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +30,7 @@ from beatwatch.llm.chunks import text_chunks
 from beatwatch.operators.batches import Batches
 from beatwatch.operators.components import connected_components
 from beatwatch.operators.joins import join_lookup
-from beatwatch.operators.materialize import pin
+from beatwatch.operators.materialize import Pinned, pin
 
 # Room for rounding: in an exact similarity, and in a bound that is summed in single precision.
 _EXACT_SLACK, _BOUND_SLACK = 1e-9, 1e-3
@@ -36,6 +38,9 @@ _EXACT_SLACK, _BOUND_SLACK = 1e-9, 1e-3
 # A text counts at least this much towards a block, which so holds some hundreds at most.
 _LEAST_LOAD = 4096
 
+# Each wave of panels reaches this many times as many blocks of a bucket as the one before.
+_WAVE_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class NearSettings:
@@ -87,12 +92,10 @@ def _keepers(docs: DataFrame, settings: NearSettings) -> DataFrame:
     nodes = _sketched_nodes(docs, settings)
     members = _bucket_members(nodes)
     texts = _texts_of(members, nodes, docs)
-    classes = _classes(_leader_panels(members, settings), texts, settings)
-    contested = _contested(_with_class(members.where("node != leader"), classes), texts, settings)
-    labelled = _with_class(nodes.drop("buckets"), classes)
-    if contested is not None:
-        merged = _classes(_block_panels(contested, settings), texts, settings)
-        labelled = _with_class(labelled.withColumn("node", F.col("class")).drop("class"), merged)
+    labelled = nodes.drop("buckets").withColumn("class", F.col("node"))
+    for merged in _mergers(members, texts, settings):
+        labelled = _relabelled(labelled, merged)
+    labelled = frames.store(labelled, "classes")
 
     first = F.struct("first.unnamed", "first.doc_id", "digest", "first.may_repeat")
     totals = labelled.groupBy("class").agg(F.min(first).alias("keeper"), F.expr("sum(rows) rows"))
@@ -100,6 +103,22 @@ def _keepers(docs: DataFrame, settings: NearSettings) -> DataFrame:
     return join_lookup(labelled, shared, ["class"], "inner").select("digest", "keeper")
 
 
+def _mergers(members: DataFrame, texts: DataFrame, settings: NearSettings) -> Iterator[Pinned]:
+    """The classes that each set of panels joins, until no bucket can hold another link."""
+    merged = _classes(_leader_panels(members, settings), texts, settings)
+    yield merged
+    playing = members.where("node != leader").withColumn("class", F.col("node"))
+    for wave in itertools.count(1):
+        playing = _contested(_relabelled(playing, merged), texts, settings)
+        if playing is None:
+            return
+        layouts, reach = _layouts(playing, settings), _WAVE_GROWTH**wave
+        merged = _classes(_block_panels(playing, layouts, reach), texts, settings)
+        yield merged
+        if layouts.stats["widest"] <= reach:
+            return
+
+
 def _sketched_nodes(docs: DataFrame, settings: NearSettings) -> DataFrame:
     """One numbered ``node`` per distinct text, with its ``buckets`` and its ``first`` row."""
     load = F.greatest(F.octet_length(frames.text_or_empty()), F.lit(_LEAST_LOAD)).alias("load")
@@ -154,10 +173,9 @@ def _texts_of(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFram
     return frames.store(found.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
 
 
-def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """A node that nothing links is a class of its own."""
-    joined = join_lookup(rows, classes, ["node"])
-    return joined.withColumn("class", F.coalesce("component", "node")).drop("component")
+def _relabelled(rows: DataFrame, merged: Pinned) -> DataFrame:
+    joined = join_lookup(rows, merged.frame, ["class"], size_bytes=merged.size_bytes)
+    return joined.withColumn("class", F.coalesce("component", "class")).drop("component")
 
 
 def _leader_panels(members: DataFrame, settings: NearSettings) -> DataFrame:
@@ -203,24 +221,33 @@ def _list_shingles(width: int, texts: pa.Array) -> frames.Findings:
     return shingles.owners, {"shingle": shingles.hashes.view(np.int64), "weight": shingles.weights}
 
 
-def _block_panels(members: DataFrame, settings: NearSettings) -> DataFrame:
-    """Seat each block of a bucket opposite every other, sparing the largest class its own.
+def _layouts(members: DataFrame, settings: NearSettings) -> Pinned:
+    """Cut each bucket into ``blocks``, of which its ``largest`` class fills the first ``major``.
 
-    The smaller classes fill the first ``minor`` blocks, which also meet themselves. A bucket that
-    fits into one block is a single panel.
+    A bucket that fits into one block sets no class apart.
     """
+    apart = F.sum("load") > settings.block_bytes
+    major = F.when(apart, F.ceil(F.max("load") / settings.block_bytes)).otherwise(0)
+    minor = F.ceil((F.sum("load") - F.max("load")) / settings.block_bytes)
     classes = members.groupBy("bucket", "class").agg(F.sum("load").alias("load"))
     layouts = classes.groupBy("bucket").agg(
-        F.expr(f"if(sum(load) > {settings.block_bytes}, max_by(class, load), NULL) AS largest"),
-        F.ceil((F.sum("load") - F.max("load")) / settings.block_bytes).alias("minor"),
-        F.ceil(F.max("load") / settings.block_bytes).alias("major"),
+        F.when(apart, F.max_by("class", "load")).alias("largest"),
+        major.alias("major"),
+        (major + minor).alias("blocks"),
     )
-    block = "if(class = largest, minor + pmod(xxhash64(node), major), pmod(xxhash64(node), minor))"
-    opposite = "explode(sequence(0, minor + if(class != largest, major, 0) - 1))"
+    return pin(layouts, widest=F.max("blocks"))
+
+
+def _block_panels(members: DataFrame, layouts: Pinned, reach: int) -> DataFrame:
+    """Seat a bucket's first ``reach`` blocks opposite all, sparing the largest class its own."""
+    block = """if(class = largest, pmod(xxhash64(node), major),
+                  major + pmod(xxhash64(node), blocks - major))"""
+    first, last = "if(block < major, major, 0)", f"if(block < {reach}, blocks, {reach}) - 1"
     return (
-        join_lookup(members, layouts, ["bucket"])
+        join_lookup(members, layouts.frame, ["bucket"], size_bytes=layouts.size_bytes)
         .withColumn("block", F.expr(block))
-        .withColumn("opposite", F.expr(opposite))
+        .where(f"{first} <= {last}")
+        .withColumn("opposite", F.expr(f"explode(sequence({first}, {last}))"))
         .selectExpr(
             "concat_ws(' ', bucket, least(block, opposite), greatest(block, opposite)) AS panel",
             "int(block > opposite) AS side",
@@ -230,7 +257,7 @@ def _block_panels(members: DataFrame, settings: NearSettings) -> DataFrame:
     )
 
 
-def _classes(seats: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
+def _classes(seats: DataFrame, texts: DataFrame, settings: NearSettings) -> Pinned:
     """Verify the panels, and give each ``class`` that gets a link its ``component``."""
     links = (
         join_lookup(seats, texts, ["node"], "inner")
@@ -239,7 +266,7 @@ def _classes(seats: DataFrame, texts: DataFrame, settings: NearSettings) -> Data
         .select("panel", "side", "class", "text")
         .mapInArrow(functools.partial(_verify_panels, settings), "a long, b long")
     )
-    return connected_components(links)
+    return pin(connected_components(links).withColumnRenamed("node", "class"))
 
 
 def _verify_panels(settings: NearSettings, batches: Batches) -> Batches:
@@ -251,7 +278,8 @@ def _verify_panels(settings: NearSettings, batches: Batches) -> Batches:
         links = []
         for first, stop in zip(bounds, bounds[1:]):
             panel = shingles.of_texts(first, stop)
-            links += _links(panel, sides[first:stop], classes[first:stop].copy(), settings.threshold)
+            seating = sides[first:stop], classes[first:stop].copy()
+            links += _links(panel, *seating, settings.threshold)
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
 

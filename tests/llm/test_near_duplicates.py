@@ -49,7 +49,8 @@ def classes_by_brute_force(rows):
 
 def test_the_similarity_its_bound_and_its_estimate_follow_the_definition():
     base = prose(1, 60)
-    texts = [base, edited(base, [5]), f"{base} {base}", base + " la" * 40, "la " * 9, "La", "", "la"]
+    texts = [base, edited(base, [5]), f"{base} {base}", base + " la" * 40]
+    texts += ["la " * 9, "La", "", "la"]
     shingles = probminhash.weighted_shingles(pa.array(texts), 5)
     bounds = probminhash.similarity_bounds(shingles, shingles, columns_at_once=16)
     signatures = probminhash.signatures(shingles, 4096)
@@ -74,7 +75,7 @@ def test_the_classes_of_the_sample_are_those_of_all_pairs(spark, small_data, sam
     assert_same_rows(queries.duplicate_classes(spark, small_data).collect(), expected)
 
 
-@pytest.mark.parametrize("block_bytes", [2**21, 30_000])
+@pytest.mark.parametrize("block_bytes", [2**21, 5000])
 def test_no_link_is_lost_in_a_crowd_near_the_threshold(spark, block_bytes):
     chance, base = random.Random(3), prose(1, 200)
     texts = [base]
