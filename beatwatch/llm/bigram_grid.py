@@ -3,8 +3,10 @@
 A frequent word is thus spread over a whole row and column of cells. What is known of single words
 lies apart, in slices of the vocabulary that nest within those rows and columns.
 
-Texts are taken a chunk at a time. A chunk sends each cell its distinct pairs there, with their
-counts, and keeps a roster of the documents that they came from.
+Texts are taken a chunk at a time. A chunk sends the cells its distinct pairs, with their counts,
+and keeps a roster of the documents that they came from. A large grid would get only crumbs from
+each chunk, so there the pairs go by way of relays, which add up what several senders have for one
+region. No group then sends to, or hears from, more than a few hundred others.
 """
 
 import itertools
@@ -16,15 +18,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 
 from beatwatch.llm import words as W
-from beatwatch.llm.blocks import Block, as_batches, joined, pack
+from beatwatch.llm.blocks import Block, Topics, as_batches, joined, pack
 from beatwatch.llm.chunks import text_chunks
 from beatwatch.operators.batches import Batches
 
 ROLES = ("context", "word")
 
+# What a cell says of a pair: minus its log probability, and the training count of its word.
+ANSWERS = ("cost", "seen")
+
 # It ends every text and is the context of the first word. No lower-cased word can equal it.
 _END = "E"
 
@@ -32,6 +38,26 @@ _CHUNK_BYTES = 2**22
 _LEAST_SIDE = 8
 
 
+class Side(NamedTuple):
+    """The distinct words in one role, by rising hash, and which of them each pair has."""
+
+    hashes: np.ndarray
+    spellings: pa.Array
+    of_pair: np.ndarray
+
+    def spell(self, words: np.ndarray) -> np.ndarray:
+        """Words travel as text, which compresses to a third of their hashes."""
+        return np.frombuffer(self.spellings.take(words).buffers()[2], np.uint8)
+
+
+class Pairs(NamedTuple):
+    """Distinct pairs by context and word, their training counts, and which each input was."""
+
+    sides: dict[str, Side]
+    counts: np.ndarray
+    of_input: np.ndarray
+
+
 @dataclass(frozen=True)
 class Grid:
     side: int
@@ -40,28 +66,57 @@ class Grid:
     def holding(cls, text_bytes: int, cell_bytes: int) -> "Grid":
         return cls(max(_LEAST_SIDE, math.isqrt(text_bytes // cell_bytes) + 1))
 
-    def cells(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        cells = _part(contexts, self.side) * self.side + _part(words, self.side)
-        return cells.astype(np.min_scalar_type(self.side**2))
+    def regions(self, max_fan_out: int) -> list[int]:
+        """How many cells lie behind the receiver of each hop. The last is the cell itself."""
+        hops = next(n for n in itertools.count(1) if max_fan_out**n >= self.side**2)
+        fan_out = math.ceil(self.side ** (2 / hops))
+        return [fan_out**ahead for ahead in reversed(range(hops))]
+
+    def receivers(self, pairs: Pairs, region: int, lane: int) -> np.ndarray:
+        """Where each pair goes next. A region has as many relays as cells, one for each lane."""
+        row, column = (_part(side.hashes, self.side)[side.of_pair] for side in pairs.sides.values())
+        groups = (row * self.side + column) // region * region + lane % region
+        return groups.astype(np.min_scalar_type(self.side**2 + region))
 
     def slices(self, hashes: np.ndarray) -> np.ndarray:
         """The vocabulary slice of each word. It never falls as the hash rises."""
         return _part(hashes, self.side * (self.side // 4))
 
 
-class Side(NamedTuple):
-    """The distinct words in one role of a cell, by rising hash, and each pair's among them."""
+def split_into_pairs(grid: Grid, region: int, batches: Batches) -> Batches:
+    """Blocks of ``pairs`` for the first hop, and each chunk's ``roster`` for itself."""
+    first = TaskContext.get().partitionId() << 32
+    for number, docs in enumerate(text_chunks(batches, _CHUNK_BYTES), first):
+        yield from as_batches(_split_chunk(grid, region, -1 - number, docs))
 
-    hashes: np.ndarray
-    of_pair: np.ndarray
 
+def merge_pairs(received: list[Block]) -> Pairs:
+    """Add up the pairs that one group was sent."""
+    contexts, words = (_side(joined(received, role)) for role in ROLES)
+    repeated = np.repeat(contexts.of_pair, joined(received, "followers"))
+    return _distinct(contexts._replace(of_pair=repeated), words, joined(received, "counts"))
 
-class Cell(NamedTuple):
-    """A cell's distinct pairs, their training counts, and the pairs that each chunk sent."""
 
-    sides: dict[str, Side]
-    counts: np.ndarray
-    sent: list[np.ndarray]
+def relay_pairs(grid: Grid, region: int, number: int, topics: Topics) -> Iterator[Block]:
+    pairs = merge_pairs(topics["pairs"])
+    return _send(pairs, grid.receivers(pairs, region, number), number)
+
+
+def relay_answers(grid: Grid, region: int, number: int, topics: Topics) -> Iterator[Block]:
+    pairs = merge_pairs(topics["pairs"])
+    places = _places(grid.receivers(pairs, region, number))
+    heard = {name: joined(topics["answer"], name)[places] for name in ANSWERS}
+    return answer(number, topics["pairs"], pairs, heard)
+
+
+def answer(
+    number: int, received: list[Block], pairs: Pairs, facts: dict[str, np.ndarray]
+) -> Iterator[Block]:
+    """Give each sender the facts of its pairs, in the order in which it sent them."""
+    ends = np.cumsum([len(block.array("counts")) for block in received])
+    for block, asked in zip(received, np.split(pairs.of_input, ends)):
+        chosen = {name: values[asked] for name, values in facts.items()}
+        yield Block(block.origin, "answer", number, pack(**chosen))
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -70,76 +125,68 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
     return ((int(values[start]), slice(start, stop)) for start, stop in itertools.pairwise(bounds))
 
 
-def split_into_pairs(grid: Grid, batches: Batches) -> Batches:
-    """Blocks of ``pairs`` for the cells, and each chunk's ``roster`` for itself."""
-    first = TaskContext.get().partitionId() << 32
-    for number, docs in enumerate(text_chunks(batches, _CHUNK_BYTES), first):
-        yield from as_batches(_split_chunk(grid, -1 - number, docs))
-
-
-def merge_pairs(received: list[Block]) -> Cell:
-    """Add up the pairs that the chunks sent to one cell."""
-    counts = [block.array("counts") for block in received]
-    distinct, indices = {}, {}
-    for role in ROLES:
-        spelled = joined(received, role)
-        hashes = W.hash_spans(spelled, *W.word_spans(spelled))
-        distinct[role], indices[role] = np.unique(hashes, return_inverse=True)
-    contexts = np.repeat(indices["context"], joined(received, "followers"))
-    pairs, sent = np.unique(contexts * len(distinct["word"]) + indices["word"], return_inverse=True)
-    of_pair = np.divmod(pairs, len(distinct["word"]))
-    return Cell(
-        {role: Side(distinct[role], index) for role, index in zip(ROLES, of_pair)},
-        totals(sent, np.concatenate(counts), len(pairs)),
-        np.split(sent, np.cumsum([len(each) for each in counts])[:-1]),
-    )
-
-
 def totals(index: np.ndarray, amounts: np.ndarray, length: int) -> np.ndarray:
     return np.bincount(index, amounts, length).astype(np.int64)
 
 
-def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).view(np.int64)
-
-
-def _split_chunk(grid: Grid, chunk: int, docs: pa.RecordBatch) -> Iterator[Block]:
+def _split_chunk(grid: Grid, region: int, chunk: int, docs: pa.RecordBatch) -> Iterator[Block]:
     lowered = pc.ascii_lower(docs["text"].cast(pa.string()))
     tokens = W.split_words(pc.binary_join_element_wise(lowered, _END, " "))
-    hashes = tokens.hashes()
-    previous = np.roll(hashes, 1)
-    keys, cells = previous * W.GOLDEN + hashes, grid.cells(previous, hashes)
-    # The context's bits lead, so that a cell's pairs of one context follow each other.
-    order = np.argsort(previous << np.uint64(32) | keys >> np.uint64(32))
-    order = order[np.argsort(cells[order], kind="stable")]
-    keys, owners = keys[order], tokens.owners[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-
+    words, owners = _side(tokens.data), tokens.owners
     held_out = docs["held_out"].to_numpy(zero_copy_only=False)
+    pairs = _distinct(words._replace(of_pair=np.roll(words.of_pair, 1)), words, ~held_out[owners])
+    receivers = grid.receivers(pairs, region, lane=xxhash.xxh32_intdigest(str(chunk).encode()))
+    yield from _send(pairs, receivers, chunk)
+
+    sent_as = _places(receivers)[pairs.of_input]
     roster = pack(
         doc_id=docs["doc_id"].fill_null(0).to_numpy().view(np.uint64),
         unnamed=docs["doc_id"].is_null().to_numpy(zero_copy_only=False),
         held_out=held_out,
-        owners=owners,
-        occurrences=np.diff(firsts, append=len(keys)),
+        owners=np.sort(sent_as * len(docs) + owners) % len(docs),
+        occurrences=np.bincount(sent_as),
     )
     yield Block(chunk, "roster", chunk, roster)
 
-    offsets = np.append(tokens.starts, len(tokens.data))
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(tokens.data)]
-    spellings = pa.Array.from_buffers(pa.large_binary(), len(hashes), buffers)
 
-    def spelled(at: np.ndarray) -> np.ndarray:
-        return np.frombuffer(spellings.take(at).buffers()[2], np.uint8)
+def _side(spelled: np.ndarray) -> Side:
+    starts, ends = W.word_spans(spelled)
+    hashes, of_pair = np.unique(W.hash_spans(spelled, starts, ends), return_inverse=True)
+    examples = np.empty(len(hashes), np.int64)
+    examples[of_pair] = np.arange(len(starts))
+    buffers = [None, pa.py_buffer(np.append(starts, len(spelled))), pa.py_buffer(spelled)]
+    spellings = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+    return Side(hashes, spellings.take(examples), of_pair)
+
 
-    counts, examples = np.add.reduceat(~held_out[owners], firsts, dtype=np.int64), order[firsts]
-    for cell, stretch in runs(cells[examples]):
-        at = examples[stretch]
-        leads = np.flatnonzero(np.append(True, previous[at[1:]] != previous[at[:-1]]))
-        pairs = pack(
-            context=spelled((at[leads] - 1) % len(hashes)),
+def _distinct(contexts: Side, words: Side, counts: np.ndarray) -> Pairs:
+    width = len(words.hashes)
+    keys, of_input = np.unique(contexts.of_pair * width + words.of_pair, return_inverse=True)
+    sides = contexts._replace(of_pair=keys // width), words._replace(of_pair=keys % width)
+    return Pairs(dict(zip(ROLES, sides)), totals(of_input, counts, len(keys)), of_input)
+
+
+def _send(pairs: Pairs, receivers: np.ndarray, origin: int) -> Iterator[Block]:
+    contexts, words = pairs.sides.values()
+    order = np.argsort(receivers, kind="stable")
+    for receiver, stretch in runs(receivers[order]):
+        at = order[stretch]
+        leads = np.flatnonzero(np.diff(contexts.of_pair[at], prepend=-1))
+        arrays = pack(
+            context=contexts.spell(contexts.of_pair[at[leads]]),
             followers=np.diff(leads, append=len(at)),
-            word=spelled(at),
-            counts=counts[stretch],
+            word=words.spell(words.of_pair[at]),
+            counts=pairs.counts[at],
         )
-        yield Block(cell, "pairs", chunk, pairs)
+        yield Block(receiver, "pairs", origin, arrays)
+
+
+def _places(receivers: np.ndarray) -> np.ndarray:
+    """Each pair's place in the order of sending, which is that of the answers too."""
+    places = np.empty(len(receivers), np.int64)
+    places[np.argsort(receivers, kind="stable")] = np.arange(len(receivers))
+    return places
+
+
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).view(np.int64)

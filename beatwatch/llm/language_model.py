@@ -11,7 +11,7 @@ token's probability is the mean of what the last sweeps predict.
 """
 
 import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -54,18 +54,20 @@ class GibbsSettings:
         samples: The sweeps after them, whose predictions are averaged.
         strength: How many customers' worth of trust a restaurant puts in its parent.
         cell_bytes: The text whose pairs make up an average cell of the grid.
+        max_fan_out: The cells beyond which pairs travel by relays. It does not affect the result.
     """
 
     burn_in: int = 3
     samples: int = 3
     strength: float = 10.0
     cell_bytes: int = 2**23
+    max_fan_out: int = 512
     seed: int = 0
 
     def __post_init__(self):
-        amounts = self.samples, self.strength, self.cell_bytes
+        amounts = self.samples, self.strength, self.cell_bytes, self.max_fan_out - 1
         if min(self.burn_in, self.seed) < 0 or min(amounts) <= 0:
-            raise ValueError("Samples, strength and cells must be positive, and nothing negative")
+            raise ValueError(f"A setting is too small in {self}")
 
 
 @dataclass(frozen=True)
@@ -100,6 +102,7 @@ def score_documents(
     rows = rows.withColumn("text", frames.text_or_empty())
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     grid = Grid.holding(text_bytes, settings.cell_bytes)
+    first_region, *further_regions = grid.regions(settings.max_fan_out)
     with ExitStack() as cleanup:
 
         def settled(unplaced: DataFrame) -> DataFrame:
@@ -110,36 +113,47 @@ def score_documents(
         # Sorted, a partition falls into the same chunks whenever it is computed.
         chunks = settled(
             rows.sortWithinPartitions(*rows.columns).mapInArrow(
-                functools.partial(bigram_grid.split_into_pairs, grid),
+                functools.partial(bigram_grid.split_into_pairs, grid, first_region),
                 from_arrow_schema(blocks.BLOCKS),
             )
         )
-        pairs = about(chunks, "pairs")
-        cells = tallied(per_group(functools.partial(_count_pairs, grid), pairs), "once", "twice")
-        slices = tallied(
-            per_group(_count_words, about(cells.frame, *ROLES)), "once", "twice", "tokens", "words"
-        )
-        model = _Model(
-            *(
-                Restaurants.fitting(level.stats["once"], level.stats["twice"], settings.strength)
-                for level in (cells, slices)
-            ),
-            int(slices.stats["tokens"]),
-            int(slices.stats["words"]),
-            settings.seed,
-        )
-        vocabulary = settled(slices.frame)
-        samples, parents = _sample(settled(about(cells.frame, "cell")), vocabulary, model, settings)
-
-        word_facts = per_group(_publish_words, vocabulary, about(samples, "word sample"))
-        facts = word_facts.union(about(samples, "pair sample"))
-        predictions = per_group(functools.partial(_predict_pairs, model, parents), pairs, facts)
-        answered = predictions.union(about(chunks, "roster"))
+        pairs, relays = about(chunks, "pairs"), []
+        for region in further_regions:
+            relays.append((functools.partial(bigram_grid.relay_answers, grid, region), pairs))
+            relay = functools.partial(bigram_grid.relay_pairs, grid, region)
+            pairs = settled(per_group(relay, pairs))
+
+        model, answers = _train_and_answer(pairs, grid, settings, settled)
+        for relay, asked in reversed(relays):
+            answers = per_group(relay, asked, answers)
+        answered = answers.union(about(chunks, "roster"))
         scores = per_group(functools.partial(_score_chunk, model), answered, schema=_SCORES)
         perplexity = F.expr("pow(10, -score / n_tokens)")
         return frames.store(scores, "scores").withColumn("perplexity", perplexity)
 
 
+def _train_and_answer(
+    pairs: DataFrame, grid: Grid, settings: GibbsSettings, settled: Callable[[DataFrame], DataFrame]
+) -> tuple[_Model, DataFrame]:
+    """Learn from the pairs that have reached their cells, and give each its probability."""
+    cells = tallied(per_group(functools.partial(_count_pairs, grid), pairs), "once", "twice")
+    slices = tallied(
+        per_group(_count_words, about(cells.frame, *ROLES)), "once", "twice", "tokens", "words"
+    )
+    contexts, parent = (
+        Restaurants.fitting(level.stats["once"], level.stats["twice"], settings.strength)
+        for level in (cells, slices)
+    )
+    tokens, words = int(slices.stats["tokens"]), int(slices.stats["words"])
+    model = _Model(contexts, parent, tokens, words, settings.seed)
+
+    vocabulary = settled(slices.frame)
+    samples, parents = _sample(settled(about(cells.frame, "cell")), vocabulary, model, settings)
+    word_facts = per_group(_publish_words, vocabulary, about(samples, "word sample"))
+    facts = word_facts.union(about(samples, "pair sample"))
+    return model, per_group(functools.partial(_predict_pairs, model, parents), pairs, facts)
+
+
 def _sample(
     cells: DataFrame, vocabulary: DataFrame, model: _Model, settings: GibbsSettings
 ) -> tuple[DataFrame, list[tuple[float, float]]]:
@@ -174,7 +188,7 @@ def _count_pairs(grid: Grid, number: int, topics: Topics) -> Iterator[Block]:
     cell = bigram_grid.merge_pairs(topics["pairs"])
     repeated = cell.counts > 1
     state = {"counts": cell.counts[repeated]}
-    for role, (hashes, of_pair) in cell.sides.items():
+    for role, (hashes, _, of_pair) in cell.sides.items():
         slices = grid.slices(hashes)
         facts = {
             "hashes": hashes,
@@ -271,7 +285,7 @@ def _publish_words(number: int, topics: Topics) -> Iterator[Block]:
 def _predict_pairs(
     model: _Model, parents: Sequence[tuple[float, float]], number: int, topics: Topics
 ) -> Iterator[Block]:
-    """Answer each chunk's pairs with their mean probability, and with their word's count."""
+    """Answer a cell's pairs with their mean probability, and with their word's count."""
     cell = bigram_grid.merge_pairs(topics["pairs"])
     context, word = (cell.sides[role].of_pair for role in ROLES)
     context_counts = joined(topics["context"], "counts")[context]
@@ -288,9 +302,8 @@ def _predict_pairs(
             cell.counts, tables, context_counts, context_tables[at][context], from_parent[word]
         )
     cost = np.rint(-np.log10(summed / len(parents)) / _SCORE_UNIT).astype(np.int64)
-    word_counts = joined(topics["word"], "counts")[word]
-    for block, sent in zip(topics["pairs"], cell.sent):
-        yield Block(block.origin, "answer", number, pack(cost=cost[sent], seen=word_counts[sent]))
+    facts = {"cost": cost, "seen": joined(topics["word"], "counts")[word]}
+    return bigram_grid.answer(number, topics["pairs"], cell, facts)
 
 
 def _score_chunk(model: _Model, number: int, topics: Topics) -> Iterator[tuple]:

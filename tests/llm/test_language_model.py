@@ -3,6 +3,7 @@
 import itertools
 import math
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -71,7 +72,7 @@ def test_the_sample_has_the_right_baseline_and_beats_it_when_held_out(spark, sma
     assert np.mean([0 > row.score > row.base_score for row in unseen]) > 0.9
 
 
-def test_the_predictions_add_up_to_one_and_ignore_the_partitioning(spark):
+def test_the_predictions_add_up_to_one_and_ignore_partitioning_and_relays(spark):
     """With q(w) = P(w | start) P(end | w), all texts together must have probability 1.
 
     The texts of up to two words give the chain's transitions, up to a rescaling of its states that
@@ -82,8 +83,8 @@ def test_the_predictions_add_up_to_one_and_ignore_the_partitioning(spark):
     asked = ["", *words, *map(" ".join, itertools.product(words, repeat=2))]
     rows = [*enumerate(asked), *enumerate([*taught, *["a B a b"] * 200], 100)]
 
-    def chances(docs):
-        scores = score_documents(docs, F.col("doc_id") < 100, QUICK).where("held_out")
+    def chances(docs, settings=QUICK):
+        scores = score_documents(docs, F.col("doc_id") < 100, settings).where("held_out")
         return np.array([10**row.score for row in scores.orderBy("doc_id").collect()])
 
     found = chances(documents(spark, rows))
@@ -91,11 +92,13 @@ def test_the_predictions_add_up_to_one_and_ignore_the_partitioning(spark):
     onward = np.linalg.solve(np.eye(4) - double / single[:, None], np.ones(4))
     assert empty + single @ onward == pytest.approx(1, abs=1e-3)
     assert double[0, 1] > 2 * double[0, 2] > 100 * double[0, 3] > 0
-    assert chances(documents(spark, rows[::-1]).repartition(2)).tolist() == found.tolist()
+    reordered = documents(spark, rows[::-1]).repartition(5)
+    assert chances(reordered, replace(QUICK, max_fan_out=5)).tolist() == found.tolist()
 
 
 def test_odd_rows_are_all_scored(odd_docs):
-    scores = score_documents(odd_docs, F.col("doc_id") == 9, QUICK)
+    relayed = replace(QUICK, cell_bytes=15_000, max_fan_out=8)
+    scores = score_documents(odd_docs, F.col("doc_id") == 9, relayed)
     numbered = odd_docs.coalesce(1).withColumn("doc_id", F.monotonically_increasing_id())
     expected = run_sql(statements.UNIGRAM_SCORES, {"held_out": [12]}, documents=numbered)
     assert_same_table(scores.select(*expected.column_names[1:]), expected.drop("doc_id"))
