@@ -14,6 +14,7 @@ from beatwatch.functions.risk import risk_points
 from beatwatch.functions.timestamps import day_number, parse_time
 from beatwatch.operators.cleaning import clean
 from beatwatch.operators.features import PLACE, with_flags
+from beatwatch.operators.materialize import pin
 from beatwatch.operators.totals import measures, row_totals, summed_totals, with_risk_points
 from beatwatch.operators.values import for_every
 from beatwatch.rules import DEFAULT_RULES, POINTS_PER_RISK_UNIT, RiskRules
@@ -96,19 +97,20 @@ def compare_cities(extracts: Sequence[CityExtract], rules: RiskRules = DEFAULT_R
     Place codes mean nothing across cities, so frequencies are counted within each. They make
     ``avg_risk_score`` grow with a city's size, and with its ``area_coverage``, the share of its
     incidents that have an area. ``avg_base_risk`` leaves them out and is the figure to compare.
+    The daily rate is that of the middle nine tenths of the incidents, so stray dates barely count.
     """
     incidents = with_flags(clean(combine(extracts), rules), rules)
-    day = day_number("date_ts")
-    cells = incidents.groupBy("city", *PLACE).agg(
-        *row_totals(incidents), F.min(day).alias("first"), F.max(day).alias("last")
-    )
-    scored = with_risk_points(cells, within=["city"], rules=rules)
-    cities = scored.groupBy("city").agg(
-        *summed_totals(scored),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.expr("sum(if(community_area IS NULL, 0, crime_count)) AS in_areas"),
+    dated = incidents.withColumn("day", day_number("date_ts"))
+    grouped = dated.groupingSets([["city", *PLACE], ["city", "day"]], "city", *PLACE, "day")
+    totals = pin(grouped.agg(*row_totals(incidents))).compact
+    periods = totals.where("day IS NOT NULL").groupBy("city").agg(
+        F.min("day").alias("first"),
+        F.max("day").alias("last"),
+        F.percentile("day", [0.05, 0.95], F.col("crime_count")).alias("middle"),
     )
+    scored = with_risk_points(totals.where("day IS NULL"), within=["city"], rules=rules)
+    in_areas = F.expr("sum(if(community_area IS NULL, 0, crime_count)) AS in_areas")
+    cities = scored.groupBy("city").agg(*summed_totals(scored), in_areas).join(periods, "city")
 
     count = F.col("crime_count")
     base_points = risk_points(F.col("severity_total"), F.col("night_count"), 0, rules)
@@ -117,7 +119,7 @@ def compare_cities(extracts: Sequence[CityExtract], rules: RiskRules = DEFAULT_R
         count,
         F.date_from_unix_date("first").alias("first_day"),
         F.date_from_unix_date("last").alias("last_day"),
-        rounded_ratio(count, F.col("last") - F.col("first") + 1, 2).alias("incidents_per_day"),
+        F.round(count / F.expr("(middle[1] - middle[0]) / 0.9 + 1"), 2).alias("incidents_per_day"),
         *measures("avg_severity", "high_severity_rate", "night_rate", "arrest_rate"),
         rounded_ratio(base_points, count * POINTS_PER_RISK_UNIT, 3).alias("avg_base_risk"),
         *measures("avg_risk_score"),
