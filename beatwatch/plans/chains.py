@@ -64,7 +64,7 @@ def run_dumps(
     options = (lenient, rules, settings, table_format)
     stages = {
         "load": lambda: loading.load_dumps(spark, dumps, output),
-        **_stages_from_raw(spark, Layout(output).raw, output, *options),
+        **_stages_from_raw(spark, Layout(output).raw_from_dumps, output, *options),
     }
     return run_stages(spark, stages, output, (dumps, *options), resume)
 

@@ -10,6 +10,7 @@ class Layout:
 
         self.raw_csv = f"{root}/raw_csv"
         self.raw = f"{root}/raw"
+        self.raw_from_dumps = f"{root}/raw_from_dumps"
         self.cleaned = f"{root}/cleaned"
         self.curated = f"{root}/curated"
         self.cleaned_lenient = f"{root}/cleaned_lenient"

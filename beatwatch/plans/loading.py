@@ -33,7 +33,7 @@ def run(spark: SparkSession, downloads: str, output: str) -> Report:
 
 
 def load_dumps(spark: SparkSession, dumps: str, output: str) -> Report:
-    """Write ``raw`` and the quarantines from CSV dumps, and count the unreadable values."""
+    """Write ``raw_from_dumps`` and the quarantines, and count the unreadable values."""
     layout, unreadable = Layout(output), Observation()
     per_column = (
         F.count_if(F.array_contains("unreadable", field.name)).alias(field.name)
@@ -41,7 +41,7 @@ def load_dumps(spark: SparkSession, dumps: str, output: str) -> Report:
     )
     with cached(dump_files.parse_dumps(read_dumps(spark, dumps))) as parsed:
         good = dump_files.good_records(parsed).observe(unreadable, *per_column)
-        raw = write_parquet(good.select(*dump_files.LOADED.names), layout.raw)
+        raw = write_parquet(good.select(*dump_files.LOADED.names), layout.raw_from_dumps)
         refused, bad = refused_files(parsed).distinct(), dump_files.bad_records(parsed)
         quarantines = {
             "refused_files": lambda: write_parquet(refused, layout.refused_files),
@@ -56,7 +56,7 @@ def open_raw(spark: SparkSession, path: str, output: str) -> tuple[DataFrame, Re
     if not is_dump(spark, path):
         return read_raw(spark, path), Report()
     loaded = load_dumps(spark, path, output)
-    return read_raw(spark, Layout(output).raw), loaded
+    return read_raw(spark, Layout(output).raw_from_dumps), loaded
 
 
 def check(spark: SparkSession, downloads: str, output: str) -> Report:

@@ -55,7 +55,7 @@ def load_csv_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table of CSV files that other tools saved, with unreadable values counted."""
     layout = _fresh_layout(spark, "dumps")
     loading.load_dumps(spark, datasets.location(data_dir, "west_dumps"), layout.root)
-    return read_parquet(spark, layout.raw, dumps.LOADED)
+    return read_parquet(spark, layout.raw_from_dumps, dumps.LOADED)
 
 
 def harmonize_city_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,12 +186,13 @@ def test_training_skips_unlabelled_rows_and_outlives_its_importances(
 
 def test_a_pandas_copy_is_cleaned_like_the_table_itself(spark, command, tiny_data, tmp_path):
     table = pandas.read_parquet(datasets.location(tiny_data, "incidents"))
-    table.to_csv(tmp_path / "copy.csv")
-    assert ".0," in (tmp_path / "copy.csv").read_text()
-    command("clean", tmp_path / "copy.csv", tmp_path / "output")
+    (tmp_path / "raw").mkdir()
+    table.to_csv(tmp_path / "raw/copy.csv")
+    command("clean", tmp_path / "raw", tmp_path)
+    assert ".0," in (tmp_path / "raw/copy.csv").read_text()
     codes = "id", "beat", "district", "ward", "community_area", "year", "latitude"
     assert_same_rows(
-        spark.read.parquet(str(tmp_path / "output/cleaned")).select(*codes).collect(),
+        spark.read.parquet(str(tmp_path / "cleaned")).select(*codes).collect(),
         datasets.cleaned(spark, tiny_data).where("primary_type != ''").select(*codes).collect(),
     )
 
