@@ -80,9 +80,10 @@ class RangedTable:
         width = files.read_text(self._spark, location)
         if not width and rows is not None:
             count, quartiles = rows.selectExpr("count(id)", _QUARTILES).first()
-            ids_per_row = -(-2 * (quartiles[1] - quartiles[0]) // count) if count else 1
-            width = str(min(max(1, ids_per_row) * rows_per_task(self._spark), 2**62))
-            files.write_text(self._spark, location, width)
+            if count:
+                ids_per_row = max(1, 2 * (quartiles[1] - quartiles[0]) // count)
+                width = str(min(ids_per_row * rows_per_task(self._spark), 2**62))
+                files.write_text(self._spark, location, width)
         return F.expr(f"pmod(id div {width or 1}, {_MAX_ID_RANGES})")
 
     def _resolved(self, held: dict[str, list[str]]) -> DataFrame:
