@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. Its result is stored as Parquet in the shared folder,
 so no lost executor sends the work back beyond the start of a stage.
+
+Every stage reads texts whole, hands back all columns whatever their names, takes a null in any of
+them, and makes no rows of no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +15,31 @@ from beatwatch.session import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the weighed votes of the quality rules reject."""
+    """Drop what the weighed quality rules reject, and null or empty texts. Repeats fare alike."""
     return quality.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of exact and near copies."""
+    """Keep one row, with the smallest id, of each class of copies. Null text equals empty text."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop every row that holds a passage of the folder's benchmark. Null or empty texts stay."""
     return decontamination.drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's target calls for: from never to three times."""
+    """Take each document as often as its source's target calls for: from never to three times.
+
+    Null is a source like any other, and repeated rows are taken or left together.
+    """
     sized = mixing.size_documents(docs)
     return mixing.plan_mix(sized, mixing.cyclic_weights(sized)).apply(docs, places=())
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``."""
+    """Add each row's ``shard`` and ``slot``. Equal texts share a shard, with null as empty."""
     return sharding.shard_documents(docs, SHARDS).rows
 
 
