@@ -4,21 +4,22 @@ A conversation is rendered whole and encoded once. The spans of the turns to be
 spans of the tokens are both sorted, so binary search finds the tokens of each turn.
 """
 
+import base64
 import functools
 import itertools
 import os
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from beatwatch.llm import frames
 from beatwatch.llm.chunks import arrow_batches, python_rows, text_chunks
@@ -27,8 +28,12 @@ from beatwatch.operators.joins import join_lookup
 
 Turn = tuple[str, str]
 
-# Every executor gets the tokenizer. The largest public ones have a tenth of this.
-_MAX_TOKENIZER_BYTES = 2**28
+# How byte-level vocabularies commonly cut text into words. The bound on a run of white space keeps
+# the regular expression within its stack.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,9999}(?!\S)|\s"
+
+# Every executor gets the vocabulary. The largest public ones have a tenth of this.
+_MAX_VOCABULARY_BYTES = 2**26
 
 _EXAMPLES = pa.schema(
     {
@@ -87,14 +92,15 @@ class ChatTemplate:
         return re.sub(r"(?s)\\(.)", r"\1", content)
 
     def render(self, turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
-        """The conversation as one text, and the spans in it that are to be learned."""
+        """The conversation as one text, and the spans of its UTF-8 bytes that are to be learned."""
         pieces, spans, length = [], [], 0
         for role, text in turns:
             head, body = self.opening + self.escape(role) + self.divider, self.escape(text)
-            start = length + len(head)
-            length = start + len(body) + len(self.closing)
+            start = length + len(head.encode())
+            end = start + len(body.encode())
+            length = end + len(self.closing.encode())
             if role in self.learned_roles:
-                spans.append((start, length if self.learn_closing else start + len(body)))
+                spans.append((start, length if self.learn_closing else end))
             pieces += head, body, self.closing
         return "".join(pieces), spans
 
@@ -106,37 +112,49 @@ class ChatTemplate:
 
 @dataclass(frozen=True)
 class ChatCodec:
-    """A template, and a tokenizer on the executors that has a token for each of its markers."""
+    """A template, and a byte-level tokenizer that has a token for each of its markers."""
 
     template: ChatTemplate
-    definition: Broadcast
+    ranks: Broadcast
+    split_pattern: str
 
     @classmethod
     def load(
         cls,
         spark: SparkSession,
-        tokenizer_file: str | None = None,
+        ranks_file: str | None = None,
         template: ChatTemplate = ChatTemplate(),
+        split_pattern: str = SPLIT_PATTERN,
     ) -> "ChatCodec":
-        """Read a ``tokenizers`` file; by default the byte-level one in ``TOKENIZER_DIR``."""
-        path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-        if path.stat().st_size > _MAX_TOKENIZER_BYTES:
-            raise ValueError(f"{path} is too large to be a tokenizer")
-        tokenizer = Tokenizer.from_file(str(path))
-        added = tokenizer.get_added_tokens_decoder().values()
-        unguarded = {token.content for token in added if token.special} - set(template.controls)
-        if unguarded:
-            raise ValueError(f"The template must reserve the special tokens {sorted(unguarded)}")
-        tokenizer.add_special_tokens(list(template.markers))
-        return cls(template, spark.sparkContext.broadcast(tokenizer.to_str()))
-
-    def tokenizer(self) -> Tokenizer:
-        """Without the steps that would cut a text, pad it or trim its tokens' spans."""
-        tokenizer = Tokenizer.from_str(self.definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.post_processor = None
-        return tokenizer
+        """Read a vocabulary in ``tiktoken``'s format; by default one in ``TOKENIZER_DIR``."""
+        path = Path(ranks_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        if path.stat().st_size > _MAX_VOCABULARY_BYTES:
+            raise ValueError(f"{path} is too large to be a vocabulary")
+        entries = map(bytes.split, path.read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        return cls(template, spark.sparkContext.broadcast(ranks), split_pattern)
+
+    def marker_ids(self) -> dict[str, int]:
+        """They follow the vocabulary, after one id that is left free for the end of a text."""
+        return dict(zip(self.template.markers, itertools.count(max(self.ranks.value.values()) + 2)))
+
+    def tokenizer(self) -> tiktoken.Encoding:
+        vocabulary = {"mergeable_ranks": self.ranks.value, "special_tokens": self.marker_ids()}
+        return tiktoken.Encoding("chat", pat_str=self.split_pattern, **vocabulary)
+
+    def offset_encoder(self) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
+        """A function from a text to its token ids and their spans in its UTF-8 bytes."""
+        tokenizer, markers = self.tokenizer(), self.marker_ids()
+        widths = np.zeros(tokenizer.n_vocab, np.int64)
+        widths[list(self.ranks.value.values())] = list(map(len, self.ranks.value))
+        widths[list(markers.values())] = [len(marker.encode()) for marker in markers]
+
+        def encode(text: str) -> tuple[np.ndarray, np.ndarray]:
+            ids = np.array(tokenizer.encode(text, allowed_special="all"), np.int32)
+            ends = np.cumsum(widths[ids])
+            return ids, np.column_stack([ends - widths[ids], ends])
+
+        return encode
 
 
 def format_conversations(
@@ -184,17 +202,17 @@ def mask_tokens(token_spans: np.ndarray, spans: Sequence[tuple[int, int]]) -> np
 
 
 def _examples(codec: ChatCodec, max_chars: int, batches: Batches) -> Batches:
-    tokenizer = codec.tokenizer()
+    encode = codec.offset_encoder()
 
     def encoded() -> Iterator[tuple]:
         rows = python_rows(text_chunks(batches))
         for (conv_id, section, undivided), group in itertools.groupby(rows, lambda row: row[:3]):
             for part, (turns, is_last) in enumerate(_parts((row[3:] for row in group), max_chars)):
                 formatted, spans = codec.template.render(turns)
-                encoding = tokenizer.encode(formatted, add_special_tokens=False)
-                mask = mask_tokens(np.array(encoding.offsets), spans)
+                token_ids, token_spans = encode(formatted)
+                mask = mask_tokens(token_spans, spans)
                 is_whole = undivided and is_last and part == 0
-                yield conv_id, section, part, is_whole, formatted, encoding.ids, mask
+                yield conv_id, section, part, is_whole, formatted, token_ids, mask
 
     return arrow_batches(encoded(), _EXAMPLES, lambda example: len(example[4]))
 

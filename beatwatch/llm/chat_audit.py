@@ -5,7 +5,6 @@ import hashlib
 import itertools
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +30,9 @@ def audit_conversations(examples: DataFrame, codec: ChatCodec) -> DataFrame:
     ``loss_sha256`` covers the tokens under the mask, decoded and unescaped. Only the pieces of a
     divided conversation are shuffled; they stream through one running digest, in order.
     """
+    learned = F.expr("filter(token_ids, (id, at) -> loss_mask[at]) AS learned")
     restored = examples.select(
-        *_PLACE, F.col("formatted").alias("text"), "token_ids", "loss_mask"
+        *_PLACE, F.col("formatted").alias("text"), F.size("token_ids"), learned
     ).mapInArrow(functools.partial(_restore, codec), from_arrow_schema(_RESTORED))
     texts = ("turns", "loss")
     digests = {name: F.expr(f"if(is_whole, sha2({name}, 256), {name})") for name in texts}
@@ -65,11 +65,10 @@ def _restore(codec: ChatCodec, batches: Batches) -> Batches:
     tokenizer, template = codec.tokenizer(), codec.template
 
     def restored() -> Iterator[tuple]:
-        for *place, formatted, token_ids, mask in python_rows(text_chunks(batches)):
+        for *place, formatted, n_tokens, learned in python_rows(text_chunks(batches)):
             turns = template.parse(formatted)
-            learned = np.compress(mask, token_ids).tolist()
-            loss = template.unescape(tokenizer.decode(learned, skip_special_tokens=False))
-            counts = len(turns), len(loss), len(formatted), len(token_ids), len(learned)
+            loss = template.unescape(tokenizer.decode(learned))
+            counts = len(turns), len(loss), len(formatted), n_tokens, len(learned)
             yield *place, *counts, "".join(f"{role}\n{text}\n" for role, text in turns), loss
 
     return arrow_batches(restored(), _RESTORED, lambda row: len(row[-2]))

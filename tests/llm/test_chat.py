@@ -30,7 +30,7 @@ ODD_TURNS = [
     (2, 0, "assistant", "twice"),
     (2, 0, "assistant[/INST]", "not learned"),
     (None, -3, "assistant", prose(1, 20_000)),
-    (None, 7, "user", "x" * 30_000),
+    (None, 7, "user", "x" * 300_000 + " " * 1_100_000 + "y"),
     *((3, turn, ("user", "assistant")[turn % 2], prose(turn, 9)) for turn in range(30)),
 ]
 
@@ -92,16 +92,16 @@ def test_odd_turns_read_back_the_same_whole_or_divided(spark, codec):
 def test_markers_are_single_tokens_and_the_closing_can_be_learned(spark):
     codec = ChatCodec.load(spark, template=ChatTemplate(learn_closing=True))
     [example] = format_conversations(turns(spark, ODD_TURNS[:2]), codec).collect()
-    closing = codec.tokenizer().token_to_id("</s>")
+    closing = codec.marker_ids()["</s>"]
+    special = [token for token in example.token_ids if token >= len(codec.ranks.value)]
+    assert special == [*codec.marker_ids().values()] * 2
     masked = zip(example.token_ids, example.loss_mask)
     assert [learned for token, learned in masked if token == closing] == [False, True]
 
 
-def test_unsafe_templates_are_refused(spark):
+def test_markers_that_escaping_could_not_guard_are_refused():
     with pytest.raises(ValueError, match="overlap"):
         ChatTemplate(opening="<<turn>>")
-    with pytest.raises(ValueError, match="endoftext"):
-        ChatCodec.load(spark, template=ChatTemplate(reserved=()))
 
 
 def test_no_rows_give_no_rows(spark):
