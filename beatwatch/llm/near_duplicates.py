@@ -38,6 +38,9 @@ _EXACT_SLACK, _BOUND_SLACK = 1e-9, 1e-3
 # A text counts at least this much towards a block, which so holds some hundreds at most.
 _LEAST_LOAD = 4096
 
+# A leader is cheap to copy, so its followers come in this many panels for each block's worth.
+_LEADER_PANELS = 8
+
 # Each wave of panels reaches this many times as many blocks of a bucket as the one before.
 _WAVE_GROWTH = 4
 
@@ -181,7 +184,7 @@ def _relabelled(rows: DataFrame, merged: Pinned) -> DataFrame:
 def _leader_panels(members: DataFrame, settings: NearSettings) -> DataFrame:
     """Seat each leader opposite its followers from all buckets, a block of them at a time."""
     followers = members.where("node != leader").select("leader", "node", "load").distinct()
-    blocks = F.ceil(F.sum("load") / settings.block_bytes).alias("blocks")
+    blocks = F.ceil(F.sum("load") * _LEADER_PANELS / settings.block_bytes).alias("blocks")
     leaders = pin(followers.groupBy("leader").agg(blocks))
     left = leaders.frame.selectExpr(
         "leader", "explode(sequence(0, blocks - 1)) AS block", "0 AS side", "leader AS node"
