@@ -46,12 +46,6 @@ def land(tmp_path):
     return landed
 
 
-def bytes_shuffled_so_far(spark):
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-
 def at(clock, delivery_id, id, **changes):
     return delivery(delivery_id, id, date=f"2024-01-03T{clock}", **changes)
 
@@ -186,19 +180,23 @@ def test_bursts_join_across_stored_periods_and_outlive_folding(spark, output, mo
     assert_same_rows(found, [(1, 9, 9, 3), (20, 20, 1, 1)])
 
 
-def test_an_old_report_shuffles_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path):
-    def shuffled_bytes(history):
-        job = IncidentBursts(spark, str(tmp_path / str(history)))
-        reports = spark.range(history).selectExpr(
-            "id",
-            "int(id % 20) AS beat",
-            "TIMESTAMP_NTZ'2023-01-01' + make_dt_interval(int(id div 20)) AS date_ts",
-        )
-        job.store(reports, 0)
-        before = bytes_shuffled_so_far(spark)
-        job.store(reports.where("id = 0"), 1)
-        shuffled = bytes_shuffled_so_far(spark) - before
-        assert job.result().where("delivery_count = 2").count() == 1
-        return shuffled
-
-    assert 0 < shuffled_bytes(22_000) <= 1.1 * shuffled_bytes(2_200) < 2000
+@pytest.mark.parametrize("history", [2_200, 22_000])
+def test_an_old_report_moves_the_same_few_rows_however_long_the_history(
+    spark, output, monkeypatch, history
+):
+    """Stored rows reach a shuffle only through the two lookups, which broadcast the batch."""
+    join_lookup, passed = bursts.join_lookup, []
+
+    def watched(stored, *arguments, **options):
+        joined = join_lookup(stored, *arguments, **options)
+        passed.append((len(stored.inputFiles()), joined.count()))
+        return joined
+
+    job = IncidentBursts(spark, output)
+    day = "TIMESTAMP_NTZ'2023-02-01' + make_dt_interval(int(id div 20))"
+    reports = spark.range(history).selectExpr("id", "int(id % 20) AS beat", f"{day} AS date_ts")
+    job.store(reports, 0)
+    monkeypatch.setattr(bursts, "join_lookup", watched)
+    job.store(reports.where("id = 0"), 1)
+    assert passed == [(1, 1), (2, 2)]
+    assert job.result().where("delivery_count = 2").count() == 1
