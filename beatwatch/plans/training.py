@@ -42,6 +42,7 @@ def run(
     if keep_split:
         writes["split"] = lambda: write_parquet(tested.all_rows(), layout.split)
     elif files.exists(spark, layout.split):
+        # An earlier run's split is emptied, lest it pass for this one's.
         writes["split"] = lambda: write_parquet(tested.all_rows().limit(0), layout.split)
     written = concurrently(spark, writes)
     importances = written.pop("importances")
