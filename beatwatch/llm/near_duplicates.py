@@ -7,9 +7,10 @@ checking every pair of every bucket would give, but the pairs are never listed:
 1. Each member is checked against its bucket's leader. That settles a crowd of near copies at a
    cost in proportion to its size.
 2. In buckets that still hold several classes, a text stays in play only if enough of its shingles
-   occur in other classes at all. That dismisses texts that merely share a passage.
+   occur in other classes to bring it near the bucket's hub, the text with the least of its own.
+   That dismisses texts that merely share a passage, or fill in one template.
 3. What remains is compared across classes, block against block: first against a few blocks of its
-   bucket, and against ever more only while it stays apart.
+   bucket, the hub's foremost, and against ever more only while it stays apart.
 
 Texts meet in panels of bounded size, and a panel reports only the links that join two classes.
 """
@@ -200,17 +201,25 @@ def _leader_panels(members: DataFrame, settings: NearSettings) -> DataFrame:
 def _contested(followers: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame | None:
     """The followers that might still link two classes of a bucket, if there are any.
 
-    No similarity exceeds the weight of the shared shingles in either text.
+    A text's ``mass`` is the weight of its shingles that other classes have too. The similarity of
+    texts with masses a and b is at most 1 / (1/a + 1/b - 1), and so at most either mass.
     """
-    mixed = pin(_in_mixed_groups(followers, "bucket"))
+    mixed = pin(_in_mixed_groups(followers.drop("is_hub"), "bucket"))
     if not mixed.rows:
         return None
     playing = join_lookup(texts, mixed.frame.select("node", "class").distinct(), ["node"], "inner")
     listing = functools.partial(_list_shingles, settings.shingle_words)
     shingles = frames.scan_texts(playing, listing, "shingle long, weight double")
     foreign = _in_mixed_groups(shingles, "shingle").groupBy("node").agg(F.expr("sum(weight) mass"))
-    able = foreign.where(F.col("mass") >= settings.threshold - _BOUND_SLACK).select("node")
-    remaining = pin(_in_mixed_groups(join_lookup(mixed.frame, able, ["node"], "semi"), "bucket"))
+    least = settings.threshold - _BOUND_SLACK
+    able = join_lookup(mixed.frame, foreign.where(F.col("mass") >= least), ["node"], "inner")
+    hubs = able.groupBy("bucket").agg(F.expr("max(struct(mass, node)) AS hub"))
+    hopeful = (
+        join_lookup(able, hubs, ["bucket"], "inner")
+        .where(F.expr("1 / (1 / mass + 1 / hub.mass - 1)") >= least)
+        .select(*mixed.frame.columns, F.expr("node = hub.node AS is_hub"))
+    )
+    remaining = pin(_in_mixed_groups(hopeful, "bucket"))
     return remaining.frame if remaining.rows else None
 
 
@@ -243,8 +252,8 @@ def _layouts(members: DataFrame, settings: NearSettings) -> Pinned:
 
 def _block_panels(members: DataFrame, layouts: Pinned, reach: int) -> DataFrame:
     """Seat a bucket's first ``reach`` blocks opposite all, sparing the largest class its own."""
-    block = """if(class = largest, pmod(xxhash64(node), major),
-                  major + pmod(xxhash64(node), blocks - major))"""
+    draw = "if(is_hub, 0, xxhash64(node))"
+    block = f"if(class = largest, pmod({draw}, major), major + pmod({draw}, blocks - major))"
     first, last = "if(block < major, major, 0)", f"if(block < {reach}, blocks, {reach}) - 1"
     return (
         join_lookup(members, layouts.frame, ["bucket"], size_bytes=layouts.size_bytes)

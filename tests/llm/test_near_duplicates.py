@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from beatwatch.llm import probminhash, queries
+from beatwatch.llm import near_duplicates, probminhash, queries
 from beatwatch.llm.near_duplicates import NearSettings, drop_near_duplicates, near_duplicate_classes
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, edited, folded, odd_rows, own_columns, prose, words_of
@@ -89,6 +89,27 @@ def test_no_link_is_lost_in_a_crowd_near_the_threshold(spark, block_bytes):
     assert_same_rows(found.collect(), classes_by_brute_force(rows))
 
 
+def filled_templates(own_words):
+    """Pages of one template of 100 words, each followed by so many words of its own."""
+    return [
+        (id, " ".join([prose(1, 100), *(f"own{id}x{at}" for at in range(count))]))
+        for id, count in enumerate(own_words)
+    ]
+
+
+def test_pages_of_one_template_are_told_apart_without_meeting_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_block_panels", lambda *_: pytest.fail("They met"))
+    found = near_duplicate_classes(documents(spark, filled_templates([15, 18] * 200)))
+    assert_same_rows(found.collect(), [(id, id) for id in range(400)])
+
+
+def test_one_nearly_bare_template_links_the_pages_within_its_reach(spark):
+    rows = filled_templates([*range(13, 28)] * 3 + [3])
+    expected = dict(classes_by_brute_force(rows))
+    found = near_duplicate_classes(documents(spark, rows), NearSettings(block_bytes=10_000))
+    assert dict(found.collect()) == expected and 10 < len(set(expected.values())) < 30
+
+
 def test_exactly_one_row_of_each_odd_class_stays(spark, as_if_huge):
     rows = [*odd_rows(), (30, edited(prose(1), [60]), "web"), (31, prose(5).title())]
     kept = own_columns(drop_near_duplicates(documents(spark, rows)))
