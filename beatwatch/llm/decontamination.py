@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatwatch.functions.columns import once
 from beatwatch.llm import frames
 from beatwatch.llm import words as W
 from beatwatch.operators.joins import join_lookup
@@ -83,20 +84,17 @@ def find_overlaps(
     and digits, lower-cased. An item shorter than the window must occur whole, within the masks'
     ``tolerance``, and one shorter than every mask is no evidence. Null and empty texts overlap
     nothing, long ones are searched whole, and repeated rows count once on either side. A passage
-    that several items share is credited to the smallest id among them, so it is compared only once.
+    that several items share is compared only once, and then credited to each of them.
     """
-    tests = pin(_item_seeds(benchmark, settings))
-    sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
-    rows = docs.select(frames.doc_id(), frames.digest(), "text")
-    seeds = frames.scan_texts(rows, functools.partial(_seeds, settings, sieve), _SEEDS)
-    sieved = frames.store(seeds, "sieved-seeds")
-    hits = join_lookup(sieved, tests.frame, ["seed"], "inner", size_bytes=tests.size_bytes)
+    holders = frames.store(_item_seeds(benchmark, settings), "item-seeds")
+    matches = frames.store(_verified_hits(docs, holders, settings), "verified-hits")
+    places = holders.select("passage", "item_id", "item_position")
     return (
-        _matching_windows(hits, settings)
+        join_lookup(matches, places, ["passage"], "inner")
         .groupBy("doc_id", "digest", "item_id", F.expr("position - item_position AS shift"))
         .agg(
-            F.min("token").alias("first_token"),
-            F.max(F.col("token") + F.col("width")).alias("stop_token"),
+            F.min("first_token").alias("first_token"),
+            F.max("stop_token").alias("stop_token"),
             F.min("substitutions").alias("substitutions"),
         )
         .withColumn("item_token", F.expr("first_token - shift"))
@@ -127,23 +125,43 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: SeedSettings = SeedSettings()
 ) -> DataFrame:
-    """The rows that overlap no item, with all their columns."""
-    return frames.without_texts(docs, find_overlaps(docs, benchmark, settings))
+    """The rows that overlap no item, with all their columns. It need not ask which item."""
+    hits = _verified_hits(docs, _item_seeds(benchmark, settings), settings)
+    return frames.without_texts(docs, hits)
+
+
+def _verified_hits(docs: DataFrame, item_seeds: DataFrame, settings: SeedSettings) -> DataFrame:
+    """The documents' seeds around which a ``passage`` of the benchmark matches."""
+    tests = pin(item_seeds.select("seed", "passage", "item_context", "width").distinct())
+    sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
+    rows = docs.select(frames.doc_id(), frames.digest(), "text")
+    seeds = frames.scan_texts(rows, functools.partial(_seeds, settings, sieve), _SEEDS)
+    sieved = frames.store(seeds, "sieved-seeds")
+    hits = join_lookup(sieved, tests.frame, ["seed"], "inner", size_bytes=tests.size_bytes)
+    return _matching_stretches(hits, settings)
 
 
 def _item_seeds(benchmark: DataFrame, settings: SeedSettings) -> DataFrame:
-    """Each seed once per context, with the ``width`` of the window that must match around it."""
-    items = benchmark.select("item_id", "text")
-    return (
-        frames.scan_texts(items, functools.partial(_seeds, settings, None), _SEEDS)
-        .groupBy("seed", "context", F.least("n_tokens", F.lit(settings.window)).alias("width"))
-        .agg(F.expr("min(struct(item_id, position AS item_position)) AS first"))
-        .selectExpr("seed", "context AS item_context", "width", "first.*")
+    """Each seed of each item, with the ``width`` of the window that must match around it.
+
+    Seeds that would be verified alike have the same 128-bit ``passage``.
+    """
+    items = benchmark.select("item_id", "text").distinct()
+    return frames.scan_texts(items, functools.partial(_seeds, settings, None), _SEEDS).selectExpr(
+        "item_id",
+        "position AS item_position",
+        "seed",
+        "context AS item_context",
+        f"least(n_tokens, {settings.window}) AS width",
+        "unhex(left(sha2(to_json(struct(seed, context, width)), 256), 32)) AS passage",
     )
 
 
-def _matching_windows(hits: DataFrame, settings: SeedSettings) -> DataFrame:
-    """Slide a window over each hit's contexts. A place beyond either text fails it outright."""
+def _matching_stretches(hits: DataFrame, settings: SeedSettings) -> DataFrame:
+    """Slide a window over each hit's contexts, and give the tokens that matching windows cover.
+
+    A place beyond either text fails a window outright.
+    """
     tolerances = F.lit([settings.tolerance(width) for width in range(settings.window + 1)])
     costs = F.zip_with(
         "context",
@@ -153,12 +171,25 @@ def _matching_windows(hits: DataFrame, settings: SeedSettings) -> DataFrame:
         ),
     )
     sums = "i -> aggregate(slice(costs, i, width), 0, (total, cost) -> total + cost)"
-    windows = F.expr(f"posexplode(transform(sequence(1, size(costs) - width + 1), {sums}))")
+    windows = F.expr(
+        f"""transform(transform(sequence(1, size(costs) - width + 1), {sums}),
+                      (cost, start) -> named_struct(
+                          'token', position - {settings.margin} + start, 'cost', cost))"""
+    )
+    matching = F.filter(windows, lambda window: window["cost"] <= F.get(tolerances, "width"))
     return (
-        hits.withColumn("costs", costs)
-        .select("*", windows.alias("start", "substitutions"))
-        .where(F.col("substitutions") <= F.get(tolerances, "width"))
-        .withColumn("token", F.col("position") - settings.margin + F.col("start"))
+        hits.withColumn("costs", once(costs))
+        .withColumn("windows", once(matching))
+        .where("size(windows) > 0")
+        .selectExpr(
+            "doc_id",
+            "digest",
+            "passage",
+            "position",
+            "array_min(windows.token) AS first_token",
+            "array_max(windows.token) + width AS stop_token",
+            "array_min(windows.cost) AS substitutions",
+        )
     )
 
 

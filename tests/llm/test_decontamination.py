@@ -55,6 +55,15 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
     assert_same_rows(found.select(*place).collect(), [(1, 7, 0, 26, 4, 0)])
 
 
+def test_a_passage_that_items_share_is_credited_to_each(spark, either_scale):
+    shared = prose(1, 72)
+    items = [(id, f"{prose(10 + id, id)} {shared} {prose(20 + id, 9)}") for id in (1, 2, 3)]
+    docs = documents(spark, [(1, " ".join(shared.split()[25:45]))])
+    found = decontamination.find_overlaps(docs, benchmark(spark, [*items, (4, prose(2))]))
+    place = "item_id", "first_token", "stop_token", "item_token"
+    assert_same_rows(found.select(*place).collect(), [(id, 0, 20, 25 + id) for id in (1, 2, 3)])
+
+
 def test_a_passage_does_not_run_on_into_the_next_text(spark):
     words = prose(1, 18).split()
     docs = documents(spark, [(1, " ".join(words[:9])), (2, " ".join(words[9:]))]).coalesce(1)
