@@ -9,6 +9,7 @@ import contextlib
 import functools
 import io
 import itertools
+import re
 import string
 import uuid
 from collections.abc import Iterator
@@ -31,6 +32,9 @@ from beatwatch.sources.files import in_task, list_names, qualified, write_text
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# The ``record_type`` of a stretch that could not be read.
+DAMAGED = "damaged"
+
 _ARCHIVES = pa.schema({"archive": pa.string(), "records": pa.int64(), "bytes": pa.int64()})
 _RECORDS = pa.schema(
     {
@@ -84,12 +88,18 @@ def write_pages(
     return archives.frame
 
 
-def read_records(spark: SparkSession, path: str, split_bytes: int = 2**23) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, split_bytes: int = 2**23, strict: bool = True
+) -> DataFrame:
     """Every record of the ``*.warc.gz`` files at a path, read in ranges of bytes side by side.
 
     ``fields`` has the header by lower-case name. A revisit has no ``payload``, and tells the size
-    and digest of the one that it stands for; all others are measured. A damaged archive, or a
-    payload at odds with its SHA-1, fails the read.
+    and digest of the one that it stands for; all others are measured, without any chunked transfer
+    coding.
+
+    Unreadable bytes, or a payload at odds with its SHA-1, fail a ``strict`` read. Otherwise each
+    becomes a row of the type ``DAMAGED``, whose ``fields`` give the ``reason`` and the ``bytes``
+    lost, and reading goes on after it.
     """
     if split_bytes < 1:
         raise ValueError("A split needs at least one byte")
@@ -101,7 +111,7 @@ def read_records(spark: SparkSession, path: str, split_bytes: int = 2**23) -> Da
     )
     tasks = min(splits.rows, max(frames.shuffle_partitions(spark), cores(spark)))
     spread = splits.frame.repartitionByRange(max(1, tasks), "path", "start")
-    return spread.mapInArrow(_read_splits, from_arrow_schema(_RECORDS))
+    return spread.mapInArrow(functools.partial(_read_splits, strict), from_arrow_schema(_RECORDS))
 
 
 def read_pages(spark: SparkSession, path: str, split_bytes: int = 2**23) -> DataFrame:
@@ -176,28 +186,44 @@ def _page_record(
     return warc_format.gzip_record(fields, http_header)
 
 
-def _read_splits(batches: Batches) -> Batches:
+def _read_splits(strict: bool, batches: Batches) -> Batches:
     def rows() -> Iterator[tuple]:
         for archive, size, start, stop in python_rows(batches):
             system, path = in_task(archive)
             with io.BufferedReader(system.open_input_file(path), CHUNK_BYTES) as source:
-                try:
-                    for record in warc_format.records_starting_in(source, size, start, stop):
-                        yield archive, *_describe(record)
-                except ValueError as damage:
-                    raise ValueError(f"{archive} is damaged: {damage}") from None
+                for found in warc_format.records_starting_in(source, size, start, stop):
+                    try:
+                        described = _describe(found)
+                    except ValueError as fault:
+                        if strict:
+                            raise ValueError(f"{archive}, byte {found.offset}: {fault}") from None
+                        loss = {"reason": str(fault), "bytes": str(found.stop - found.offset)}
+                        described = DAMAGED, loss, None, None, None
+                    yield archive, found.offset, *described
 
     return arrow_batches(rows(), _RECORDS, lambda row: len(row[-1] or b""))
 
 
-def _describe(record: warc_format.Record) -> tuple:
-    kind, (http_fields, payload) = record.fields["warc-type"], record.http()
-    algorithm, _, stated = record.fields.get("warc-payload-digest", "").partition(":")
-    stated = stated.upper() if algorithm.lower() == "sha1" and len(stated) == 32 else None
+def _describe(record: warc_format.Record | warc_format.Damage) -> tuple:
+    if isinstance(record, warc_format.Damage):
+        raise ValueError("No valid record")
+    kind, (http_fields, body) = record.fields["warc-type"], record.http()
+    stated = _stated_digest(record)
     if kind == "revisit":
-        length = http_fields.get("content-length", "")
-        return record.offset, kind, record.fields, int(length) if length else None, stated, None
+        length = re.fullmatch(r"[0-9]{1,18}", http_fields.get("content-length", ""))
+        return kind, record.fields, int(length[0]) if length else None, stated, None
+    is_chunked = "chunked" in http_fields.get("transfer-encoding", "").lower()
+    payload = warc_format.unchunked(body) if is_chunked else body
     digest = warc_format.sha1_base32(payload)
-    if stated not in (None, digest) and "transfer-encoding" not in http_fields:
-        raise ValueError(f"The payload at byte {record.offset} does not match its digest")
-    return record.offset, kind, record.fields, len(payload), digest, payload
+    # A part may carry the digest of the whole, and some crawlers hash the body with its coding.
+    is_part = "warc-truncated" in record.fields or "warc-segment-number" in record.fields
+    if not is_part and stated not in (None, digest) and stated != warc_format.sha1_base32(body):
+        raise ValueError("The payload does not match its digest")
+    return kind, record.fields, len(payload), digest, payload
+
+
+def _stated_digest(record: warc_format.Record) -> str | None:
+    """The payload's SHA-1 in base 32, if the header gives it so or in hexadecimal."""
+    stated = record.fields.get("warc-payload-digest", "").upper()
+    found = re.fullmatch(r"SHA-?1:(?:([A-Z2-7]{32})|([0-9A-F]{40}))", stated)
+    return found and (found[1] or base64.b32encode(bytes.fromhex(found[2])).decode())

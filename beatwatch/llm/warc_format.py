@@ -12,6 +12,7 @@ _GZIP_FRAMING = 31
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION = b"WARC/1."
 _READ_BYTES = 2**14
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 
 # An archive inside a payload shows through only where deflate stores it raw, and a raw block is
 # shorter than this. So a longer unbroken chain of records is not inside another record.
@@ -27,11 +28,33 @@ class Record(NamedTuple):
     block: bytes
 
     def http(self) -> tuple[dict[str, str], bytes]:
-        """The HTTP header fields and the payload. A block that is not HTTP is all payload."""
-        if not self.fields.get("content-type", "").startswith("application/http"):
+        """The HTTP header fields and the body as sent. A block that is not HTTP is all body.
+
+        Some servers end their header lines with a bare line feed.
+        """
+        if not self.fields.get("content-type", "").lower().startswith("application/http"):
             return {}, self.block
-        head, _, payload = self.block.partition(_BLANK_LINE)
-        return _parse_fields(head), payload
+        head, *body = re.split(rb"\r?\n\r?\n", self.block, maxsplit=1)
+        return _parse_fields(head), b"".join(body)
+
+
+class Damage(NamedTuple):
+    """A stretch of a file in which no record could be read."""
+
+    offset: int
+    stop: int
+
+
+def unchunked(body: bytes) -> bytes:
+    """An HTTP body without its chunked transfer coding. One that is not so coded stays as it is."""
+    chunks, at = [], 0
+    while line := _CHUNK_SIZE.match(body, at):
+        size = int(line[1], 16)
+        if not size:
+            return b"".join(chunks)
+        at = line.end() + size
+        chunks.append(body[line.end() : at])
+    return body
 
 
 def sha1_base32(content: bytes) -> str:
@@ -50,20 +73,24 @@ def gzip_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return packer.compress(record) + packer.flush()
 
 
-def records_starting_in(file: BinaryIO, size: int, start: int, stop: int) -> Iterator[Record]:
+def records_starting_in(
+    file: BinaryIO, size: int, start: int, stop: int
+) -> Iterator[Record | Damage]:
     """The records whose first byte lies in a range. The last may reach far beyond it.
 
-    Damage raises ``ValueError``. Each range also vouches for the first record after it, so none
-    can be passed over in silence by the search of the next range.
+    A search trusts only the start of a long chain of records, and so passes over damage and the
+    few records just before it. A range therefore reads on until a later one is sure to take over.
+    However a file is cut into ranges, each byte is in exactly one record or stretch of damage.
     """
     offset = _first_record(file, size, start, stop) if start else 0
     if offset is None:
         return
-    while offset < stop and (record := _record_at(file, offset)):
-        yield record
-        offset = record.stop
-    if not _starts_chain(file, size, offset):
-        raise ValueError(f"No valid record at or soon after byte {offset}")
+    while offset < stop or not _starts_chain(file, size, offset):
+        found = _record_at(file, offset)
+        if found is None:
+            found = Damage(offset, _first_record(file, size, offset + 1, size) or size)
+        yield found
+        offset = found.stop
 
 
 def _first_record(file: BinaryIO, size: int, start: int, stop: int) -> int | None:
@@ -98,11 +125,14 @@ def _record_at(file: BinaryIO, offset: int) -> Record | None:
         stop += len(packed) - len(unpacker.unused_data)
     head, _, rest = bytes(content).partition(_BLANK_LINE)
     fields, block = _parse_fields(head), rest.removesuffix(_BLANK_LINE)
-    if "warc-type" not in fields or fields.get("content-length") != str(len(block)):
+    stated_length = fields.get("content-length", "")
+    if "warc-type" not in fields or stated_length != str(len(block)).zfill(len(stated_length)):
         return None
     return Record(offset, stop, fields, block)
 
 
 def _parse_fields(head: bytes) -> dict[str, str]:
-    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    """A line that starts with white space continues the one before it."""
+    unfolded = re.sub(r"\n[ \t]+", " ", head.decode(errors="replace").replace("\r\n", "\n"))
+    lines = (line.partition(":") for line in unfolded.split("\n")[1:])
     return {name.lower(): value.strip() for name, _, value in lines}

@@ -1,11 +1,13 @@
 """Round trips through archives. The pages, and the damage done to them, are made up."""
 
 import gzip
+import hashlib
 import io
 import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from beatwatch.llm import queries, statements, warc, warc_format
@@ -31,7 +33,7 @@ def pages(spark, rows):
 
 def read_in_ranges(archive, width):
     return [
-        record.block
+        record
         for start in range(0, len(archive), width)
         for record in warc_format.records_starting_in(
             io.BytesIO(archive), len(archive), start, min(start + width, len(archive))
@@ -50,15 +52,69 @@ def test_each_record_has_one_owner_even_with_an_archive_inside_another(width):
     blocks = [b"", b"\x1f\x8b\x08" * 9, chance.randbytes(20_000) + inner, b"last"]
     raw = (gzip.decompress(archive_of([block])) for block in blocks)
     archive = b"".join(gzip.compress(record, compresslevel=0) for record in raw)
-    assert inner in archive and read_in_ranges(archive, width) == blocks
+    assert inner in archive
+    assert [record.block for record in read_in_ranges(archive, width)] == blocks
 
 
 @pytest.mark.parametrize("width", [50, 1000, 10**6])
 def test_damage_is_never_passed_over(width):
     archive = archive_of(prose(seed, 30).encode() for seed in range(12))
     for spoiled in (archive[:-5], archive[:1000] + b"?" + archive[1000:], b"?" + archive):
-        with pytest.raises(ValueError, match="No valid record"):
-            read_in_ranges(spoiled, width)
+        found = read_in_ranges(spoiled, width)
+        assert sum(isinstance(piece, warc_format.Damage) for piece in found) == 1
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_ranges_account_for_each_byte_of_a_damaged_archive_once(seed):
+    chance = random.Random(seed)
+    archive = bytearray(archive_of(chance.randbytes(chance.randrange(9000)) for _ in range(90)))
+    for place in chance.sample(range(len(archive)), 1 + seed):
+        archive[place : place + 12] = bytes(12)
+    whole = read_in_ranges(archive, len(archive))
+    assert [0, *(piece.stop for piece in whole)] == [*(p.offset for p in whole), len(archive)]
+    assert all(read_in_ranges(archive, width) == whole for width in (997, 30_000, 150_000))
+
+
+def test_a_lenient_read_lists_the_damage_and_keeps_the_rest(spark, tmp_path):
+    first, broken, last = (archive_of([block]) for block in (b"first", b"broken", b"last"))
+    fields = {"WARC-Type": "resource", "WARC-Payload-Digest": "sha1:" + "A" * 32}
+    forged = warc_format.gzip_record(fields, b"forged")
+    (tmp_path / "crawl.warc.gz").write_bytes(first + broken[:-9] + forged + last)
+
+    found = warc.read_records(spark, str(tmp_path), 40, strict=False).orderBy("offset").collect()
+    assert [row.payload for row in found] == [b"first", None, None, b"last"]
+    lost = [int(row.fields["bytes"]) for row in found if row.record_type == warc.DAMAGED]
+    assert lost == [len(broken) - 9, len(forged)]
+    with pytest.raises(PythonException, match=f"byte {len(first)}: No valid record"):
+        warc.read_records(spark, str(tmp_path)).collect()
+
+
+def test_the_habits_of_other_crawlers_are_no_damage(spark, tmp_path):
+    page, chunks = b"<p>hello</p>", b"3;x=y\r\n<p>\r\n9\r\nhello</p>\r\n0\r\n\r\n"
+    plain = b"HTTP/1.1 200 OK\r\n\r\n"
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
+    digest = warc_format.sha1_base32(page)
+
+    def record(block, stated=digest, kind="response", more=""):
+        head = (
+            f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type:\r\n\tapplication/http\r\n{more}"
+            f"WARC-Payload-Digest: sha1:{stated}\r\nContent-Length: {len(block):09}\r\n\r\n"
+        )
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    records = [
+        record(b"HTTP/1.0 200 OK\nServer: old\n\n" + page),
+        record(plain + page, hashlib.sha1(page).hexdigest()),
+        record(chunked + chunks),
+        record(chunked + chunks, warc_format.sha1_base32(chunks)),
+        record(chunked + page),
+        record(plain + page[:4], more="WARC-Truncated: length\r\n"),
+        record(b"HTTP/1.1 200 OK\r\nContent-Length: 12, 12\r\n\r\n", kind="revisit"),
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(records))
+    found = warc.read_records(spark, str(tmp_path), 300).orderBy("offset").collect()
+    assert [row.payload for row in found] == [page] * 5 + [page[:4], None]
+    assert (found[-1].payload_bytes, found[-1].payload_digest) == (None, digest)
 
 
 def test_the_sample_equals_its_statement(spark, small_data, sample):
