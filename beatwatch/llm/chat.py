@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +25,7 @@ from beatwatch.llm import frames
 from beatwatch.llm.chunks import arrow_batches, python_rows, text_chunks
 from beatwatch.operators.batches import Batches
 from beatwatch.operators.joins import join_lookup
+from beatwatch.operators.materialize import pin
 
 Turn = tuple[str, str]
 
@@ -32,6 +33,9 @@ Turn = tuple[str, str]
 # the regular expression within its stack.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,9999}(?!\S)|\s"
 
+# Ranges are cut by a sample of the sort keys, which therefore hold only so much of a text.
+_SORTED_CHARS = 256
+
 # Every executor gets the vocabulary. The largest public ones have a tenth of this.
 _MAX_VOCABULARY_BYTES = 2**26
 
@@ -39,7 +43,7 @@ _EXAMPLES = pa.schema(
     {
         "conv_id": pa.int64(),
         "section": pa.int64(),
-        "part": pa.int32(),
+        "part": pa.int64(),
         "is_whole": pa.bool_(),
         "formatted": pa.string(),
         "token_ids": pa.list_(pa.int32()),
@@ -163,13 +167,15 @@ def format_conversations(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
     An example has the ``formatted`` text, its ``token_ids`` and their ``loss_mask``. Rows go by
-    turn with null last, then by role and text; repeated rows are repeated turns. A null role or
-    text is empty, the rows without an id are one conversation, and no rows give no examples.
-
-    Nearly every conversation ``is_whole``. One of more than ``max_turns`` rows is shared among
-    tasks, in a ``section`` for each such range of turns, and a new ``part`` begins once one holds
-    ``max_chars`` characters. Cuts fall between turns, at markers, so the pieces in order have the
-    very tokens of the whole. No text is ever cut or dropped.
+    turn with null last, then by role and text; texts that agree in their first 256 characters go by
+    their hash. Repeated rows are repeated turns. A null role or text is empty, the rows without an
+    id are one conversation, and no rows give no examples.
+
+    Nearly every conversation ``is_whole``. One of more than ``max_turns`` rows has a ``section``
+    for each such range of turns, and is shared evenly among tasks, even if its rows all have one
+    turn. A new ``part``, with a higher number, begins with each task and once one holds
+    ``max_chars`` characters. Cuts fall between turns, at markers, so wherever they fall the pieces
+    in order have the very tokens of the whole. No text is ever cut or dropped.
     """
     key = F.expr("coalesce(string(bigint(conv_id)), 'null') AS conversation")
     rows = turns.select(
@@ -179,16 +185,29 @@ def format_conversations(
         frames.text_or_empty("role").alias("role"),
         frames.text_or_empty().alias("text"),
     )
-    counts = rows.groupBy("conversation").count().where(F.col("count") > max_turns)
+    long = pin(rows.groupBy("conversation").count().where(F.col("count") > max_turns))
     section = F.expr(f"if(count IS NULL, 0, coalesce(turn div {max_turns}, {2**63 - 1}))")
-    return (
-        join_lookup(rows, counts, ["conversation"], key_counts=counts)
-        .withColumn("section", section)
-        .repartition(frames.shuffle_partitions(turns.sparkSession), "conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-        .select("conv_id", "section", F.isnull("count").alias("undivided"), "role", "text")
-        .mapInArrow(functools.partial(_examples, codec, max_chars), from_arrow_schema(_EXAMPLES))
-    )
+    sectioned = join_lookup(
+        rows, long.frame, ["conversation"], size_bytes=long.size_bytes, key_counts=long.frame
+    ).withColumns({"section": section, "undivided": F.isnull("count")})
+    by_text = F.substring("text", 1, _SORTED_CHARS), F.xxhash64("text")
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", *by_text]
+    encode = functools.partial(_examples, codec, max_chars)
+
+    def encoded(placed: DataFrame, first_part: Column) -> DataFrame:
+        return (
+            placed.sortWithinPartitions(*order)
+            .select("conv_id", "section", first_part.alias("part"), "undivided", "role", "text")
+            .mapInArrow(encode, from_arrow_schema(_EXAMPLES))
+        )
+
+    tasks = frames.shuffle_partitions(turns.sparkSession)
+    examples = encoded(sectioned.where("undivided").repartition(tasks, "conv_id"), F.lit(0))
+    if not long.rows:
+        return examples
+    divided = sectioned.where("NOT undivided").withColumn("origin", F.spark_partition_id())
+    ranged = divided.repartitionByRange(tasks, *order, "origin")
+    return examples.union(encoded(ranged, F.expr("shiftleft(bigint(spark_partition_id()), 32)")))
 
 
 def mask_tokens(token_spans: np.ndarray, spans: Sequence[tuple[int, int]]) -> np.ndarray:
@@ -206,8 +225,10 @@ def _examples(codec: ChatCodec, max_chars: int, batches: Batches) -> Batches:
 
     def encoded() -> Iterator[tuple]:
         rows = python_rows(text_chunks(batches))
-        for (conv_id, section, undivided), group in itertools.groupby(rows, lambda row: row[:3]):
-            for part, (turns, is_last) in enumerate(_parts((row[3:] for row in group), max_chars)):
+        for place, group in itertools.groupby(rows, lambda row: row[:4]):
+            conv_id, section, first_part, undivided = place
+            parts = _parts((row[4:] for row in group), max_chars)
+            for part, (turns, is_last) in enumerate(parts, first_part):
                 formatted, spans = codec.template.render(turns)
                 token_ids, token_spans = encode(formatted)
                 mask = mask_tokens(token_spans, spans)

@@ -15,7 +15,7 @@ from beatwatch.llm.chat import ChatCodec
 from beatwatch.llm.chunks import arrow_batches, python_rows, text_chunks
 from beatwatch.operators.batches import Batches
 
-_PLACE = {"conv_id": pa.int64(), "section": pa.int64(), "part": pa.int32(), "is_whole": pa.bool_()}
+_PLACE = {"conv_id": pa.int64(), "section": pa.int64(), "part": pa.int64(), "is_whole": pa.bool_()}
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_loss_tokens")
 _RESTORED = pa.schema(
     _PLACE | dict.fromkeys(_COUNTS, pa.int64()) | {"turns": pa.string(), "loss": pa.string()}

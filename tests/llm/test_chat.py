@@ -1,7 +1,7 @@
 """Formatted conversations, read back. All turns here are made up for the tests."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -89,6 +89,19 @@ def test_odd_turns_read_back_the_same_whole_or_divided(spark, codec):
     assert [token for piece in pieces for token in piece.token_ids] == example.token_ids
 
 
+def test_a_crowd_of_rows_with_one_turn_is_shared_among_tasks(spark, codec):
+    copies = [(1, None, "assistant", prose(1, 80))] * 300
+    unnamed = [(None, 0, "assistant", prose(seed, 5)) for seed in range(150)]
+    rows = [*copies, *unnamed, (2, 0, "user", "alone")]
+    examples = format_conversations(turns(spark, rows).repartition(12), codec, max_turns=10)
+    per_task = Counter()
+    for task, formatted in examples.select(F.spark_partition_id(), "formatted").collect():
+        per_task[task] += len(TEMPLATE.parse(formatted))
+    assert per_task.total() == len(rows) and max(per_task.values()) < 220
+    audited = audit_conversations(examples, codec).collect()
+    assert_same_rows((row[:5] for row in audited), digests_by_hand(rows))
+
+
 def test_markers_are_single_tokens_and_the_closing_can_be_learned(spark):
     codec = ChatCodec.load(spark, template=ChatTemplate(learn_closing=True))
     [example] = format_conversations(turns(spark, ODD_TURNS[:2]), codec).collect()
