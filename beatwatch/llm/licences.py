@@ -31,6 +31,10 @@ UNKNOWN = "unknown"
 # Digits separate words too: a family is the same in every version.
 _SEPARATORS = r"[\x00-@\[-`{-\xBF\u2010-\u2027]+"
 
+# A line break, unless it only wraps a sentence: that one ends a line of 30 to 100 characters with
+# no closing punctuation, before a line of at most 100.
+_HARD_BREAK = r"\n(?:(?<![^\n]{29}[^\n.!?]\n)|(?<=[^\n]{101}\n)|(?=[^\n]{101}))"
+
 # Each known text makes so many examples. They lose this share of their words, and gain some prose.
 _VARIANTS, _WEAR, _CONTEXT_WORDS = 60, 0.12, 12
 _HELD_OUT_EVERY, _SCATTERED_EVERY = 4, 5
@@ -103,6 +107,39 @@ def find_notices(
     such pair of any family is unknown. Null and empty texts have no notice, long ones are read
     whole, and repeated rows repeat theirs. Of families that tie, the first listed is taken.
     """
+    rows = docs.select(frames.doc_id(), frames.digest(), "text")
+    return _classified(_paragraphs(rows, F.split("text", paragraph_break)), model, min_similarity)
+
+
+def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.7) -> DataFrame:
+    """Give every row its confirmed ``families``, and as ``licence`` the best matched of them.
+
+    Without any, that is unknown and its figures are null. ``unconfirmed`` lists the families that
+    only the classifier saw, for review. All follows from the text alone; no rows give no rows.
+
+    Every line is a paragraph. Lines that look wrapped, as in the header of a source file, are also
+    read together as one.
+    """
+    wrapped = F.filter(F.split("text", _HARD_BREAK), lambda piece: piece.contains("\n"))
+    readings = F.concat(F.split("text", "\n"), wrapped)
+    paragraphs = _paragraphs(docs.select(frames.doc_id(), frames.digest(), "text"), readings)
+    per_text = _classified(paragraphs, model, min_similarity).groupBy("digest").agg(
+        F.expr("max(if(confirmed, struct(similarity, probability, family), NULL)) AS best"),
+        F.expr("sort_array(collect_set(if(confirmed, family, NULL))) AS families"),
+        F.expr("sort_array(collect_set(family)) AS predicted"),
+    )
+    rows = docs.select(frames.doc_id(), frames.digest())
+    return join_lookup(rows, per_text, ["digest"]).selectExpr(
+        "doc_id",
+        f"coalesce(best.family, '{UNKNOWN}') AS licence",
+        "best.probability",
+        "best.similarity",
+        "coalesce(families, array()) AS families",
+        "coalesce(array_except(predicted, families), array()) AS unconfirmed",
+    )
+
+
+def _classified(paragraphs: DataFrame, model: LicenceModel, min_similarity: float) -> DataFrame:
     pairs_by_class = [
         [_plain_grams(text, 2) for text in model.templates.get(family, ())]
         for family in model.classes
@@ -112,10 +149,8 @@ def find_notices(
         F.get(frames.constant(pairs_by_class, "array<array<array<string>>>"), "class"),
         lambda pairs: F.size(F.array_intersect("grams", pairs)) / F.size(pairs),
     )
-    rows = docs.select(frames.doc_id(), frames.digest(), "text")
     return (
-        _paragraphs(rows, paragraph_break)
-        .where(_echoes(model.templates, 2))
+        paragraphs.where(_echoes(model.templates, 2))
         .withColumn("grams", once(_grams(F.col("words"))))
         .withColumn("logits", once(model.logits(F.col("grams"))))
         .withColumn("class", likeliest)
@@ -132,28 +167,6 @@ def find_notices(
     )
 
 
-def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.7) -> DataFrame:
-    """Give every row its confirmed ``families``, and as ``licence`` the best matched of them.
-
-    Without any, that is unknown and its figures are null. ``unconfirmed`` lists the families that
-    only the classifier saw, for review. All follows from the text alone; no rows give no rows.
-    """
-    per_text = find_notices(docs, model, min_similarity).groupBy("digest").agg(
-        F.expr("max(if(confirmed, struct(similarity, probability, family), NULL)) AS best"),
-        F.expr("sort_array(collect_set(if(confirmed, family, NULL))) AS families"),
-        F.expr("sort_array(collect_set(family)) AS predicted"),
-    )
-    rows = docs.select(frames.doc_id(), frames.digest())
-    return join_lookup(rows, per_text, ["digest"]).selectExpr(
-        "doc_id",
-        f"coalesce(best.family, '{UNKNOWN}') AS licence",
-        "best.probability",
-        "best.similarity",
-        "coalesce(families, array()) AS families",
-        "coalesce(array_except(predicted, families), array()) AS unconfirmed",
-    )
-
-
 def _plain_words(text: str) -> list[str]:
     return re.sub(_SEPARATORS, " ", text.lower()).replace("licence", "license").split()
 
@@ -163,12 +176,15 @@ def _plain_grams(text: str, n: int) -> list[str]:
     return sorted({" ".join(words[at : at + n]) for at in range(len(words) - n + 1)})
 
 
-def _paragraphs(rows: DataFrame, paragraph_break: str) -> DataFrame:
-    """Replace ``text`` by each ``paragraph`` and its ``words``, split as by ``_plain_words``."""
+def _paragraphs(rows: DataFrame, pieces: Column) -> DataFrame:
+    """Replace ``text`` by a ``paragraph`` per piece, with ``words`` as from ``_plain_words``."""
     folded = F.replace(F.lower(frames.text_or_empty()), F.lit("licence"), F.lit("license"))
-    pieces = F.posexplode(F.split(folded, paragraph_break)).alias("paragraph", "content")
-    words = once(F.split("content", _SEPARATORS))
-    return rows.select("*", pieces).withColumn("words", words).drop("text", "content")
+    return (
+        rows.withColumn("text", folded)
+        .select("*", F.posexplode(pieces).alias("paragraph", "content"))
+        .withColumn("words", once(F.split("content", _SEPARATORS)))
+        .drop("text", "content")
+    )
 
 
 def _grams(words: Column) -> Column:
@@ -201,7 +217,7 @@ def _examples(
     drawn = docs.where(draw * docs.count() < max_background)
     lines = drawn.select(F.explode(F.split(frames.text_or_empty(), "\n")).alias("text"))
     sample = lines.distinct().orderBy(F.xxhash64("text"), "text").limit(max_background)
-    prose = _paragraphs(sample, "\n").where(~_echoes(templates, 3))
+    prose = _paragraphs(sample, F.array("text")).where(~_echoes(templates, 3))
     background = pin(prose.select("words", F.monotonically_increasing_id().alias("number")))
     labelled = [
         {"label": label, "words": _plain_words(text)}

@@ -1,5 +1,7 @@
 """The licence classifier on wordings that it has not seen. The documents are made up."""
 
+import textwrap
+
 import pytest
 
 from beatwatch.llm import licences, queries
@@ -37,6 +39,22 @@ def test_new_wordings_and_all_templates_get_their_family(spark, model):
     assert dict(zip(cases, (row.licence for row in found.collect()))) == cases
 
 
+def test_a_notice_that_is_wrapped_over_comment_lines_is_confirmed(spark, model):
+    families = ("MIT", "BSD", "GPL", "LGPL", "AGPL", "Apache", "MPL", "CC-BY-NC")
+    cases = [
+        (family, textwrap.indent(textwrap.fill(TEMPLATES[family][-1], width), mark))
+        for family in families
+        for width, mark in ((50, "# "), (72, " * "))
+    ]
+    cases.append(("unknown", textwrap.fill(" ".join(list(HELD_OUT)[-4:]), 60)))
+    texts = [f"{prose(at)}\n{notice}\n\n{prose(-at, 20)}" for at, (_, notice) in enumerate(cases)]
+    docs = documents(spark, enumerate(texts))
+    found = licences.scan_licences(docs, model).orderBy("doc_id").collect()
+    assert [row.licence for row in found] == [family for family, _ in cases]
+    line_by_line = licences.find_notices(docs, model).where("confirmed")
+    assert line_by_line.count() < len(families)
+
+
 def test_a_fragment_is_predicted_but_not_confirmed(spark, model):
     text = "the GNU Affero General\nAll rights reserved.\n\nReleased under the MIT License."
     docs = documents(spark, [(1, text)])
