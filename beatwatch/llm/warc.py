@@ -35,6 +35,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 # The ``record_type`` of a stretch that could not be read.
 DAMAGED = "damaged"
 
+# About the most that one task reads, and so the most that is read again when one is lost.
+_TASK_BYTES = 2**27
+
 _ARCHIVES = pa.schema({"archive": pa.string(), "records": pa.int64(), "bytes": pa.int64()})
 _RECORDS = pa.schema(
     {
@@ -107,9 +110,11 @@ def read_records(
     splits = pin(
         listed.where("length > 0")
         .withColumn("start", F.expr(f"explode(sequence(0L, length - 1, {split_bytes}L))"))
-        .selectExpr("path", "length", "start", f"least(start + {split_bytes}, length) AS stop")
+        .selectExpr("path", "length", "start", f"least(start + {split_bytes}, length) AS stop"),
+        bytes=F.expr("coalesce(sum(stop - start), 0)"),
     )
-    tasks = min(splits.rows, max(frames.shuffle_partitions(spark), cores(spark)))
+    needed = -(-splits.stats["bytes"] // _TASK_BYTES)
+    tasks = min(splits.rows, max(needed, frames.shuffle_partitions(spark), cores(spark)))
     spread = splits.frame.repartitionByRange(max(1, tasks), "path", "start")
     return spread.mapInArrow(functools.partial(_read_splits, strict), from_arrow_schema(_RECORDS))
 

@@ -150,3 +150,13 @@ def test_no_pages_give_no_archive_and_a_used_folder_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         warc.write_pages(pages(spark, ODD_PAGES), str(tmp_path))
     assert not list(Path(tmp_path).glob("*.warc.gz"))
+
+
+def test_the_readers_grow_in_number_with_the_archives(spark, tmp_path, monkeypatch):
+    given = spark.range(400).selectExpr("id AS page_id", "NULL AS url", "string(id) AS html")
+    [archive] = warc.write_pages(given.coalesce(1), str(tmp_path)).collect()
+    wanted = 2 * spark.sparkContext.defaultParallelism + 4
+    monkeypatch.setattr(warc, "_TASK_BYTES", archive.bytes // wanted)
+    read = warc.read_pages(spark, str(tmp_path), split_bytes=500)
+    ids, tasks = zip(*read.selectExpr("page_id", "spark_partition_id()").collect())
+    assert sorted(ids) == list(range(400)) and len(set(tasks)) >= wanted
