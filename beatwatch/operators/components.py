@@ -3,7 +3,8 @@
 The method is local contraction (Lacki, Mirrokni and Wlodarczyk, 2018). Each task merges the
 edges that it holds into groups and names one root per group. Roots whose groups share a node
 form the next, smaller graph. With roots chosen by a fresh hash in every pass, the graph shrinks
-by a constant factor in expectation, and far faster when neighbours have nearby numbers.
+by a constant factor in expectation, and far faster when neighbours have nearby numbers. The
+passes end when the edges that are left are few enough for one task.
 """
 
 import functools
@@ -24,18 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is labelled by one of its nodes; which one is not defined.
     """
-    remaining = pin(edges.select("a", "b")).frame
-    levels = []
-    while True:
-        groups = _contract(remaining, seed=len(levels))
-        settled = groups.frame.where("root = leader")
-        levels.append(settled.select("node", F.col("leader").alias("component")))
-        if not groups.stats["unsettled"]:
-            break
-        overlaps = groups.frame.where("root != leader")
-        remaining = overlaps.selectExpr("leader AS a", "root AS b").distinct()
-
-    labels = levels.pop()
+    remaining, levels = pin(edges.select("a", "b")), []
+    while not remaining.has_few_rows:
+        groups = _contract(remaining.packed, seed=len(levels)).packed
+        levels.append(groups.where("root = leader").selectExpr("node", "leader AS component"))
+        overlaps = groups.where("root != leader")
+        remaining = pin(overlaps.selectExpr("leader AS a", "root AS b").distinct())
+
+    labels = _roots_by_task(remaining.compact, seed=len(levels)).toDF("node", "component")
     for level in reversed(levels):
         merged = labels.selectExpr("node AS component", "component AS merged_into")
         labels = join_lookup(level, merged, ["component"]).selectExpr(
@@ -61,21 +58,20 @@ def _contract(edges: DataFrame, seed: int) -> Pinned:
 
     Ranges over both ends keep neighbourhoods together and still split the edges of a hub.
     """
+    ranged = edges.repartitionByRange("a", "b").sortWithinPartitions("a")
+    roots = _roots_by_task(ranged, seed).repartition("node").distinct()
+    leader = F.min_by("root", _rank("root", seed)).over(Window.partitionBy("node"))
+    return pin(roots.withColumn("leader", leader))
 
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
 
+def _rank(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _roots_by_task(edges: DataFrame, seed: int) -> DataFrame:
     local_roots = functools.partial(_local_roots, rows_per_task(edges.sparkSession))
-    roots = (
-        edges.repartitionByRange("a", "b")
-        .sortWithinPartitions("a")
-        .select("a", "b", rank("a"), rank("b"))
-        .mapInArrow(local_roots, "node long, root long")
-        .repartition("node")
-        .distinct()
-    )
-    leader = F.min_by("root", rank("root")).over(Window.partitionBy("node"))
-    return pin(roots.withColumn("leader", leader), unsettled=F.expr("count_if(root != leader)"))
+    ranked = edges.select("a", "b", _rank("a", seed), _rank("b", seed))
+    return ranked.mapInArrow(local_roots, "node long, root long")
 
 
 def _local_roots(edges_at_once: int, batches: Batches) -> Batches:

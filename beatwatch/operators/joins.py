@@ -42,7 +42,7 @@ def join_lookup(
         pinned = pin(lookup)
         lookup, size_bytes = pinned.frame, pinned.size_bytes
     if size_bytes <= max_broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), on, how)
+        return rows.join(_broadcast(lookup), on, how)
 
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     if key_counts is None:
@@ -53,13 +53,18 @@ def join_lookup(
         return rows.join(shuffled, on, how)
 
     def keeping(frame: DataFrame, side: str) -> DataFrame:
-        return frame.join(F.broadcast(crowded.frame), key_hash == F.col("_crowded"), side)
+        return frame.join(_broadcast(crowded.frame), key_hash == F.col("_crowded"), side)
 
     ordinary = keeping(rows, "anti").join(shuffled, on, how)
     apart = _join_crowded(keeping(rows, "semi"), pin(keeping(lookup, "semi")), on, how)
     return ordinary.unionByName(apart)
 
 
+def _broadcast(small: DataFrame) -> DataFrame:
+    """Gather it in one wave of tasks, however many partitions the table that it came from had."""
+    return F.broadcast(small.coalesce(cores(small.sparkSession)))
+
+
 def _shuffle_method(spark: SparkSession, size_bytes: int) -> str:
     """Sorting both sides pays only if a partition of the lookup is too large for a hash table."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -90,7 +95,7 @@ def _join_crowded(rows: DataFrame, entries: Pinned, on: list[str], how: str) ->
     """
     spark = rows.sparkSession
     if entries.size_bytes <= max_broadcast_bytes(spark):
-        return rows.join(F.broadcast(entries.frame), on, how)
+        return rows.join(_broadcast(entries.frame), on, how)
     lanes = cores(spark)
     salted = rows.withColumn("_lane", F.spark_partition_id() % lanes)
     repeated = entries.frame.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatwatch.session import rows_per_task, shared_folder
+from beatwatch.session import cores, rows_per_task, shared_folder
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -21,6 +21,9 @@ _BYTES_PER_FIELD = 8
 # Up to this many rows, a shuffle takes longer than the work that it would spread.
 _FEW_ROWS = 50_000
 
+# Reading less than this takes about as long as starting a task for it.
+_LEAST_TASK_BYTES = 2**22
+
 
 @dataclass(frozen=True)
 class Pinned:
@@ -31,11 +34,20 @@ class Pinned:
     size_bytes: int
     stats: Mapping[str, Any]
 
+    @property
+    def has_few_rows(self) -> bool:
+        return self.rows <= min(_FEW_ROWS, rows_per_task(self.frame.sparkSession))
+
     @property
     def compact(self) -> DataFrame:
         """The frame, in one partition if it has few rows. Regrouping it then needs no shuffle."""
-        few = self.rows <= min(_FEW_ROWS, rows_per_task(self.frame.sparkSession))
-        return self.frame.coalesce(1) if few else self.frame
+        return self.frame.coalesce(1) if self.has_few_rows else self.frame
+
+    @property
+    def packed(self) -> DataFrame:
+        """The frame with its nearly empty partitions merged, as far as no core is left idle."""
+        worthwhile = self.size_bytes // _LEAST_TASK_BYTES
+        return self.frame.coalesce(max(worthwhile, cores(self.frame.sparkSession)))
 
 
 def pin(frame: DataFrame, **stats: Column) -> Pinned:

@@ -132,7 +132,8 @@ def graphs():
 
 
 @pytest.mark.parametrize("shape", graphs())
-def test_connected_components(spark, configured, shape):
+@pytest.mark.parametrize("tasks_needed", [1, 8])
+def test_connected_components(spark, configured, shape, tasks_needed):
     edges = graphs()[shape]
     expected = {node: {node} for edge in edges for node in edge}
     for a, b in edges:
@@ -140,7 +141,11 @@ def test_connected_components(spark, configured, shape):
         large |= small
         expected.update(dict.fromkeys(small, large))
 
-    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        session.ROWS_PER_TASK: str(max(2, len(edges) // tasks_needed)),
+    }
+    with configured(settings):
         labelled = connected_components(numbers(spark, edges, "a", "b")).collect()
     found = {}
     for node, component in labelled:
@@ -208,6 +213,12 @@ def test_pinning_measures_text_and_nested_values(spark):
     assert 15_000 <= pinned.size_bytes <= 16_000
 
 
+def test_a_small_pinned_frame_is_packed_into_one_wave_of_tasks(spark):
+    pinned = pin(spark.range(0, 1000, numPartitions=5 * session.cores(spark)))
+    ids, tasks = zip(*pinned.packed.select("id", F.spark_partition_id()).collect())
+    assert sorted(ids) == list(range(1000)) and len(set(tasks)) <= session.cores(spark)
+
+
 def test_too_many_parameters_are_an_error_and_never_a_part(spark):
     assert len(collect_bounded(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(ValueError, match="More than 2 numbers"):
