@@ -187,7 +187,7 @@ def _leader_panels(members: DataFrame, settings: NearSettings) -> DataFrame:
     followers = members.where("node != leader").select("leader", "node", "load").distinct()
     blocks = F.ceil(F.sum("load") * _LEADER_PANELS / settings.block_bytes).alias("blocks")
     leaders = pin(followers.groupBy("leader").agg(blocks))
-    left = leaders.frame.selectExpr(
+    left = leaders.packed.selectExpr(
         "leader", "explode(sequence(0, blocks - 1)) AS block", "0 AS side", "leader AS node"
     )
     right = join_lookup(
@@ -207,12 +207,12 @@ def _contested(followers: DataFrame, texts: DataFrame, settings: NearSettings) -
     mixed = pin(_in_mixed_groups(followers.drop("is_hub"), "bucket"))
     if not mixed.rows:
         return None
-    playing = join_lookup(texts, mixed.frame.select("node", "class").distinct(), ["node"], "inner")
+    playing = join_lookup(texts, mixed.packed.select("node", "class").distinct(), ["node"], "inner")
     listing = functools.partial(_list_shingles, settings.shingle_words)
     shingles = frames.scan_texts(playing, listing, "shingle long, weight double")
     foreign = _in_mixed_groups(shingles, "shingle").groupBy("node").agg(F.expr("sum(weight) mass"))
     least = settings.threshold - _BOUND_SLACK
-    able = join_lookup(mixed.frame, foreign.where(F.col("mass") >= least), ["node"], "inner")
+    able = join_lookup(mixed.packed, foreign.where(F.col("mass") >= least), ["node"], "inner")
     hubs = able.groupBy("bucket").agg(F.expr("max(struct(mass, node)) AS hub"))
     hopeful = (
         join_lookup(able, hubs, ["bucket"], "inner")
@@ -220,7 +220,7 @@ def _contested(followers: DataFrame, texts: DataFrame, settings: NearSettings) -
         .select(*mixed.frame.columns, F.expr("node = hub.node AS is_hub"))
     )
     remaining = pin(_in_mixed_groups(hopeful, "bucket"))
-    return remaining.frame if remaining.rows else None
+    return remaining.packed if remaining.rows else None
 
 
 def _in_mixed_groups(rows: DataFrame, key: str) -> DataFrame:
