@@ -30,8 +30,10 @@ from beatwatch.operators.materialize import pin
 Turn = tuple[str, str]
 
 # How byte-level vocabularies commonly cut text into words. The bound on a run of white space keeps
-# the regular expression within its stack.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,9999}(?!\S)|\s"
+# the regular expression within its stack. The group needs no backtracking and is matched as one.
+SPLIT_PATTERN = (
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s{1,9999}(?!\S)|\s"
+)
 
 # Ranges are cut by a sample of the sort keys, which therefore hold only so much of a text.
 _SORTED_CHARS = 256
@@ -154,7 +156,7 @@ class ChatCodec:
         widths[list(markers.values())] = [len(marker.encode()) for marker in markers]
 
         def encode(text: str) -> tuple[np.ndarray, np.ndarray]:
-            ids = np.array(tokenizer.encode(text, allowed_special="all"), np.int32)
+            ids = tokenizer.encode_to_numpy(text, allowed_special="all").astype(np.int32)
             ends = np.cumsum(widths[ids])
             return ids, np.column_stack([ends - widths[ids], ends])
 
