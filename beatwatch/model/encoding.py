@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.model.inputs import DEFAULT_SETTINGS, ModelSettings
@@ -139,16 +139,20 @@ class Encoding:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the vector. A category that fitting never saw leaves all of its feature's slots 0."""
-        scaled = {
-            f"_scaled_{part.feature}": (
-                (F.coalesce(part.feature, F.lit(part.fill_value)) - part.mean_value) / part.scale
-            )
-            for part in self.numeric
-        }
+        scaled = self._scaled()
         encoded, one_hot = self._with_one_hot(rows.withColumns(scaled))
         assembler = VectorAssembler(inputCols=[*scaled, *one_hot], outputCol=VECTOR)
         return assembler.transform(encoded).select(*rows.columns, VECTOR)
 
+    def codes(self, rows: DataFrame, *carry: str) -> DataFrame:
+        """The vector in short: each numeric slot, then each category's place among its values."""
+        places = (
+            F.col(f"_index_{part.feature}") if part.values else F.lit(0.0).alias(f"_void_{at}")
+            for at, part in enumerate(self.categorical)
+        )
+        scaled = self._scaled()
+        return self._with_indices(rows.withColumns(scaled)).select(*scaled, *places, *carry)
+
     def describe(self, rows: DataFrame, *carry: str) -> DataFrame:
         """Spell out each row's vector: its numeric slots, and the slot that each category sets."""
         slots = F.col("slots")
@@ -161,23 +165,32 @@ class Encoding:
         vectors = self.transform(rows).select(*carry, vector_to_array(VECTOR).alias("slots"))
         return vectors.select(*carry, *columns, F.size(slots).alias("vector_size"))
 
+    def _scaled(self) -> dict[str, Column]:
+        return {
+            f"_scaled_{part.feature}": (
+                (F.coalesce(part.feature, F.lit(part.fill_value)) - part.mean_value) / part.scale
+            )
+            for part in self.numeric
+        }
+
+    def _with_indices(self, rows: DataFrame) -> DataFrame:
+        for part in self.categorical:
+            if part.values:
+                label, index = f"_label_{part.feature}", f"_index_{part.feature}"
+                filled = F.coalesce(F.col(part.feature).cast("string"), F.lit(part.fill_value))
+                indexer = StringIndexerModel.from_labels(part.values, label, index, "keep")
+                rows = indexer.transform(rows.withColumn(label, filled))
+        return rows
+
     def _with_one_hot(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         known = [part for part in self.categorical if part.values]
         if not known:
             return rows, []
-        labels, indices, one_hot = (
-            [f"_{step}_{part.feature}" for part in known] for step in ("label", "index", "one_hot")
-        )
-        indexed = rows.withColumns(
-            {
-                label: F.coalesce(F.col(part.feature).cast("string"), F.lit(part.fill_value))
-                for label, part in zip(labels, known)
-            }
+        indices, one_hot = (
+            [f"_{step}_{part.feature}" for part in known] for step in ("index", "one_hot")
         )
+        indexed = self._with_indices(rows)
 
         # Unseen values take one extra index at the end, which is the one that the encoder drops.
-        for part, label, index in zip(known, labels, indices):
-            indexer = StringIndexerModel.from_labels(part.values, label, index, "keep")
-            indexed = indexer.transform(indexed)
         encoder = OneHotEncoder(inputCols=indices, outputCols=one_hot, dropLast=True)
         return encoder.fit(indexed).transform(indexed), one_hot

@@ -2,7 +2,8 @@
 
 Every function takes rows with ``actual_target`` and ``predicted_probability``, and judges each
 group of the columns ``by`` on its own. Rows without a valid class or probability are left out.
-An alert is a probability strictly above the threshold.
+An alert is a probability strictly above the threshold. Where a function takes ``count``, that
+column says how many equal rows each row stands for.
 """
 
 from collections.abc import Sequence
@@ -57,12 +58,15 @@ def decisions(scores: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFram
 
 
 def confusion(
-    scores: DataFrame, by: Sequence[str] = (), threshold: float = ALERT_THRESHOLD
+    scores: DataFrame,
+    by: Sequence[str] = (),
+    threshold: float = ALERT_THRESHOLD,
+    count: str | None = None,
 ) -> DataFrame:
     """The confusion matrix, with the range of the probabilities behind it."""
     decision = flag(F.col(PROBABILITY) > threshold)
     cells = (
-        F.count_if((F.col(ACTUAL) == actual) & (decision == predicted)).alias(cell)
+        _rows_with((F.col(ACTUAL) == actual) & (decision == predicted), count).alias(cell)
         for cell, (actual, predicted, _) in _OUTCOMES.items()
     )
     lowest, highest = F.min(PROBABILITY), F.max(PROBABILITY)
@@ -206,14 +210,16 @@ def threshold_for_recall(
     )
 
 
-def ranking_quality(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def ranking_quality(
+    scores: DataFrame, by: Sequence[str] = (), count: str | None = None
+) -> DataFrame:
     """Exact ROC AUC, ties counting half, and average precision."""
     positives = F.col("positives")
     negatives = F.col("rows") - positives
     pairs_won = negatives * (F.col("positives_before") + positives / 2)
     precision = ratio("true_alerts", "alert_count")
     sums = (
-        _curve(scores, by)
+        _curve(scores, by, count)
         .groupBy(*by)
         .agg(
             F.sum(positives).alias("positives"),
@@ -231,12 +237,21 @@ def ranking_quality(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def _rows_with(condition: Column, count: str | None) -> Column:
+    if count is None:
+        return F.count_if(condition)
+    return F.coalesce(F.sum(F.when(condition, F.col(count))), F.lit(0))
+
+
+def _curve(scores: DataFrame, by: Sequence[str], count: str | None = None) -> DataFrame:
     """One row per distinct probability, with the alerts raised from it upwards."""
     steps = (
         scored_rows(scores)
         .groupBy(*by, PROBABILITY)
-        .agg(F.count("*").alias("rows"), F.sum(ACTUAL).alias("positives"))
+        .agg(
+            _rows_with(F.lit(True), count).alias("rows"),
+            _rows_with(F.col(ACTUAL) == 1, count).alias("positives"),
+        )
     )
     return running_totals(steps, by, [F.desc(PROBABILITY)], ["rows", "positives"]).selectExpr(
         "*", "rows_before + rows AS alert_count", "positives_before + positives AS true_alerts"

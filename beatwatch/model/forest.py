@@ -9,36 +9,31 @@ Spark's classifier would merge leaves on the same side of one half, and with the
 between 0.1 and 0.4 on which an alert depends.
 """
 
+import functools
 import json
 import logging
-import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.functions.columns import flag, once
 from beatwatch.model.encoding import VECTOR, Encoding
 from beatwatch.model.evaluation import ACTUAL, PROBABILITY
-from beatwatch.model.inputs import DEFAULT_SETTINGS, TARGET, ModelSettings, model_input
+from beatwatch.model.growing import grow
+from beatwatch.model.inputs import CLASSES, DEFAULT_SETTINGS, TARGET, ModelSettings, model_input
 from beatwatch.model.sampling import balanced_weights
+from beatwatch.model.trees import Trees, votes
 from beatwatch.operators.joins import join_lookup
-from beatwatch.operators.materialize import cached, pin
+from beatwatch.operators.materialize import pin
 from beatwatch.session import cores, crowded_from
 from beatwatch.sources import files
 
 log = logging.getLogger(__name__)
 
-# The partitioning follows the data, not the cluster, so a seed grows the same forest anywhere.
-_EXAMPLES_PER_PARTITION = 25_000
-_MIN_PARTITIONS = 8
-
-# A numeric feature with up to this many values can be split between any two of them.
-_LEAST_BINS = 1024
-
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -97,6 +92,10 @@ class SeverityModel:
         decision = flag(F.col(PROBABILITY) > self.threshold).alias("predicted_target")
         return scored.select(*rows.columns, decision, PROBABILITY).withColumnRenamed(TARGET, ACTUAL)
 
+    def score_counted(self, patterns: DataFrame) -> DataFrame:
+        """Score ``pattern_counts``: each probability with its ``incidents`` of each class."""
+        return by_class(self._with_probability(patterns))
+
     def importances(self) -> dict[str, float]:
         """Each slot's share of the forest's decrease in Gini impurity."""
         names = self.encoding.slot_names
@@ -115,39 +114,74 @@ class SeverityModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded examples, each standing for a number of ``mild`` and of ``severe`` incidents."""
+    """Examples with their encoding, each for a number of ``mild`` and of ``severe`` incidents."""
 
     encoding: Encoding
     examples: DataFrame
-    example_count: int
     class_sizes: Mapping[int, int]
 
     def fit(self, settings: ModelSettings) -> SeverityModel:
-        if not any(self.class_sizes.values()):
-            log.warning("No rows to train on; the model will give every incident even odds")
+        grown = self._grow(settings, [(settings.max_depth, settings.balanced)])
+        if not grown:
             return SeverityModel(self.encoding, None, settings.threshold)
-        weights = balanced_weights(self.class_sizes) if settings.balanced else {}
-        mild, severe = F.col("mild") * weights.get(0, 1.0), F.col("severe") * weights.get(1, 1.0)
-        weight = mild + severe
-        weighted = self.examples.withColumns({"weight": weight, "severe_share": severe / weight})
-        if self.example_count == 1:
-            # Spark wants as many examples as a one-hot slot has values.
-            weighted = weighted.union(weighted)
-        forest = RandomForestRegressor(
-            featuresCol=VECTOR,
-            labelCol="severe_share",
-            weightCol="weight",
-            predictionCol="_votes",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            seed=settings.seed,
-            featureSubsetStrategy="sqrt",
-            # Spark would look for split points in a sample, beyond this number squared.
-            maxBins=max(_LEAST_BINS, math.isqrt(self.example_count) + 1),
-            cacheNodeIds=True,
-            checkpointInterval=25,
+        params = {"featuresCol": VECTOR, "predictionCol": "_votes", "seed": settings.seed}
+        forest = grown[0].to_model(self.examples.sparkSession, settings.max_depth, **params)
+        return SeverityModel(self.encoding, forest, settings.threshold)
+
+    def try_out(
+        self, settings: ModelSettings, variants: Sequence[tuple[int, bool]], patterns: DataFrame
+    ) -> DataFrame:
+        """Score ``pattern_counts`` by a forest for each pair of ``max_depth`` and ``balanced``.
+
+        ``variant`` numbers the pairs. The forests grow in the same passes, and score in one more.
+        """
+        grown = self._grow(settings, variants)
+        if not grown:
+            each = F.explode(F.lit(list(range(len(variants)))))
+            return patterns.withColumn("variant", each).withColumn(PROBABILITY, F.lit(0.5))
+        forests = [(own.down_to(depth), own.weights) for own, (depth, _) in zip(grown, variants)]
+        counts = ["incidents", "severe"]
+        voted = self.encoding.codes(patterns, *counts).mapInArrow(
+            functools.partial(votes, grown[0].splits, forests, counts),
+            "incidents long, severe long, forest long, share double",
         )
-        return SeverityModel(self.encoding, forest.fit(weighted), settings.threshold)
+        return voted.toDF(*counts, "variant", PROBABILITY)
+
+    def _grow(self, settings: ModelSettings, variants: Sequence[tuple[int, bool]]) -> list[Trees]:
+        """Each variant's trees, as deep as the deepest one's; none if there are no rows."""
+        if not any(self.class_sizes.values()):
+            log.warning("No rows to train on; the model will give every incident even odds")
+            return []
+        weights = balanced_weights(self.class_sizes)
+        weightings = {
+            balanced: tuple(weights.get(label, 1.0) if balanced else 1.0 for label in CLASSES)
+            for _, balanced in variants
+        }
+        shape = settings.trees, max(depth for depth, _ in variants), settings.seed
+        grown = grow(self.examples, self.encoding, list(weightings.values()), *shape)
+        return [grown[list(weightings).index(balanced)] for _, balanced in variants]
+
+
+def pattern_counts(features: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Each pattern of the model's features, with its ``incidents`` and how many are ``severe``."""
+    return (
+        model_input(features, settings)
+        .groupBy(*settings.features)
+        .agg(F.count("*").alias("incidents"), F.sum(TARGET).alias("severe"))
+    )
+
+
+def patterns_to_score(features: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Pinned ``pattern_counts``, spread over the cores and sorted, which speeds up scoring."""
+    counted = pattern_counts(features, settings)
+    spread = counted.repartition(cores(features.sparkSession), *settings.features)
+    return pin(spread.sortWithinPartitions(*settings.features)).compact
+
+
+def by_class(patterns: DataFrame, *carry: str) -> DataFrame:
+    """Counted patterns with a probability, as one row for each class that has ``incidents``."""
+    classes = f"stack(2, 0, incidents - severe, 1, severe) AS ({ACTUAL}, incidents)"
+    return patterns.selectExpr(*carry, PROBABILITY, classes).where("incidents > 0")
 
 
 @contextmanager
@@ -161,23 +195,16 @@ def training_set(features: DataFrame, settings: ModelSettings) -> Iterator[Train
     its count has binary digits, whatever the size of the table. So a lone incident is one draw, and
     the commoner a pattern is, the fewer trees go without it.
     """
-    counted = (
-        model_input(features, settings)
-        .groupBy(*settings.features)
-        .agg(F.count("*").alias("incidents"), F.sum(TARGET).alias("severe"))
-    )
-    pieces = F.length(F.bin("incidents"))
-    patterns = pin(counted, total=F.sum("incidents"), severe=F.sum("severe"), pieces=F.sum(pieces))
-    total, severe, example_count = (figure or 0 for figure in patterns.stats.values())
+    counted = pattern_counts(features, settings)
+    patterns = pin(counted, total=F.sum("incidents"), severe=F.sum("severe"))
+    total, severe = (figure or 0 for figure in patterns.stats.values())
     encoding = Encoding.fit(patterns.frame, settings, weight="incidents")
 
+    pieces = F.length(F.bin("incidents"))
     shares = {"mild": F.expr("incidents - severe") / pieces, "severe": F.col("severe") / pieces}
-    partitions = max(_MIN_PARTITIONS, math.ceil(example_count / _EXAMPLES_PER_PARTITION))
     examples = (
-        patterns.frame.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-        .withColumns(shares)
-        .repartition(partitions, *settings.features, "piece")
-        .sortWithinPartitions(*settings.features, "piece")
+        patterns.frame.withColumns(shares)
+        .withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
+        .select(*settings.features, *shares)
     )
-    with cached(encoding.transform(examples).select(VECTOR, "mild", "severe")) as kept:
-        yield TrainingSet(encoding, kept, example_count, {0: total - severe, 1: severe})
+    yield TrainingSet(encoding, examples, {0: total - severe, 1: severe})

@@ -12,7 +12,7 @@ from beatwatch import schemas
 from beatwatch.model import evaluation, sampling
 from beatwatch.model.encoding import Encoding
 from beatwatch.model.evaluation import ACTUAL, MATRIX, PROBABILITY, headline
-from beatwatch.model.forest import SeverityModel, training_set
+from beatwatch.model.forest import SeverityModel, by_class, patterns_to_score, training_set
 from beatwatch.model.inputs import DEFAULT_SETTINGS, TARGET, ModelSettings
 from beatwatch.operators.dealing import Deal
 from beatwatch.operators.materialize import concurrently, pin
@@ -86,17 +86,19 @@ def compare_settings(
     """
     dealt = sampling.folds(features, fold_count, settings)
     candidates = [(depth, weighting) for depth in depths for weighting in _WEIGHTINGS]
-    scores = functools.reduce(
-        DataFrame.unionByName,
-        (_score_fold(dealt, fold, candidates, settings) for fold in range(fold_count)),
-    )
+    folds = {
+        fold: functools.partial(_score_fold, dealt, fold, candidates, settings)
+        for fold in range(fold_count)
+    }
+    per_fold = concurrently(features.sparkSession, folds, at_once=3)
+    scores = functools.reduce(DataFrame.unionByName, per_fold.values())
 
     trial = [*_CANDIDATE.names, "part"]
-    rates = evaluation.confusion(scores, trial, settings.threshold).select(
+    rates = evaluation.confusion(scores, trial, settings.threshold, count="incidents").select(
         *trial, headline("recall", digits=None), headline("precision", digits=None)
     )
     means = (
-        evaluation.ranking_quality(scores, trial)
+        evaluation.ranking_quality(scores, trial, count="incidents")
         .join(rates, trial)
         .groupBy(*_CANDIDATE.names)
         .agg(
@@ -161,15 +163,13 @@ def backtest_latest_year(
 def _score_fold(
     dealt: Deal, fold: int, candidates: Sequence[tuple[int, str]], settings: ModelSettings
 ) -> DataFrame:
-    """Every candidate's scores on one fold. They share the encoded examples of the other folds."""
+    """Every candidate's counted scores on one fold. They share the passes over the other folds."""
+    held_out = patterns_to_score(dealt.part(fold), settings)
+    variants = [(depth, _WEIGHTINGS[weighting]) for depth, weighting in candidates]
     with training_set(dealt.rows.where(F.col("part") != fold), settings) as prepared:
-
-        def try_out(depth: int, weighting: str) -> DataFrame:
-            tried = dataclasses.replace(settings, max_depth=depth, balanced=_WEIGHTINGS[weighting])
-            scored = prepared.fit(tried).score(dealt.part(fold), dealt.size(fold))
-            labels = {"max_depth": F.lit(depth), "weighting": F.lit(weighting), "part": F.lit(fold)}
-            return pin(scored.select(ACTUAL, PROBABILITY)).frame.withColumns(labels)
-
-        trials = {candidate: functools.partial(try_out, *candidate) for candidate in candidates}
-        scores = concurrently(dealt.rows.sparkSession, trials, at_once=4)
-    return functools.reduce(DataFrame.unionByName, scores.values())
+        scores = pin(prepared.try_out(settings, variants, held_out)).frame
+    labels = {
+        name: F.lit(list(values))[F.col("variant").cast("int")]
+        for name, values in zip(_CANDIDATE.names, zip(*candidates))
+    }
+    return by_class(scores, "variant").withColumns(labels | {"part": F.lit(fold)})
