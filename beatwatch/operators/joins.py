@@ -46,7 +46,7 @@ def join_lookup(
 
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     if key_counts is None:
-        key_counts = _estimated_counts(rows, on)
+        key_counts = estimated_counts(rows, on)
     crowded = _crowded_keys(key_counts, key_hash)
     shuffled = lookup.hint(_shuffle_method(rows.sparkSession, size_bytes))
     if not crowded.rows:
@@ -60,6 +60,13 @@ def join_lookup(
     return ordinary.unionByName(apart)
 
 
+def estimated_counts(rows: DataFrame, on: list[str]) -> DataFrame:
+    """The ``key_counts`` of a lookup join. The sample decides a row's route, never its result."""
+    fraction = min(1.0, _SIGHTINGS / crowded_from(rows.sparkSession))
+    sightings = rows.select(*on).sample(fraction, seed=0).groupBy(*on)
+    return sightings.agg((F.count("*") / fraction).alias("count"))
+
+
 def _broadcast(small: DataFrame) -> DataFrame:
     """Gather it in one wave of tasks, however many partitions the table that it came from had."""
     return F.broadcast(small.coalesce(cores(small.sparkSession)))
@@ -71,13 +78,6 @@ def _shuffle_method(spark: SparkSession, size_bytes: int) -> str:
     return "shuffle_hash" if size_bytes <= partitions * max_broadcast_bytes(spark) else "merge"
 
 
-def _estimated_counts(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The sample decides the route that a row takes, never its result."""
-    fraction = min(1.0, _SIGHTINGS / crowded_from(rows.sparkSession))
-    sightings = rows.select(*on).sample(fraction, seed=0).groupBy(*on)
-    return sightings.agg((F.count("*") / fraction).alias("count"))
-
-
 def _crowded_keys(key_counts: DataFrame, key_hash: Column) -> Pinned:
     return pin(
         key_counts.where(F.col("count") > crowded_from(key_counts.sparkSession))

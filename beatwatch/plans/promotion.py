@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from beatwatch import schemas
 from beatwatch.model import evaluation
-from beatwatch.model.evaluation import ACTUAL, PROBABILITY
-from beatwatch.model.forest import SeverityModel, training_set
-from beatwatch.model.inputs import DEFAULT_SETTINGS, TARGET, ModelSettings, model_input
+from beatwatch.model.evaluation import PROBABILITY
+from beatwatch.model.forest import SeverityModel, by_class, patterns_to_score, training_set
+from beatwatch.model.inputs import DEFAULT_SETTINGS, ModelSettings, model_input
 from beatwatch.operators.cleaning import clean
 from beatwatch.operators.features import with_flags
-from beatwatch.operators.joins import join_lookup
-from beatwatch.operators.materialize import Pinned, concurrently, pin
+from beatwatch.operators.joins import estimated_counts, join_lookup
+from beatwatch.operators.materialize import concurrently, pin
 from beatwatch.operators.revisions import revised
 from beatwatch.plans.common import Report
 from beatwatch.plans.layout import Layout
@@ -28,6 +28,9 @@ COMPARISON = schemas.struct(
     is_serving=schemas.BOOLEAN,
 )
 
+# A row of one id.
+_ID_BYTES = 16
+
 
 class ModelRegistry:
     """Saved versions of the model, and the comparisons that decided between them.
@@ -83,9 +86,12 @@ def run(
     is_latest = F.col("date_ts") >= F.lit(test_from).cast("timestamp_ntz")
     test = pin(model_input(rows["candidate"].where(is_latest), settings, carry=["id"]))
 
+    # The feed adds at most one row per id, so the stored ids alone tell which ones are crowded.
+    route = {"size_bytes": test.rows * _ID_BYTES, "key_counts": estimated_counts(stored, ["id"])}
+
     def train(name: str) -> tuple[SeverityModel, int]:
         earlier, tested = rows[name].where(~is_latest), test.frame.select("id")
-        unseen = join_lookup(earlier, tested, ["id"], "anti", size_bytes=test.size_bytes)
+        unseen = join_lookup(earlier, tested, ["id"], "anti", **route)
         with training_set(unseen, settings) as prepared:
             return prepared.fit(settings), sum(prepared.class_sizes.values())
 
@@ -94,7 +100,7 @@ def run(
         return Report(details={"serving": None})
 
     models = {name: model for name, (model, _) in trained.items()}
-    quality = _quality(models, test, settings.threshold)
+    quality = _quality(models, test.frame, settings)
     aucs = {name: figures.get("roc_auc") for name, figures in quality.items()}
     serving = max(models, key=lambda name: aucs[name] or 0.0)
     lines = [
@@ -109,16 +115,18 @@ def run(
     return Report(details={"serving": serving, "roc_auc": aucs})
 
 
-def _quality(models: dict[str, SeverityModel], test: Pinned, threshold: float) -> dict[str, dict]:
+def _quality(
+    models: dict[str, SeverityModel], test: DataFrame, settings: ModelSettings
+) -> dict[str, dict]:
     """The figures of each model, and of alerting at night as ``baseline``; none without rows."""
-    scores = test.frame.selectExpr(
-        "'baseline' AS model", f"{TARGET} AS {ACTUAL}", f"double(high_risk_time) AS {PROBABILITY}"
-    )
+    patterns = patterns_to_score(test, settings)
+    by_night = by_class(patterns.withColumn(PROBABILITY, F.expr("double(high_risk_time)")))
+    scores = by_night.withColumn("model", F.lit("baseline"))
     for name, model in models.items():
-        scored = model.score(test.frame, test.rows)
-        scores = scores.union(scored.select(F.lit(name), ACTUAL, PROBABILITY))
+        scores = scores.unionByName(model.score_counted(patterns).withColumn("model", F.lit(name)))
     scores = pin(scores).frame
-    matrices = evaluation.confusion(scores, ["model"], threshold)
+    matrices = evaluation.confusion(scores, ["model"], settings.threshold, count="incidents")
     recalls = matrices.select("model", evaluation.headline("recall", digits=None))
-    found = evaluation.ranking_quality(scores, ["model"]).join(recalls, "model").collect()
+    ranking = evaluation.ranking_quality(scores, ["model"], count="incidents")
+    found = ranking.join(recalls, "model").collect()
     return {name: {} for name in ("baseline", *models)} | {row.model: row.asDict() for row in found}

@@ -246,6 +246,24 @@ def test_a_stopped_retraining_leaves_the_served_model_in_place(spark, tmp_path,
     assert "cat__district_9" in registry.load("1-incumbent").encoding.slot_names
 
 
+def test_retraining_judges_copies_once_but_counts_them_all(spark, tmp_path, monkeypatch):
+    judged, rank = [], evaluation.ranking_quality
+
+    def watched(scores, *arguments, **options):
+        judged.append(scores.count())
+        return rank(scores, *arguments, **options)
+
+    monkeypatch.setattr(evaluation, "ranking_quality", watched)
+    latest = [incident(1000 + id, date="2030-01-01T10:00:00.000") for id in range(200)]
+    incidents = made_up.write(tmp_path / "old.parquet", made_up.learnable_incidents(100) + latest)
+    feed = made_up.write(tmp_path / "feed.parquet", [], schemas.FEED)
+    stump = ModelSettings(trees=1, max_depth=1)
+    promotion.run(spark, incidents, feed, date(2030, 1, 1), str(tmp_path), settings=stump)
+    decision = promotion.ModelRegistry(spark, str(tmp_path)).decision().collect()
+    assert [(row.train_rows, row.test_rows) for row in decision] == [(100, 200)] * 2
+    assert judged == [3]
+
+
 def test_calibration_is_the_best_fit_that_never_falls(spark, hostile_data, tmp_path, either_scale):
     report = calibrating.run(spark, datasets.location(hostile_data, "score_history"), str(tmp_path))
     mapping = spark.read.parquet(Layout(tmp_path).calibration).collect()
