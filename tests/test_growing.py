@@ -93,3 +93,14 @@ def test_a_number_with_very_many_values_is_split_at_its_quantiles(spark):
 
     # A tree that draws no row of the bin beside the border may cut on either side of that bin.
     assert model.score(rows).where("int(predicted_probability > 0.5) != actual_target").count() == 0
+
+
+def test_a_pass_reads_a_pattern_once_however_common_it_is(spark, monkeypatch):
+    merged, find = [], growing._possible_splits
+    monkeypatch.setattr(
+        growing, "_possible_splits", lambda rows, *rest: merged.append(rows) or find(rows, *rest)
+    )
+    for size in (24, 24_000):
+        rows = spark.range(size).selectExpr("int(id % 24) crime_hour", f"int(id % 24 < 6) {TARGET}")
+        SeverityModel.fit(rows, ModelSettings(("crime_hour",), (), trees=2, max_depth=1))
+    assert [(rows.rows, rows.stats["examples"]) for rows in merged] == [(24, 24), (24, 240)]
