@@ -14,10 +14,12 @@ import json
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.functions.columns import flag, once
@@ -26,7 +28,7 @@ from beatwatch.model.evaluation import ACTUAL, PROBABILITY
 from beatwatch.model.growing import grow
 from beatwatch.model.inputs import CLASSES, DEFAULT_SETTINGS, TARGET, ModelSettings, model_input
 from beatwatch.model.sampling import balanced_weights
-from beatwatch.model.trees import Trees, votes
+from beatwatch.model.trees import Trees, Voters, votes
 from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.materialize import pin
 from beatwatch.session import cores, crowded_from
@@ -39,13 +41,14 @@ log = logging.getLogger(__name__)
 class SeverityModel:
     """An encoding, a forest and an alert threshold.
 
-    A model that had no rows to learn from has no forest. It gives every incident even odds,
-    so that it alerts rather than stays silent.
+    The ``voters`` are the forest's trees in the form that scores. A model that had no rows to learn
+    from has neither. It gives every incident even odds, so that it alerts rather than stays silent.
     """
 
     encoding: Encoding
     forest: RandomForestRegressionModel | None
     threshold: float
+    voters: Voters | None = field(repr=False, compare=False)
 
     @staticmethod
     def fit(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> "SeverityModel":
@@ -58,8 +61,11 @@ class SeverityModel:
         if not text:
             raise FileNotFoundError(f"No complete model at {path}")
         stored = json.loads(text)
-        forest = RandomForestRegressionModel.load(f"{path}/forest") if stored["trees"] else None
-        return cls(Encoding.from_dict(stored["encoding"]), forest, stored["threshold"])
+        encoding, forest, voters = Encoding.from_dict(stored["encoding"]), None, None
+        if stored["trees"]:
+            forest = RandomForestRegressionModel.load(f"{path}/forest")
+            voters = Voters.load(spark, f"{path}/forest", encoding)
+        return cls(encoding, forest, stored["threshold"], voters)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """The description is emptied first and written last, so a half-saved model never loads."""
@@ -106,7 +112,9 @@ class SeverityModel:
     def _with_probability(self, rows: DataFrame) -> DataFrame:
         if not self.forest:
             return rows.withColumn(PROBABILITY, F.lit(0.5))
-        voted = self.forest.transform(self.encoding.transform(rows))
+        coded = self.encoding.codes(rows, *rows.columns)
+        codes = coded.columns[: len(self.encoding.features)]
+        voted = coded.withColumn("_votes", _mean_share(self.voters, codes))
 
         # Sums of weights can leave the mean a rounding error outside of 0 to 1.
         return voted.withColumn(PROBABILITY, once(F.expr("greatest(0D, least(_votes, 1D))")))
@@ -123,10 +131,11 @@ class TrainingSet:
     def fit(self, settings: ModelSettings) -> SeverityModel:
         grown = self._grow(settings, [(settings.max_depth, settings.balanced)])
         if not grown:
-            return SeverityModel(self.encoding, None, settings.threshold)
+            return SeverityModel(self.encoding, None, settings.threshold, None)
         params = {"featuresCol": VECTOR, "predictionCol": "_votes", "seed": settings.seed}
         forest = grown[0].to_model(self.examples.sparkSession, settings.max_depth, **params)
-        return SeverityModel(self.encoding, forest, settings.threshold)
+        voters = grown[0].to_voters(settings.max_depth)
+        return SeverityModel(self.encoding, forest, settings.threshold, voters)
 
     def try_out(
         self, settings: ModelSettings, variants: Sequence[tuple[int, bool]], patterns: DataFrame
@@ -139,10 +148,10 @@ class TrainingSet:
         if not grown:
             each = F.explode(F.lit(list(range(len(variants)))))
             return patterns.withColumn("variant", each).withColumn(PROBABILITY, F.lit(0.5))
-        forests = [(own.down_to(depth), own.weights) for own, (depth, _) in zip(grown, variants)]
+        forests = [own.to_voters(depth) for own, (depth, _) in zip(grown, variants)]
         counts = ["incidents", "severe"]
         voted = self.encoding.codes(patterns, *counts).mapInArrow(
-            functools.partial(votes, grown[0].splits, forests, counts),
+            functools.partial(votes, forests, counts),
             "incidents long, severe long, forest long, share double",
         )
         return voted.toDF(*counts, "variant", PROBABILITY)
@@ -208,3 +217,13 @@ def training_set(features: DataFrame, settings: ModelSettings) -> Iterator[Train
         .select(*settings.features, *shares)
     )
     yield TrainingSet(encoding, examples, {0: total - severe, 1: severe})
+
+
+def _mean_share(voters: Voters, codes: Sequence[str]) -> Column:
+    @F.arrow_udf("double")
+    def mean_share(*columns: pa.Array) -> pa.Array:
+        if any(pc.is_nan(column).true_count for column in columns):
+            raise ValueError("A row with a feature that is NaN cannot be scored")
+        return pa.array(voters.mean_shares(columns))
+
+    return mean_share(*codes)

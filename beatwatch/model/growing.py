@@ -1,17 +1,17 @@
 """Growing random forests on examples whose features take few values, one level per Spark job.
 
-The examples lie in blocks of bounded size. For each level, tasks add up what every candidate split
-would send to the left, a shuffle joins the sums of all blocks, and only each node's best split is
-collected. Equal examples take the same path through every tree, so they travel as one row, and a
-categorical feature is one code instead of all its one-hot slots. ``RandomForestRegressor`` can do
-neither, which makes its passes many times as long.
+The examples lie in blocks of bounded size. For each level, a task adds up over its few blocks what
+every candidate split would send to the left, a shuffle joins the sums of all tasks, and only each
+node's best split is collected. Equal examples take the same path through every tree, so they travel
+as one row, and a categorical feature is one code instead of all its one-hot slots.
+``RandomForestRegressor`` can do neither, which makes its passes many times as long.
 """
 
 import functools
 import io
-import itertools
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from beatwatch.model.encoding import Encoding
 from beatwatch.model.trees import (
     LEAF,
+    LEAF_SPLIT,
     SIDES_AT_ONCE,
     SPLIT,
     ClassWeights,
@@ -28,6 +29,7 @@ from beatwatch.model.trees import (
     binned,
     branched,
     descend,
+    forks,
     root,
     sides,
 )
@@ -38,6 +40,12 @@ from beatwatch.session import cores
 # The blocks follow the data, not the cluster, so a seed grows the same forest anywhere.
 _ROWS_PER_BLOCK = 25_000
 
+# A task holds all its blocks at once, each in 5 to 15 MB for 150 trees.
+_BLOCKS_PER_TASK = 8
+
+# Features are added up together as long as their values form no more combinations than this.
+_MOST_COMBINATIONS = 512
+
 # A numeric feature with up to this many values can be split between any two of them.
 _LEAST_BINS = 1024
 
@@ -48,6 +56,14 @@ _BLOCK = ("codes", "amounts", "draws")
 _SUMS = ("tree", "node", "split", "mild", "severe")
 
 
+class _Bundle(NamedTuple):
+    """Some features: the number of each row's combination, and each feature's code in those."""
+
+    size: int
+    combination: np.ndarray
+    codes: dict[int, np.ndarray]
+
+
 def grow(
     examples: DataFrame,
     encoding: Encoding,
@@ -70,11 +86,13 @@ def grow(
     slots = len(encoding.slot_names)
 
     block_count = math.ceil(merged.rows / min(_ROWS_PER_BLOCK, SIDES_AT_ONCE / len(splits)))
+    wave = min(block_count, cores(examples.sparkSession))
+    tasks = min(block_count, wave * math.ceil(block_count / (wave * _BLOCKS_PER_TASK)))
     block = F.pmod(F.xxhash64(*coded.columns), F.lit(block_count)).cast("int")
     resample = functools.partial(_resample, splits, tree_count, seed)
     blocks = (
         merged.frame.withColumn("block", block)
-        .repartitionById(block_count, "block")
+        .repartitionById(tasks, F.col("block") % tasks)
         .mapInArrow(resample, ", ".join(f"{name} binary" for name in _BLOCK))
     )
     trees = [root() for _ in range(len(weightings) * tree_count)]
@@ -86,9 +104,9 @@ def grow(
             ]
             if not any(map(len, candidates)):
                 break
-            add_up = functools.partial(_left_sums, splits, trees, candidates)
+            add_up = functools.partial(_left_sums, splits, list(map(forks, trees)), candidates)
             sums = blocks.mapInArrow(add_up, ", ".join(f"{name} long" for name in _SUMS))
-            by_node = sums.repartition(min(block_count, cores(sums.sparkSession)), "tree", "node")
+            by_node = sums.repartition(wave, "tree", "node")
             best = _best_splits(by_node, weightings, tree_count).toArrow().to_pandas()
             best = best.sort_values(["tree", "node"]).to_records(index=False).view(np.ndarray)
             per_tree = np.split(best, np.searchsorted(best["tree"], range(1, len(trees))))
@@ -103,7 +121,7 @@ def _possible_splits(merged: Pinned, encoding: Encoding) -> np.ndarray:
     """The split of a leaf, then one for each split point of a number and for each category."""
     numbers = merged.frame.columns[: len(encoding.numeric)]
     points = _split_points(merged, numbers) if numbers else {}
-    splits = [(-1, -1, 0, np.iinfo(np.int32).max, math.nan)]
+    splits = [LEAF_SPLIT]
     for slot, name in enumerate(numbers):
         splits += [(slot, slot, 0, code, point) for code, point in enumerate(points.get(name, []))]
     slot = len(numbers)
@@ -145,25 +163,29 @@ def _candidates(nodes: int, slots: int, seed: int, depth: int, tree: int) -> np.
 
 
 def _resample(splits: np.ndarray, tree_count: int, seed: int, batches: Batches) -> Batches:
-    """Pack a block into one row, with the number of times that each tree draws each of its rows."""
+    """Pack each block into one row, with how often each tree draws each of the block's rows."""
     held = list(filter(len, batches))
     if not held:
         return
     table = pa.Table.from_batches(held)
-    table = table.sort_by([(name, "ascending") for name in table.column_names])
-    *features, mild, severe, copies, block = (column.to_numpy() for column in table.columns)
-
-    # The sum of n Poisson draws with mean 1 is one Poisson draw with mean n.
-    draws = _random(seed, int(block[0])).poisson(copies, (tree_count, len(copies)))
-    arrays = (
-        binned(splits, features),
-        np.rint(np.array([mild, severe]) * _PARTS),
-        draws.astype(np.min_scalar_type(draws.max())),
-    )
-    packed = [io.BytesIO() for _ in arrays]
-    for buffer, array in zip(packed, arrays):
-        np.save(buffer, array)
-    yield pa.record_batch([[buffer.getvalue()] for buffer in packed], names=_BLOCK)
+    numbers = table["block"].to_numpy()
+    for number in np.unique(numbers).tolist():
+        block = table.filter(numbers == number).drop_columns("block")
+        block = block.sort_by([(name, "ascending") for name in block.column_names])
+        *features, mild, severe, copies = (column.to_numpy() for column in block.columns)
+
+        # The sum of n Poisson draws with mean 1 is one Poisson draw with mean n.
+        draws = _random(seed, number).poisson(copies, (tree_count, len(copies)))
+        codes = binned(splits, features)
+        arrays = (
+            codes.astype(np.min_scalar_type(codes.max())),
+            np.rint(np.array([mild, severe]) * _PARTS),
+            draws.astype(np.min_scalar_type(draws.max())),
+        )
+        packed = [io.BytesIO() for _ in arrays]
+        for buffer, array in zip(packed, arrays):
+            np.save(buffer, array)
+        yield pa.record_batch([[buffer.getvalue()] for buffer in packed], names=_BLOCK)
 
 
 def _left_sums(
@@ -173,26 +195,59 @@ def _left_sums(
     batches: Batches,
 ) -> Batches:
     """The drawn incidents that each candidate split of each newest node would send to the left."""
-    for block in (row for batch in batches for row in batch.to_pylist()):
-        codes, amounts, draws = (np.load(io.BytesIO(block[name])) for name in _BLOCK)
-        goes_right = sides(splits, codes)
-
-        # As the two halves of a complex number, both classes are added in one step.
-        incidents, codes = amounts[0] + 1j * amounts[1], codes.astype(np.intp)
-        found = []
-        for number, (tree, slots) in enumerate(zip(trees, candidates)):
-            if len(slots):
-                first = len(tree) - len(slots)
-                nodes = np.maximum(descend(tree, goes_right) - first, -1)
-                drawn = incidents * draws[number % len(draws)]
-                node, split, sums = _node_sums(splits, slots, nodes, codes, drawn)
-                columns = np.full_like(node, number), first + node, split, sums.real, sums.imag
-                found.append(np.array(columns, np.int64))
-        yield pa.record_batch(list(np.concatenate(found, axis=1)), names=_SUMS)
+    blocks = [
+        [np.load(io.BytesIO(block[name])) for name in _BLOCK]
+        for batch in batches
+        for block in batch.to_pylist()
+    ]
+    if not blocks:
+        return
+    codes, amounts, draws = (np.concatenate(parts, axis=1) for parts in zip(*blocks))
+    blocks.clear()
+    goes_right, bundles = sides(splits, codes), _bundles(codes)
+
+    # As the two halves of a complex number, both classes are added in one step.
+    incidents = amounts[0] + 1j * amounts[1]
+    found = []
+    for number, (tree, slots) in enumerate(zip(trees, candidates)):
+        if len(slots):
+            first = len(tree) - len(slots)
+            nodes = descend(tree, goes_right, len(incidents))
+            np.maximum(nodes, first - 1, out=nodes)
+            nodes -= first
+            drawn = incidents * draws[number % len(draws)]
+            node, split, sums = _node_sums(splits, slots, nodes, bundles, drawn)
+            columns = np.full_like(node, number), first + node, split, sums.real, sums.imag
+            found.append(np.array(columns, np.int64))
+    yield pa.record_batch(list(np.concatenate(found, axis=1)), names=_SUMS)
+
+
+def _bundles(codes: np.ndarray) -> list[_Bundle]:
+    """Put each feature into the first bundle that it fits. A tree adds up rows once per bundle."""
+    bundles = []
+    for feature, values in enumerate(codes.astype(np.intp)):
+        size = int(values.max()) + 1
+        for at, bundle in enumerate(bundles):
+            if max(bundle.size, size) <= _MOST_COMBINATIONS:
+                pairs = bundle.combination * size + values
+                occurs = np.bincount(pairs) > 0
+                earlier, own = np.divmod(np.flatnonzero(occurs), size)
+                if len(own) <= _MOST_COMBINATIONS:
+                    known = {other: line[earlier] for other, line in bundle.codes.items()}
+                    numbers = np.cumsum(occurs) - 1
+                    bundles[at] = _Bundle(len(own), numbers[pairs], known | {feature: own})
+                    break
+        else:
+            bundles.append(_Bundle(size, values, {feature: np.arange(size)}))
+    return bundles
 
 
 def _node_sums(
-    splits: np.ndarray, slots: np.ndarray, nodes: np.ndarray, codes: np.ndarray, drawn: np.ndarray
+    splits: np.ndarray,
+    slots: np.ndarray,
+    nodes: np.ndarray,
+    bundles: Sequence[_Bundle],
+    drawn: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One tree's nodes, splits and sums, where there are any. ``LEAF`` has a node's totals.
 
@@ -207,15 +262,20 @@ def _node_sums(
 
     lines = np.arange(len(splits)) + np.maximum(splits["feature"], 0)
     sums = np.zeros((lines[-1] + 2, width), complex)
-    np.add.at(sums[LEAF], nodes, drawn)
-    starts = np.searchsorted(splits["feature"], np.arange(len(codes) + 1)).tolist()
-    for values, start, end in zip(codes, starts, starts[1:]):
-        if wanted[start:end].any():
-            own = sums[lines[start] : lines[end - 1] + 2]
-            np.add.at(own.ravel(), values * width + nodes, drawn)
-            if not math.isnan(splits["point"][start]):
-                for below, line in itertools.pairwise(own[:-1]):
-                    line += below
+    for bundle in bundles:
+        joint = np.zeros((bundle.size, width), complex)
+        cells = bundle.combination * width
+        np.add.at(joint.ravel(), np.add(cells, nodes, out=cells), drawn)
+        sums[LEAF] = joint.sum(axis=0)
+        filled = np.flatnonzero(joint != 0)
+        (combination, node), amounts = np.divmod(filled, width), joint.take(filled)
+        for feature, codes in bundle.codes.items():
+            start, end = np.searchsorted(splits["feature"], [feature, feature + 1])
+            if wanted[start:end].any():
+                own = sums[lines[start] : lines[end - 1] + 2]
+                np.add.at(own.ravel(), codes[combination] * width + node, amounts)
+                if not math.isnan(splits["point"][start]):
+                    np.cumsum(own, axis=0, out=own)
     split, node = np.divmod(np.flatnonzero(wanted), width)
     left = sums[lines[split], node]
     some = np.flatnonzero(left)

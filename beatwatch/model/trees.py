@@ -1,4 +1,4 @@
-"""Trees as tables of nodes while they grow, and as a ``pyspark.ml`` model once they are done."""
+"""Trees as tables of nodes, which grow and vote, and as a ``pyspark.ml`` model, which is saved."""
 
 import json
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from beatwatch import schemas
+from beatwatch.model.encoding import Encoding
 from beatwatch.operators.batches import Batches
 from beatwatch.session import scratch_folder
 from beatwatch.sources import files
@@ -25,17 +26,19 @@ SPLIT = np.dtype(
 )
 
 # Nodes are numbered level by level. A right child follows its left sibling.
-_NODE = np.dtype(
-    [(name, "i4") for name in ("depth", "split", "left")]
-    + [(name, "f8") for name in ("mild", "severe", "gain")]
-)
+_FORK = np.dtype([(name, "i4") for name in ("depth", "split", "left")])
+_NODE = np.dtype(_FORK.descr + [(name, "f8") for name in ("mild", "severe", "gain")])
 
 # The first split sends everything to the left. A leaf has it, and is its own left child.
 LEAF = 0
+LEAF_SPLIT = (-1, -1, 0, np.iinfo(np.int32).max, np.nan)
 
-# A task holds a byte for each row and split, so very many splits mean fewer rows at a time.
+# A task holds a bit for each row and split, so very many splits mean fewer rows at a time.
 SIDES_AT_ONCE = 2**26
 
+# In a level with more nodes, following each row is quicker than cutting each node's set of rows.
+_NARROW_LEVEL = 1024
+
 
 def root() -> np.ndarray:
     return np.zeros(1, _NODE)
@@ -56,6 +59,11 @@ def branched(tree: np.ndarray, best: np.ndarray) -> np.ndarray:
     return np.concatenate([tree, children])
 
 
+def forks(tree: np.ndarray) -> np.ndarray:
+    """Only what a task needs to descend the tree."""
+    return tree[list(_FORK.names)].astype(_FORK)
+
+
 def binned(splits: np.ndarray, features: Sequence[np.ndarray]) -> np.ndarray:
     """A line of codes per feature. A number's code is the count of split points below it."""
     codes = np.zeros((len(features), len(features[0])), np.int32)
@@ -66,44 +74,102 @@ def binned(splits: np.ndarray, features: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def sides(splits: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Whether a split sends a row to the right: a line per split and a column per row."""
-    goes_right = np.zeros((len(splits), codes.shape[1]), bool)
-    for line, (feature, _, low, high, _) in zip(goes_right, splits.tolist()):
-        line[:] = (codes[feature] < low) | (codes[feature] > high)
-    return goes_right
-
-
-def descend(tree: np.ndarray, goes_right: np.ndarray) -> np.ndarray:
-    """The node in which each row ends: a leaf, or one of the last level that is given."""
-    rows = np.arange(goes_right.shape[1])
-    line, left = tree["split"].astype(np.intp) * len(rows), tree["left"].astype(np.intp)
-    nodes = np.zeros_like(rows)
-
-    # No index is out of range; wrapping is only quicker than checking.
-    for _ in range(tree["depth"][-1]):
-        turns = goes_right.take(line.take(nodes, mode="wrap") + rows, mode="wrap")
-        nodes = left.take(nodes, mode="wrap") + turns
+    """Whether a split sends a row to the right: a line per split and a bit per row."""
+    return np.array(
+        [
+            np.packbits((codes[feature] < low) | (codes[feature] > high))
+            for feature, _, low, high, _ in splits.tolist()
+        ]
+    )
+
+
+def descend(tree: np.ndarray, goes_right: np.ndarray, rows: int) -> np.ndarray:
+    """The node in which each row ends: a leaf, or one of the last level that is given.
+
+    In the upper levels, a node's rows are a set of bits that its split cuts in one step. The turns
+    that a row takes there spell a number, which tells the node that it has reached.
+    """
+    split, left = tree["split"].astype(np.intp), tree["left"].astype(np.intp)
+    members = np.full_like(goes_right[:1], 0xFF)
+    paths, reached = np.zeros(rows, np.uint16), np.zeros(1, np.intp)
+    first, levels = 0, int(tree["depth"][-1])
+    while levels and len(members) <= _NARROW_LEVEL and len(reached) < 2**16:
+        level = split[first : first + len(members)]
+        parents = np.flatnonzero(level != LEAF)
+        inside = members[parents]
+        members = np.empty((2 * len(parents), goes_right.shape[1]), np.uint8)
+        right = np.bitwise_and(inside, goes_right[level[parents]], out=members[1::2])
+        np.bitwise_xor(inside, right, out=members[::2])
+        paths += paths
+        paths += np.unpackbits(np.bitwise_or.reduce(right), count=rows)
+
+        # No row turns right at a leaf, so it does not matter where such a path leads.
+        reached = left.take(reached, mode="clip").repeat(2)
+        reached[1::2] += 1
+        first, levels = first + len(level), levels - 1
+    nodes = reached.take(paths)
+    for _ in range(levels):
+        row = np.arange(rows)
+        nodes = left[nodes] + (goes_right[split[nodes], row >> 3] >> (7 - (row & 7)) & 1)
     return nodes
 
 
-def votes(
-    splits: np.ndarray,
-    forests: Sequence[tuple[Sequence[np.ndarray], ClassWeights]],
-    carry: Sequence[str],
-    batches: Batches,
-) -> Batches:
+@dataclass(frozen=True)
+class Voters:
+    """A forest as tasks score with it: its trees, and the severe share of each of their nodes.
+
+    A whole batch of rows descends a tree at once. Spark's model gives the same numbers, but walks
+    row by row and searches a sparse vector at every node.
+    """
+
+    splits: np.ndarray
+    trees: Sequence[np.ndarray]
+    shares: Sequence[np.ndarray]
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, encoding: Encoding) -> "Voters":
+        """Read the nodes of a saved ``RandomForestRegressionModel`` over this encoding."""
+        stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        first = "get(split.leftCategoriesOrThreshold, 0)"
+        one_hot = f"split.featureIndex >= {len(encoding.numeric)}"
+
+        # Spark may send a category to either side. Here it always goes left.
+        mirrored = f"{one_hot} AND {first} < 1"
+        table = stored.selectExpr(
+            *("treeID", "id", "prediction", "split.featureIndex"),
+            f"if({one_hot}, 0D, coalesce({first}, 0D)) AS point",
+            f"if({mirrored}, rightChild, leftChild) AS leftChild",
+            f"if({mirrored}, leftChild, rightChild) AS rightChild",
+        ).toArrow()
+        table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+        _, ids, shares, slots, points, *children = (column.to_numpy() for column in table.columns)
+
+        # Complex numbers sort by their real part first, so the slot -1 of a leaf becomes ``LEAF``.
+        rules, split = np.unique(slots + 1j * points, return_inverse=True)
+        columns = split, np.column_stack(children), shares
+        per_tree = (np.split(column, np.flatnonzero(ids == 0)[1:]) for column in columns)
+        splits = _splits_at(rules.real.astype(int), rules.imag, encoding)
+        return cls(splits, *zip(*map(_level_by_level, *per_tree)))
+
+    def mean_shares(self, codes: Sequence[pa.Array]) -> np.ndarray:
+        """For each row of ``Encoding.codes``, the mean severe share of its leaves."""
+        features = [column.to_numpy() for column in codes]
+        total = np.zeros(len(features[0]))
+        size = max(1, SIDES_AT_ONCE // len(self.splits))
+        for rows in (slice(at, at + size) for at in range(0, len(total), size)):
+            goes_right = sides(self.splits, binned(self.splits, [line[rows] for line in features]))
+            own = total[rows]
+            for tree, shares in zip(self.trees, self.shares):
+                own += shares.take(descend(tree, goes_right, len(own)))
+        return total / len(self.trees)
+
+
+def votes(forests: Sequence[Voters], carry: Sequence[str], batches: Batches) -> Batches:
     """For each coded row and numbered ``forest``, the mean severe ``share`` of its leaves."""
-    size = max(1, SIDES_AT_ONCE // len(splits))
-    for rows in (batch[at : at + size] for batch in batches for at in range(0, len(batch), size)):
-        features = [column.to_numpy() for column in rows.drop_columns(carry).columns]
-        goes_right = sides(splits, binned(splits, features))
-        for number, (trees, weights) in enumerate(forests):
-            total = np.zeros(len(rows))
-            for tree in trees:
-                severe = tree["severe"] * weights[1]
-                weight = tree["mild"] * weights[0] + severe
-                total += (severe / np.where(weight > 0, weight, 1))[descend(tree, goes_right)]
-            columns = [*rows.select(carry).columns, np.full(len(rows), number), total / len(trees)]
+    for rows in batches:
+        for number, forest in enumerate(forests):
+            shares = forest.mean_shares(rows.drop_columns(carry).columns)
+            columns = [*rows.select(carry).columns, np.full(len(rows), number), shares]
             yield pa.record_batch(columns, names=[*carry, "forest", "share"])
 
 
@@ -119,6 +185,15 @@ class Trees:
     def down_to(self, max_depth: int) -> list[np.ndarray]:
         return [tree[tree["depth"] <= max_depth] for tree in self.nodes]
 
+    def to_voters(self, max_depth: int) -> Voters:
+        def shares(tree: np.ndarray) -> np.ndarray:
+            severe = tree["severe"] * self.weights[1]
+            weight = tree["mild"] * self.weights[0] + severe
+            return severe / np.where(weight > 0, weight, 1)
+
+        kept = self.down_to(max_depth)
+        return Voters(self.splits, list(map(forks, kept)), list(map(shares, kept)))
+
     def to_model(
         self, spark: SparkSession, max_depth: int, **params: object
     ) -> RandomForestRegressionModel:
@@ -173,3 +248,37 @@ class Trees:
                 ) AS split
             ) AS nodeData""",
         )
+
+
+def _splits_at(slots: np.ndarray, points: np.ndarray, encoding: Encoding) -> np.ndarray:
+    """The splits for ascending pairs of a slot and a point, of which the first is a leaf's."""
+    numbers = len(encoding.numeric)
+    categories = [
+        (feature, code)
+        for feature, part in enumerate(encoding.categorical, start=numbers)
+        for code in range(len(part.values))
+    ]
+    splits = [LEAF_SPLIT]
+    for at, (slot, point) in enumerate(zip(slots[1:], points[1:]), start=1):
+        if slot < numbers:
+            splits.append((slot, slot, 0, at - np.searchsorted(slots, slot), point))
+        else:
+            feature, code = categories[slot - numbers]
+            splits.append((feature, slot, code, code, np.nan))
+    return np.array(splits, SPLIT)
+
+
+def _level_by_level(
+    split: np.ndarray, children: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A tree and its shares, from nodes that follow their root in any order."""
+    levels = [np.zeros(1, int)]
+    while len(parents := levels[-1][split[levels[-1]] != LEAF]):
+        levels.append(children[parents].ravel())
+    order = np.concatenate(levels)
+    tree = np.zeros(len(order), _FORK)
+    tree["depth"] = np.repeat(np.arange(len(levels)), list(map(len, levels)))
+    tree["split"] = split[order]
+    is_parent = tree["split"] != LEAF
+    tree["left"] = np.where(is_parent, 2 * np.cumsum(is_parent) - 1, np.arange(len(order)))
+    return tree, shares[order]

@@ -14,12 +14,16 @@ from beatwatch.operators.materialize import cached
 
 log = logging.getLogger(__name__)
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Nothing is dropped for being late, so state only grows and must live on disk, not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for progress reports would look up every new key twice.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Jobs may share a session, whose settings are changed for the moment of a start.
@@ -55,9 +59,16 @@ class StreamJob(ABC):
         """The job's main table, as of the last complete batch."""
 
     def start(
-        self, inbox: str, every: str | None = None, max_batch_bytes: int = 64 * 2**30
+        self,
+        inbox: str,
+        every: str | None = None,
+        max_batch_bytes: int = 64 * 2**30,
+        partitions: int | None = None,
     ) -> StreamingQuery:
-        """Look for files at an interval like ``"1 minute"``; without one, stop when caught up."""
+        """Look for files at an interval like ``"1 minute"``; without one, stop when caught up.
+
+        The first run fixes the ``partitions`` of the state, by default the session's for shuffles.
+        """
         reader = self.spark.readStream.schema(self.input_schema)
         stream = reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(inbox)
         writer = (
@@ -67,12 +78,16 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._take)
         )
-        with _STARTING, _unless_set(self.spark, _STATE_ON_DISK):
-            return writer.start()
-
-    def catch_up(self, inbox: str) -> None:
+        with _STARTING:
+            settings = _not_chosen(self.spark, _STATE_ON_DISK)
+            if partitions:
+                settings[SHUFFLE_PARTITIONS] = str(partitions)
+            with _applied(self.spark, settings):
+                return writer.start()
+
+    def catch_up(self, inbox: str, partitions: int | None = None) -> None:
         """Process whatever has landed since the last run, and stop."""
-        self.start(inbox).awaitTermination()
+        self.start(inbox, partitions=partitions).awaitTermination()
 
     def _take(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -82,14 +97,21 @@ class StreamJob(ABC):
         log.info("%s stored batch %d with %d rows", type(self).__name__, batch, count)
 
 
+def _not_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the user has not chosen. A query keeps those that it starts with."""
-    applied = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, defaults[key])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a moment. A query keeps those that it starts with."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,12 +1,17 @@
 """Feeding a stored table through a streaming job, to fill its tables from history."""
 
 import itertools
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.functions.timestamps import wall_clock
-from beatwatch.streaming.job import StreamJob
+from beatwatch.session import cores
+from beatwatch.streaming.job import SHUFFLE_PARTITIONS, StreamJob
+
+# Every batch opens and commits a store for each partition of the state, however little it holds.
+_ROWS_PER_STORE = 500_000
 
 
 def replay(table: DataFrame, inbox: str, job: StreamJob, periods: int = 3) -> DataFrame:
@@ -16,11 +21,18 @@ def replay(table: DataFrame, inbox: str, job: StreamJob, periods: int = 3) -> Da
     would under a scheduler.
     """
     arrival = F.col(job.arrival_column)
-    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
+    first, last, rows = table.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
     if first is not None:
+        partitions = _state_partitions(job.spark, rows)
         later = {first + (last - first) * period // periods for period in range(1, periods)}
         reached = [arrival >= wall_clock(border) for border in sorted(later - {first})]
         for started, ended in itertools.pairwise([F.lit(True), *reached, F.lit(False)]):
             table.where(started & ~ended).write.mode("append").parquet(inbox)
-            job.catch_up(inbox)
+            job.catch_up(inbox, partitions)
     return job.result()
+
+
+def _state_partitions(spark: SparkSession, rows: int) -> int:
+    """Whole waves of tasks that hold the rows, but no more than the session gives any shuffle."""
+    waves = math.ceil(rows / (cores(spark) * _ROWS_PER_STORE))
+    return min(waves * cores(spark), int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -83,7 +83,7 @@ class ModelAlerts(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Alerts are cut from the stored scores, so the forest travels to the tasks only once."""
-        scored = self.model.score(rows, expected_rows=rows.count())
+        scored = self.model.score(rows)
         decided = scored.withColumn("is_alert", F.col("predicted_target") == 1)
         self.scores.append(batch, decided)
         self.alerts.append(batch, self.scores.read_batches([batch]).where("is_alert"))

@@ -4,8 +4,9 @@ import dataclasses
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
-from beatwatch.model import evaluation, growing, validation
+from beatwatch.model import evaluation, growing, trees, validation
 from beatwatch.model.encoding import VECTOR
 from beatwatch.model.forest import SeverityModel, by_class, pattern_counts, training_set
 from beatwatch.model.inputs import TARGET, ModelSettings
@@ -104,3 +105,67 @@ def test_a_pass_reads_a_pattern_once_however_common_it_is(spark, monkeypatch):
         rows = spark.range(size).selectExpr("int(id % 24) crime_hour", f"int(id % 24 < 6) {TARGET}")
         SeverityModel.fit(rows, ModelSettings(("crime_hour",), (), trees=2, max_depth=1))
     assert [(rows.rows, rows.stats["examples"]) for rows in merged] == [(24, 24), (24, 240)]
+
+
+def test_more_blocks_shuffle_no_more_sums_and_any_cluster_grows_the_same(learnable, monkeypatch):
+    copies, choose = [], growing._best_splits
+
+    def watched(sums, *rest):
+        counted = sums.groupBy("tree", "node", "split").count()
+        copies.append(max(row["count"] for row in counted.collect()))
+        return choose(sums, *rest)
+
+    monkeypatch.setattr(growing, "_best_splits", watched)
+    monkeypatch.setattr(growing, "_ROWS_PER_BLOCK", 200)
+    forests = []
+    with training_set(learnable, SMALL) as prepared:
+        for cores in (1, 3):
+            monkeypatch.setattr(growing, "cores", lambda _, cores=cores: cores)
+            [grown] = growing.grow(prepared.examples, prepared.encoding, [(1.0, 3.0)], 4, 2, 0)
+            forests.append([tree.tolist() for tree in grown.nodes])
+    assert copies == [1, 1, 3, 3] and forests[0] == forests[1]
+
+
+@pytest.mark.parametrize("narrow_level", [0, 4, 1024])
+def test_rows_reach_their_leaves_in_trees_of_any_width_and_depth(monkeypatch, narrow_level):
+    monkeypatch.setattr(trees, "_NARROW_LEVEL", narrow_level)
+    random = np.random.default_rng(0)
+    goes_right = random.random((40, 1003)) < 0.5
+    goes_right[LEAF] = False
+    nodes = [[0, LEAF, 0]]
+    for number, node in enumerate(nodes):
+        if node[0] < 19 and number % 4 != 3:
+            node[1:] = random.integers(1, len(goes_right)), len(nodes)
+            nodes.extend([[node[0] + 1, LEAF, len(nodes) + side] for side in (0, 1)])
+    tree = np.rec.fromrecords(nodes, names=["depth", "split", "left"])
+
+    def leaf_of(turns):
+        at = 0
+        while nodes[at][1] != LEAF:
+            at = nodes[at][2] + turns[nodes[at][1]]
+        return at
+
+    reached = trees.descend(tree, np.packbits(goes_right, axis=1), goes_right.shape[1])
+    assert reached.tolist() == list(map(leaf_of, goes_right.T))
+    assert tree["depth"][reached].min() < tree["depth"][reached].max() == 19
+
+
+@pytest.mark.parametrize("fitted_by_spark", [False, True])
+def test_batches_score_exactly_like_sparks_walk_of_single_rows(
+    spark, learnable, tmp_path, monkeypatch, fitted_by_spark
+):
+    model = SeverityModel.fit(learnable.where("district != 2"), SMALL)
+    if fitted_by_spark:
+        columns = {"featuresCol": VECTOR, "labelCol": TARGET, "predictionCol": "_votes"}
+        regressor = RandomForestRegressor(numTrees=4, maxDepth=5, seed=1, **columns)
+        forest = regressor.fit(model.encoding.transform(learnable))
+        model = dataclasses.replace(model, forest=forest)
+    model.save(spark, str(tmp_path))
+    rows = learnable.unionByName(made_up.flagged(spark, [made_up.incident(-1, district=None)]))
+    walked = model.forest.transform(model.encoding.transform(rows)).select("id", "_votes").collect()
+
+    monkeypatch.setattr(RandomForestRegressionModel, "transform", None)
+    loaded = SeverityModel.load(spark, str(tmp_path))
+    for scorer in [loaded] if fitted_by_spark else [loaded, model]:
+        scored = scorer.score(rows).select("id", evaluation.PROBABILITY).collect()
+        assert sorted(scored) == sorted(walked)

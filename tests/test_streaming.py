@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from beatwatch import cli, datasets, schemas
+from beatwatch import cli, datasets, schemas, session
 from beatwatch.model.forest import SeverityModel
 from beatwatch.model.inputs import ModelSettings
 from beatwatch.sources import files
@@ -170,6 +170,22 @@ def test_a_feed_of_one_day_is_replayed_in_several_batches(spark, tmp_path, outpu
     assert len(job.cleaned.batches()) == 3
 
 
+def test_a_replay_opens_only_the_state_stores_that_its_rows_need(
+    spark, tmp_path, output, configured
+):
+    cores = session.cores(spark)
+    feed = made_up.frame(spark, [delivery(number % 5, 1) for number in range(10)], schemas.FEED)
+    with configured({"spark.sql.shuffle.partitions": str(5 * cores)}):
+        job, inbox = CleanFeed(spark, output), str(tmp_path / "inbox")
+        assert replay(feed, inbox, job).count() == 5
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(5 * cores)
+
+        feed.write.mode("append").parquet(inbox)
+        job.catch_up(inbox)
+    assert job.result().count() == 5
+    assert len(list(tmp_path.glob("output/progress/state/0/[0-9]*"))) == cores
+
+
 def test_bursts_join_across_stored_periods_and_outlive_folding(spark, output, monkeypatch):
     monkeypatch.setattr(bursts, "FOLD_AFTER", 2)
     job = IncidentBursts(spark, output, period_slots=2)
